@@ -88,7 +88,7 @@ def report_street_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_vehicle_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle as it was last delivered, to compare with the version that the load keeps."""
     delivered = _open(spark, data_dir).staged(VEHICLES.feed).select(*VEHICLES.columns, RECEIVED_AT)
-    return smallest_per_key(delivered, VEHICLES.key, prefer=[F.desc(RECEIVED_AT)])
+    return smallest_per_key(delivered, VEHICLES.key, prefer=[f"{RECEIVED_AT} DESC"])
 
 
 def street_names(spark: SparkSession, data_dir: str) -> DataFrame:

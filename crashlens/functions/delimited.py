@@ -33,21 +33,31 @@ def quoted_field_pattern(delimiters: str) -> str:
     return rf'(?<![^{re.escape(delimiters)}])"(?:[^"]++|"")*+"?'
 
 
-def without_closing_return(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+def without_closing_return(column: str) -> Column:
+    return F.expr(rf"IF(endswith({column}, '\r'), left({column}, length({column}) - 1), {column})")
 
 
-def decode_line(line_bytes: Column | str) -> Column:
+def decode_line(line_bytes: str) -> Column:
     """The text of an export line, without its closing carriage return."""
-    return without_closing_return(F.decode(line_bytes, ENCODING))
+    size = f"length({line_bytes}) - INT(endswith({line_bytes}, X'0D'))"
+    return F.expr(f"decode(substring({line_bytes}, 1, {size}), '{ENCODING}')")
 
 
 def count_fields(line: Column | str, delimiter: str, delimiters: str | None = None) -> Column:
     """The number of fields in a line. Quoted text may follow any of ``delimiters``."""
     unquoted = F.regexp_replace(line, quoted_field_pattern(delimiters or delimiter), "")
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(delimiter))) + 1
+    return F.size(F.split(unquoted, re.escape(delimiter)))
 
 
-def split_fields(line: Column | str, width: int, delimiter: str) -> Column:
-    """The first ``width`` fields of a line, as a struct of ``text_schema``."""
-    return F.from_csv(line, text_schema(width), csv_options(delimiter))
+def split_fields(line: str, width: int, delimiter: str) -> Column:
+    """A line as an array with one element per field. Those beyond ``width`` may be null.
+
+    Only the few lines with a quote need Spark's CSV parser; the rest are split, which is faster.
+    """
+    parsed = F.array(F.from_csv(line, text_schema(width), csv_options(delimiter)))
+    names = [field_name(position) for position in range(1, width + 1)]
+    values = F.transform(parsed, lambda record: F.array(*(record[name] for name in names)))[0]
+    count = count_fields(line, delimiter)
+    padded = F.concat(values, F.array_repeat(F.lit(None).cast("string"), count))
+    plain = F.split(line, re.escape(delimiter))
+    return F.when(F.contains(line, F.lit('"')), F.slice(padded, 1, count)).otherwise(plain)

@@ -14,15 +14,19 @@ def is_decimal_text(column: str) -> Column:
     return F.expr(f"`{column}` RLIKE r'{_DECIMAL}'")
 
 
+def _fits(column: str, data_type: str) -> str:
+    shape = _DECIMAL if data_type.startswith("decimal") else _INTEGER
+    return f"(`{column}` RLIKE r'{shape}' AND try_cast(`{column}` AS {data_type}) IS NOT NULL)"
+
+
 def is_number(column: str, data_type: str) -> Column:
     """Whether text is a plain number that fits ``data_type``. A cast alone also takes ``1e3``."""
-    shape = _DECIMAL if data_type.startswith("decimal") else _INTEGER
-    return F.expr(f"`{column}` RLIKE r'{shape}' AND try_cast(`{column}` AS {data_type}) IS NOT NULL")
+    return F.expr(_fits(column, data_type))
 
 
 def is_bad_number(column: str, data_type: str) -> Column:
     """Whether text is neither blank nor a number of ``data_type``. Never null."""
-    return F.expr(f"coalesce(trim(`{column}`), '') != ''") & ~is_number(column, data_type)
+    return F.expr(f"coalesce(trim(`{column}`), '') != '' AND NOT {_fits(column, data_type)}")
 
 
 def rate(part: str, whole: str, per: int = 1) -> Column:

@@ -144,6 +144,13 @@ PEOPLE_FEED = Feed(
 )
 FEEDS = (REPORT_FEED, LOCATION_FEED, VEHICLE_FEED, PEOPLE_FEED)
 
+# Columns whose values come from short code lists, unlike those that grow with the data.
+CODED_COLUMNS = {column for feed in FEEDS for column in feed.columns} - {
+    *(REPORT_NUMBER, REPORT_TIME, *COORDINATES),
+    *(STREET_ID, STREET_NAME, "numero_imovel", NEIGHBOURHOOD_ID, "nome_bairro"),
+    *("seq_logradouros", "seq_veic", PERSON_NUMBER, "idade"),
+}
+
 # Warehouse columns that the feeds deliver under another name.
 _FEED_NAMES = {"descricao_habilitacao": "desc_habilitacao"}
 

@@ -6,13 +6,12 @@ then iterate over weighted cells, whose number hardly grows with the data, and r
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Collection
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,23 +36,38 @@ PLAUSIBLE_SPEED_LIMITS = (10, 120)
 # The commonest values get a coefficient. Rarer and unseen ones count as average.
 _MAX_COEFFICIENTS = 2_000
 
-# The ridge penalty, per unit of loss summed over people. It matters only for rare values.
-_SHRINKAGE = 5.0
+# The ridge penalties: an effect is halved if it rests on only so many deaths, or known ages.
+_PRIOR_DEATHS = 5
+_PRIOR_AGES = 20
 
 
-def _predict(
-    cells: DataFrame, rows: DataFrame, features: Mapping[str, Column], estimator: Estimator
-) -> DataFrame:
-    """Fit on weighted cells, with one indicator per value of each feature, and score ``rows``."""
-    values = ", ".join(f"concat_ws('=', '{name}', STRING({name}))" for name in features)
-    tokens = F.expr(f"array({values})")
-    indicators = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_COEFFICIENTS)
-    model = Pipeline(stages=[indicators, estimator]).fit(cells.withColumn("tokens", tokens))
-    return model.transform(rows.withColumn("tokens", tokens))
+def _count_cells(rows: DataFrame, features: Collection[str], label: str) -> tuple[DataFrame, int, float]:
+    """Cells with their ``weight`` and mean ``label``, then the weight and mean of all together."""
+    means = rows.groupBy(*features).agg(
+        F.expr("count(*) AS weight"), F.expr(f"avg(DOUBLE({label})) AS label")
+    )
+    cells = materialize(means)
+    size, mean = cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
+    return cells, size or 0, mean or 0.0
+
+
+def _fit_effects(cells: DataFrame, features: Collection[str], family: str, penalty: float) -> Column:
+    """Fit one effect per value of each feature; return the sum of a row's effects as a column."""
+    tokens = {name: F.expr(f"concat_ws('=', '{name}', STRING({name}))") for name in features}
+    steps = [
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_COEFFICIENTS),
+        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-4),
+    ]
+    fitted = Pipeline(stages=steps).fit(cells.withColumn("tokens", F.array(*tokens.values())))
+    indicators, model = fitted.stages
+    effects = dict(zip(indicators.vocabulary, model.coefficients.tolist()))
 
+    def effect(name: str) -> Column:
+        own = {token: value for token, value in effects.items() if token.partition("=")[0] == name}
+        lookup = F.from_json(F.lit(json.dumps(own)), "MAP<STRING, DOUBLE>")
+        return F.coalesce(F.try_element_at(lookup, tokens[name]), F.lit(0.0))
 
-def _weight_and_mean(cells: DataFrame) -> tuple[int | None, float | None]:
-    return cells.selectExpr("sum(weight)", "sum(weight * label) / sum(weight)").first()
+    return sum(map(effect, features), F.lit(model.intercept))
 
 
 def _circumstances() -> dict[str, Column]:
@@ -86,17 +100,12 @@ def death_risk(warehouse: Warehouse, first_scored_year: int = FIRST_HELD_OUT_YEA
             *(value.alias(name) for name, value in features.items()),
         )
     )
-    learned = people.where("NOT scored").groupBy(*features, F.expr("DOUBLE(died) AS label"))
-    cells = materialize(learned.agg(F.count("*").alias("weight")))
-    size, death_rate = _weight_and_mean(cells)
-    scored, probability = people.where("scored"), F.lit(death_rate or 0.0)
-    if size and 0 < death_rate < 1:
-        regression = LogisticRegression(
-            weightCol="weight", regParam=_SHRINKAGE / size, standardization=False, tol=1e-5
-        )
-        scored = _predict(cells, scored, features, regression)
-        probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*PEOPLE.key, "died", probability.alias("probability"))
+    cells, size, death_rate = _count_cells(people.where("NOT scored"), features, "died")
+    probability = F.lit(death_rate)
+    if 0 < death_rate < 1:
+        log_odds = _fit_effects(cells, features, "binomial", _PRIOR_DEATHS / (size * death_rate))
+        probability = 1 / (1 + F.exp(-log_odds))
+    return people.where("scored").select(*PEOPLE.key, "died", probability.alias("probability"))
 
 
 def estimate_ages(warehouse: Warehouse, first_checked_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
@@ -115,17 +124,14 @@ def estimate_ages(warehouse: Warehouse, first_checked_year: int = FIRST_HELD_OUT
             *(value.alias(name) for name, value in features.items()),
         )
     )
-    learned = people.where("known_age IS NOT NULL AND NOT checked").groupBy(*features)
-    cells = materialize(learned.agg(F.avg("known_age").alias("label"), F.count("*").alias("weight")))
-    size, _ = _weight_and_mean(cells)
+    learned = people.where("known_age IS NOT NULL AND NOT checked")
+    cells, size, _ = _count_cells(learned, features, "known_age")
     youngest, oldest = KNOWN_AGES
-    wanted, estimate = people.where("known_age IS NULL OR checked"), F.lit((youngest + oldest) / 2)
+    estimate = F.lit((youngest + oldest) / 2)
     if size:
-        regression = LinearRegression(
-            weightCol="weight", regParam=50 * _SHRINKAGE / size, standardization=False, solver="normal"
-        )
-        wanted = _predict(cells, wanted, features, regression)
-        estimate = F.expr(f"least(greatest(prediction, {youngest}), {oldest})")
+        age = _fit_effects(cells, features, "gaussian", _PRIOR_AGES / size)
+        estimate = F.least(F.greatest(age, F.lit(youngest)), F.lit(oldest))
+    wanted = people.where("known_age IS NULL OR checked")
     return wanted.select(*PEOPLE.key, "known_age", estimate.alias("estimated_age"))
 
 
@@ -150,11 +156,10 @@ def death_odds(warehouse: Warehouse) -> DataFrame:
     )
     plausible = F.col("velocidade_permitida").between(*PLAUSIBLE_SPEED_LIMITS)
     kept = require(people.where(has_known_outcome() & has_age() & plausible), REPORT_TIME)
-    columns = (value.cast("double").alias(name) for name, value in {**terms, "label": is_death()}.items())
-    cells = materialize(kept.groupBy(*columns).agg(F.count("*").alias("weight")))
-    size, death_rate = _weight_and_mean(cells)
+    kept = kept.select(is_death().alias("died"), *(term.alias(name) for name, term in terms.items()))
+    cells, _, death_rate = _count_cells(kept, terms, "died")
     coefficients = [None] * (len(terms) + 1)
-    if size and 0 < death_rate < 1:
+    if 0 < death_rate < 1:
         vectors = VectorAssembler(inputCols=list(terms), outputCol="features").transform(cells)
         regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-8)
         fit = regression.fit(vectors)

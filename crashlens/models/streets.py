@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from math import sqrt
 
 import numpy as np
@@ -79,9 +80,8 @@ def _street_mixes(warehouse: Warehouse) -> tuple[DataFrame, list[str]]:
     frequencies = reports.select(F.explode("items").alias("trait")).groupBy("trait").count()
     commonest = frequencies.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
     traits = [row.trait for row in commonest]
-    bits = F.map_from_arrays(
-        F.lit(traits).cast("array<string>"), F.lit([1 << bit for bit in range(len(traits))])
-    )
+    bit_values = json.dumps({trait: 1 << bit for bit, trait in enumerate(traits)})
+    bits = F.from_json(F.lit(bit_values), "MAP<STRING, BIGINT>")
     mask = F.expr("aggregate(items, 0L, (mask, trait) -> mask + coalesce(bits[trait], 0)) AS mask")
     masks = reports.withColumn("bits", bits).select(REPORT_NUMBER, mask)
 
@@ -112,7 +112,8 @@ def street_typology(warehouse: Warehouse, kinds: int = 6, seed: int = 0) -> Data
     assigned, centres = streets.withColumn("prediction", F.lit(0)), []
     if not streets.isEmpty():
         vectors = streets.withColumn("features", array_to_vector(F.col("mix")))
-        model = KMeans(k=kinds, seed=seed, tol=1e-3).fit(vectors)
+        # The block solver fails if there are fewer distinct mixes than kinds.
+        model = KMeans(k=kinds, seed=seed, tol=1e-3, solver="row").fit(vectors)
         assigned, centres = model.transform(vectors), model.clusterCenters()
     assigned = materialize(assigned.select(STREET_ID, "accidents", "prediction"))
     sizes = assigned.groupBy("prediction").count().orderBy(F.desc("count"), "prediction").take(kinds)

@@ -4,25 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.frames import require
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key in the given order.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key in an order given as SQL, such as ``["age DESC"]``.
 
     Spark plans the rank filter as a group limit on both sides of the shuffle, so a task sends
     one row per key however many it read.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def smallest_per_key(
-    rows: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()
-) -> DataFrame:
+def smallest_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """Keep one whole row for each key that has no null part.
 
     After any ``prefer`` ordering, the other columns decide: left to right, ascending, nulls
@@ -34,7 +32,7 @@ def smallest_per_key(
         return keyed.distinct()
     if len(others) == 1 and not prefer:
         return keyed.groupBy(*key).agg(F.min(others[0]).alias(others[0]))
-    return first_per_key(keyed, key, [*prefer, *map(F.asc_nulls_last, others)])
+    return first_per_key(keyed, key, [*prefer, *(f"`{column}` NULLS LAST" for column in others)])
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +34,43 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def labelled_counts(rows: DataFrame, labels: Mapping[str, Sequence], **counts: str) -> DataFrame:
-    """Sum SQL expressions per ``label``, a position in the lists of ``labels``.
+def name_labels(rows: DataFrame, labels: Mapping[str, Sequence[str | int]]) -> DataFrame:
+    """Replace ``label``, a position in each list of ``labels``, by a leading column per list.
 
-    Every label gets a row, with zeros if it has no input, and a column for each list.
+    Stacked tables carry such a number, as it is cheaper to shuffle than their names.
     """
+    names = (f"array({', '.join(map(repr, values))})[label] AS {name}" for name, values in labels.items())
+    return rows.selectExpr(*names, "* EXCEPT (label)")
+
+
+def labelled_counts(
+    rows: DataFrame, labels: Mapping[str, Sequence[str | int]], **counts: str
+) -> DataFrame:
+    """Sum SQL expressions per ``label`` and name the labels. One without rows gets zeros."""
     every_label = rows.sparkSession.range(0, len(next(iter(labels.values()))), 1, 1)
     terms = rows.selectExpr("label", *(f"{term} AS {name}" for name, term in counts.items()))
-    zeros = every_label.selectExpr("CAST(id AS INT) AS label", *(f"0 AS {name}" for name in counts))
-    sums = terms.union(zeros).groupBy("label").agg(*(F.sum(name).alias(name) for name in counts))
-    names = [F.get(F.lit(list(values)), "label").alias(name) for name, values in labels.items()]
-    return sums.select(*names, *counts)
+    zeros = every_label.selectExpr("INT(id) AS label", *(f"0 AS {name}" for name in counts))
+    sums = (F.expr(f"sum({name}) AS {name}") for name in counts)
+    return name_labels(terms.union(zeros).groupBy("label").agg(*sums), labels)
+
+
+def stack_values(rows: DataFrame, columns: Mapping[int, str], coded: Container[str]) -> DataFrame:
+    """Unpivot numbered columns into ``label``, ``value`` as text, and a ``count`` of rows.
+
+    The ``coded`` columns have few values. Their combinations are counted first, which costs one
+    hash probe per row where unpivoting would cost one per cell.
+    """
+
+    def unpivot(source: DataFrame, labels: list[int], count: str) -> DataFrame:
+        cells = ", ".join(f"{label}, STRING({columns[label]})" for label in labels)
+        return source.selectExpr(f"stack({len(labels)}, {cells}) AS (label, value)", count)
+
+    few = [label for label, column in columns.items() if column in coded]
+    if len(few) < 2:
+        return unpivot(rows, list(columns), "1L AS count")
+    counted = unpivot(rows.groupBy(*(columns[label] for label in few)).count(), few, "count")
+    others = [label for label in columns if label not in few]
+    return counted.union(unpivot(rows, others, "1L AS count")) if others else counted
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

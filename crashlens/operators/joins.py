@@ -12,12 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.runtime import BROADCAST_ROWS, HOT_KEY_ROWS
+from crashlens.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, estimated_bytes
 
 # A key outside the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _FAN_OUT = 50
+_BYTES_PER_ROW = 80
 _MIN_LANES, _MAX_LANES = 32, 4_096
 
 
@@ -41,10 +42,13 @@ class Skew(NamedTuple):
 def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) -> Skew:
     """Find the hot keys from a thin sample of the key columns.
 
-    A key is hot much sooner in a join that ``fans_out``, with many rows on both sides. The answer
-    only steers how work is spread: every row is processed whatever it says.
+    A key is hot much sooner in a join that ``fans_out``, with many rows on both sides. An input
+    small enough for one task is not sampled. The answer only steers how work is spread: every row
+    is processed whatever it says.
     """
     hot_rows = max(HOT_KEY_ROWS.get(rows.sparkSession) // (_FAN_OUT if fans_out else 1), 2)
+    if estimated_bytes(rows) < hot_rows * _BYTES_PER_ROW:
+        return Skew(tuple(key))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
     hottest = counts.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count"))

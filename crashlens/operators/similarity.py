@@ -13,7 +13,8 @@ from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 
-from crashlens.operators.joins import measure_skew, salted_join
+from crashlens.operators.joins import lookup_join, measure_skew, salted_join
+from crashlens.runtime import PAIRED_GROUP_SIZE, materialize
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 2
@@ -49,9 +50,10 @@ def _signatures(
         f"xxhash64({group}, {size}, way.col2, way.col4, "
         f"{segment('way.col2', 'way.col3')}, {segment('way.col4', 'way.col5')})"
     )
+    signatures = f"array_distinct(transform(array({ways}), way -> {signature}))"
     return rows.selectExpr(
-        f"struct(*) AS {side}",
-        f"explode(array_distinct(transform(array({ways}), way -> {signature}))) AS signature",
+        f"struct(* EXCEPT (_large)) AS {side}",
+        f"explode(IF(_large, {signatures}, array(xxhash64({group})))) AS signature",
     )
 
 
@@ -59,7 +61,10 @@ def similar_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
     """Each pair of different rows in a group whose texts are at most two ``edits`` apart, once.
 
     The rows come back as structs ``a`` and ``b``. They must be distinct and cheap to read again.
+    In a group of a few dozen rows, comparing is cheaper than cutting, so it has one signature.
     """
+    large = rows.groupBy(group).count().where(f"count > {PAIRED_GROUP_SIZE.get(rows.sparkSession)}")
+    rows = lookup_join(rows, materialize(large.selectExpr(group, "true AS _large")), [group], "left")
     unedited = [(0, first, 0, second, 0) for first, second in combinations(range(_SEGMENTS), 2)]
     shorter = _signatures(rows, group, text, unedited, "a")
     longer = _signatures(rows, group, text, _alignments(), "b")

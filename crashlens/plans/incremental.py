@@ -22,16 +22,6 @@ from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse, StoredWarehouse
 
 
-def absent_from(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
-    """The ``rows`` whose key the stored table lacks.
-
-    An anti-join alone would shuffle every stored key. The semi-join before it lets Spark filter
-    the stored table by the batch's keys during the scan, when the batch is small enough.
-    """
-    taken = store.read(table.name, matching=rows.select(*table.key)).select(*table.key)
-    return rows.join(taken, list(table.key), "left_anti")
-
-
 def insert_if_absent(store: TableStore, table: Table, batch: FeedWarehouse) -> DataFrame:
     """Add a batch's new keys to a fact table; a stored key keeps its row. Returns the new rows.
 
@@ -39,9 +29,9 @@ def insert_if_absent(store: TableStore, table: Table, batch: FeedWarehouse) -> D
     """
     rows = batch.table(table, orphans_ok=True)
     store.ensure(table.name, rows.schema)
-    new = absent_from(store, table, rows)
+    new = rows.join(store.read(table.name), list(table.key), "left_anti")
     if table in CHILDREN:
-        new = batch.drop_orphans(table, new, store.read(REPORTS.name, rows.select(*REPORTS.key)))
+        new = batch.drop_orphans(table, new, store.read(REPORTS.name))
     return store.append(table.name, new)
 
 
@@ -115,14 +105,13 @@ CURRENT_PEOPLE = "current_people"
 
 
 def _latest_per_person(rows: DataFrame) -> DataFrame:
-    newest_first = (-wall_micros("last_received")).alias("age")
-    winner = F.min(F.struct(newest_first, nulls_last_struct(PEOPLE.attributes).alias("row")))
-    reduced = rows.groupBy(*PEOPLE.key).agg(
-        winner.alias("winner"),
+    aged = rows.withColumn("staleness", -wall_micros("last_received"))
+    reduced = aged.groupBy(*PEOPLE.key).agg(
+        F.min(nulls_last_struct(["staleness", *PEOPLE.attributes])).alias("winner"),
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
     )
-    values = [f"winner.row.{name}" for name in PEOPLE.attributes]
+    values = [f"winner.{name}" for name in PEOPLE.attributes]
     return reduced.select(*PEOPLE.key, *values, "first_received", "last_received")
 
 

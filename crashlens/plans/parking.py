@@ -7,25 +7,29 @@ their table in the batch that brings the report.
 from __future__ import annotations
 
 from datetime import MAXYEAR, datetime
-from itertools import product
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.model import CHILDREN, FEEDS, RECEIVED_AT, REPORT_NUMBER, REPORTS, Table
-from crashlens.operators.frames import union_all
+from crashlens.operators.dedupe import smallest_per_key
+from crashlens.operators.frames import require, union_all
 from crashlens.operators.joins import salted_join
-from crashlens.plans.incremental import absent_from, insert_if_absent
+from crashlens.plans.incremental import insert_if_absent
 from crashlens.runtime import in_parallel
 from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse
 
 ROUTES = "child_routes"
+_ROUTE_SCHEMA = (
+    StructType().add("table_name", "string").add("batch_year", "integer").add("route", "string")
+)
 _LOADED = ("loaded_at_once", "replayed")
 _WAITING = ("parked", "left_waiting")
-_ROUTE = """CASE WHEN has_report THEN IF(was_waiting, 'replayed', 'loaded_at_once')
-                 ELSE IF(was_waiting, 'left_waiting', 'parked') END AS route"""
+_ROUTE = """CASE WHEN has_report THEN IF(is_new, 'loaded_at_once', 'replayed')
+                 ELSE IF(is_new, 'parked', 'left_waiting') END AS route"""
 
 
 def waiting_table(table: Table) -> str:
@@ -36,12 +40,17 @@ def _route_children(
     store: TableStore, table: Table, feeds: FeedWarehouse, batch: FeedWarehouse, year: int
 ) -> list[str]:
     """Write new and waiting children once, a folder per route, and file each under its table."""
-    delivered = batch.table(table, orphans_ok=True)
+    delivered = batch.offered(table)
     for name in (table.name, waiting_table(table)):
         store.ensure(name, delivered.schema)
-    waiting = store.read(waiting_table(table))
-    arrivals = absent_from(store, table, delivered).join(waiting, list(table.key), "left_anti")
-    children = union_all([arrivals, waiting.selectExpr("*", "true AS was_waiting")])
+    # A child that is already loaded or waiting beats its own repeats in this batch.
+    sightings = [
+        delivered.selectExpr("*", "true AS is_new"),
+        store.read(waiting_table(table)).selectExpr("*", "false AS is_new"),
+        store.read(table.name).selectExpr(*table.key),
+    ]
+    firsts = smallest_per_key(union_all(sightings), table.key, prefer=["is_new NULLS FIRST"])
+    children = require(firsts, "is_new")
     reports = store.read(REPORTS.name).selectExpr(REPORT_NUMBER, "true AS has_report")
     routed = salted_join(children, reports, feeds.skew(table, REPORT_NUMBER), "left").selectExpr(
         *table.columns, f"'{table.name}' AS table_name", f"{year} AS batch_year", _ROUTE
@@ -65,11 +74,7 @@ def load_year(store: TableStore, feeds: FeedWarehouse, year: int) -> None:
     routed = in_parallel(
         store.spark, lambda table: _route_children(store, table, feeds, batch, year), CHILDREN
     )
-    store.define(
-        ROUTES,
-        StructType.fromDDL("table_name STRING, batch_year INT, route STRING"),
-        [*store.folders(ROUTES), *(folder for folders in routed for folder in folders)],
-    )
+    store.define(ROUTES, _ROUTE_SCHEMA, [*store.folders(ROUTES), *chain(*routed)])
     store.commit(years=[*loaded_years, year])
 
 
@@ -82,11 +87,12 @@ def load_all_years(store: TableStore, feeds: FeedWarehouse) -> None:
 
 def parking_ledger(store: TableStore) -> DataFrame:
     """Per child table and loaded year, how many children went which way."""
-    grid = store.spark.createDataFrame(
-        list(product([table.name for table in CHILDREN], store.notes.get("years", []), [None])),
-        "table_name STRING, batch_year INT, route STRING",
+    grid = (
+        store.spark.range(0, 1, 1, 1)
+        .select(F.explode(F.lit([table.name for table in CHILDREN])).alias("table_name"))
+        .withColumn("batch_year", F.explode(F.lit(store.notes.get("years", [])).cast("array<int>")))
     )
-    routes = grid.union(store.read(ROUTES)) if ROUTES in store else grid
+    routes = union_all([grid, store.scan(_ROUTE_SCHEMA, store.folders(ROUTES))])
     return routes.groupBy("table_name", "batch_year").agg(
         F.expr("count_if(route = 'loaded_at_once') AS loaded_at_once"),
         F.expr("count_if(route = 'parked') AS parked"),

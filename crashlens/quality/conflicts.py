@@ -21,12 +21,12 @@ def load_reconciliation(feeds: FeedWarehouse) -> DataFrame:
     known = feeds.table(REPORTS, []).withColumn("known", F.lit(True))
 
     def per_report(number: int, table: Table) -> DataFrame:
-        complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
+        number_if_keyed = F.expr(f"nvl2({table.key[-1]}, {REPORT_NUMBER}, NULL) AS {REPORT_NUMBER}")
         versions = feeds.offered(table).groupBy(*table.columns).count()
         keys = versions.groupBy(*table.key).agg(
             F.expr("sum(count) AS rows"), F.expr("count(*) AS versions")
         )
-        reports = keys.groupBy(REPORT_NUMBER, complete.alias("keyed")).agg(
+        reports = keys.groupBy(number_if_keyed).agg(
             F.expr("sum(rows) AS rows"),
             F.expr("sum(versions) AS versions"),
             F.expr("count(*) AS keys"),
@@ -37,11 +37,11 @@ def load_reconciliation(feeds: FeedWarehouse) -> DataFrame:
         union_all(per_report(number, table) for number, table in enumerate(FACTS)),
         {"table_name": [table.name for table in FACTS]},
         rows_in="rows",
-        null_key="IF(keyed, 0, rows)",
-        orphan="IF(keyed AND known IS NULL, rows, 0)",
-        repeated="IF(keyed AND known, rows - versions, 0)",
-        conflicting="IF(keyed AND known, versions - keys, 0)",
-        loaded="IF(keyed AND known, keys, 0)",
+        null_key=f"IF({REPORT_NUMBER} IS NULL, rows, 0)",
+        orphan=f"IF({REPORT_NUMBER} IS NOT NULL AND known IS NULL, rows, 0)",
+        repeated="IF(known, rows - versions, 0)",
+        conflicting="IF(known, versions - keys, 0)",
+        loaded="IF(known, keys, 0)",
     )
 
 
@@ -77,12 +77,14 @@ def label_conflicts(feeds: FeedWarehouse) -> DataFrame:
         triples = ", ".join(
             f"'{table.name}', STRING({table.key[0]}), {table.feed_columns[1]}" for table in tables
         )
-        return feeds.staged(feed).selectExpr(
-            f"stack({len(tables)}, {triples}) AS (table_name, code, description)"
+        used = [column for table in tables for column in table.feed_columns[:2]]
+        combinations = feeds.staged(feed).groupBy(*used).count()
+        return combinations.selectExpr(
+            f"stack({len(tables)}, {triples}) AS (table_name, code, description)", "count"
         )
 
     described = require(union_all(map(labels, FEEDS)), "code", "description")
-    counts = described.groupBy("table_name", "code", "description").count()
+    counts = described.groupBy("table_name", "code", "description").agg(F.sum("count").alias("count"))
     codes = counts.groupBy("table_name", "code").agg(
         F.expr("count(*) AS descriptions"),
         F.expr("max(struct(description, count)) AS kept"),

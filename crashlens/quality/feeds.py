@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.times import month_start, parse_time, shows_seconds, wall_micros
 from crashlens.model import (
+    CODED_COLUMNS,
     DISTRICT,
     LOCATION_FEED,
     PEOPLE_FEED,
@@ -20,7 +21,7 @@ from crashlens.model import (
     VEHICLE_FEED,
     Feed,
 )
-from crashlens.operators.frames import require, union_all
+from crashlens.operators.frames import name_labels, require, stack_values, union_all
 from crashlens.warehouse import FeedWarehouse
 
 JOIN_KEYS = {
@@ -54,12 +55,11 @@ def column_profile(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
     names = [(feed.name, column) for feed in delivered for column in feed.columns]
 
     def cells(feed: Feed) -> DataFrame:
-        pairs = (f"{names.index((feed.name, each))}, STRING({each})" for each in feed.columns)
-        return delivered[feed].selectExpr(
-            f"stack({len(feed.columns)}, {', '.join(pairs)}) AS (label, value)"
-        )
+        columns = {names.index((feed.name, column)): column for column in feed.columns}
+        return stack_values(delivered[feed], columns, CODED_COLUMNS)
 
-    values = union_all(map(cells, delivered)).groupBy("label", "value").count()
+    values = union_all(map(cells, delivered)).groupBy("label", "value")
+    values = values.agg(F.sum("count").alias("count"))
     every_column = values.sparkSession.range(len(names)).selectExpr("INT(id) AS label", "0 AS count")
     profile = (
         union_all([values, every_column])
@@ -72,9 +72,9 @@ def column_profile(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
             F.expr("min(struct(-count AS rank, value)) FILTER (WHERE value IS NOT NULL) AS top"),
         )
     )
-    labels = ", ".join(f"struct('{feed}' AS feed, '{each}' AS column_name)" for feed, each in names)
-    return profile.withColumn("label", F.expr(f"array({labels})[label]")).selectExpr(
-        "label.*",
+    return name_labels(profile, dict(zip(("feed", "column_name"), zip(*names)))).selectExpr(
+        "feed",
+        "column_name",
         "null_rows",
         "blank_rows",
         "distinct_values",

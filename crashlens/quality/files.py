@@ -10,8 +10,8 @@ from crashlens.functions.numbers import is_decimal_text, is_number
 from crashlens.functions.times import parse_time
 from crashlens.model import FEEDS
 from crashlens.operators.frames import union_all
-from crashlens.sources.archive import data_lines, feed_code, with_fields
-from crashlens.sources.exports import first_bad_number, name_fields
+from crashlens.sources.archive import IS_DATA_LINE, belongs_to, data_lines, feed_code
+from crashlens.sources.exports import first_bad_number
 from crashlens.sources.store import TableStore
 
 QUARANTINE = "quarantine"
@@ -22,7 +22,7 @@ _LAYOUT_WIDTHS = "map(" + ", ".join(f"'{feed.code}', {feed.width}" for feed in F
 def file_manifest(archive: DataFrame) -> DataFrame:
     """Each file with its feed, detected delimiter, width and size, and whether it would load."""
     files = archive.groupBy("file_name").agg(
-        F.expr("count_if(line_no > 1 AND line_bytes NOT IN (X'', X'0D')) AS data_lines"),
+        F.expr(f"count_if({IS_DATA_LINE}) AS data_lines"),
         F.expr("sum(length(line_bytes) + 1) AS byte_count"),
     )
     header = decode_line("line_bytes")
@@ -58,20 +58,24 @@ def file_manifest(archive: DataFrame) -> DataFrame:
 
 def malformed_lines(archive: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
     """The lines that staging skips, each with its ``reason`` and any ``bad_column``."""
-    lines = data_lines(archive, delimiter)
-    checked = union_all(
-        name_fields(with_fields(lines, feed, delimiter), feed, *lines.columns).select(
-            *lines.columns, first_bad_number(feed).alias("bad_number")
-        )
+    numbers = {
+        field.name: F.expr(f"get(fields, {field.position - 1})")
         for feed in FEEDS
+        for field in feed.fields
+        if field.is_numeric
+    }
+    bad_number = F.coalesce(*(F.when(belongs_to(feed), first_bad_number(feed)) for feed in FEEDS))
+    checked = data_lines(archive, delimiter).withColumns(numbers)
+    checked = checked.withColumns(
+        {"surplus": F.expr("size(fields) - header_fields"), "bad_number": bad_number}
     )
-    return checked.where("fields != header_fields OR bad_number IS NOT NULL").selectExpr(
+    return checked.where("surplus != 0 OR bad_number IS NOT NULL").selectExpr(
         "file_name",
         "line_no",
-        """CASE WHEN fields < header_fields THEN 'too_few_fields'
-                WHEN fields > header_fields THEN 'too_many_fields'
+        """CASE WHEN surplus < 0 THEN 'too_few_fields'
+                WHEN surplus > 0 THEN 'too_many_fields'
                 ELSE 'bad_number' END AS reason""",
-        "IF(fields = header_fields, bad_number, NULL) AS bad_column",
+        "IF(surplus = 0, bad_number, NULL) AS bad_column",
         "line_text",
     )
 
@@ -98,20 +102,15 @@ def infer_column_types(archive: DataFrame, delimiter: str = DELIMITER) -> DataFr
 
     All values are examined, not a sample. Equal values are counted first and tested once.
     """
-    lines = data_lines(archive, delimiter).where("fields = header_fields")
-    fields = union_all(
-        with_fields(lines, feed, delimiter)
-        .drop(*lines.columns)
-        .selectExpr(f"'{feed.code}' AS feed", "posexplode(array(*)) AS (index, value)")
-        for feed in FEEDS
-    )
-    values = fields.groupBy("feed", "index", F.trim("value").alias("value")).count()
+    lines = data_lines(archive, delimiter).where("size(fields) = header_fields")
+    cells = lines.selectExpr("feed", "posexplode(fields) AS (index, value)")
+    values = cells.groupBy("feed", "index", "value").count().where(f"index < {_LAYOUT_WIDTHS}[feed]")
     every_position = archive.sparkSession.sql(
         f"""SELECT feed, explode(sequence(0, width - 1)) AS index
             FROM explode({_LAYOUT_WIDTHS}) AS layouts(feed, width)"""
     )
     kinds = {
-        "filled": F.col("value") != "",
+        "filled": F.trim("value") != "",
         "integers": is_number("value", "bigint"),
         "numbers": is_decimal_text("value"),
         "times": parse_time("value").isNotNull(),

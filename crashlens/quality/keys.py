@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.model import FOREIGN_KEYS, TABLES, ForeignKey, Table
-from crashlens.operators.frames import labelled_counts, union_all
+from crashlens.model import CODED_COLUMNS, FOREIGN_KEYS, TABLES, ForeignKey, Table
+from crashlens.operators.frames import labelled_counts, stack_values, union_all
 from crashlens.runtime import in_parallel
 
 
@@ -42,10 +42,8 @@ def audit_primary_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def _stack_values(rows: DataFrame, keys: Sequence[ForeignKey], is_parent: bool) -> DataFrame:
-    values = ", ".join(f"{FOREIGN_KEYS.index(key)}, CAST({key.column} AS STRING)" for key in keys)
-    return rows.selectExpr(
-        f"stack({len(keys)}, {values}) AS (label, value)", f"{is_parent} AS is_parent"
-    )
+    columns = {FOREIGN_KEYS.index(key): key.column for key in keys}
+    return stack_values(rows, columns, CODED_COLUMNS).selectExpr("*", f"{is_parent} AS is_parent")
 
 
 def audit_foreign_keys(
@@ -66,7 +64,7 @@ def audit_foreign_keys(
         union_all(stacked)
         .where("value IS NOT NULL")
         .groupBy("label", "value")
-        .agg(F.expr("count_if(NOT is_parent) AS uses"), F.expr("max(is_parent) AS known"))
+        .agg(F.expr("sum(IF(is_parent, 0, count)) AS uses"), F.expr("max(is_parent) AS known"))
     )
     return labelled_counts(
         per_value,

@@ -103,12 +103,14 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys, within the built tables and from the archived exports to them."""
-    tables = FeedWarehouse.open(spark, data_dir).tables()
+    warehouse = FeedWarehouse.open(spark, data_dir)
+    parents = {table: warehouse.table(table, [], orphans_ok=True) for table in TABLES}
+
+    def audit_tables() -> DataFrame:
+        return keys.audit_foreign_keys(warehouse.tables(), parents)
 
     def audit_exports() -> DataFrame:
         staged = stage_exports(spark, restore_folder(read_archive(spark, data_dir)), FEEDS)
-        return keys.audit_foreign_keys({table: staged[table.feed] for table in TABLES}, tables)
+        return keys.audit_foreign_keys({table: staged[table.feed] for table in TABLES}, parents)
 
-    return _by_layer(
-        spark, warehouse=lambda: keys.audit_foreign_keys(tables, tables), incoming=audit_exports
-    )
+    return _by_layer(spark, warehouse=audit_tables, incoming=audit_exports)

@@ -62,13 +62,13 @@ def street_ranking(
     leaders = totals.where(f"accidents >= {min_accidents}").orderBy(*order).limit(top)
     lethality = rounded_rate("deaths", "people", per=100)
     label = F.concat(lethality, F.lit("% letalidade ("), "deaths", F.lit(" óbitos)"))
-    return leaders.select(
+    return leaders.withColumn("position", position(*order)).select(
         STREET_NAME,
         F.expr("accidents AS total_acidentes"),
         F.expr("nullif(people, 0) AS total_pessoas_envolvidas"),
         F.expr("IF(people > 0, deaths, NULL) AS total_vitimas_fatais"),
         lethality.alias("taxa_letalidade_pct"),
-        position(*order).alias("position"),
+        "position",
         label.alias("label"),
     )
 

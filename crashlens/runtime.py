@@ -39,6 +39,11 @@ SINGLE_TASK_LINKS = Setting("spark.crashlens.singleTaskLinks", 500_000)
 PAIRED_GROUP_SIZE = Setting("spark.crashlens.pairedGroupSize", 64)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size, from the sizes of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
     context = spark.sparkContext

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.delimited import DELIMITER, count_fields, decode_line, split_fields
 from crashlens.model import FEEDS, Feed
+from crashlens.operators.frames import require
 from crashlens.operators.joins import lookup_join
 from crashlens.runtime import in_parallel, materialize, scratch_folder
 from crashlens.sources.exports import source_file
@@ -20,6 +21,9 @@ from crashlens.sources.files import FileSystem, escape_glob
 
 LINES_PER_PIECE = 500_000
 
+# Neither a header nor empty; a lone carriage return is empty.
+IS_DATA_LINE = "line_no > 1 AND line_bytes NOT IN (X'', X'0D')"
+
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "file_name STRING, line_no BIGINT, line_bytes BINARY"
@@ -37,21 +41,21 @@ def feed_code() -> Column:
 
 
 def data_lines(archive: DataFrame, delimiter: str = DELIMITER) -> DataFrame:
-    """The non-empty lines after each header: ``line_text``, its ``fields`` and ``header_fields``."""
-    text = archive.select("file_name", "line_no", decode_line("line_bytes").alias("line_text"))
-    counted = text.withColumn("fields", count_fields("line_text", delimiter))
-    headers = counted.where("line_no = 1").selectExpr("file_name", "fields AS header_fields")
-    body = counted.where("line_no > 1 AND line_text != ''")
-    return lookup_join(body, materialize(headers), ["file_name"])
-
+    """The non-empty lines after the header of each feed's files.
 
-def with_fields(lines: DataFrame, feed: Feed, delimiter: str) -> DataFrame:
-    """The feed's lines with their positional fields.
-
-    The generator keeps later filters from being pushed below the parse, which would repeat it.
+    A line comes with its ``feed``, ``line_text``, an array of ``fields`` and the number of
+    ``header_fields`` of its file.
     """
-    fields = F.inline(F.array(split_fields("line_text", feed.width, delimiter)))
-    return lines.where(belongs_to(feed)).select("*", fields)
+    lines = archive.withColumns({"feed": feed_code(), "line_text": decode_line("line_bytes")})
+    lines = require(lines, "feed")
+    headers = lines.where("line_no = 1").select(
+        "file_name", count_fields("line_text", delimiter).alias("header_fields")
+    )
+    body = lines.where(IS_DATA_LINE).drop("line_bytes")
+    fields = split_fields("line_text", max(feed.width for feed in FEEDS), delimiter)
+    # The generator keeps later filters from being pushed below the split, which would repeat it.
+    joined = lookup_join(body, materialize(headers), ["file_name"])
+    return joined.withColumn("fields", F.explode(F.array(fields)))
 
 
 def archive_folder(spark: SparkSession, raw_dir: str) -> DataFrame:

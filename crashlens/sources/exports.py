@@ -118,18 +118,13 @@ def source_file(part: str) -> Column:
     return F.expr(f"url_decode(replace(_metadata.{part}, '+', '%2B')) AS {part}")
 
 
-def name_fields(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """Give the used positional fields their names, dropping the filler. Empty fields are null."""
-    named = (f"nullif({field_name(field.position)}, '') AS {field.name}" for field in feed.fields)
-    return rows.selectExpr(*named, *keep)
-
-
 def read_fields(
     spark: SparkSession, widths: Mapping[str, int], feed: Feed, delimiter: str = DELIMITER
 ) -> DataFrame:
     """The lines of the right width in the given files, as named text fields plus ``file_name``.
 
-    Some offices add fields to every line, so files are read in one scan per header width.
+    Empty fields are null. Some offices add fields to every line, so files are read in one scan per
+    header width.
     """
     paths_by_width = defaultdict(list)
     for path, width in widths.items():
@@ -143,7 +138,8 @@ def read_fields(
         rows = reader.options(**csv_options(delimiter)).csv(paths_by_width[width])
         last = field_name(width)
         rows = rows.select("*", source_file("file_name"))
-        return name_fields(rows.withColumn(last, without_closing_return(last)), feed, "file_name")
+        named = (f"nullif({field_name(each.position)}, '') AS {each.name}" for each in feed.fields)
+        return rows.withColumn(last, without_closing_return(last)).selectExpr(*named, "file_name")
 
     return union_all(map(scan, sorted(paths_by_width)))
 

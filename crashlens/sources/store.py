@@ -64,16 +64,17 @@ class TableStore:
             schema.add("_change", "integer").add("_removed", "boolean")
         rows = self.scan(schema, entry["folders"])
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*schema.names)
+            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*schema.names)
         if entry["upsert_key"]:
-            latest = first_per_key(rows, entry["upsert_key"], [F.desc("_change")])
+            latest = first_per_key(rows, entry["upsert_key"], ["_change DESC NULLS LAST"])
             rows = latest.where("_removed IS NULL").drop("_change", "_removed")
         return rows
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
         self.define(name, rows.schema, [self.write(name, rows, partition_by)])
-        return self.read(name).select(*rows.columns)
+        stored = self.read(name)
+        return stored.select(*rows.columns) if partition_by else stored
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, which need not exist yet. Returns them as stored."""

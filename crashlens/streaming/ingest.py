@@ -1,49 +1,50 @@
-"""Watch the raw folder and stage each new export exactly once."""
+"""Watch the raw folder and stage each new export exactly once.
+
+The stream carries the new files, and each micro-batch reads them with their feed's declared
+layout, through the same code as a batch load. A stream of CSV rows would not do: its one schema
+cannot follow each file's header width, and Spark reads the files of a batch repeatedly if one of
+their names holds a pattern character such as ``[``.
+"""
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crashlens.functions.delimited import (
-    DELIMITER,
-    ENCODING,
-    count_fields,
-    without_closing_return,
-)
+from crashlens.functions.delimited import DELIMITER
 from crashlens.model import FEEDS, REPORT_NUMBER, Feed
 from crashlens.operators.frames import union_all
-from crashlens.runtime import in_parallel, temporary_tables
-from crashlens.sources.archive import belongs_to, with_fields
-from crashlens.sources.exports import check_headers, name_fields, source_file, stage_fields
+from crashlens.runtime import in_parallel
+from crashlens.sources.exports import check_headers, read_fields, source_file, stage_fields
 from crashlens.sources.store import TableStore
-from crashlens.streaming.runner import MAX_FILES_PER_BATCH, start_job
+from crashlens.streaming.runner import FILE_SOURCE_OPTIONS, start_job
 
-# Files differ in width, so the stream reads whole lines. No Latin-1 text holds this separator.
-_NO_SEPARATOR = "\N{SYMBOL FOR UNIT SEPARATOR}"
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def staging_table(feed: Feed) -> str:
     return f"staged_{feed.code}"
 
 
-def _stage_feed(store: TableStore, lines: DataFrame, delimiter: str, feed: Feed) -> None:
-    """Append a feed's lines to its staging table. A batch has at most ``MAX_FILES_PER_BATCH``."""
-    paths = [path for (path,) in lines.where(belongs_to(feed)).select("file_path").distinct().collect()]
-    widths = check_headers(store.spark, paths, feed, delimiter)
-    headers = store.spark.createDataFrame(list(widths.items()), "file_path STRING, fields INT")
-    counted = lines.withColumn("fields", count_fields("line_text", delimiter))
-    well_formed = counted.join(F.broadcast(headers), headers.columns, "left_semi")
-    fields = name_fields(with_fields(well_formed, feed, delimiter), feed, "file_name")
-    store.append(staging_table(feed), stage_fields(fields, feed))
+def stage_files(store: TableStore, files: DataFrame, delimiter: str = DELIMITER) -> None:
+    """Append the exports listed by ``file_path`` and ``file_name`` to the staging tables.
+
+    Only the list is collected, and the source's files per trigger bound it.
+    """
+    listed = set(files.collect())
 
+    def stage(feed: Feed) -> None:
+        paths = sorted(path for path, name in listed if fnmatchcase(name, feed.file_pattern))
+        if paths:
+            widths = check_headers(store.spark, paths, feed, delimiter)
+            fields = read_fields(store.spark, widths, feed, delimiter)
+            store.append(staging_table(feed), stage_fields(fields, feed))
 
-def _stage_batch(store: TableStore, batch: DataFrame, delimiter: str) -> None:
-    with temporary_tables(store.spark) as keep:
-        in_parallel(store.spark, partial(_stage_feed, store, keep(batch), delimiter), FEEDS)
+    in_parallel(store.spark, stage, FEEDS)
 
 
 def start_ingest(
@@ -55,23 +56,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the rows of new exports, with their ``file_name``, to four staging tables.
 
-    The rules are those of batch staging: malformed lines are skipped, other files are ignored, and
-    a header that is too narrow stops the job. Files must be moved into the folder whole.
+    Malformed lines are skipped, other files are ignored, and a header that is too narrow stops
+    the job. Files must be moved into the folder whole.
     """
-    reader = spark.readStream.schema("line STRING").options(
-        pathGlobFilter="{" + ",".join(feed.file_pattern for feed in FEEDS) + "}",
-        maxFilesPerTrigger=MAX_FILES_PER_BATCH,
-        # By default a file much older than the newest is taken as seen. Exports come years late.
-        maxFileAge="36500d",
-    )
-    lines = reader.csv(
-        raw_dir, header=True, encoding=ENCODING, sep=_NO_SEPARATOR, quote="", lineSep="\n"
-    ).select(
-        source_file("file_path"),
-        source_file("file_name"),
-        without_closing_return("line").alias("line_text"),
-    )
-    return start_job(lines, job_dir, partial(_stage_batch, delimiter=delimiter), every)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**FILE_SOURCE_OPTIONS)
+    files = reader.load(raw_dir).select(source_file("file_path"), source_file("file_name"))
+    return start_job(files, job_dir, partial(stage_files, delimiter=delimiter), every)
 
 
 def staged_files(store: TableStore) -> DataFrame:

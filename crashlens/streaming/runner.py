@@ -17,7 +17,8 @@ from crashlens.model import Feed
 from crashlens.sources.feeds import delivered_schema, stage_delivered
 from crashlens.sources.store import TableStore
 
-MAX_FILES_PER_BATCH = 1_000
+# By default Spark takes a file that is a week older than the newest as already seen.
+FILE_SOURCE_OPTIONS = {"maxFilesPerTrigger": "1000", "maxFileAge": "36500d"}
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -31,8 +32,8 @@ _STARTING = Lock()
 
 def stream_feed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
     """The Parquet deliveries of a feed that land in a folder, with staging types."""
-    reader = spark.readStream.schema(delivered_schema(feed))
-    return stage_delivered(reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(landing_dir))
+    reader = spark.readStream.schema(delivered_schema(feed)).options(**FILE_SOURCE_OPTIONS)
+    return stage_delivered(reader.parquet(landing_dir))
 
 
 @contextmanager

@@ -81,18 +81,19 @@ class FeedWarehouse(Warehouse):
 
     def offered(self, table: Table) -> DataFrame:
         """Every feed row in the table's names and types, before any is dropped."""
-        return conform(self.staged(table.feed).select(*table.feed_columns), table.types)
+        return conform(self.staged(table.feed).selectExpr(*table.feed_columns), table.types)
 
     def table(
         self, table: Table, attributes: Sequence[str] | None = None, orphans_ok: bool = False
     ) -> DataFrame:
         wanted = table.columns if attributes is None else [*table.key, *attributes]
         if table in DIMENSIONS:
-            return greatest_per_key(self.offered(table).select(*wanted), table.key)
+            return greatest_per_key(self.offered(table).selectExpr(*wanted), table.key)
         # Columns after the last wanted one only break ties between rows that agree on all the
         # wanted ones, so they need not be read or shuffled.
         deciding = table.columns[: max(map(table.columns.index, wanted)) + 1]
-        rows = smallest_per_key(self.offered(table).select(*deciding), table.key).select(*wanted)
+        rows = smallest_per_key(self.offered(table).selectExpr(*deciding), table.key)
+        rows = rows.selectExpr(*wanted)
         if table in CHILDREN and not orphans_ok:
             return self.drop_orphans(table, rows, self.table(REPORTS, []))
         return rows
