@@ -12,6 +12,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.geometry import bounding_box, squared_gap_to_box, squared_length
 from crashlens.operators.components import connected_components
 from crashlens.operators.joins import Skew, measure_skew, salted_join
 from crashlens.operators.proximity import proximity_join
@@ -38,6 +39,7 @@ def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
 
     The point of a cell nearest to anything outside it is the first or last of its row or column.
     Only this rim is compared; it has at most ``4 * side`` points, however full the cell is.
+    Points out of reach of the other cell's box are skipped, and the first close pair ends the search.
     """
     lines = core.selectExpr(
         "cell", "struct(x, y) AS point", "stack(2, 'row', y, 'column', x) AS (direction, line)"
@@ -45,15 +47,20 @@ def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
     extremes = lines.groupBy("cell", "direction", "line").agg(
         F.expr("array(min(point), max(point)) AS ends")
     )
-    rims = extremes.groupBy("cell").agg(F.expr("array_distinct(flatten(collect_list(ends))) AS rim"))
+    rims = (
+        extremes.selectExpr("cell", "inline(array_distinct(ends))")
+        .groupBy("cell")
+        .agg(F.expr("collect_set(struct(x, y)) AS rim"), bounding_box("x", "y").alias("box"))
+    )
     reach = range(-(radius // side + 1), radius // side + 2)
     steps = [across * _CELLS_PER_COLUMN + up for across in reach for up in reach]
     forward = ", ".join(f"cell + {step}" for step in steps if step > 0)
     visitors = rims.selectExpr("cell AS source", "rim", f"explode(array({forward})) AS target")
-    close = f"(p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) <= {radius * radius}"
+    in_reach = f"{squared_gap_to_box('a.x', 'a.y', 'box')} <= {radius**2}"
+    close = f"{squared_length('a.x - b.x', 'a.y - b.y')} <= {radius**2}"
     return (
-        visitors.join(rims.toDF("target", "other_rim"), "target")
-        .where(f"exists(rim, p -> exists(other_rim, q -> {close}))")
+        visitors.join(rims.toDF("target", "other_rim", "box"), "target")
+        .where(f"exists(rim, a -> {in_reach} AND exists(other_rim, b -> {close}))")
         .select("source", "target")
     )
 

@@ -6,17 +6,47 @@ as its list of members and is traversed through a total, so its cost stays linea
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
 from crashlens.operators.frames import union_all
 from crashlens.operators.joins import Skew, item_pairs, lookup_join, measure_skew, salted_join
-from crashlens.runtime import PAIRED_GROUP_SIZE, materialize
+from crashlens.runtime import PAIRED_GROUP_SIZE, SINGLE_TASK_LINKS, materialize
 
 _ITERATIONS_PER_CUT = 5
+_LEVELS_PER_CHECK = 16
+
+
+def _finish_search(batches: Iterator[pa.RecordBatch], hops: int) -> Iterator[pa.RecordBatch]:
+    """Search on from the rows that have neither target nor group, which are the frontier."""
+    frontier, exits, members = [], defaultdict(list), defaultdict(list)
+    for batch in batches:
+        for node, target, group in zip(*batch.to_pydict().values()):
+            if target is not None:
+                exits[node].append([target])
+            elif group is not None:
+                members[group].append(node)
+                exits[node].append(members[group])
+            else:
+                frontier.append(node)
+    seen = set(frontier)
+    while frontier:
+        via = {}
+        for node in sorted(frontier):
+            for targets in exits[node]:
+                via.update(dict.fromkeys(set(targets) - seen, node))
+                seen.update(targets)
+                targets.clear()
+        frontier, hops = list(via), hops + 1
+        if via:
+            depth = pa.array([hops] * len(via), pa.int32())
+            yield pa.record_batch({"node": frontier, "via": list(via.values()), "hops": depth})
 
 
 class CoOccurrenceGraph:
@@ -132,17 +162,42 @@ class CoOccurrenceGraph:
         doors = entered.groupBy("group").agg(F.min("node").alias("via"))
         return steps.union(salted_join(self.crowds, doors, self._hot_crowds).select("node", "via"))
 
+    def _next_level(self, last_two: list[DataFrame], hops: int) -> DataFrame:
+        """Links go both ways, so a step can lead back only into the last two levels."""
+        visited = [level.select("node", "hops") for level in last_two]
+        reached = union_all([self._step_from(last_two[-1].select("node")), *visited])
+        nodes = reached.groupBy("node").agg(F.expr("min(via) AS via"), F.expr("max(hops) AS seen"))
+        return nodes.where("seen IS NULL").selectExpr("node", "via", f"{hops} AS hops")
+
+    def _unexplored(self, levels: list[DataFrame]) -> DataFrame:
+        """What a search has left: its frontier, links to a new ``target``, and crowd members."""
+        frontier, behind = levels[-1].select("node"), union_all(levels[:-1]).select("node")
+        visited = behind.union(frontier).toDF("target")
+        links = salted_join(self.links, visited, self._hubs.renamed("target"), "left_anti")
+        parts = [links.selectExpr("source AS node", "target", "STRING(NULL) AS group"), frontier]
+        if self.crowds is not None:
+            members = salted_join(self.crowds, behind, self._hot_members, "left_anti")
+            parts.append(members.selectExpr("node", "STRING(group) AS group"))
+        return union_all(parts)
+
     def shortest_hops(self, origins: DataFrame) -> DataFrame:
-        """Each ``node`` reachable from the origins, its ``hops``, and its smallest predecessor ``via``.
+        """Each ``node`` that the origins reach, its ``hops``, and its smallest predecessor ``via``.
 
-        Breadth-first. Links go both ways, so a step can only lead back into the last two levels,
-        and the earlier ones are never read again.
+        Breadth-first, a Spark job per level. A long thin tail would cost a job per node, so a deep
+        search checks now and then whether what is left is small enough to finish in one task.
         """
+        limit = SINGLE_TASK_LINKS.get(origins.sparkSession)
         levels = [materialize(origins.selectExpr("node", "BIGINT(NULL) AS via", "0 AS hops"))]
+        hops = 0
         while not levels[-1].isEmpty():
-            visited = [level.select("node", "hops") for level in levels[-2:]]
-            reached = union_all([self._step_from(levels[-1].select("node")), *visited])
-            nodes = reached.groupBy("node").agg(F.min("via").alias("via"), F.max("hops").alias("seen"))
-            fresh = nodes.where("seen IS NULL").selectExpr("node", "via", f"{len(levels)} AS hops")
-            levels.append(materialize(fresh))
+            if hops and hops % _LEVELS_PER_CHECK == 0:
+                recent = slice(hops // _LEVELS_PER_CHECK - 1, -2)
+                levels[recent] = [materialize(union_all(levels[recent]))]
+                rest = materialize(self._unexplored(levels))
+                if rest.count() <= limit:
+                    finish = partial(_finish_search, hops=hops)
+                    levels.append(rest.coalesce(1).mapInArrow(finish, levels[0].schema))
+                    break
+            hops += 1
+            levels.append(materialize(self._next_level(levels[-2:], hops)))
         return union_all(levels)

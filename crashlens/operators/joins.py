@@ -27,6 +27,7 @@ class Skew(NamedTuple):
 
     key: tuple[str, ...]
     hot: tuple[int, ...] = ()
+    fans_out: bool = False
 
     def is_hot(self) -> Column:
         if not self.hot:
@@ -36,7 +37,7 @@ class Skew(NamedTuple):
 
     def renamed(self, *key: str) -> Skew:
         """The same values under other column names."""
-        return Skew(key, self.hot)
+        return self._replace(key=key)
 
 
 def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) -> Skew:
@@ -52,7 +53,7 @@ def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) ->
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
     hottest = counts.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count"))
-    return Skew(tuple(key), tuple(value for value, _ in hottest.take(MAX_HOT_KEYS)))
+    return Skew(tuple(key), tuple(value for value, _ in hottest.take(MAX_HOT_KEYS)), fans_out)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inner") -> DataFrame:
@@ -69,6 +70,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inne
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.when(skew.is_hot(), min(max(partitions, _MIN_LANES), _MAX_LANES)).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), lanes))
+    if skew.fans_out:
+        # Spark sizes tasks by their input, and would merge the lanes of a join that multiplies it.
+        dealt = dealt.repartition(partitions, *skew.key, "_lane")
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*skew.key, "_lane"], how).drop("_lane")
 

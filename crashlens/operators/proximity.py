@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.geometry import squared_length
 from crashlens.operators.joins import measure_skew, salted_join
 
 # Cell widths as multiples of the reach. Wider cells mean fewer copies but more candidates.
@@ -35,7 +36,7 @@ def proximity_join(
     pairs = salted_join(points, probes, measure_skew(points, cell, fans_out=True)).drop(*cell)
     if seconds is not None:
         pairs = pairs.where(f"abs(second - other_second) <= {seconds}")
-    squared = "(x - other_x) * (x - other_x) + (y - other_y) * (y - other_y)"
+    squared = squared_length("x - other_x", "y - other_y")
     return pairs.withColumn("squared_distance", F.expr(squared)).where(
         f"squared_distance <= {radius * radius}"
     )

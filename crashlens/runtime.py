@@ -11,7 +11,7 @@ from functools import cache
 from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.sources.files import FileSystem, escape_glob
@@ -57,9 +57,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession, root: str) -> str:
+def _application_folder(context: SparkContext, root: str) -> str:
     folder = f"{root}/crashlens-{uuid4().hex}"
-    files = FileSystem(spark, root)
+    files = FileSystem(context, root)
     files.make_folder(folder)
     files.delete_on_exit(folder)
     return folder
@@ -67,7 +67,8 @@ def _session_folder(spark: SparkSession, root: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_root(spark))}/{label}-{uuid4().hex[:16]}"
+    folder = _application_folder(spark.sparkContext, shared_root(spark))
+    return f"{folder}/{label}-{uuid4().hex[:16]}"
 
 
 def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:

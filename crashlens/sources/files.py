@@ -6,6 +6,7 @@ import re
 from contextlib import closing
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +18,7 @@ def escape_glob(path: str) -> str:
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession | SparkContext, location: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -23,8 +23,8 @@ from crashlens.operators.dedupe import first_per_key
 from crashlens.operators.frames import union_all
 from crashlens.sources.files import FileSystem, escape_glob
 
-# A table with this many folders of upserts is rewritten as one before it takes another.
-MAX_UPSERT_FOLDERS = 16
+# Tables that change often have their folders merged this many at a time.
+FOLDERS_PER_MERGE = 16
 
 
 class TableStore:
@@ -60,12 +60,12 @@ class TableStore:
             raise FileNotFoundError(f"{self.root} holds no table {name}")
         entry = self.tables[name]
         schema = StructType.fromJson(entry["schema"])
-        if entry["upsert_key"]:
+        if "upsert_key" in entry:
             schema.add("_change", "integer").add("_removed", "boolean")
         rows = self.scan(schema, entry["folders"])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*schema.names)
-        if entry["upsert_key"]:
+        if "upsert_key" in entry:
             latest = first_per_key(rows, entry["upsert_key"], ["_change DESC NULLS LAST"])
             rows = latest.where("_removed IS NULL").drop("_change", "_removed")
         return rows
@@ -77,12 +77,23 @@ class TableStore:
         return stored.select(*rows.columns) if partition_by else stored
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, which need not exist yet. Returns them as stored."""
-        if name in self and self.tables[name]["upsert_key"]:
+        """Add ``rows`` to a table, which need not exist yet. Returns them as stored.
+
+        Sixteen appended folders are merged into one, and so are sixteen merged ones. A stream can
+        thus run for years with a few dozen folders, and rewrites each row only a few times.
+        """
+        entry = self.tables.get(name, {})
+        if "upsert_key" in entry:
             raise ValueError(f"{name} is kept by upserts and cannot be appended to")
-        folder = self.write(name, rows)
-        self.define(name, rows.schema, [*self.folders(name), folder])
-        return self.scan(rows.schema, [folder])
+        added = self.write(name, rows)
+        folders = [*self.folders(name), added]
+        appends = unmerged = entry.get("appends", 0) + 1
+        while unmerged % FOLDERS_PER_MERGE == 0:
+            newest = self.scan(rows.schema, folders[-FOLDERS_PER_MERGE:])
+            folders[-FOLDERS_PER_MERGE:] = [self.write(name, newest)]
+            unmerged //= FOLDERS_PER_MERGE
+        self.define(name, rows.schema, folders, appends=appends)
+        return self.scan(rows.schema, [added])
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -93,13 +104,13 @@ class TableStore:
         """
         if not self.folders(name):
             return self.replace(name, rows)
-        if len(self.folders(name)) >= MAX_UPSERT_FOLDERS:
+        if len(self.folders(name)) >= FOLDERS_PER_MERGE:
             self.replace(name, self.read(name))
         tombstones = [] if removed is None else [removed.withColumn("_removed", F.lit(True))]
         earlier = self.folders(name)
         change = union_all([rows, *tombstones]).withColumn("_change", F.lit(len(earlier)))
         folder = self.write(name, change)
-        self.define(name, rows.schema, [*earlier, folder], upsert_key=key)
+        self.define(name, rows.schema, [*earlier, folder], upsert_key=[*key])
         written = self.scan(change.schema, [folder])
         return (written.where("_removed IS NULL") if tombstones else written).select(*rows.columns)
 
@@ -130,13 +141,10 @@ class TableStore:
         if name not in self:
             self.define(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [])
 
-    def define(
-        self, name: str, schema: StructType, folders: Sequence[str], upsert_key: Sequence[str] = ()
-    ) -> None:
+    def define(self, name: str, schema: StructType, folders: Sequence[str], **layout: Any) -> None:
         """Say which written folders make up a table."""
-        entry = {"schema": schema.jsonValue(), "folders": [*folders], "upsert_key": [*upsert_key]}
         with self._lock:
-            self.tables[name] = entry
+            self.tables[name] = {"schema": schema.jsonValue(), "folders": [*folders], **layout}
 
     def commit(self, **notes: Any) -> None:
         """Show readers all changes at once. Fails if another writer committed in the meantime."""

@@ -11,7 +11,7 @@ from crashlens.model import COORDINATES, REPORT_NUMBER, REPORT_TIME
 from crashlens.operators.frames import require, union_all
 from crashlens.operators.joins import measure_skew
 from crashlens.operators.ordering import Running, scan_groups
-from crashlens.operators.proximity import proximity_join
+from crashlens.operators.patches import PATCH, cover_with_patches
 from crashlens.runtime import materialize
 from crashlens.views import accidents
 from crashlens.warehouse import Warehouse
@@ -20,8 +20,8 @@ from crashlens.warehouse import Warehouse
 def accidents_before_fatal_ones(warehouse: Warehouse, metres: int = 100, days: int = 365) -> DataFrame:
     """For each fatal accident, the earlier ones within ``metres`` and ``days``, and the latest.
 
-    Accidents are never paired with each other. Each distinct point has a timeline of running
-    totals, and a fatal accident reads those near it at the start and at the end of its period.
+    Accidents are never paired with each other. Each patch of the map has a timeline of running
+    totals, and a fatal accident reads those around it at the start and at the end of its period.
     """
     span = days * SECONDS_PER_DAY
     reports = accidents(warehouse, [REPORT_TIME, *COORDINATES]).where(is_located())
@@ -30,23 +30,16 @@ def accidents_before_fatal_ones(warehouse: Warehouse, metres: int = 100, days: i
             REPORT_NUMBER, *centimetres(), wall_seconds(REPORT_TIME).alias("second"), "deaths"
         )
     )
-    sites = materialize(
-        events.groupBy("x", "y").agg(F.min("second").alias("first"), F.max("second").alias("last"))
-    )
-    # An accident's own site always passes this filter, so every fatal accident gets a row.
-    near = proximity_join(events.where("deaths > 0"), sites, metres * 100).where(
-        f"other_first <= second AND other_last >= second - {span}"
-    )
-    readings = near.selectExpr(
-        "other_x AS x",
-        "other_y AS y",
+    # An accident lies within its own circle, so every fatal one takes a patch and gets a row.
+    cover = cover_with_patches(events.where("deaths > 0"), events, metres * 100, span)
+    readings = cover.probes.selectExpr(
+        *PATCH,
         f"{REPORT_NUMBER} AS reader",
         "second AS reader_second",
         f"stack(2, second - {span}, -1, second, 1) AS (second, sign)",
     )
-    happened = events.selectExpr(
-        "x",
-        "y",
+    happened = cover.events.selectExpr(
+        *PATCH,
         "second",
         "1 AS accident",
         "INT(deaths > 0) AS fatal",
@@ -55,7 +48,7 @@ def accidents_before_fatal_ones(warehouse: Warehouse, metres: int = 100, days: i
     # A reading has a null `accident`, so it sorts before the accidents of its own second.
     timelines = scan_groups(
         union_all([happened, readings]),
-        measure_skew(events, ["x", "y"]),
+        measure_skew(cover.events, PATCH),
         ["second", "accident"],
         F.expr(f"second DIV {SECONDS_PER_DAY}"),
         accidents=Running(F.sum, "accident"),

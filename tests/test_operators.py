@@ -15,11 +15,13 @@ from crashlens.operators.components import connected_components
 from crashlens.operators.dedupe import greatest_per_key, nulls_last_struct, smallest_per_key
 from crashlens.operators.density import density_clusters
 from crashlens.operators.frames import conform
+from crashlens.operators.graph import CoOccurrenceGraph
 from crashlens.operators.joins import measure_skew, salted_join
 from crashlens.operators.ordering import Running, scan_all, scan_groups
+from crashlens.operators.patches import PATCH, cover_with_patches
 from crashlens.operators.proximity import proximity_join
 from crashlens.operators.similarity import similar_pairs
-from crashlens.runtime import materialize
+from crashlens.runtime import HOT_KEY_ROWS, materialize
 from tests.support import in_order, rows_of
 
 
@@ -160,6 +162,39 @@ def test_components_of_a_long_chain_a_star_and_a_loop(strained):
     assert sorted(sorted(nodes) for _, nodes in groups) == [sorted(chain), [*range(1000, 1100)], [2000]]
 
 
+def test_a_search_follows_a_long_tail_through_crowds_and_forks(spark):
+    chain = Random(0).sample(range(600), 600)
+    crowds = [[chain[at], chain[at + 1], *range(1000 * at, 1000 * at + 80)] for at in (3, 15, 16, 300)]
+    forks = [[300_079, 900], [300_005, 900], [3000, 901], [5000, 5001]]
+    groups = [*pairwise(chain), *crowds, *forks]
+    expected, frontier = {chain[0]: (None, 0)}, [chain[0]]
+    while frontier:
+        steps = [(n, via) for via in frontier for group in groups if via in group for n in group]
+        level = {n: (via, expected[via][1] + 1) for n, via in sorted(steps)[::-1] if n not in expected}
+        expected, frontier = expected | level, list(level)
+
+    rows = [(number, node) for number, group in enumerate(groups) for node in group]
+    graph = CoOccurrenceGraph(stored(spark, rows, "group INT, node BIGINT"))
+    reached = graph.shortest_hops(spark.sql(f"SELECT {chain[0]}L AS node"))
+    assert rows_of(reached) == in_order((node, *found) for node, found in expected.items())
+
+
+def test_patches_cover_each_circle_exactly_with_far_fewer_rows_than_pairs(spark):
+    random = np.random.default_rng(0)
+    places = np.vstack([random.integers(0, 256, (6000, 2)), random.integers(-200, 500, (300, 2))])
+    rows = [(number, x, y, 0) for number, (x, y) in enumerate(places.tolist())]
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS.name, "10000")
+    events = stored(session, rows, "id INT, x BIGINT, y BIGINT, second BIGINT")
+    cover = cover_with_patches(events.where("id BETWEEN 5950 AND 6049"), events, 100, seconds=0)
+
+    contents = cover.events.groupBy(*PATCH).agg(F.count("*").alias("n"), F.sum("id").alias("ids"))
+    found = cover.probes.join(contents, list(PATCH)).groupBy("id").sum("n", "ids")
+    near = {n: np.flatnonzero(((places - places[n]) ** 2).sum(axis=1) <= 100**2) for n in range(5950, 6050)}
+    assert rows_of(found) == [(number, len(ids), ids.sum()) for number, ids in near.items()]
+    assert cover.probes.count() < sum(map(len, near.values())) / 4
+
+
 def test_density_clusters_equal_textbook_dbscan(spark):
     random = np.random.default_rng(0)
     blobs = [random.normal(centre, 7, (150, 2)) for centre in random.integers(40, 260, (8, 2))]

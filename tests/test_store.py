@@ -49,7 +49,7 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
 
 
 def test_upserts_replace_remove_and_are_compacted(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     store = TableStore(spark, str(tmp_path))
     store.upsert("t", pairs((1, "a"), (2, "a"), (3, "a")), ["k"])
     written = store.upsert("t", pairs((1, "b")), ["k"], removed=pairs((2, ""), (3, "")).select("k"))
@@ -63,6 +63,17 @@ def test_upserts_replace_remove_and_are_compacted(spark, tmp_path, pairs, monkey
         store.append("t", pairs((5, "e")))
 
 
+def test_many_appends_leave_few_folders_and_the_base_untouched(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", pairs((0, "a")))
+    (base,) = store.folders("t")
+    for number in range(1, 11):
+        assert rows_of(store.append("t", pairs((number, "a")))) == [(number, "a")]
+    assert rows_of(store.read("t")) == [(number, "a") for number in range(11)]
+    assert (store.folders("t")[0], len(store.folders("t"))) == (base, 3)
+
+
 def test_scratch_copies_lie_in_the_shared_folder_and_temporary_ones_go(spark):
     shared = runtime.shared_root(spark).removeprefix("file:")
     assert all(shared in path for path in runtime.materialize(spark.range(3)).inputFiles())
