@@ -12,7 +12,7 @@ from crashlens import registry
 from crashlens.functions.delimited import DELIMITER
 from crashlens.plans.catalog import describe_tables
 from crashlens.plans.incremental import load_exports
-from crashlens.plans.rebuild import rebuild_warehouse
+from crashlens.plans.rebuild import rebuild_warehouse, removable_folders
 from crashlens.quality.files import file_manifest, quarantine
 from crashlens.quality.keys import IntegrityError
 from crashlens.reports.charts import publish_reports
@@ -78,8 +78,8 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that the current version of the stored tables does not need."""
-    for folder in TableStore(spark, args.tables).unused_folders():
+    """Print the folders of stored tables that may be removed while no job is running."""
+    for folder in removable_folders(spark, args.tables):
         print(folder)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from crashlens.functions.records import DRIVING_AGES, SEXES
 from crashlens.model import CHILDREN, DIMENSIONS, FEEDS, TABLES, Feed, Field, Table
 
 
@@ -76,7 +75,8 @@ _STAGING = {
     "staged_veic": "FROM feed_vehicles",
     "staged_env": "FROM feed_people",
     "text_lines": r"""
-        SELECT *, nullif(regexp_extract(file_name, '^si-(bol|log|veic|env)-.*\.csv$', 1), '') AS feed,
+        SELECT *, nullif(regexp_extract(file_name, '^si-(bol|log|veic|env)-.*\.csv$', 1), '')
+            AS feed,
             regexp_replace(array_to_string(
                 [chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(line_bytes), '..')], ''
             ), '\r$', '') AS line_text
@@ -109,8 +109,7 @@ _VIEWS = {
         FROM street_reports a JOIN street_reports b USING (numero_boletim)
         WHERE street_a <> street_b GROUP BY ALL""",
     "profiled_drivers": """
-        FROM envolvidos WHERE condutor = 'S' AND idade BETWEEN {} AND {} AND sexo IN {}
-        """.format(*DRIVING_AGES, SEXES),
+        FROM envolvidos WHERE condutor = 'S' AND idade BETWEEN 16 AND 95 AND sexo IN ('M', 'F')""",
 }
 
 

@@ -16,7 +16,8 @@ _DISTRICT_TOTALS = """
         sum(deaths)::BIGINT AS deaths
     FROM accident_rows GROUP BY ALL"""
 _HOUR_TOTALS = """(
-    SELECT hour(data_hora_boletim)::INT AS hora_dia, count(*) AS accidents FROM boletins GROUP BY ALL)"""
+    SELECT hour(data_hora_boletim)::INT AS hora_dia, count(*) AS accidents
+    FROM boletins GROUP BY ALL)"""
 
 REPORT_TIMES_AS_READ = f"""
     SELECT numero_boletim, data_hora_boletim, {time_of("data_hora_boletim")} AS read_as
@@ -36,7 +37,8 @@ VEHICLES_WITH_COMPLETE_KEY = f"""
     WHERE numero_boletim IS NOT NULL AND seq_veic IS NOT NULL"""
 
 VEHICLE_VERSIONS_WITH_REPORT = f"""
-    SELECT DISTINCT {_VEHICLE_COLUMNS} FROM feed_vehicles SEMI JOIN feed_reports USING (numero_boletim)
+    SELECT DISTINCT {_VEHICLE_COLUMNS}
+    FROM feed_vehicles SEMI JOIN feed_reports USING (numero_boletim)
     """
 
 REPORT_STREET_VERSIONS = f"SELECT DISTINCT {', '.join(REPORT_STREETS.columns)} FROM feed_locations"
@@ -61,7 +63,8 @@ REPORTS_WITH_CASUALTIES = statement("""
     FROM accident_rows""")
 
 ACCIDENTS_PER_STREET_ID = statement("""
-    SELECT num_logradouro, count(DISTINCT numero_boletim) AS accidents FROM street_rows GROUP BY ALL""")
+    SELECT num_logradouro, count(DISTINCT numero_boletim) AS accidents
+    FROM street_rows GROUP BY ALL""")
 
 STREETS_ELIGIBLE_FOR_RANKING = statement(f"FROM {_NAME_TOTALS} WHERE accidents >= 50")
 
@@ -87,7 +90,8 @@ ACCIDENT_SIZES = statement("""
 PEOPLE_DRIVING = statement("FROM envolvidos WHERE condutor = 'S'")
 
 PEOPLE_OF_DRIVING_AGE = statement("""
-    SELECT numero_boletim, num_envolvido, idade FROM envolvidos WHERE idade >= 16 AND idade <= 95""")
+    SELECT numero_boletim, num_envolvido, idade
+    FROM envolvidos WHERE idade >= 16 AND idade <= 95""")
 
 PEOPLE_OF_RECORDED_SEX = statement("""
     SELECT numero_boletim, num_envolvido, sexo FROM envolvidos WHERE sexo = 'M' OR sexo = 'F'""")
@@ -109,7 +113,8 @@ RECORDED_AGES = statement(
 )
 
 MEAN_AGE_BY_ROLE = statement(f"""
-    SELECT {_ROLE}, avg(idade) AS mean_age FROM envolvidos WHERE idade BETWEEN 1 AND 109 GROUP BY ALL
+    SELECT {_ROLE}, avg(idade) AS mean_age
+    FROM envolvidos WHERE idade BETWEEN 1 AND 109 GROUP BY ALL
     """)
 
 DRIVER_AGES_BEFORE_ROUNDING = statement(f"""

@@ -15,7 +15,9 @@ def squared_length(across: str, up: str) -> str:
 
 def bounding_box(x: str, y: str) -> Column:
     """Aggregate points into the smallest box around them."""
-    return F.expr(f"struct(min({x}) AS west, max({x}) AS east, min({y}) AS south, max({y}) AS north)")
+    return F.expr(
+        f"struct(min({x}) AS west, max({x}) AS east, min({y}) AS south, max({y}) AS north)"
+    )
 
 
 def squared_gap_to_box(x: str, y: str, box: str) -> str:

@@ -41,7 +41,9 @@ _PRIOR_DEATHS = 5
 _PRIOR_AGES = 20
 
 
-def _count_cells(rows: DataFrame, features: Collection[str], label: str) -> tuple[DataFrame, int, float]:
+def _count_cells(rows: DataFrame, features: Collection[str], label: str) -> tuple[
+    DataFrame, int, float
+]:
     """Cells with their ``weight`` and mean ``label``, then the weight and mean of all together."""
     means = rows.groupBy(*features).agg(
         F.expr("count(*) AS weight"), F.expr(f"avg(DOUBLE({label})) AS label")
@@ -51,7 +53,9 @@ def _count_cells(rows: DataFrame, features: Collection[str], label: str) -> tupl
     return cells, size or 0, mean or 0.0
 
 
-def _fit_effects(cells: DataFrame, features: Collection[str], family: str, penalty: float) -> Column:
+def _fit_effects(
+    cells: DataFrame, features: Collection[str], family: str, penalty: float
+) -> Column:
     """Fit one effect per value of each feature; return the sum of a row's effects as a column."""
     tokens = {name: F.expr(f"concat_ws('=', '{name}', STRING({name}))") for name in features}
     steps = [
@@ -156,7 +160,9 @@ def death_odds(warehouse: Warehouse) -> DataFrame:
     )
     plausible = F.col("velocidade_permitida").between(*PLAUSIBLE_SPEED_LIMITS)
     kept = require(people.where(has_known_outcome() & has_age() & plausible), REPORT_TIME)
-    kept = kept.select(is_death().alias("died"), *(term.alias(name) for name, term in terms.items()))
+    kept = kept.select(
+        is_death().alias("died"), *(term.alias(name) for name, term in terms.items())
+    )
     cells, _, death_rate = _count_cells(kept, terms, "died")
     coefficients = [None] * (len(terms) + 1)
     if 0 < death_rate < 1:
@@ -164,7 +170,9 @@ def death_odds(warehouse: Warehouse) -> DataFrame:
         regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-8)
         fit = regression.fit(vectors)
         coefficients = [fit.intercept, *fit.coefficients.tolist()]
-    fitted = F.map_from_arrays(F.lit(["intercept", *terms]), F.lit(coefficients).cast("array<double>"))
+    fitted = F.map_from_arrays(
+        F.lit(["intercept", *terms]), F.lit(coefficients).cast("array<double>")
+    )
     return (
         cells.selectExpr("coalesce(sum(weight), 0) AS people")
         .select(F.explode(fitted).alias("term", "coefficient"), "people")

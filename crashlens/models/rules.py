@@ -22,7 +22,7 @@ def factor(column: str) -> str:
 
 
 def with_vehicle_factors(warehouse: Warehouse, reports: DataFrame, *factors: str) -> DataFrame:
-    """Add ``items``: a report's non-null ``factors`` and one factor for each kind of its vehicles."""
+    """Add ``items``: a report's non-null ``factors`` and one for each kind of its vehicles."""
     kinds = vehicles_per_kind(warehouse).groupBy(REPORT_NUMBER)
     kinds = kinds.agg(F.expr(f"collect_set({factor(VEHICLE_KIND)}) AS kinds"))
     items = f"concat(array_compact(array({', '.join(factors)})), coalesce(kinds, array()))"
@@ -46,7 +46,7 @@ def fatal_factor_rules(
 
     # Both thresholds are compared in integers, so that a set exactly at the limit is kept.
     needed = max(ceil(Fraction(str(min_support)) * total), 1)
-    lift = Fraction(str(min_lift))
+    share = Fraction(str(min_lift)) * Fraction(fatal, max(total, 1))
     miner = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / max(total, 1))
     common = miner.fit(baskets).freqItemsets.selectExpr(
         "items[0] AS item", "sort_array(items) AS itemset", "freq AS accidents"
@@ -58,7 +58,7 @@ def fatal_factor_rules(
         .groupBy("itemset", "accidents")
         .agg(F.sum("count").alias("fatal_accidents"))
     )
-    lifted = f"fatal_accidents * {total * lift.denominator}BD >= accidents * {fatal * lift.numerator}BD"
+    lifted = f"fatal_accidents * {share.denominator}BD >= accidents * {share.numerator}BD"
     return counted.where(lifted).selectExpr(
         "array_join(itemset, ' & ') AS factors",
         "accidents",

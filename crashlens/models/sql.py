@@ -15,7 +15,8 @@ ACCIDENT_FACTOR_RULES = statement("""
     WITH RECURSIVE taken AS (SELECT *, deaths > 0 AS fatal FROM accident_rows WHERE people > 0),
     items AS (
         SELECT numero_boletim, unnest(['tipo_acidente=' || tipo_acidente, 'cod_tempo=' || cod_tempo,
-            'cod_pavimento=' || cod_pavimento, 'velocidade_permitida=' || velocidade_permitida]) AS item
+            'cod_pavimento=' || cod_pavimento,
+                'velocidade_permitida=' || velocidade_permitida]) AS item
         FROM taken
         UNION SELECT numero_boletim, 'cod_especie=' || cod_especie FROM veiculos),
     subsets(numero_boletim, factors, last_item) AS (
@@ -28,5 +29,6 @@ ACCIDENT_FACTOR_RULES = statement("""
         FROM subsets JOIN taken USING (numero_boletim) GROUP BY ALL)
     SELECT counts.*, fatal_accidents / accidents AS confidence, confidence / (f / n) AS lift
     FROM counts, (SELECT count(*) AS n, count(*) FILTER (fatal) AS f FROM taken)
-    WHERE 200 * accidents >= n AND fatal_accidents > 0 AND 2 * fatal_accidents * n >= 3 * accidents * f
+    WHERE 200 * accidents >= n AND fatal_accidents > 0
+        AND 2 * fatal_accidents * n >= 3 * accidents * f
     """)

@@ -61,7 +61,9 @@ def _accident_traits(warehouse: Warehouse) -> DataFrame:
         .when(F.hour(REPORT_TIME).isin(6, 7, 8, 17, 18, 19), "rush")
         .when(F.isnotnull(REPORT_TIME), "day")
     )
-    reports = accidents(warehouse, [REPORT_TIME, "tipo_acidente"], totals).withColumn("hours", hours)
+    reports = accidents(warehouse, [REPORT_TIME, "tipo_acidente"], totals).withColumn(
+        "hours", hours
+    )
     outcomes = ("IF(deaths > 0, 'fatal', NULL)", "IF(pedestrians > 0, 'pedestrian', NULL)")
     traits = with_vehicle_factors(
         warehouse, reports, factor("tipo_acidente"), factor("hours"), *outcomes
@@ -116,11 +118,11 @@ def street_typology(warehouse: Warehouse, kinds: int = 6, seed: int = 0) -> Data
         model = KMeans(k=kinds, seed=seed, tol=1e-3, solver="row").fit(vectors)
         assigned, centres = model.transform(vectors), model.clusterCenters()
     assigned = materialize(assigned.select(STREET_ID, "accidents", "prediction"))
-    sizes = assigned.groupBy("prediction").count().orderBy(F.desc("count"), "prediction").take(kinds)
+    largest_first = assigned.groupBy("prediction").count().orderBy(F.desc("count"), "prediction")
     legend = warehouse.spark.createDataFrame(
         [
             (cluster, kind, _describe(centres[cluster], traits), size)
-            for kind, (cluster, size) in enumerate(sizes, start=1)
+            for kind, (cluster, size) in enumerate(largest_first.take(kinds), start=1)
         ],
         "prediction INT, kind INT, kind_traits STRING, kind_streets BIGINT",
     )

@@ -18,7 +18,7 @@ def _memberships(warehouse: Warehouse) -> DataFrame:
 
 
 def street_network_components(warehouse: Warehouse) -> DataFrame:
-    """Each street with its connected network, named by its smallest street id, and its own links."""
+    """Each street with its connected network, named by its smallest id, and its own links."""
     memberships = _memberships(warehouse)
     graph = CoOccurrenceGraph(memberships)
     streets = materialize(
@@ -48,7 +48,7 @@ def street_network_pagerank(
 
 
 def hops_from_busiest_street(warehouse: Warehouse) -> DataFrame:
-    """The feeders of the street with most accidents: how many junctions away, and by which street."""
+    """How many junctions each street is from the one with most accidents, and by which way."""
     memberships = _memberships(warehouse)
     streets = memberships.groupBy("node").agg(F.count("*").alias("accidents"))
     busiest = streets.orderBy(F.desc("accidents"), "node").limit(1)

@@ -24,7 +24,8 @@ def _summarise(points: DataFrame) -> np.ndarray:
     def cell(side: float) -> str:
         return f"xxhash64(floor(x / {side}D), floor(y / {side}D))"
 
-    sizes = points.selectExpr(*(f"approx_count_distinct({cell(s)}, 0.1)" for s in _CELL_SIDES)).first()
+    occupied = [f"approx_count_distinct({cell(side)}, 0.1)" for side in _CELL_SIDES]
+    sizes = points.selectExpr(*occupied).first()
     side = next(side for side, size in zip(_CELL_SIDES, sizes) if size <= SUMMARY_CELLS)
     cells = points.groupBy(F.expr(cell(side))).agg(F.avg("x"), F.avg("y"), F.count("*"))
     return np.array([row[1:] for row in sorted(cells.collect())])
@@ -53,7 +54,7 @@ def _fit_summary(summary: np.ndarray, k: int, seed: int) -> tuple[float, np.ndar
 
 
 def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
-    """Add the number of the nearest ``centre``, the lowest among equals, and its ``squared`` distance."""
+    """Add the nearest ``centre``, the first among equals, and its ``squared`` distance."""
     distances = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
     return points.selectExpr("x", "y", f"array({distances}) AS distances").selectExpr(
         "x",

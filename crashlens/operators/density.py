@@ -39,7 +39,7 @@ def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
 
     The point of a cell nearest to anything outside it is the first or last of its row or column.
     Only this rim is compared; it has at most ``4 * side`` points, however full the cell is.
-    Points out of reach of the other cell's box are skipped, and the first close pair ends the search.
+    Points too far from the other cell's box are skipped, and one close pair ends the search.
     """
     lines = core.selectExpr(
         "cell", "struct(x, y) AS point", "stack(2, 'row', y, 'column', x) AS (direction, line)"
@@ -78,7 +78,7 @@ def _cluster_of_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
 
 
 def density_clusters(points: DataFrame, radius: int, min_weight: int) -> DataFrame:
-    """Cluster distinct points, given as non-negative integer ``x``, ``y``, ``weight`` and ``label``.
+    """Cluster distinct points with non-negative integer ``x``, ``y``, ``weight`` and ``label``.
 
     A point is core if the weight within ``radius``, its own included, reaches ``min_weight``.
     Returns ``x``, ``y``, ``cluster`` and ``is_core`` of the clustered points. A cluster is named by

@@ -39,7 +39,9 @@ def name_labels(rows: DataFrame, labels: Mapping[str, Sequence[str | int]]) -> D
 
     Stacked tables carry such a number, as it is cheaper to shuffle than their names.
     """
-    names = (f"array({', '.join(map(repr, values))})[label] AS {name}" for name, values in labels.items())
+    names = (
+        f"array({', '.join(map(repr, values))})[label] AS {name}" for name, values in labels.items()
+    )
     return rows.selectExpr(*names, "* EXCEPT (label)")
 
 

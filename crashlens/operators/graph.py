@@ -122,7 +122,7 @@ class CoOccurrenceGraph:
         return counts.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
 
     def pagerank(self, iterations: int, damping: float) -> DataFrame:
-        """Each linked ``node`` with its total link ``weight`` and its weighted PageRank ``score``."""
+        """Each linked ``node`` with its total link ``weight`` and its PageRank ``score``."""
         weights = self.links.selectExpr("source AS node", "weight")
         if self.crowds is not None:
             weights = weights.union(self.crowds.selectExpr("node", "size - 1"))
@@ -155,7 +155,8 @@ class CoOccurrenceGraph:
 
     def _step_from(self, frontier: DataFrame) -> DataFrame:
         """Each ``node`` next to the frontier, with frontier nodes it is reached ``via``."""
-        steps = self._from_sources(self.links, frontier).selectExpr("target AS node", "source AS via")
+        steps = self._from_sources(self.links, frontier)
+        steps = steps.selectExpr("target AS node", "source AS via")
         if self.crowds is None:
             return steps
         entered = salted_join(self.crowds, frontier, self._hot_members, "left_semi")

@@ -6,7 +6,8 @@ is rarely so next to an aggregation. These operators therefore salt the hot keys
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from math import ceil, log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,28 +18,45 @@ from crashlens.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, estimated_bytes
 # A key outside the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_FAN_OUT = 50
 _BYTES_PER_ROW = 80
-_MIN_LANES, _MAX_LANES = 32, 4_096
+
+# In a join with many rows on both sides, a key is hot this many times sooner.
+_FAN_OUT = 50
+
+# A key that is just hot gets the fewest lanes, and a larger one more in proportion.
+_MIN_LANES, _MAX_LANES = 8, 4_096
 
 
 class Skew(NamedTuple):
-    """Key columns, and the hashes of those of their values that would overload a task."""
+    """Key columns, and those of their values that would overload a task, as (hash, lanes)."""
 
     key: tuple[str, ...]
-    hot: tuple[int, ...] = ()
+    hot: tuple[tuple[int, int], ...] = ()
     fans_out: bool = False
 
     def is_hot(self) -> Column:
-        if not self.hot:
-            return F.lit(False)
-        columns = ", ".join(f"`{column}`" for column in self.key)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in self.hot)})")
+        return self._is_among(value for value, _ in self.hot) if self.hot else F.lit(False)
+
+    def lanes(self) -> Column:
+        """Over how many lanes a row's key is spread."""
+        tiers = (
+            F.when(self._is_among(value for value, lanes in self.hot if lanes == tier), tier)
+            for tier in sorted({lanes for _, lanes in self.hot})
+        )
+        return F.when(self.is_hot(), F.coalesce(*tiers)).otherwise(1)
 
     def renamed(self, *key: str) -> Skew:
         """The same values under other column names."""
         return self._replace(key=key)
 
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        columns = ", ".join(f"`{column}`" for column in self.key)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) -> Skew:
     """Find the hot keys from a thin sample of the key columns.
@@ -52,8 +70,14 @@ def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) ->
         return Skew(tuple(key))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
-    hottest = counts.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count"))
-    return Skew(tuple(key), tuple(value for value, _ in hottest.take(MAX_HOT_KEYS)), fans_out)
+    threshold = hot_rows * fraction
+    hottest = counts.where(f"count >= {threshold}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    most_lanes = min(4 * _shuffle_partitions(rows), _MAX_LANES)
+    hot = (
+        (value, min(_MIN_LANES * 2 ** ceil(log2(count / threshold)), most_lanes))
+        for value, count in hottest
+    )
+    return Skew(tuple(key), tuple(hot), fans_out)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inner") -> DataFrame:
@@ -67,12 +91,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inne
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     if not skew.hot:
         return rows.join(lookup, list(skew.key), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(skew.is_hot(), min(max(partitions, _MIN_LANES), _MAX_LANES)).otherwise(1)
+    lanes = skew.lanes()
     dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), lanes))
     if skew.fans_out:
         # Spark sizes tasks by their input, and would merge the lanes of a join that multiplies it.
-        dealt = dealt.repartition(partitions, *skew.key, "_lane")
+        dealt = dealt.repartition(_shuffle_partitions(rows), *skew.key, "_lane")
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*skew.key, "_lane"], how).drop("_lane")
 

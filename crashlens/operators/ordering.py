@@ -92,5 +92,5 @@ def scan_all(rows: DataFrame, order: Sequence[str], **measures: Running) -> Data
 
 
 def position(*order: Column | str) -> Column:
-    """The zero-based place of a row. Only for results with a small fixed bound, such as a top 10."""
+    """The zero-based place of a row. Only for results of a small fixed size, such as a top 10."""
     return F.row_number().over(Window.orderBy(*order)) - 1

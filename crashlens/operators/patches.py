@@ -63,7 +63,8 @@ def _descend(
             .select(*probes.columns, *PATCH, "whole")
         )
         yield touched.where("whole").drop("whole")
-        undecided = touched.where("NOT whole").drop("whole", "level").toDF(*probes.columns, *_SQUARE)
+        undecided = touched.where("NOT whole").drop("whole", "level")
+        undecided = undecided.toDF(*probes.columns, *_SQUARE)
         if undecided.isEmpty():
             return
 
@@ -84,7 +85,9 @@ def cover_with_patches(probes: DataFrame, events: DataFrame, radius: int, second
     events = events.selectExpr("*", *squares)
 
     near = proximity_join(probes, sites.where(~crowded.is_hot()), radius).where(timely)
-    taken = [near.selectExpr(*probes.columns, "0 AS level", "other_x AS patch_x", "other_y AS patch_y")]
+    taken = [
+        near.selectExpr(*probes.columns, "0 AS level", "other_x AS patch_x", "other_y AS patch_y")
+    ]
     members = [_in_patches(events.where(~crowded.is_hot()), range(1))]
     if crowded.hot:
         levels = range(top, -1, -_LEVEL_STEP)

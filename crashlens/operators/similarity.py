@@ -64,7 +64,8 @@ def similar_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
     In a group of a few dozen rows, comparing is cheaper than cutting, so it has one signature.
     """
     large = rows.groupBy(group).count().where(f"count > {PAIRED_GROUP_SIZE.get(rows.sparkSession)}")
-    rows = lookup_join(rows, materialize(large.selectExpr(group, "true AS _large")), [group], "left")
+    large = materialize(large.selectExpr(group, "true AS _large"))
+    rows = lookup_join(rows, large, [group], "left")
     unedited = [(0, first, 0, second, 0) for first, second in combinations(range(_SEGMENTS), 2)]
     shorter = _signatures(rows, group, text, unedited, "a")
     longer = _signatures(rows, group, text, _alignments(), "b")

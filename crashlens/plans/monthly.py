@@ -42,7 +42,11 @@ def _changes_since(feeds: FeedWarehouse, since: datetime) -> DataFrame:
 
     def rows_of_named(table: Table) -> DataFrame:
         rows = feeds.staged(table.feed).select(*table.columns, RECEIVED_AT)
-        return materialize(salted_join(rows, named, feeds.skew(table, REPORT_NUMBER), "left_semi"))
+        skew = feeds.skew(table, REPORT_NUMBER)
+        if skew.hot:
+            # Exact copies would all be dealt into one lane.
+            rows = rows.where(~skew.is_hot()).union(rows.where(skew.is_hot()).distinct())
+        return materialize(salted_join(rows, named, skew, "left_semi"))
 
     rows = in_parallel(feeds.spark, rows_of_named, _INPUTS)
     staged = {table.feed: each for table, each in zip(_INPUTS, rows)}

@@ -22,6 +22,7 @@ from crashlens.warehouse import FeedWarehouse, StoredWarehouse
 
 # Tables that depend on no other. The children follow, as they need the stored reports.
 PARENTS = (REPORTS, *DIMENSIONS)
+_PROGRESS_LOG = "progress"
 
 
 class Rebuild:
@@ -32,7 +33,7 @@ class Rebuild:
     """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, resume: bool = False):
-        self.progress = TableStore(spark, warehouse_dir, log="progress")
+        self.progress = TableStore(spark, warehouse_dir, log=_PROGRESS_LOG)
         self._published = TableStore(spark, warehouse_dir)
         target = self._published.version + 1
         if not resume or self.progress.notes.get("for_version") != target:
@@ -116,8 +117,16 @@ def attempt_rebuild(
         logging.getLogger(__name__).error("rebuild refused: %s", error)
         outcome = error.reason
     store = TableStore(spark, warehouse_dir)
-    counts = count_rows(
-        {table.name: store.read(table.name) if store.version else spark.range(0) for table in TABLES}
-    )
+    read = store.read if store.version else lambda name: spark.range(0)
+    counts = count_rows({table.name: read(table.name) for table in TABLES})
     row_count = "row_count" if store.version else "BIGINT(NULL) AS row_count"
     return counts.selectExpr("table_name", f"'{outcome}' AS outcome", row_count)
+
+
+def removable_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders that neither the current version nor a stopped rebuild needs."""
+    published, progress = TableStore(spark, root), TableStore(spark, root, log=_PROGRESS_LOG)
+    unused = set(published.unused_folders())
+    if progress.notes.get("for_version") == published.version + 1:
+        unused &= set(progress.unused_folders())
+    return sorted(unused)

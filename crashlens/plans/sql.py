@@ -2,7 +2,17 @@
 
 from crashlens import model
 from crashlens.crosscheck import built, smallest_first, stacked, statement
-from crashlens.model import CHILDREN, DIMENSIONS, FEEDS, PEOPLE, REPORTS, STREETS, TABLES, Feed, Table
+from crashlens.model import (
+    CHILDREN,
+    DIMENSIONS,
+    FEEDS,
+    PEOPLE,
+    REPORTS,
+    STREETS,
+    TABLES,
+    Feed,
+    Table,
+)
 from crashlens.reports.sql import DRIVER_CHART, HOUR_CHART, STREET_CHART
 
 
@@ -33,7 +43,8 @@ PUBLISH_REPORTS = statement(
 
 OPEN_WAREHOUSE = statement(
     stacked(
-        f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, {place} AS column_position,
+        f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name,
+            {place} AS column_position,
             '{data_type}' AS data_type, {name in table.key} AS is_key, count({name}) AS filled_rows
         FROM {table.name}"""
         for table in TABLES
@@ -156,7 +167,8 @@ def _routes(table: Table) -> str:
             count(*) FILTER (came < batch_year AND freed = batch_year) AS replayed,
             count(*) FILTER (came <= batch_year AND freed > batch_year) AS still_waiting
         FROM batches LEFT JOIN (
-            SELECT min(year(c.received_at)) AS came, coalesce(min(year(r.received_at)), 1e9) AS freed
+            SELECT min(year(c.received_at)) AS came,
+                coalesce(min(year(r.received_at)), 1e9) AS freed
             FROM {table.feed.name} c LEFT JOIN feed_reports r USING (numero_boletim)
             WHERE numero_boletim IS NOT NULL AND {table.key[1]} IS NOT NULL
             GROUP BY {", ".join(table.key)}) ON true

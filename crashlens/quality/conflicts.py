@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.records import is_yes
-from crashlens.model import DIMENSIONS, FACTS, FEEDS, REPORT_NUMBER, REPORTS, Feed, Table
+from crashlens.functions.records import is_death, is_yes
+from crashlens.functions.times import wall_micros
+from crashlens.model import (
+    DIMENSIONS,
+    FACTS,
+    FEEDS,
+    PEOPLE,
+    RECEIVED_AT,
+    REPORT_NUMBER,
+    REPORT_TIME,
+    REPORTS,
+    Feed,
+    Table,
+)
+from crashlens.operators.dedupe import nulls_last_struct
 from crashlens.operators.frames import labelled_counts, require, union_all
+from crashlens.operators.joins import lookup_join, salted_join
+from crashlens.runtime import materialize
 from crashlens.views import accidents
 from crashlens.warehouse import FeedWarehouse, Warehouse
 
@@ -84,7 +99,8 @@ def label_conflicts(feeds: FeedWarehouse) -> DataFrame:
         )
 
     described = require(union_all(map(labels, FEEDS)), "code", "description")
-    counts = described.groupBy("table_name", "code", "description").agg(F.sum("count").alias("count"))
+    by_description = described.groupBy("table_name", "code", "description")
+    counts = by_description.agg(F.sum("count").alias("count"))
     codes = counts.groupBy("table_name", "code").agg(
         F.expr("count(*) AS descriptions"),
         F.expr("max(struct(description, count)) AS kept"),
@@ -101,6 +117,36 @@ def label_conflicts(feeds: FeedWarehouse) -> DataFrame:
     )
 
 
+def corrected_deaths(feeds: FeedWarehouse) -> DataFrame:
+    """Per accident year, the deaths in the warehouse beside the deaths by the latest deliveries.
+
+    The load keeps a person's smallest row, and injured sorts before dead. Someone who died days
+    after the accident is therefore ``missed``; a death that was later corrected is ``withdrawn``.
+    """
+    died = is_death()
+    delivered = require(feeds.staged(PEOPLE.feed), *PEOPLE.key)
+    delivered = delivered.withColumn("staleness", -wall_micros(RECEIVED_AT))
+    ever_dead = materialize(delivered.where(died).select(*PEOPLE.key).distinct())
+    people = (
+        lookup_join(delivered, ever_dead, PEOPLE.key, "left_semi")
+        .groupBy(*PEOPLE.key)
+        .agg(
+            F.min_by(died, nulls_last_struct(PEOPLE.attributes)).alias("loaded"),
+            F.min_by(died, nulls_last_struct(["staleness", *PEOPLE.attributes])).alias("latest"),
+        )
+    )
+    reports = feeds.table(REPORTS, [REPORT_TIME])
+    dated = salted_join(
+        people.where("loaded OR latest"), reports, feeds.skew(PEOPLE, REPORT_NUMBER)
+    )
+    return dated.groupBy(F.year(REPORT_TIME).alias("accident_year")).agg(
+        F.expr("count_if(loaded) AS loaded_deaths"),
+        F.expr("count_if(NOT loaded) AS missed"),
+        F.expr("count_if(NOT latest) AS withdrawn"),
+        F.expr("count_if(latest) AS current_deaths"),
+    )
+
+
 def fatality_flag_mismatches(warehouse: Warehouse) -> DataFrame:
     """Reports whose fatality flag disagrees with the severities of their people."""
     flagged = is_yes("indicador_fatalidade")

@@ -57,11 +57,9 @@ def double_reported_accidents(
 ) -> DataFrame:
     """Pairs of reports so close in place and time that they probably describe one accident."""
     reports = warehouse.table(REPORTS, [REPORT_TIME, *COORDINATES, "tipo_acidente"])
-    events = materialize(
-        require(reports.where(is_located()), REPORT_TIME).select(
-            REPORT_NUMBER, *centimetres(), wall_seconds(REPORT_TIME).alias("second"), "tipo_acidente"
-        )
-    )
+    placed = require(reports.where(is_located()), REPORT_TIME)
+    second = wall_seconds(REPORT_TIME).alias("second")
+    events = materialize(placed.select(REPORT_NUMBER, *centimetres(), second, "tipo_acidente"))
     pairs = proximity_join(events, events, metres * 100, seconds)
     return pairs.where(f"{REPORT_NUMBER} < other_{REPORT_NUMBER}").selectExpr(
         f"{REPORT_NUMBER} AS report_a",

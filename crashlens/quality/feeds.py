@@ -60,7 +60,9 @@ def column_profile(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
 
     values = union_all(map(cells, delivered)).groupBy("label", "value")
     values = values.agg(F.sum("count").alias("count"))
-    every_column = values.sparkSession.range(len(names)).selectExpr("INT(id) AS label", "0 AS count")
+    every_column = values.sparkSession.range(len(names)).selectExpr(
+        "INT(id) AS label", "0 AS count"
+    )
     profile = (
         union_all([values, every_column])
         .groupBy("label")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.delimited import DELIMITER, KNOWN_DELIMITERS, count_fields, decode_line
@@ -104,7 +104,8 @@ def infer_column_types(archive: DataFrame, delimiter: str = DELIMITER) -> DataFr
     """
     lines = data_lines(archive, delimiter).where("size(fields) = header_fields")
     cells = lines.selectExpr("feed", "posexplode(fields) AS (index, value)")
-    values = cells.groupBy("feed", "index", "value").count().where(f"index < {_LAYOUT_WIDTHS}[feed]")
+    in_layout = cells.where(f"index < {_LAYOUT_WIDTHS}[feed]")
+    values = in_layout.groupBy("feed", "index", "value").count()
     every_position = archive.sparkSession.sql(
         f"""SELECT feed, explode(sequence(0, width - 1)) AS index
             FROM explode({_LAYOUT_WIDTHS}) AS layouts(feed, width)"""
@@ -115,10 +116,14 @@ def infer_column_types(archive: DataFrame, delimiter: str = DELIMITER) -> DataFr
         "numbers": is_decimal_text("value"),
         "times": parse_time("value").isNotNull(),
     }
+
+    def rows_where(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("count")).otherwise(0))
+
     counts = (
         union_all([values, every_position])
         .groupBy("feed", F.expr("index + 1 AS field_position"))
-        .agg(*(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(k) for k, test in kinds.items()))
+        .agg(*(rows_where(test).alias(kind) for kind, test in kinds.items()))
     )
     return counts.selectExpr(
         "*",

@@ -32,6 +32,11 @@ def dimension_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.label_conflicts(FeedWarehouse.open(spark, data_dir))
 
 
+def corrected_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the deaths that the load misses or keeps wrongly, judged by later corrections."""
+    return conflicts.corrected_deaths(FeedWarehouse.open(spark, data_dir))
+
+
 def fatality_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports whose fatality flag disagrees with their people."""
     return conflicts.fatality_flag_mismatches(FeedWarehouse.open(spark, data_dir))

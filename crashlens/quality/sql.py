@@ -1,7 +1,7 @@
 """What the audits return, in DuckDB SQL. The tests compare the two."""
 
-from crashlens.crosscheck import stacked, statement, time_of
-from crashlens.model import DIMENSIONS, FACTS, FEEDS, FOREIGN_KEYS, REPORTS, TABLES, Table
+from crashlens.crosscheck import smallest_first, stacked, statement, time_of
+from crashlens.model import DIMENSIONS, FACTS, FEEDS, FOREIGN_KEYS, PEOPLE, REPORTS, TABLES, Table
 
 
 def _keyed(table: Table) -> str:
@@ -41,7 +41,8 @@ QUARANTINE_MALFORMED_LINES = statement(f"""
 
 INFER_COLUMN_TYPES = statement(rf"""
     WITH cells AS (
-        SELECT feed, generate_subscripts(fields, 1) AS field_position, trim(unnest(fields), ' ') AS v
+        SELECT feed, generate_subscripts(fields, 1) AS field_position,
+            trim(unnest(fields), ' ') AS v
         FROM body_lines WHERE len(fields) = header_fields),
     counts AS (
         SELECT feed, field_position::INT AS field_position, count(*) FILTER (v <> '') AS filled,
@@ -142,6 +143,21 @@ FEED_COLUMN_PROFILE = stacked(
     for column in feed.columns
 )
 
+CORRECTED_DEATHS = statement(f"""
+    WITH latest AS (
+        SELECT DISTINCT ON (numero_boletim, num_envolvido) * FROM feed_people
+        ORDER BY received_at DESC, {smallest_first(PEOPLE)}),
+    compared AS (
+        SELECT year(data_hora_boletim)::INT AS accident_year,
+            (p.cod_severidade = 2) IS TRUE AS was_dead, (l.cod_severidade = 2) IS TRUE AS is_dead
+        FROM envolvidos p JOIN latest l USING (numero_boletim, num_envolvido)
+        JOIN boletins USING (numero_boletim))
+    SELECT accident_year, count(*) FILTER (was_dead) AS loaded_deaths,
+        count(*) FILTER (is_dead > was_dead) AS missed,
+        count(*) FILTER (is_dead < was_dead) AS withdrawn,
+        count(*) FILTER (is_dead) AS current_deaths
+    FROM compared WHERE was_dead OR is_dead GROUP BY ALL""")
+
 FATALITY_FLAG_MISMATCHES = statement("""
     SELECT numero_boletim, indicador_fatalidade, people, deaths,
         CASE WHEN deaths > 0 THEN 'death_without_flag' WHEN people > 0 THEN 'flag_without_death'
@@ -150,7 +166,8 @@ FATALITY_FLAG_MISMATCHES = statement("""
 
 STREET_NAME_VARIANTS = statement("""
     WITH folded AS (
-        SELECT *, trim(regexp_replace(strip_accents(upper(nome_logradouro)), ' +', ' ', 'g')) AS bare
+        SELECT *, trim(regexp_replace(strip_accents(upper(nome_logradouro)), ' +', ' ', 'g'))
+            AS bare
         FROM logradouro WHERE bare <> '')
     SELECT a.num_logradouro AS street_a, b.num_logradouro AS street_b, numero_bairro,
         a.nome_logradouro AS name_a, b.nome_logradouro AS name_b,
@@ -164,5 +181,6 @@ DOUBLE_REPORTED_ACCIDENTS = statement("""
         sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) / 100 AS metres_apart,
         (a.tipo_acidente = b.tipo_acidente) IS TRUE AS same_type
     FROM located_rows a JOIN located_rows b ON b.data_hora_boletim
-        BETWEEN a.data_hora_boletim - INTERVAL 30 MINUTE AND a.data_hora_boletim + INTERVAL 30 MINUTE
+        BETWEEN a.data_hora_boletim - INTERVAL 30 MINUTE
+            AND a.data_hora_boletim + INTERVAL 30 MINUTE
     WHERE report_a < report_b AND metres_apart <= 50""")

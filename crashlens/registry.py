@@ -57,6 +57,7 @@ _ANALYSES = (
     people.driver_age_by_licence,
     streets.street_concentration,
     streets.top_streets_by_district_year,
+    streets.worsening_streets,
     streets.junction_ranking,
     streets.neighbourhood_casualties,
     addresses.worst_street_stretch,

@@ -97,7 +97,9 @@ def daily_accident_spikes(
 def drunk_driving_by_hour(warehouse: Warehouse) -> DataFrame:
     """Per district and hour, the accidents with a tested driver and those with a drunk one."""
     driving = is_yes("condutor")
-    drivers = {"tested": driving & is_answered("embriaguez"), "drunk": driving & is_yes("embriaguez")}
+    drivers = {
+        "tested": driving & is_answered("embriaguez"), "drunk": driving & is_yes("embriaguez")
+    }
     totals = people_per_report(warehouse, ["condutor", "embriaguez"], drivers).where("tested > 0")
     reports = require(warehouse.table(REPORTS, [REPORT_TIME, DISTRICT]), REPORT_TIME, DISTRICT)
     return (

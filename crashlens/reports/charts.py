@@ -17,6 +17,7 @@ from crashlens.sources.store import TableStore
 from crashlens.views import accidents, people_per_report, streets_of
 from crashlens.warehouse import StoredWarehouse, Warehouse
 
+# The thresholds of the standard reports. Their chart labels are in Portuguese, like the data.
 MIN_STREET_ACCIDENTS = 50
 TOP_STREETS = 10
 MIN_DRIVERS_EXCLUSIVE = 1000
@@ -34,7 +35,7 @@ def street_name_totals(warehouse: Warehouse, once_per_report: bool = False) -> D
     """``accidents``, ``people`` and ``deaths`` per street name.
 
     An accident counts once for each name that it lists. Its people count each time the name is
-    listed, as in the figures published so far, unless ``once_per_report`` is set.
+    listed, unless ``once_per_report`` is set.
     """
     listed = require(streets_of(warehouse, accidents(warehouse), [STREET_NAME]), STREET_NAME)
     mentions = listed.groupBy(REPORT_NUMBER, STREET_NAME, "people", "deaths").count()
@@ -90,8 +91,8 @@ def driver_profile(
 ) -> DataFrame:
     """Number, mean age and share of the drivers of each sex that has ``more_than`` so many.
 
-    Drivers are told apart by ``involvement_id``, as in the figures published so far.
-    ``exact_identity`` uses the table's key instead, which also saves a shuffle.
+    Drivers are told apart by ``involvement_id``. ``exact_identity`` uses the table's key instead,
+    which also saves a shuffle.
     """
     people = warehouse.table(PEOPLE, ["condutor", "sexo", "idade"])
     counted = F.count("*") if exact_identity else F.count_distinct(involvement_id())

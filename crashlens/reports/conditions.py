@@ -21,7 +21,9 @@ def road_conditions_cube(warehouse: Warehouse) -> DataFrame:
     cells = accidents(warehouse, ROAD_CONDITIONS).groupBy(*ROAD_CONDITIONS).agg(*casualty_totals())
     counts = ["accidents", "people", "deaths"]
     cube = cells.cube(*ROAD_CONDITIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(name).alias(name) for name in counts)
+        F.grouping_id().cast("int").alias("rolled_up"), *(
+            F.sum(name).alias(name) for name in counts
+        )
     )
     lethality = rate("deaths", "people", per=1000).alias("deaths_per_1000")
     return cube.select("rolled_up", *ROAD_CONDITIONS, *counts, lethality)

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.model import LOCATION_FEED, REPORT_NUMBER, REPORT_TIME, REPORTS, STREET_ID, STREET_NAME
+from crashlens.model import (
+    LOCATION_FEED,
+    REPORT_NUMBER,
+    REPORT_TIME,
+    REPORTS,
+    STREET_ID,
+    STREET_NAME,
+)
 from crashlens.operators.frames import require
 from crashlens.sources.store import TableStore
 from crashlens.views import streets_of
@@ -18,7 +25,7 @@ SKETCH_BITS = 14
 
 
 def street_accident_estimates(feeds: FeedWarehouse) -> DataFrame:
-    """The distinct report numbers on each street name, straight from the raw feed in one shuffle."""
+    """The distinct report numbers on each street name, from the raw feed in one shuffle."""
     rows = require(feeds.staged(LOCATION_FEED), STREET_NAME, REPORT_NUMBER)
     # Hashed first, because the sketch would ignore an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64(REPORT_NUMBER), SKETCH_BITS)
@@ -41,9 +48,11 @@ def store_monthly_sketches(warehouse: Warehouse, store: TableStore) -> None:
 
 
 def streets_per_period(store: TableStore) -> DataFrame:
-    """Distinct streets with an accident per month, per year and overall, from the sketches alone."""
+    """Distinct streets with an accident per month, year and overall, from the sketches alone."""
     periods = "format_string('%04d-%02d', year, month), format_string('%04d', year), 'all'"
-    sketches = store.read(MONTHLY_SKETCHES).withColumn("period", F.expr(f"explode(array({periods}))"))
+    sketches = store.read(MONTHLY_SKETCHES).withColumn(
+        "period", F.expr(f"explode(array({periods}))")
+    )
     return sketches.groupBy("period").agg(
         F.sum("street_rows").alias("street_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("streets")).alias("streets_estimate"),

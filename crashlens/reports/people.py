@@ -25,7 +25,9 @@ LICENCE = "categoria_habilitacao"
 
 def road_user_severity(warehouse: Warehouse) -> DataFrame:
     """Outcomes by role, sex and ten-year ``age_band``, which is -1 where the age is unknown."""
-    people = warehouse.table(PEOPLE, ["condutor", "sexo", "idade", "pedestre", "passageiro", SEVERITY])
+    people = warehouse.table(
+        PEOPLE, ["condutor", "sexo", "idade", "pedestre", "passageiro", SEVERITY]
+    )
     outcomes = {"unhurt": UNHURT, "injured": INJURED, "dead": DEAD}
     groups = people.groupBy(
         road_user().alias("road_user"),
@@ -60,7 +62,9 @@ def seat_belt_odds_ratio(warehouse: Warehouse) -> DataFrame:
     strata = (
         require(occupants, REPORT_TIME)
         .groupBy(F.year(REPORT_TIME).alias("accident_year"), *stratum)
-        .agg(F.count("*").alias("n"), *(F.count_if(test).alias(name) for name, test in cells.items()))
+        .agg(
+            F.count("*").alias("n"), *(F.count_if(test).alias(name) for name, test in cells.items())
+        )
     )
     return strata.groupBy("accident_year").agg(
         *(F.sum(name).alias(name) for name in cells),

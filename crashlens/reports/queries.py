@@ -90,6 +90,11 @@ def top_streets_by_district_year(spark: SparkSession, data_dir: str) -> DataFram
     return streets.top_streets_by_district_year(FeedWarehouse.open(spark, data_dir))
 
 
+def worsening_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streets whose accidents rose in 2023 by more than the city's rise and chance explain."""
+    return streets.worsening_streets(FeedWarehouse.open(spark, data_dir))
+
+
 def junction_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Junctions ranked by accidents and deaths."""
     return streets.junction_ranking(FeedWarehouse.open(spark, data_dir))

@@ -46,7 +46,7 @@ WEEKDAY_HOUR_LETHALITY = statement("""
     WITH grid AS (
         SELECT d::INT AS weekday, h::INT AS hora_dia, count(numero_boletim) AS accidents,
             coalesce(sum(people), 0)::BIGINT AS people, coalesce(sum(deaths), 0)::BIGINT AS deaths
-        FROM range(1, 8) a(d) CROSS JOIN range(24) b(h)
+        FROM (SELECT i // 24 + 1 AS d, i % 24 AS h FROM range(168) r(i))
         LEFT JOIN accident_rows ON isodow(data_hora_boletim) = d AND hour(data_hora_boletim) = h
         GROUP BY ALL),
     terms AS (
@@ -64,8 +64,11 @@ MONTHLY_DISTRICT_TREND = statement("""
     series AS (
         SELECT cod_regional, m::DATE AS accident_month, count(numero_boletim) AS accidents,
             coalesce(sum(deaths), 0)::BIGINT AS deaths
-        FROM (SELECT DISTINCT cod_regional FROM kept)
-        CROSS JOIN (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM kept)
+        FROM (SELECT cod_regional, unnest(months) AS m FROM (
+            SELECT cod_regional,
+                generate_series(min(min(m)) OVER (), max(max(m)) OVER (), INTERVAL 1 MONTH)
+                    AS months
+            FROM kept GROUP BY cod_regional))
         LEFT JOIN kept USING (cod_regional, m) GROUP BY ALL)
     SELECT *, (sum(deaths) OVER (district ROWS 11 PRECEDING))::BIGINT AS deaths_12_months,
         lag(accidents, 12) OVER district AS accidents_year_before,
@@ -129,7 +132,8 @@ DRIVER_AGE_BY_LICENCE = statement("""
     FROM profiled_drivers JOIN categoria_habilitacao USING (categoria_habilitacao) GROUP BY ALL""")
 
 ROAD_CONDITIONS_CUBE = statement(f"""
-    SELECT grouping(tipo_acidente, cod_tempo, cod_pavimento, velocidade_permitida)::INT AS rolled_up,
+    SELECT grouping(tipo_acidente, cod_tempo, cod_pavimento, velocidade_permitida)::INT
+        AS rolled_up,
         tipo_acidente, cod_tempo, cod_pavimento, velocidade_permitida, {_TOTALS}, {_LETHALITY}
     FROM accident_rows
     GROUP BY CUBE (tipo_acidente, cod_tempo, cod_pavimento, velocidade_permitida)
@@ -138,7 +142,8 @@ ROAD_CONDITIONS_CUBE = statement(f"""
 VEHICLE_KIND_LETHALITY = statement(f"""
     SELECT cod_especie, desc_especie, sum(n)::BIGINT AS vehicles, {_TOTALS}, {_LETHALITY}
     FROM (SELECT numero_boletim, cod_especie, count(*) AS n FROM veiculos GROUP BY ALL)
-    JOIN accident_rows USING (numero_boletim) JOIN especie_veiculo USING (cod_especie) GROUP BY ALL""")
+    JOIN accident_rows USING (numero_boletim) JOIN especie_veiculo USING (cod_especie)
+    GROUP BY ALL""")
 
 VEHICLE_KIND_PAIRS = statement("""
     SELECT a.cod_especie AS kind_a, b.cod_especie AS kind_b, count(*) AS vehicle_pairs,
@@ -160,7 +165,8 @@ TOP_STREETS_BY_DISTRICT_YEAR = statement("""
     WITH counts AS (
         SELECT cod_regional, year(data_hora_boletim)::INT AS accident_year, num_logradouro,
             nome_logradouro, count(*) AS accidents
-        FROM street_reports WHERE accident_year IS NOT NULL AND cod_regional IS NOT NULL GROUP BY ALL),
+        FROM street_reports WHERE accident_year IS NOT NULL AND cod_regional IS NOT NULL
+        GROUP BY ALL),
     ranked AS (
         SELECT cod_regional, accident_year, (row_number() OVER (
                 PARTITION BY cod_regional, accident_year ORDER BY accidents DESC, num_logradouro
@@ -171,6 +177,15 @@ TOP_STREETS_BY_DISTRICT_YEAR = statement("""
         AND a.accident_year = b.accident_year + 1
     WHERE a.street_rank <= 10""")
 
+WORSENING_STREETS = statement("""
+    WITH recent AS (
+        SELECT *, year(data_hora_boletim) = 2023 AS latest, avg(latest::INT) OVER () AS p
+        FROM street_reports WHERE year(data_hora_boletim) BETWEEN 2020 AND 2023)
+    SELECT num_logradouro, nome_logradouro, count(*) FILTER (NOT latest) AS earlier_accidents,
+        count(*) FILTER (latest) AS accidents, p * count(*) AS expected,
+        (accidents - expected) / nullif(sqrt(expected * (1 - p)), 0) AS score
+    FROM recent GROUP BY num_logradouro, nome_logradouro, p HAVING accidents >= 5 AND score > 3""")
+
 JUNCTION_RANKING = statement("""
     SELECT street_a, street_b, a.nome_logradouro AS name_a, b.nome_logradouro AS name_b,
         accidents, deaths, rank() OVER (ORDER BY accidents DESC, deaths DESC) AS junction_rank

@@ -36,7 +36,8 @@ def street_concentration(warehouse: Warehouse) -> DataFrame:
         names_above=Running(F.sum, F.lit(1)),
         accidents_above=Running(F.sum, "accidents"),
     )
-    return ranked.withColumn("all_accidents", totals.select(F.sum("accidents")).scalar()).selectExpr(
+    all_accidents = totals.select(F.sum("accidents")).scalar()
+    return ranked.withColumn("all_accidents", all_accidents).selectExpr(
         *totals.columns,
         "coalesce(names_above, 0) + 1 AS street_rank",
         "100D * (coalesce(accidents_above, 0) + accidents) / all_accidents AS cumulative_pct",
@@ -63,7 +64,9 @@ def top_streets_by_district_year(warehouse: Warehouse, top: int = 10) -> DataFra
         STREET_ID,
         f"struct(-accidents, {STREET_ID}) AS standing",
     )
-    leaders_before = materialize(lookup_join(year_before, leaders, [*period, STREET_ID], "left_semi"))
+    leaders_before = materialize(
+        lookup_join(year_before, leaders, [*period, STREET_ID], "left_semi")
+    )
     previous = (
         lookup_join(year_before.selectExpr(*period, "standing AS rival"), leaders_before, period)
         .where("rival <= standing")
@@ -77,6 +80,43 @@ def top_streets_by_district_year(warehouse: Warehouse, top: int = 10) -> DataFra
     )
 
 
+def worsening_streets(
+    warehouse: Warehouse,
+    year: int = 2023,
+    earlier_years: int = 3,
+    min_accidents: int = 5,
+    threshold: float = 3.0,
+) -> DataFrame:
+    """Streets whose accidents rose in ``year`` by more than the city's rise and chance explain.
+
+    The rankings show streets that have always been bad; these are the ones turning bad. If a street
+    had not changed, ``year`` would hold the same share of its recent accidents as of the city's.
+    ``score`` is the excess over that ``expected`` number in binomial standard deviations.
+    """
+    reports = warehouse.table(REPORTS, [REPORT_TIME]).selectExpr(
+        REPORT_NUMBER, f"{year} - year({REPORT_TIME}) AS years_back"
+    )
+    recent = distinct_streets_of(
+        warehouse, reports.where(f"years_back BETWEEN 0 AND {earlier_years}")
+    )
+    streets = materialize(
+        recent.groupBy(STREET_ID).agg(
+            F.expr("count_if(years_back > 0) AS earlier_accidents"),
+            F.expr("count_if(years_back = 0) AS accidents"),
+        )
+    )
+    city_share = streets.selectExpr("sum(accidents) / sum(accidents + earlier_accidents)").scalar()
+    scored = (
+        streets.withColumn("share", city_share)
+        .withColumn("expected", F.expr("share * (accidents + earlier_accidents)"))
+        .withColumn(
+            "score", F.expr("try_divide(accidents - expected, sqrt(expected * (1 - share)))")
+        )
+        .where(f"accidents >= {min_accidents} AND score > {threshold}")
+    )
+    return warehouse.table(STREETS, [STREET_NAME]).join(scored.drop("share"), STREET_ID)
+
+
 def junction_ranking(warehouse: Warehouse) -> DataFrame:
     """Junctions, as pairs of streets listed by one report, ranked by accidents and then deaths.
 
@@ -97,9 +137,8 @@ def junction_ranking(warehouse: Warehouse) -> DataFrame:
     busiest = warehouse.skew(REPORT_STREETS, STREET_ID)
     for street, name in (("street_a", "name_a"), ("street_b", "name_b")):
         ranked = salted_join(ranked, names.toDF(street, name), busiest.renamed(street))
-    return ranked.selectExpr(
-        "street_a", "street_b", "name_a", "name_b", *score, "coalesce(ahead, 0) + 1 AS junction_rank"
-    )
+    rank = "coalesce(ahead, 0) + 1 AS junction_rank"
+    return ranked.selectExpr("street_a", "street_b", "name_a", "name_b", *score, rank)
 
 
 def neighbourhood_casualties(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The feed tables: past exports, split into fields and stamped with their arrival, but not cleaned."""
+"""The feed tables: past exports, split into fields and stamped with their arrival."""
 
 from __future__ import annotations
 

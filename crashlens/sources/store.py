@@ -64,7 +64,8 @@ class TableStore:
             schema.add("_change", "integer").add("_removed", "boolean")
         rows = self.scan(schema, entry["folders"])
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*schema.names)
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = rows.selectExpr(*schema.names)
         if "upsert_key" in entry:
             latest = first_per_key(rows, entry["upsert_key"], ["_change DESC NULLS LAST"])
             rows = latest.where("_removed IS NULL").drop("_change", "_removed")
@@ -156,7 +157,8 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped jobs. Removing them is left to the operator."""
-        used = {"/".join(path.split("/")[:3]) for name in self.tables for path in self.folders(name)}
+        listed = (folder for name in self.tables for folder in self.folders(name))
+        used = {"/".join(folder.split("/")[:3]) for folder in listed}
         written = self._files.glob(f"{escape_glob(self.root)}/tables/*/*")
         return [path for path in written if "/".join(path.split("/")[-3:]) not in used]
 

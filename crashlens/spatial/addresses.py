@@ -19,7 +19,7 @@ _ADDRESS = [STREET_ID, "number"]
 
 
 def worst_street_stretch(warehouse: Warehouse, numbers: int = 200) -> DataFrame:
-    """For each street, the run of ``numbers`` building numbers with most accidents; the lowest wins."""
+    """For each street, the first run of ``numbers`` building numbers with most accidents."""
     listed = warehouse.table(REPORT_STREETS).withColumn("number", building_number())
     spots = (
         listed.groupBy(REPORT_NUMBER, STREET_ID)
@@ -57,11 +57,14 @@ def fill_missing_coordinates(warehouse: Warehouse) -> DataFrame:
     A report's address is its first street. Nearness is by building number; ties go to the lower
     number, then the smaller report. The donor's columns are null if there is none.
     """
-    listed = warehouse.table(REPORT_STREETS, orphans_ok=True).withColumn("number", building_number())
+    listed = warehouse.table(REPORT_STREETS, orphans_ok=True)
+    listed = listed.withColumn("number", building_number())
     addresses = listed.groupBy(REPORT_NUMBER).agg(
         *(F.min_by(part, "seq_logradouros").alias(part) for part in _ADDRESS)
     )
-    reports = materialize(warehouse.table(REPORTS, COORDINATES).join(addresses, REPORT_NUMBER, "left"))
+    reports = materialize(
+        warehouse.table(REPORTS, COORDINATES).join(addresses, REPORT_NUMBER, "left")
+    )
 
     donor = F.when(is_located(), F.struct("number", REPORT_NUMBER, *COORDINATES))
     spots = require(reports, *_ADDRESS).groupBy(*_ADDRESS)

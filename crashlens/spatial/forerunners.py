@@ -17,7 +17,9 @@ from crashlens.views import accidents
 from crashlens.warehouse import Warehouse
 
 
-def accidents_before_fatal_ones(warehouse: Warehouse, metres: int = 100, days: int = 365) -> DataFrame:
+def accidents_before_fatal_ones(
+    warehouse: Warehouse, metres: int = 100, days: int = 365
+) -> DataFrame:
     """For each fatal accident, the earlier ones within ``metres`` and ``days``, and the latest.
 
     Accidents are never paired with each other. Each patch of the map has a timeline of running

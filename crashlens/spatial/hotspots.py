@@ -45,7 +45,9 @@ def _located_reports(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(REPORTS, COORDINATES).where(is_located())
 
 
-def black_spot_clusters(warehouse: Warehouse, metres: int = 30, min_neighbours: int = 4) -> DataFrame:
+def black_spot_clusters(
+    warehouse: Warehouse, metres: int = 30, min_neighbours: int = 4
+) -> DataFrame:
     """Black spots of any shape: each clustered report with its cluster's id and size.
 
     A report is core if ``min_neighbours`` others lie within ``metres``. Chains of core reports

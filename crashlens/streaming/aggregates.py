@@ -33,7 +33,9 @@ def _start_upserts(
     return start_job(changes, job_dir, lambda store, batch: store.upsert(table, batch, key), every)
 
 
-def start_first_deliveries(reports: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
+def start_first_deliveries(
+    reports: DataFrame, job_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``first_deliveries``: each report as it first arrived, however late a repeat comes."""
     first = F.min(nulls_last_struct([RECEIVED_AT, *REPORTS.attributes])).alias("first")
     changes = require(reports, REPORT_NUMBER).groupBy(REPORT_NUMBER).agg(first)
@@ -42,7 +44,9 @@ def start_first_deliveries(reports: DataFrame, job_dir: str, every: str | None =
     return _start_upserts(changes, job_dir, FIRST_DELIVERIES, REPORTS.key, every)
 
 
-def start_street_counts(locations: DataFrame, job_dir: str, every: str | None = None) -> StreamingQuery:
+def start_street_counts(
+    locations: DataFrame, job_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``street_counts``: each street's distinct reports, name and latest delivery.
 
     Only the first sight of a report on a street counts, but any row can bring a name or a time.
@@ -78,11 +82,14 @@ def start_district_windows(
     delay = wall_micros(RECEIVED_AT) - wall_micros(REPORT_TIME)
     in_time = delay <= late_after_days * SECONDS_PER_DAY * 1_000_000
     marks = F.when(in_time, F.lit(["seen", "in time"])).otherwise(F.lit(["seen"]))
-    sights = require(reports, *event).select(*event, F.explode(marks).alias("mark")).dropDuplicates()
+    sights = require(reports, *event).select(*event, F.explode(marks).alias("mark"))
     windows = (
-        sights.withColumn("days_in", F.expr(f"explode(sequence(0, {window_days - 1}))"))
+        sights.dropDuplicates()
+        .withColumn("days_in", F.expr(f"explode(sequence(0, {window_days - 1}))"))
         .groupBy(DISTRICT, F.expr(f"date_sub(DATE({REPORT_TIME}), days_in) AS first_day"))
-        .agg(F.expr("count_if(mark = 'seen') AS seen"), F.expr("count_if(mark != 'seen') AS in_time"))
+        .agg(
+            F.expr("count_if(mark = 'seen') AS seen"), F.expr("count_if(mark != 'seen') AS in_time")
+        )
     )
     changes = windows.selectExpr(
         DISTRICT,

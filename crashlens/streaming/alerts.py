@@ -42,7 +42,9 @@ def _matches(arrivals: DataFrame, gap: int) -> DataFrame:
     )
     period = Window.partitionBy(REPORT_NUMBER, "period")
     so_far, from_here = period.orderBy("micros"), period.orderBy(F.desc("micros"))
-    timeline = union_all([reports, probes]).withColumn("period", F.expr(f"micros - pmod(micros, {gap})"))
+    timeline = union_all([reports, probes]).withColumn(
+        "period", F.expr(f"micros - pmod(micros, {gap})")
+    )
     looked_up = timeline.withColumns(
         {
             "earlier": F.when(F.expr("side = -1"), F.min("district").over(from_here)).when(
@@ -55,7 +57,8 @@ def _matches(arrivals: DataFrame, gap: int) -> DataFrame:
     )
     candidates = require(looked_up, PERSON_NUMBER).selectExpr(
         *PEOPLE.key,
-        f"stack(2, {RECEIVED_AT}, earlier, later.{RECEIVED_AT}, later.district) AS (alert_at, found)",
+        f"""stack(2, {RECEIVED_AT}, earlier, later.{RECEIVED_AT}, later.district)
+            AS (alert_at, found)""",
     )
     return require(candidates, "found").select(*PEOPLE.key, "alert_at", f"found.{DISTRICT}")
 
@@ -69,7 +72,8 @@ def apply_arrivals(store: TableStore, batch: DataFrame, gap: int) -> None:
     store.ensure(DEATH_ALERTS, matches.schema)
     raised = store.read(DEATH_ALERTS, matching=in_reach.select(*PEOPLE.key))
     # Of two equal alerts the stored one wins, and so is not written again.
-    best = smallest_per_key(union_all([matches, raised.selectExpr("*", "true AS stored")]), PEOPLE.key)
+    contenders = union_all([matches, raised.selectExpr("*", "true AS stored")])
+    best = smallest_per_key(contenders, PEOPLE.key)
     store.upsert(DEATH_ALERTS, best.where("stored IS NULL").drop("stored"), PEOPLE.key)
 
 

@@ -25,13 +25,16 @@ from crashlens.streaming.runner import start_job
 _CELL = ["cell_x", "cell_y"]
 _SIGHTINGS = "sightings"
 _RUNS = "runs"
-_RUN_SCHEMA = "cell_x INT, cell_y INT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, accidents BIGINT"
+_RUN_SCHEMA = (
+    "cell_x INT, cell_y INT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, accidents BIGINT"
+)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Give each span the ``run_start`` and ``run_end`` of its run; keep runs with a new span."""
     in_order = Window.partitionBy(*_CELL).orderBy("first_time", "last_time")
-    reached = F.max(wall_seconds("last_time")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(wall_seconds("last_time")).over(earlier)
     run = Window.partitionBy(*_CELL, "run")
     return (
         spans.withColumn("starts_run", wall_seconds("first_time") - reached > SECONDS_PER_DAY)
@@ -48,7 +51,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def apply_sightings(store: TableStore, batch: DataFrame) -> None:
-    """Store a batch of sightings, and bring the runs that it extends, joins or starts up to date."""
+    """Store a batch of sightings, and update the runs that it extends, joins or starts."""
     store.ensure(_RUNS, _RUN_SCHEMA)
     fresh = store.append(_SIGHTINGS, batch.distinct())
     days = fresh.groupBy(*_CELL, "day").agg(
@@ -56,13 +59,14 @@ def apply_sightings(store: TableStore, batch: DataFrame) -> None:
         F.max(REPORT_TIME).alias("last_time"),
         F.lit(True).alias("is_new"),
     )
-    stored = store.read(_RUNS, matching=fresh.select(*_CELL).distinct())
+    stored = store.read(_RUNS, matching=fresh.select(*_CELL))
     with temporary_tables(store.spark) as keep:
         spans = keep(_merge_spans(union_all([days, stored])))
         earliest = spans.agg(F.min("run_start")).first()[0]
         if earliest is None:
             return
-        runs = spans.selectExpr(*_CELL, "run_start AS first_time", "run_end AS last_time").distinct()
+        bounds = spans.selectExpr(*_CELL, "run_start AS first_time", "run_end AS last_time")
+        runs = bounds.distinct()
         every_day = "explode(sequence(unix_date(DATE(first_time)), unix_date(DATE(last_time))))"
         sightings = store.read(_SIGHTINGS).where(F.col(REPORT_TIME) >= time_literal(earliest))
         recounted = (

@@ -59,8 +59,9 @@ def start_ingest(
     Malformed lines are skipped, other files are ignored, and a header that is too narrow stops
     the job. Files must be moved into the folder whole.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**FILE_SOURCE_OPTIONS)
-    files = reader.load(raw_dir).select(source_file("file_path"), source_file("file_name"))
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    landed = reader.load(raw_dir, **FILE_SOURCE_OPTIONS)
+    files = landed.select(source_file("file_path"), source_file("file_name"))
     return start_job(files, job_dir, partial(stage_files, delimiter=delimiter), every)
 
 
@@ -72,8 +73,7 @@ def staged_files(store: TableStore) -> DataFrame:
         staged = store.read(staging_table(feed))
         return staged.selectExpr("file_name", f"'{feed.code}' AS feed", REPORT_NUMBER)
 
-    return (
-        union_all(map(rows_of, FEEDS))
-        .groupBy("file_name", "feed")
-        .agg(F.count("*").alias("staged_rows"), F.count_distinct(REPORT_NUMBER).alias("report_numbers"))
+    files = union_all(map(rows_of, FEEDS)).groupBy("file_name", "feed")
+    return files.agg(
+        F.count("*").alias("staged_rows"), F.count_distinct(REPORT_NUMBER).alias("report_numbers")
     )

@@ -42,9 +42,9 @@ def _update_people(store: TableStore, delivered: DataFrame) -> DataFrame:
 
 
 def _update_tallies(store: TableStore, news: DataFrame) -> DataFrame:
-    """Fold new times and counts into the reports' tallies; return them with their ``old`` values."""
+    """Fold new times and counts into the reports' tallies; return these with ``old`` values."""
     store.ensure(_TALLIES, news.schema)
-    stored = store.read(_TALLIES, matching=news.select(REPORT_NUMBER).distinct())
+    stored = store.read(_TALLIES, matching=news.select(REPORT_NUMBER))
     stored = stored.withColumn("old", F.struct(REPORT_TIME, "people", "deaths"))
     tallies = (
         union_all([news, stored])

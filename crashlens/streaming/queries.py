@@ -59,4 +59,5 @@ def stream_death_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_accident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of accidents that follow each other within a day in one square kilometre."""
-    return bursts.accident_bursts(_replay(spark, data_dir, bursts.start_accident_bursts, REPORT_FEED))
+    store = _replay(spark, data_dir, bursts.start_accident_bursts, REPORT_FEED)
+    return bursts.accident_bursts(store)

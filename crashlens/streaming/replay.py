@@ -6,6 +6,8 @@ The job is started anew for each wave, so it continues from its saved progress e
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.model import RECEIVED_AT, Feed
 from crashlens.operators.frames import union_all
-from crashlens.runtime import in_parallel, scratch_folder
+from crashlens.runtime import estimated_bytes, in_parallel, scratch_folder
 from crashlens.sources.archive import restore_folder
 from crashlens.sources.feeds import read_delivered, received_between
 from crashlens.sources.files import FileSystem, escape_glob
 from crashlens.sources.store import TableStore
 from crashlens.streaming.ingest import start_ingest
-from crashlens.streaming.runner import stream_feed
+from crashlens.streaming.runner import query_settings, stream_feed
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_HISTORY_BYTES_PER_PARTITION = 32 * 2**20
+
+
+def _state_partitions(spark: SparkSession, history_bytes: int) -> int:
+    """Spark never merges the partitions of a stateful query, and each costs a store per batch."""
+    needed = history_bytes // _HISTORY_BYTES_PER_PARTITION
+    return min(max(needed, spark.sparkContext.defaultParallelism), int(spark.conf.get(_PARTITIONS)))
 
 
 def replay_feeds(
@@ -31,19 +42,23 @@ def replay_feeds(
     job_dir: str,
     waves: int = 3,
 ) -> TableStore:
-    """Deliver feed tables in order of arrival to ``start(*streams, job_dir)``; return its tables."""
+    """Deliver feeds in order of arrival to ``start(*streams, job_dir)``; return its tables."""
     delivered = {feed: read_delivered(spark, data_dir, feed) for feed in feeds}
     arrivals = union_all(rows.select(RECEIVED_AT) for rows in delivered.values())
     first, last = arrivals.agg(F.min(RECEIVED_AT), F.max(RECEIVED_AT)).first()
     cuts = [first + (last - first) * wave / waves for wave in range(1, waves)] if first else []
-    for period in pairwise([None, *cuts, None]):
+    partitions = _state_partitions(spark, sum(map(estimated_bytes, delivered.values())))
 
-        def land(feed: Feed, period: tuple = period) -> DataFrame:
-            landing_dir = f"{job_dir}/landing/{feed.name}"
-            received_between(delivered[feed], *period).write.parquet(landing_dir, mode="append")
-            return stream_feed(spark, landing_dir, feed)
+    def land(period: tuple[datetime | None, datetime | None], feed: Feed) -> DataFrame:
+        landing_dir = f"{job_dir}/landing/{feed.name}"
+        received_between(delivered[feed], *period).write.parquet(landing_dir, mode="append")
+        return stream_feed(spark, landing_dir, feed)
 
-        start(*in_parallel(spark, land, feeds), job_dir).awaitTermination()
+    for period in pairwise([None, *cuts, None]):
+        streams = in_parallel(spark, partial(land, period), feeds)
+        with query_settings(spark, {_PARTITIONS: str(partitions)}):
+            job = start(*streams, job_dir)
+        job.awaitTermination()
     return TableStore(spark, job_dir)
 
 

@@ -6,9 +6,9 @@ is kept on disk, either in Spark's RocksDB state store or in its own tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +20,7 @@ from crashlens.sources.store import TableStore
 # By default Spark takes a file that is a week older than the newest as already seen.
 FILE_SOURCE_OPTIONS = {"maxFilesPerTrigger": "1000", "maxFileAge": "36500d"}
 
+# Unless the session chooses otherwise, state is kept on disk and not in the executors' heaps.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -27,7 +28,7 @@ _STATE_ON_DISK = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = Lock()
+_STARTING = RLock()
 
 
 def stream_feed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
@@ -37,17 +38,20 @@ def stream_feed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB for a query started in this block, which copies the session's settings."""
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for a query started in this block, which copies them. The session is restored."""
     with _STARTING:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def start_job(
@@ -81,5 +85,7 @@ def start_job(
         .option("checkpointLocation", f"{job_dir}/checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+    state = {name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+    with query_settings(spark, state):
         return writer.start()

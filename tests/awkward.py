@@ -26,7 +26,9 @@ _NAMES = [
 ]
 _BUILDINGS = ["0", "1", "9", "10", "00010", "200", "201", "16300", "16384", "16499", "40000"]
 _UNUSABLE_BUILDINGS = ["120A", "S/N", " 5", "1234567890", "", None]
-_UNREADABLE = ["31/02/2021 10:00", "2021-03-05 07:08", "05/03/2021", "5/3/2021 24:00", " ", "", None]
+_UNREADABLE = [
+    "31/02/2021 10:00", "2021-03-05 07:08", "05/03/2021", "5/3/2021 24:00", " ", "", None
+]
 _OFF_MAP = [(0, 0), (None, 5), (10_000_000, 5), (-3, 40), (9_999_999_999.99, 1)]
 _BAD_NUMBERS = ["x", "5.0", "1,5", "1e3", "99999999999999999999", "\t5", "- 5", ".5", "5."]
 _GOOD_NUMBERS = [" 5 ", "  ", "+2", "-1", "007", '"3"', '""']
@@ -41,7 +43,9 @@ _DAYS = [
     datetime(2023, 9, 29),
 ]
 _WEEK, _MONTH, _TICK = timedelta(7), timedelta(30), timedelta(microseconds=1)
-_DELAYS = [_TICK * -1, _TICK * 0, _TICK * 0, _WEEK, _WEEK + _TICK, _MONTH, _MONTH + _TICK, _MONTH * 30]
+_DELAYS = [
+    _TICK * -1, _TICK * 0, _TICK * 0, _WEEK, _WEEK + _TICK, _MONTH, _MONTH + _TICK, _MONTH * 30
+]
 
 
 class City:
@@ -71,8 +75,10 @@ class City:
         return self._pick(rare) if self._random.random() < chance else usual
 
     def _streets(self) -> list[int | None]:
-        count = self._pick([0, 1, 1, 2, 2, 3])
-        return [self._sometimes([RING_ROAD] * 9 + [None], self._pick(range(30)), 0.4) for _ in range(count)]
+        return [
+            self._sometimes([RING_ROAD] * 9 + [None], self._pick(range(30)), 0.4)
+            for _ in range(self._pick([0, 1, 1, 2, 2, 3]))
+        ]
 
     def _moment(self, day: datetime) -> datetime:
         hours = self._pick([0, 0.5, 1, 12, 24, 48.5, 75])
@@ -110,7 +116,9 @@ class City:
         )
         codes.update(coordenada_x=x, coordenada_y=y, numero_boletim=number)
         written = self._sometimes(_UNREADABLE, written)
-        self._deliver(self.reports, FEEDS[0], self._pick([day, t]), data_hora_boletim=written, **codes)
+        self._deliver(
+            self.reports, FEEDS[0], self._pick([day, t]), data_hora_boletim=written, **codes
+        )
 
     def _add_accident(
         self, number: str | None, versions: int, streets: list, vehicles: int, people: int
@@ -138,7 +146,9 @@ class City:
                 cod_situacao=[0, 1],
                 tipo_socorro=[1, None],
             )
-            self._deliver(self.vehicles, FEEDS[2], day, numero_boletim=number, seq_veic=sequence, **codes)
+            self._deliver(
+                self.vehicles, FEEDS[2], day, numero_boletim=number, seq_veic=sequence, **codes
+            )
         for sequence in self._numbers(people):
             codes = self._codes(
                 condutor=["S"] * 12 + _FLAGS,
@@ -146,7 +156,9 @@ class City:
                 sexo=["M", "F"] * 8 + ["M", "m", "F ", None],
                 idade=[16, 30, 47, 95] * 6 + [-1, 0, 1, 15, 96, 109, 110, 999, None],
                 categoria_habilitacao=["A", "B", "b", None],
-                **dict.fromkeys(["cinto_seguranca", "embriaguez", "pedestre", "passageiro"], _FLAGS),
+                **dict.fromkeys(
+                    ["cinto_seguranca", "embriaguez", "pedestre", "passageiro"], _FLAGS
+                ),
             )
             codes.update(numero_boletim=number, num_envolvido=sequence)
             self._deliver(self.people, FEEDS[3], day, **codes)
@@ -163,14 +175,18 @@ class City:
                     value = '"' + value.replace('"', '""') + '"'
             written[field.name] = value
         line = export_line(feed, written, extra)
-        return self._sometimes(["", "  ", line + ";", line + ";x;y", "a;b", header(feed, extra)], line)
+        return self._sometimes(
+            ["", "  ", line + ";", line + ";x;y", "a;b", header(feed, extra)], line
+        )
 
     def _exports(self) -> dict[str, list[str]]:
         files = {
             "notes.txt": ["no delimiter here", ""],
             "shifts.csv": ['"a;b;c;d",e|f,g|h', "1,2,3"],
             "SI-BOL-upper.csv": ["a\tb\r", "\r"],
-            "si-bol-old.csv.bak": [header(FEEDS[0]), export_line(FEEDS[0], {"numero_boletim": "OLD"})],
+            "si-bol-old.csv.bak": [
+                header(FEEDS[0]), export_line(FEEDS[0], {"numero_boletim": "OLD"})
+            ],
             "si-veic-.csv": [header(FEEDS[2])],
         }
         for feed, rows in zip(FEEDS, (self.reports, self.locations, self.vehicles, self.people)):

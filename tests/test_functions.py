@@ -65,7 +65,8 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(strained):
     [
         ("int", [" 5 ", "+7", "-2147483648"], ["5.0", "x", "2147483648", "\t5", "5\n", "+"]),
         ("bigint", ["2147483648"], ["9223372036854775808", "1e3"]),
-        ("decimal(12,2)", ["5", "-0.005", "9999999999.994"], ["1,5", ".5", "1e3", "9999999999.995"]),
+        ("decimal(12,2)", ["5", "-0.005"], ["1,5", ".5", "1e3"]),
+        ("decimal(12,2)", ["9999999999.994"], ["9999999999.995"]),
     ],
 )
 def test_numbers_are_plain_and_in_range(spark, data_type, good, bad):

@@ -20,7 +20,9 @@ from tests.support import records, rows_of, write_data, write_raw
 
 @pytest.fixture(scope="module")
 def feeds(spark, tmp_path_factory):
-    return FeedWarehouse.open(spark, write_data(tmp_path_factory.mktemp("feeds"), *golden.FEED_ROWS))
+    return FeedWarehouse.open(
+        spark, write_data(tmp_path_factory.mktemp("feeds"), *golden.FEED_ROWS)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_a_refused_rebuild_changes_nothing(spark, warehouse_dir, tmp_path):
 
 
 def test_a_rebuild_replaces_the_tables_even_when_told_to_resume(spark, warehouse_dir, tmp_path):
-    raw_dir = write_raw(tmp_path / "raw", golden.as_files(golden.REPORTS[:1], [], [], golden.PEOPLE))
+    raw_dir = write_raw(
+        tmp_path / "raw", golden.as_files(golden.REPORTS[:1], [], [], golden.PEOPLE)
+    )
     rebuild.rebuild_warehouse(spark, raw_dir, warehouse_dir, resume=True)
     people = StoredWarehouse.open(spark, warehouse_dir).table(model.PEOPLE, [])
     assert rows_of(people) == [("B1", 1), ("B1", 2)]
@@ -67,12 +71,16 @@ def test_a_crashed_rebuild_resumes_without_redoing_tables(spark, feeds, built, t
     with pytest.raises(FileNotFoundError):
         StoredWarehouse.open(spark, str(tmp_path))
     finished = TableStore(spark, str(tmp_path), log="progress").tables
+    (unfinished,) = rebuild.removable_folders(spark, str(tmp_path))
+    assert "/boletim_logradouros/" in unfinished
 
     resumed = rebuild.Rebuild(spark, str(tmp_path), resume=True)
     assert resumed.pending() == [model.REPORT_STREETS]
     warehouse = resumed.finish(feeds)
     assert {name: warehouse.store.tables[name] for name in finished} == finished
-    assert rows_of(warehouse.table(model.REPORT_STREETS)) == rows_of(built.table(model.REPORT_STREETS))
+    assert rows_of(warehouse.table(model.REPORT_STREETS)) == rows_of(
+        built.table(model.REPORT_STREETS)
+    )
 
 
 def test_broken_keys_are_found(built):
@@ -109,7 +117,9 @@ def test_a_batch_adds_only_what_is_new_and_may_be_applied_again(spark, warehouse
 
 def test_corrections_may_come_in_any_order_or_twice(spark, awkward_dir, tmp_path):
     city = FeedWarehouse.open(spark, awkward_dir)
-    early, late = city.received(before=datetime(2021, 1, 1)), city.received(since=datetime(2021, 1, 1))
+    early, late = city.received(before=datetime(2021, 1, 1)), city.received(
+        since=datetime(2021, 1, 1)
+    )
 
     def apply(name, *batches):
         store = TableStore(spark, str(tmp_path / name))
@@ -122,7 +132,9 @@ def test_corrections_may_come_in_any_order_or_twice(spark, awkward_dir, tmp_path
 
 def test_a_return_to_earlier_values_is_a_new_version(spark, tmp_path):
     days = [datetime(2021, 1, day) for day in range(1, 6)]
-    reports = records("numero_boletim cod_tempo received_at", *zip("AAAAA", [1, 1, None, None, 1], days))
+    reports = records(
+        "numero_boletim cod_tempo received_at", *zip("AAAAA", [1, 1, None, None, 1], days)
+    )
     versions = history.report_versions(FeedWarehouse.open(spark, write_data(tmp_path, reports)))
     assert rows_of(versions, "version", "cod_tempo", "valid_from", "valid_to") == [
         (1, 1, days[0], days[2]),
@@ -162,7 +174,9 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, tmp_path):
         ("MOVES", "1/4/2021 0:00", early),
         ("MOVES", "1/3/2021 0:00", cut),
     )
-    people = records("numero_boletim num_envolvido cod_severidade received_at", ("GROWS", 1, 2, cut))
+    people = records(
+        "numero_boletim num_envolvido cod_severidade received_at", ("GROWS", 1, 2, cut)
+    )
     city = FeedWarehouse.open(spark, write_data(tmp_path / "data", reports, people=people))
     store = TableStore(spark, str(tmp_path))
     monthly.refresh_monthly_casualties(store, city, before=cut)

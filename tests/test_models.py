@@ -29,7 +29,9 @@ def as_pandas(frame):
 
 def altered(feeds, feed, change):
     """The same feeds with ``change`` applied to one of them."""
-    return FeedWarehouse(feeds.spark, lambda f: change(feeds.staged(f)) if f is feed else feeds.staged(f))
+    return FeedWarehouse(
+        feeds.spark, lambda f: change(feeds.staged(f)) if f is feed else feeds.staged(f)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,17 +51,22 @@ def two_years(spark, tmp_path_factory):
             for n, (flag, age, risk) in enumerate([("S", 60, 0.4), (None, 20, 0.05)] * 200)
         ),
     )
-    return FeedWarehouse.open(spark, write_data(tmp_path_factory.mktemp("years"), reports, people=rows))
+    return FeedWarehouse.open(
+        spark, write_data(tmp_path_factory.mktemp("years"), reports, people=rows)
+    )
 
 
 def test_death_risk_ranks_and_counts_the_deaths_of_later_years(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     scored = as_pandas(queries.death_risk_model(spark, data_dir))
-    expected = f"""SELECT numero_boletim, num_envolvido, cod_severidade = 2 FROM {PEOPLE_IN_ACCIDENTS}
+    expected = f"""SELECT numero_boletim, num_envolvido, cod_severidade = 2
+        FROM {PEOPLE_IN_ACCIDENTS}
         WHERE cod_severidade IN (1, 2, 3) AND year(data_hora_boletim) >= 2022"""
     assert_same_rows(scored.iloc[:, :3].itertuples(index=False), select(data_dir, expected))
     deaths, survivors = scored.died.sum(), (~scored.died).sum()
-    area_under_curve = (scored.probability.rank()[scored.died].mean() - (deaths + 1) / 2) / survivors
+    area_under_curve = (
+        scored.probability.rank()[scored.died].mean() - (deaths + 1) / 2
+    ) / survivors
     assert area_under_curve >= 0.77
     assert scored.probability.between(0, 1).all()
     assert scored.probability.sum() == pytest.approx(deaths, rel=0.2)
@@ -84,7 +91,9 @@ def test_estimated_ages_beat_the_mean_on_later_years(spark, sample_dir):
 def test_the_answers_of_later_years_do_not_leak_into_predictions(two_years, model, answer):
     hidden = F.expr(f"IF(numero_boletim = 'LATER', 3, {answer})")
     blinded = altered(two_years, PEOPLE_FEED, lambda rows: rows.withColumn(answer, hidden))
-    seen, unseen = ([(row[1], row[3]) for row in model(each).collect()] for each in (two_years, blinded))
+    seen, unseen = (
+        [(row[1], row[3]) for row in model(each).collect()] for each in (two_years, blinded)
+    )
     assert_same_rows(seen, unseen)
     (_, pedestrian), (_, other) = sorted(seen)[:2]
     assert pedestrian > 2 * other
@@ -108,7 +117,9 @@ def test_odds_ratios_equal_a_direct_newton_fit(spark, sample_dir):
     died, inputs, weights = data[:, 0], data[:, 1:], np.zeros(len(terms))
     for _ in range(25):
         risk = 1 / (1 + np.exp(-inputs @ weights))
-        weights += np.linalg.solve(inputs.T * (risk * (1 - risk)) @ inputs, inputs.T @ (died - risk))
+        weights += np.linalg.solve(
+            inputs.T * (risk * (1 - risk)) @ inputs, inputs.T @ (died - risk)
+        )
     expected = [(term, ratio, len(data)) for term, ratio in zip(terms, np.exp(weights).tolist())]
     assert_same_rows(queries.death_odds_regression(spark, sample_dir).collect(), expected)
 
@@ -118,9 +129,12 @@ def test_the_forecast_holds_up_against_last_years_mean(spark, data_root, scale,
     data_dir = f"{data_root}/{scale}"
     days = as_pandas(queries.district_accident_forecast(spark, data_dir))
     last_year = """SELECT cod_regional, count(*) FILTER (year(data_hora_boletim) = 2022) / 365
-        FROM boletins WHERE year(data_hora_boletim) < 2023 AND cod_regional IS NOT NULL GROUP BY ALL"""
+        FROM boletins WHERE year(data_hora_boletim) < 2023 AND cod_regional IS NOT NULL
+        GROUP BY ALL"""
     naive = dict(select(data_dir, last_year))
-    assert days.groupby("cod_regional").accident_day.nunique().to_dict() == dict.fromkeys(naive, 365)
+    assert days.groupby(
+        "cod_regional"
+    ).accident_day.nunique().to_dict() == dict.fromkeys(naive, 365)
     assert (days.forecast >= 0).all()
     naive_error = ((days.cod_regional.map(naive) - days.accidents) ** 2).sum()
     assert ((days.forecast - days.accidents) ** 2).sum() <= limit * naive_error
@@ -178,7 +192,9 @@ def test_bootstrap_intervals_widen_when_deaths_come_together(spark, tmp_path):
         assert hour[1:5] == (400, 2000, 200, 100.0)
         assert hour.standard_error == pytest.approx(expected_error, rel=0.1)
         assert hour.low_per_1000 < 100 < hour.high_per_1000
-        assert hour.high_per_1000 - hour.low_per_1000 == pytest.approx(3.92 * expected_error, rel=0.15)
+        assert hour.high_per_1000 - hour.low_per_1000 == pytest.approx(
+            3.92 * expected_error, rel=0.15
+        )
     assert_same_rows(bootstrap.hourly_lethality_intervals(feeds).collect(), [single, together])
 
 

@@ -43,10 +43,14 @@ def test_the_smallest_row_wins_whole_with_nulls_last(spark, partitions):
     random = Random(partitions)
     values = ([*range(30), None], ["Z", "a", "Á", None], [1, 2, None])
     rows = [tuple(map(random.choice, values)) for _ in range(120)]
-    expected = in_order({row[0]: row for row in in_order(rows)[::-1] if row[0] is not None}.values())
+    expected = in_order(
+        {row[0]: row for row in in_order(rows)[::-1] if row[0] is not None}.values()
+    )
     frame = spark.createDataFrame(rows, "k INT, a STRING, b INT").repartition(partitions)
     assert rows_of(smallest_per_key(frame, ["k"])) == expected
-    aggregated = frame.dropna(subset="k").groupBy("k").agg(F.min(nulls_last_struct("ab")).alias("m"))
+    aggregated = frame.dropna(subset="k").groupBy("k").agg(
+        F.min(nulls_last_struct("ab")).alias("m")
+    )
     assert rows_of(aggregated, "k", "m.a", "m.b") == expected
 
 
@@ -99,7 +103,9 @@ def sequences(spark):
 
 def with_plain_windows(rows, window):
     before, after = window.rowsBetween(-999, -1), window.rowsBetween(1, 999)
-    return rows.select("*", F.sum("v").over(before), F.max("v").over(before), F.min("v").over(after))
+    return rows.select(
+        "*", F.sum("v").over(before), F.max("v").over(before), F.min("v").over(after)
+    )
 
 
 def test_a_hot_group_scanned_in_blocks_equals_one_window(strained):
@@ -107,7 +113,9 @@ def test_a_hot_group_scanned_in_blocks_equals_one_window(strained):
     skew = measure_skew(rows, ["g"])
     assert len(skew.hot) == 1
     scanned = scan_groups(rows, skew, ["t"], F.expr("t DIV 16"), **RUNNING)
-    assert rows_of(scanned) == rows_of(with_plain_windows(rows, Window.partitionBy("g").orderBy("t")))
+    assert rows_of(scanned) == rows_of(
+        with_plain_windows(rows, Window.partitionBy("g").orderBy("t"))
+    )
 
 
 def test_a_table_scanned_in_ranges_equals_one_window(uncoalesced):
@@ -121,7 +129,9 @@ def edit_distance(a, b):
     for i, letter in enumerate(a, start=1):
         current = [i]
         for j, other in enumerate(b):
-            current.append(min(previous[j + 1] + 1, current[j] + 1, previous[j] + (letter != other)))
+            current.append(
+                min(previous[j + 1] + 1, current[j] + 1, previous[j] + (letter != other))
+            )
         previous = current
     return previous[-1]
 
@@ -144,7 +154,9 @@ def test_signatures_miss_no_pair_within_two_edits(strained):
 
 def test_a_proximity_join_finds_each_close_pair_once(strained):
     random = Random(0)
-    points = [(n, *(random.randint(-20, 20) for _ in "xy"), random.randint(-60, 60)) for n in range(300)]
+    points = [
+        (n, *(random.randint(-20, 20) for _ in "xy"), random.randint(-60, 60)) for n in range(300)
+    ]
     frame = stored(strained, points, "id INT, x BIGINT, y BIGINT, second BIGINT")
     expected = [
         (a[0], b[0])
@@ -157,20 +169,28 @@ def test_a_proximity_join_finds_each_close_pair_once(strained):
 def test_components_of_a_long_chain_a_star_and_a_loop(strained):
     chain = Random(0).sample(range(-200, 200), 400)
     star = [(1000, leaf) for leaf in range(1001, 1100)]
-    links = stored(strained, [*pairwise(chain), *star, (2000, 2000)], "source BIGINT, target BIGINT")
+    links = stored(
+        strained, [*pairwise(chain), *star, (2000, 2000)], "source BIGINT, target BIGINT"
+    )
     groups = connected_components(links).groupBy("component").agg(F.collect_list("node")).collect()
-    assert sorted(sorted(nodes) for _, nodes in groups) == [sorted(chain), [*range(1000, 1100)], [2000]]
+    assert sorted(sorted(nodes) for _, nodes in groups) == [
+        sorted(chain), [*range(1000, 1100)], [2000]
+    ]
 
 
 def test_a_search_follows_a_long_tail_through_crowds_and_forks(spark):
     chain = Random(0).sample(range(600), 600)
-    crowds = [[chain[at], chain[at + 1], *range(1000 * at, 1000 * at + 80)] for at in (3, 15, 16, 300)]
+    crowds = [
+        [chain[at], chain[at + 1], *range(1000 * at, 1000 * at + 80)] for at in (3, 15, 16, 300)
+    ]
     forks = [[300_079, 900], [300_005, 900], [3000, 901], [5000, 5001]]
     groups = [*pairwise(chain), *crowds, *forks]
     expected, frontier = {chain[0]: (None, 0)}, [chain[0]]
     while frontier:
         steps = [(n, via) for via in frontier for group in groups if via in group for n in group]
-        level = {n: (via, expected[via][1] + 1) for n, via in sorted(steps)[::-1] if n not in expected}
+        level = {
+            n: (via, expected[via][1] + 1) for n, via in sorted(steps)[::-1] if n not in expected
+        }
         expected, frontier = expected | level, list(level)
 
     rows = [(number, node) for number, group in enumerate(groups) for node in group]
@@ -190,7 +210,10 @@ def test_patches_cover_each_circle_exactly_with_far_fewer_rows_than_pairs(spark)
 
     contents = cover.events.groupBy(*PATCH).agg(F.count("*").alias("n"), F.sum("id").alias("ids"))
     found = cover.probes.join(contents, list(PATCH)).groupBy("id").sum("n", "ids")
-    near = {n: np.flatnonzero(((places - places[n]) ** 2).sum(axis=1) <= 100**2) for n in range(5950, 6050)}
+    near = {
+        number: np.flatnonzero(((places - places[number]) ** 2).sum(axis=1) <= 100**2)
+        for number in range(5950, 6050)
+    }
     assert rows_of(found) == [(number, len(ids), ids.sum()) for number, ids in near.items()]
     assert cover.probes.count() < sum(map(len, near.values())) / 4
 
@@ -205,7 +228,9 @@ def test_density_clusters_equal_textbook_dbscan(spark):
     labels = np.where(core, np.arange(len(places)), nowhere)
     while ((spread := np.where(near & core, labels, nowhere).min(axis=1)) != labels).any():
         labels = spread
-    expected = [row for row in zip(*places.T.tolist(), labels.tolist(), core.tolist()) if row[2] != nowhere]
+    expected = [
+        row for row in zip(*places.T.tolist(), labels.tolist(), core.tolist()) if row[2] != nowhere
+    ]
 
     rows = list(zip(*places.T.tolist(), weights.tolist(), range(len(places))))
     points = spark.createDataFrame(rows, "x BIGINT, y BIGINT, weight BIGINT, label INT")

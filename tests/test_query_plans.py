@@ -10,10 +10,14 @@ from crashlens.warehouse import FeedWarehouse
 
 
 def plan_of(frame):
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )
 
 
-def test_only_the_deciding_columns_are_read_and_null_keys_are_skipped_in_the_scan(spark, sample_dir):
+def test_only_the_deciding_columns_are_read_and_null_keys_are_skipped_in_the_scan(
+    spark, sample_dir
+):
     plan = plan_of(FeedWarehouse.open(spark, sample_dir).table(REPORTS, [REPORT_TIME]))
     assert "ReadSchema: struct<numero_boletim:string,data_hora_boletim:string>" in plan
     assert "PushedFilters: [IsNotNull(numero_boletim)]" in plan
@@ -27,7 +31,9 @@ def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, sample_dir):
 
 def test_hourly_lethality_joins_without_a_shuffle_of_its_own(strained, sample_dir):
     plan = plan_of(charts.hourly_lethality(FeedWarehouse.open(strained, sample_dir)))
-    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    shuffles = [
+        re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan)
+    ]
     assert sorted(shuffles) == [["hora_dia"], [*REPORTS.key], [*REPORTS.key], [*PEOPLE.key]]
 
 

@@ -46,11 +46,14 @@ def test_streets_per_period(spark, data_dir):
 def test_delay_percentiles_are_real_delays_of_nearly_the_right_rank(strained, data_dir):
     sql = statement("""
         SELECT cod_regional, list(floor(epoch_us(received_at - data_hora_boletim) / 1e6))
-        FROM staged_bol WHERE cod_regional IS NOT NULL AND data_hora_boletim IS NOT NULL GROUP BY ALL
+        FROM staged_bol WHERE cod_regional IS NOT NULL AND data_hora_boletim IS NOT NULL
+        GROUP BY ALL
         """)
     exact = dict(run_sql(data_dir, sql)[1])
     found = quality.approx_delivery_delay(strained, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((key, len(each)) for key, each in exact.items())
+    assert sorted(row[:2] for row in found) == sorted(
+        (key, len(each)) for key, each in exact.items()
+    )
     for district, count, *percentiles in found:
         delays = np.array(exact[district])
         for share, delay in zip((0.5, 0.9, 0.99), percentiles):

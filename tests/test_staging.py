@@ -55,18 +55,27 @@ def test_the_first_line_is_skipped_whatever_it_says(spark, tmp_path):
 
 def test_a_bad_number_drops_the_line_but_a_bad_time_does_not(spark, tmp_path):
     rows = [
-        {"numero_boletim": "A", "cod_tempo": " 5 ", "coordenada_x": "1.005", "data_hora_boletim": "?"},
+        {
+            "numero_boletim": "A",
+            "cod_tempo": " 5 ",
+            "coordenada_x": "1.005",
+            "data_hora_boletim": "?",
+        },
         {"numero_boletim": "B", "cod_tempo": "  "},
         {"numero_boletim": "C", "cod_tempo": "5.0"},
         {"numero_boletim": "D", "coordenada_x": "1,5"},
     ]
-    files = {"si-bol-1.csv": [header(REPORT_FEED), *(export_line(REPORT_FEED, row) for row in rows)]}
+    files = {
+        "si-bol-1.csv": [header(REPORT_FEED), *(export_line(REPORT_FEED, row) for row in rows)]
+    }
     staged = stage(spark, tmp_path, files, REPORT_FEED)
     assert rows_of(staged, *rows[0]) == [("A", 5, Decimal("1.01"), None), ("B", None, None, None)]
 
 
 def test_the_delimiter_is_a_parameter_and_a_wrong_one_fails(spark, tmp_path):
-    files = {"si-veic-1.csv": [line.replace(";", "|") for line in (header(VEHICLE_FEED), vehicle("A"))]}
+    files = {
+        "si-veic-1.csv": [line.replace(";", "|") for line in (header(VEHICLE_FEED), vehicle("A"))]
+    }
     assert stage(spark, tmp_path, files, delimiter="|").count() == 1
     with pytest.raises(exports.BadLayoutError, match="si-veic-1.csv"):
         stage(spark, tmp_path, files)
@@ -99,9 +108,13 @@ def test_a_folder_survives_the_archive_byte_for_byte(spark, city, tmp_path):
     assert contents(tmp_path / "restored" / "piece-0") == contents(Path(raw_dir))
 
 
-def test_a_long_file_is_restored_in_pieces_that_stage_alike(spark, city, awkward_dir, tmp_path, monkeypatch):
+def test_a_long_file_is_restored_in_pieces_that_stage_alike(
+    spark, city, awkward_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 50)
-    pieces = archive.restore_folder(archive.read_archive(spark, awkward_dir), str(tmp_path / "pieces"))
+    pieces = archive.restore_folder(
+        archive.read_archive(spark, awkward_dir), str(tmp_path / "pieces")
+    )
     assert len(list(tmp_path.glob("pieces/piece-*"))) == 3
     staged = exports.stage_exports(spark, pieces, [VEHICLE_FEED])[VEHICLE_FEED]
     assert rows_of(staged) == rows_of(stage(spark, tmp_path / "raw", city.files))

@@ -9,6 +9,7 @@ from crashlens.drilldowns import queries as drilldowns
 from crashlens.plans.catalog import describe_tables
 from crashlens.plans.rebuild import rebuild_warehouse
 from crashlens.reports import charts
+from crashlens.reports.streets import worsening_streets
 from crashlens.warehouse import FeedWarehouse
 from tests import golden
 from tests.support import records, rows_of, write_data, write_raw
@@ -68,7 +69,9 @@ def test_driver_profile(warehouse):
 
 
 def test_hourly_lethality(warehouse):
-    assert rows_of(charts.hourly_lethality(warehouse)) == [(0, 1, 1, 1000.0, 0), (7, 5, 1, 200.0, 1)]
+    assert rows_of(charts.hourly_lethality(warehouse)) == [
+        (0, 1, 1, 1000.0, 0), (7, 5, 1, 200.0, 1)
+    ]
 
 
 def test_fifty_accidents_qualify_and_ties_go_to_the_smaller_name(spark, tmp_path):
@@ -76,7 +79,7 @@ def test_fifty_accidents_qualify_and_ties_go_to_the_smaller_name(spark, tmp_path
     reports = records("numero_boletim", *((f"R{n}",) for n in range(50)))
     locations = records(
         "numero_boletim seq_logradouros num_logradouro nome_logradouro",
-        *((f"R{n}", ord(name), ord(name), name) for name, size in sizes.items() for n in range(size)),
+        *((f"R{n}", ord(name), ord(name), name) for name in sizes for n in range(sizes[name])),
     )
     feeds = FeedWarehouse.open(spark, write_data(tmp_path, reports, locations))
     ranking = charts.street_ranking(feeds)
@@ -101,9 +104,28 @@ def test_a_sex_needs_more_than_a_thousand_distinct_drivers(spark, tmp_path):
     assert rows_of(exact, *shown) == [("F", 1001, 50.0), ("M", 1001, 50.0)]
 
 
+def test_only_a_rise_beyond_the_citys_makes_a_street_worsening(spark, tmp_path):
+    # Street 1 sets the city's trend, street 2 leaps, and street 3 has too few to tell.
+    counts = {1: {2022: 300, 2023: 150}, 2: {2019: 50, 2020: 2, 2023: 20}, 3: {2023: 4}}
+    accidents = [
+        (f"{street}-{year}-{n}", f"1/1/{year} 0:00", street)
+        for street, years in counts.items()
+        for year, count in years.items()
+        for n in range(count)
+    ]
+    reports = records("numero_boletim data_hora_boletim", *(row[:2] for row in accidents))
+    locations = records(
+        "numero_boletim num_logradouro seq_logradouros", *((row[0], row[2], 1) for row in accidents)
+    )
+    found = worsening_streets(FeedWarehouse.open(spark, write_data(tmp_path, reports, locations)))
+    assert rows_of(found, "num_logradouro", "earlier_accidents", "accidents") == [(2, 2, 20)]
+
+
 def test_sorted_drilldowns_come_in_order(spark, sample_dir):
     hours = [row.hora_dia for row in drilldowns.hours_in_order(spark, sample_dir).collect()]
     assert hours == list(range(24))
-    counts = [row.accidents for row in drilldowns.districts_by_accidents(spark, sample_dir).collect()]
+    counts = [
+        row.accidents for row in drilldowns.districts_by_accidents(spark, sample_dir).collect()
+    ]
     assert len(counts) > 1
     assert counts == sorted(counts, reverse=True)

@@ -16,7 +16,9 @@ def pairs(spark):
     return lambda *rows: spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS t(k, v)")
 
 
-def test_changes_are_invisible_until_committed_and_readers_keep_their_version(spark, tmp_path, pairs):
+def test_changes_are_invisible_until_committed_and_readers_keep_their_version(
+    spark, tmp_path, pairs
+):
     root = str(tmp_path / "odd [name]")
     writer = TableStore(spark, root)
     writer.replace("t", pairs((1, "a")))
@@ -30,7 +32,9 @@ def test_changes_are_invisible_until_committed_and_readers_keep_their_version(sp
     assert rows_of(reader.read("t")) == [(1, "a")]
     latest = TableStore(spark, root)
     assert (rows_of(latest.read("t")), latest.notes) == ([(2, "b"), (3, "c")], {"source": "first"})
-    assert [Path(path).name for path in latest.unused_folders()] == [Path(*reader.folders("t")).name]
+    assert [Path(path).name for path in latest.unused_folders()] == [
+        Path(*reader.folders("t")).name
+    ]
 
 
 def test_the_latest_version_is_found(spark, tmp_path):
@@ -87,5 +91,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
         runtime.shared_root(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={runtime.CHECKPOINT_DIR: "hdfs:///work/"}, sparkContext=context)
+    configured = SimpleNamespace(
+        conf={runtime.CHECKPOINT_DIR: "hdfs:///work/"}, sparkContext=context
+    )
     assert runtime.shared_root(configured) == "hdfs:///work"

@@ -12,15 +12,27 @@ from crashlens.model import LOCATION_FEED, PEOPLE_FEED, REPORT_FEED, VEHICLE_FEE
 from crashlens.sources.store import TableStore
 from crashlens.streaming import aggregates, alerts, bursts, ingest, lethality, sql
 from crashlens.streaming.runner import stream_feed
-from tests.support import assert_matches_sql, export_line, header, records, rows_of, write_feed, write_raw
+from tests.support import (
+    assert_matches_sql,
+    export_line,
+    header,
+    records,
+    rows_of,
+    write_feed,
+    write_raw,
+)
 
 BOTH = (REPORT_FEED, PEOPLE_FEED)
 JOBS = {
-    aggregates.FIRST_DELIVERIES: (aggregates.start_first_deliveries, [REPORT_FEED], sql.STREAM_LOAD_REPORTS),
-    aggregates.STREET_COUNTS: (aggregates.start_street_counts, [LOCATION_FEED], sql.STREAM_STREET_COUNTS),
-    aggregates.DISTRICT_WINDOWS: (aggregates.start_district_windows, [REPORT_FEED], sql.STREAM_DISTRICT_WINDOWS),
-    lethality.HOURLY_LETHALITY: (lethality.start_hourly_lethality, BOTH, sql.STREAM_HOURLY_LETHALITY),
-    alerts.DEATH_ALERTS: (alerts.start_death_alerts, BOTH, sql.STREAM_DEATH_ALERTS),
+    "first_deliveries": (aggregates.start_first_deliveries, [REPORT_FEED], sql.STREAM_LOAD_REPORTS),
+    "street_counts": (aggregates.start_street_counts, [LOCATION_FEED], sql.STREAM_STREET_COUNTS),
+    "district_windows": (
+        aggregates.start_district_windows,
+        [REPORT_FEED],
+        sql.STREAM_DISTRICT_WINDOWS,
+    ),
+    "hourly_lethality": (lethality.start_hourly_lethality, BOTH, sql.STREAM_HOURLY_LETHALITY),
+    "death_alerts": (alerts.start_death_alerts, BOTH, sql.STREAM_DEATH_ALERTS),
     "bursts": (bursts.start_accident_bursts, [REPORT_FEED], sql.STREAM_ACCIDENT_BURSTS),
 }
 
@@ -41,7 +53,9 @@ def run_and_crash(start, monkeypatch, after_commit):
 
 
 @pytest.mark.parametrize("table", JOBS)
-def test_shuffled_deliveries_and_crashes_change_nothing(spark, city, awkward_dir, tmp_path, monkeypatch, table):
+def test_shuffled_deliveries_and_crashes_change_nothing(
+    spark, city, awkward_dir, tmp_path, monkeypatch, table
+):
     job, feeds, expected = JOBS[table]
     rows = {REPORT_FEED: city.reports, LOCATION_FEED: city.locations, PEOPLE_FEED: city.people}
 
@@ -108,5 +122,7 @@ def test_each_export_is_staged_once_across_crashes(spark, tmp_path, monkeypatch)
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
-    ingest.start_ingest(spark, write_raw(tmp_path / "raw", {}), str(tmp_path / "job")).awaitTermination()
+    ingest.start_ingest(
+        spark, write_raw(tmp_path / "raw", {}), str(tmp_path / "job")
+    ).awaitTermination()
     assert spark.conf.getAll == before
