@@ -6,7 +6,6 @@ then iterate over weighted cells, whose number hardly grows with the data, and r
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
 
 from pyspark.ml import Pipeline
@@ -15,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.constants import constant_map
 from crashlens.functions.records import (
     KNOWN_AGES,
     has_age,
@@ -68,7 +68,7 @@ def _fit_effects(
 
     def effect(name: str) -> Column:
         own = {token: value for token, value in effects.items() if token.partition("=")[0] == name}
-        lookup = F.from_json(F.lit(json.dumps(own)), "MAP<STRING, DOUBLE>")
+        lookup = constant_map(own, "DOUBLE")
         return F.coalesce(F.try_element_at(lookup, tokens[name]), F.lit(0.0))
 
     return sum(map(effect, features), F.lit(model.intercept))
@@ -170,9 +170,7 @@ def death_odds(warehouse: Warehouse) -> DataFrame:
         regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-8)
         fit = regression.fit(vectors)
         coefficients = [fit.intercept, *fit.coefficients.tolist()]
-    fitted = F.map_from_arrays(
-        F.lit(["intercept", *terms]), F.lit(coefficients).cast("array<double>")
-    )
+    fitted = constant_map(dict(zip(["intercept", *terms], coefficients)), "DOUBLE")
     return (
         cells.selectExpr("coalesce(sum(weight), 0) AS people")
         .select(F.explode(fitted).alias("term", "coefficient"), "people")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from math import sqrt
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.functions.constants import constant_map
 from crashlens.functions.records import is_yes
 from crashlens.functions.times import is_night
 from crashlens.model import REPORT_NUMBER, REPORT_TIME, STREET_ID, STREET_NAME, STREETS
@@ -82,8 +82,7 @@ def _street_mixes(warehouse: Warehouse) -> tuple[DataFrame, list[str]]:
     frequencies = reports.select(F.explode("items").alias("trait")).groupBy("trait").count()
     commonest = frequencies.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
     traits = [row.trait for row in commonest]
-    bit_values = json.dumps({trait: 1 << bit for bit, trait in enumerate(traits)})
-    bits = F.from_json(F.lit(bit_values), "MAP<STRING, BIGINT>")
+    bits = constant_map({trait: 1 << bit for bit, trait in enumerate(traits)}, "BIGINT")
     mask = F.expr("aggregate(items, 0L, (mask, trait) -> mask + coalesce(bits[trait], 0)) AS mask")
     masks = reports.withColumn("bits", bits).select(REPORT_NUMBER, mask)
 
@@ -119,15 +118,17 @@ def street_typology(warehouse: Warehouse, kinds: int = 6, seed: int = 0) -> Data
         assigned, centres = model.transform(vectors), model.clusterCenters()
     assigned = materialize(assigned.select(STREET_ID, "accidents", "prediction"))
     largest_first = assigned.groupBy("prediction").count().orderBy(F.desc("count"), "prediction")
-    legend = warehouse.spark.createDataFrame(
-        [
-            (cluster, kind, _describe(centres[cluster], traits), size)
-            for kind, (cluster, size) in enumerate(largest_first.take(kinds), start=1)
-        ],
-        "prediction INT, kind INT, kind_traits STRING, kind_streets BIGINT",
-    )
-    return (
-        assigned.join(F.broadcast(legend), "prediction")
-        .join(warehouse.table(STREETS, [STREET_NAME]), STREET_ID)
-        .select(STREET_ID, STREET_NAME, "accidents", "kind", "kind_traits", "kind_streets")
+    legend = {
+        cluster: {"kind": kind, "traits": _describe(centres[cluster], traits), "streets": size}
+        for kind, (cluster, size) in enumerate(largest_first.take(kinds), start=1)
+    }
+    entries = constant_map(legend, "STRUCT<kind: INT, traits: STRING, streets: BIGINT>")
+    described = assigned.withColumn("entry", entries[F.col("prediction").cast("string")])
+    return described.join(warehouse.table(STREETS, [STREET_NAME]), STREET_ID).selectExpr(
+        STREET_ID,
+        STREET_NAME,
+        "accidents",
+        "entry.kind",
+        "entry.traits AS kind_traits",
+        "entry.streets AS kind_streets",
     )

@@ -22,16 +22,14 @@ from crashlens.runtime import materialize
 _CELLS_PER_COLUMN = 2**31
 
 
-def _non_core_neighbours(points: DataFrame, cells: Skew, radius: int, min_weight: int) -> DataFrame:
-    """Each point that is not core, with each of its few neighbours, itself included."""
+def _near_light_cells(points: DataFrame, cells: Skew, radius: int, min_weight: int) -> DataFrame:
+    """Each point whose own cell does not make it core, with each neighbour, itself included.
+
+    Such cells hold only a few points each, so a point is a neighbour of boundedly many of them.
+    """
     weights = points.groupBy("cell").agg(F.sum("weight").alias("weight"))
-    doubtful = salted_join(points, weights.where(f"weight < {min_weight}"), cells, "left_semi")
-    near = materialize(
-        proximity_join(doubtful.select("x", "y"), points.select("x", "y", "weight"), radius)
-    )
-    around = near.groupBy("x", "y").agg(F.sum("other_weight").alias("weight"))
-    light = around.where(f"weight < {min_weight}")
-    return salted_join(near, light, measure_skew(near, ["x", "y"]), "left_semi")
+    doubtful = salted_join(points, weights.where(f"weight >= {min_weight}"), cells, "left_anti")
+    return proximity_join(doubtful.select("x", "y"), points.select("x", "y", "weight"), radius)
 
 
 def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
@@ -41,14 +39,13 @@ def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
     Only this rim is compared; it has at most ``4 * side`` points, however full the cell is.
     Points too far from the other cell's box are skipped, and one close pair ends the search.
     """
-    lines = core.selectExpr(
-        "cell", "struct(x, y) AS point", "stack(2, 'row', y, 'column', x) AS (direction, line)"
-    )
-    extremes = lines.groupBy("cell", "direction", "line").agg(
-        F.expr("array(min(point), max(point)) AS ends")
+    lines = core.selectExpr("cell", "stack(2, true, y, x, false, x, y) AS (is_row, line, along)")
+    extremes = lines.groupBy("cell", "is_row", "line").agg(
+        F.expr("array(min(along), max(along)) AS ends")
     )
-    rims = (
-        extremes.selectExpr("cell", "inline(array_distinct(ends))")
+    rims = materialize(
+        extremes.withColumn("along", F.explode(F.array_distinct("ends")))
+        .selectExpr("cell", "IF(is_row, along, line) AS x", "IF(is_row, line, along) AS y")
         .groupBy("cell")
         .agg(F.expr("collect_set(struct(x, y)) AS rim"), bounding_box("x", "y").alias("box"))
     )
@@ -89,14 +86,16 @@ def density_clusters(points: DataFrame, radius: int, min_weight: int) -> DataFra
         points.withColumn("cell", F.expr(f"x DIV {side} * {_CELLS_PER_COLUMN} + y DIV {side}"))
     )
     cells = measure_skew(points, ["cell"])
-    fringe = materialize(_non_core_neighbours(points, cells, radius, min_weight))
-    core = materialize(points.join(fringe, ["x", "y"], "left_anti"))
+    near = materialize(_near_light_cells(points, cells, radius, min_weight))
+    around = near.groupBy("x", "y").agg(F.sum("other_weight").alias("weight"))
+    core = materialize(points.join(around.where(f"weight < {min_weight}"), ["x", "y"], "left_anti"))
     clustered = materialize(
         salted_join(core, _cluster_of_cells(core, radius, side), cells).select("x", "y", "cluster")
     )
     border = (
-        fringe.join(clustered.toDF("other_x", "other_y", "cluster"), ["other_x", "other_y"])
+        near.join(clustered.toDF("other_x", "other_y", "cluster"), ["other_x", "other_y"])
         .groupBy("x", "y")
         .agg(F.min("cluster").alias("cluster"))
+        .join(clustered, ["x", "y"], "left_anti")
     )
     return clustered.selectExpr("*", "true AS is_core").union(border.selectExpr("*", "false"))

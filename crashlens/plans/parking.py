@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from crashlens.model import CHILDREN, FEEDS, RECEIVED_AT, REPORT_NUMBER, REPORTS, Table
 from crashlens.operators.dedupe import smallest_per_key
-from crashlens.operators.frames import require, union_all
+from crashlens.operators.frames import union_all
 from crashlens.operators.joins import salted_join
 from crashlens.plans.incremental import insert_if_absent
 from crashlens.runtime import in_parallel
@@ -43,14 +43,12 @@ def _route_children(
     delivered = batch.offered(table)
     for name in (table.name, waiting_table(table)):
         store.ensure(name, delivered.schema)
-    # A child that is already loaded or waiting beats its own repeats in this batch.
-    sightings = [
-        delivered.selectExpr("*", "true AS is_new"),
-        store.read(waiting_table(table)).selectExpr("*", "false AS is_new"),
-        store.read(table.name).selectExpr(*table.key),
-    ]
-    firsts = smallest_per_key(union_all(sightings), table.key, prefer=["is_new NULLS FIRST"])
-    children = require(firsts, "is_new")
+    sightings = delivered.selectExpr("*", "true AS is_new").union(
+        store.read(waiting_table(table)).selectExpr("*", "false")
+    )
+    # A child that is already waiting or loaded beats its own repeats in this batch.
+    firsts = smallest_per_key(sightings, table.key, prefer=["is_new"])
+    children = firsts.join(store.read(table.name), list(table.key), "left_anti")
     reports = store.read(REPORTS.name).selectExpr(REPORT_NUMBER, "true AS has_report")
     routed = salted_join(children, reports, feeds.skew(table, REPORT_NUMBER), "left").selectExpr(
         *table.columns, f"'{table.name}' AS table_name", f"{year} AS batch_year", _ROUTE

@@ -15,7 +15,7 @@ from crashlens.functions.delimited import DELIMITER, count_fields, decode_line,
 from crashlens.model import FEEDS, Feed
 from crashlens.operators.frames import require
 from crashlens.operators.joins import lookup_join
-from crashlens.runtime import in_parallel, materialize, scratch_folder
+from crashlens.runtime import materialize, scratch_folder
 from crashlens.sources.exports import source_file
 from crashlens.sources.files import FileSystem, escape_glob
 
@@ -81,6 +81,18 @@ def archive_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_bytes")
 
 
+def _name_restored_files(spark: SparkSession, target: str) -> None:
+    """Spark chooses the names of the files it writes, so each is renamed. No data moves."""
+    files = FileSystem(spark, target)
+    moves = []
+    for part in files.glob(f"{escape_glob(target)}/_written/*/*/part-*"):
+        piece, name = (step.partition("=")[2] for step in part.split("/")[-3:-1])
+        # Separators stay escaped, so that a name cannot lead out of the folder.
+        name = unquote(name).replace("/", "%2F").replace(":", "%3A")
+        moves.append((part, f"{target}/piece-{piece}/{name}"))
+    files.move_all(moves)
+
+
 def restore_folder(archive: DataFrame, target: str | None = None) -> str:
     """Write archived lines back as files under a new folder; return the pattern of their folders.
 
@@ -102,15 +114,5 @@ def restore_folder(archive: DataFrame, target: str | None = None) -> str:
         .option("maxRecordsPerFile", 0)
         .text(f"{target}/_written", compression="none", lineSep="\n")
     )
-
-    files = FileSystem(spark, target)
-
-    def give_name(part: str) -> None:
-        piece, name = (step.partition("=")[2] for step in part.split("/")[-3:-1])
-        # Separators stay escaped, so that a name cannot lead out of the folder.
-        name = unquote(name).replace("/", "%2F").replace(":", "%3A")
-        files.make_folder(f"{target}/piece-{piece}")
-        files.move(part, f"{target}/piece-{piece}/{name}")
-
-    in_parallel(spark, give_name, files.glob(f"{escape_glob(target)}/_written/*/*/part-*"))
+    _name_restored_files(spark, target)
     return f"{escape_glob(target)}/piece-*"

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_CONCURRENT_MOVES = 8
+
 
 def escape_glob(path: str) -> str:
     """Spark's readers take every path as a pattern; make this one match only itself."""
@@ -45,6 +49,13 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """``move`` many files, several at a time, creating the folders that they go to."""
+        for folder in {target.rpartition("/")[0] for _, target in moves}:
+            self.make_folder(folder)
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(lambda move: self.move(*move), moves))
+
     def first_line(self, path: str) -> bytes:
         """The bytes of a file up to its first line feed."""
         line = getattr(self._jvm, "org.apache.hadoop.io.Text")()

@@ -65,14 +65,13 @@ def replay_feeds(
 def replay_exports(archive: DataFrame, job_dir: str, waves: int = 2) -> TableStore:
     """Let archived exports land in a watched folder; return the staging tables."""
     spark = archive.sparkSession
-    restored = restore_folder(archive, scratch_folder(spark, "raw"))
+    restored = restore_folder(archive)
     watched = scratch_folder(spark, "watched")
     files = FileSystem(spark, watched)
-    exports = files.glob(f"{restored}/*")
-    for wave in range(min(waves, len(exports))):
-        for path in exports[wave::waves]:
-            piece, name = path.split("/")[-2:]
-            files.make_folder(f"{watched}/{piece}")
-            files.move(path, f"{watched}/{piece}/{name}")
+    moves = [
+        (path, "/".join([watched, *path.split("/")[-2:]])) for path in files.glob(f"{restored}/*")
+    ]
+    for wave in range(min(waves, len(moves))):
+        files.move_all(moves[wave::waves])
         start_ingest(spark, f"{escape_glob(watched)}/*", job_dir).awaitTermination()
     return TableStore(spark, job_dir)

@@ -71,12 +71,18 @@ def test_a_crashed_rebuild_resumes_without_redoing_tables(spark, feeds, built, t
     with pytest.raises(FileNotFoundError):
         StoredWarehouse.open(spark, str(tmp_path))
     finished = TableStore(spark, str(tmp_path), log="progress").tables
+    assert rebuild.removable_folders(spark, str(tmp_path)) == []
+
+    # A second run gets as far as writing the table's files.
+    rebuild.Rebuild(spark, str(tmp_path), resume=True).write(feeds, model.REPORT_STREETS)
     (unfinished,) = rebuild.removable_folders(spark, str(tmp_path))
     assert "/boletim_logradouros/" in unfinished
 
     resumed = rebuild.Rebuild(spark, str(tmp_path), resume=True)
     assert resumed.pending() == [model.REPORT_STREETS]
     warehouse = resumed.finish(feeds)
+    assert [resumed.completed_in(table) for table in model.FACTS] == [1, 3, 1, 1]
+    assert rebuild.removable_folders(spark, str(tmp_path)) == [unfinished]
     assert {name: warehouse.store.tables[name] for name in finished} == finished
     assert rows_of(warehouse.table(model.REPORT_STREETS)) == rows_of(
         built.table(model.REPORT_STREETS)
