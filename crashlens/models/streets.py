@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -26,6 +26,9 @@ MAX_TRAITS = 60
 # A street's mix is pulled toward the city's as if it had this many more, average accidents.
 PRIOR_ACCIDENTS = 10
 
+_STREETS_PER_TASK = 25_000
+_MAX_TASKS = 8_192
+
 
 def street_expected_accidents(warehouse: Warehouse) -> DataFrame:
     """Each street's underlying accident level, so that chance peaks do not set priorities.
@@ -102,21 +105,32 @@ def _describe(centre: np.ndarray, traits: list[str]) -> str:
     return ", ".join(marked) or "city average"
 
 
+def _cluster(streets: DataFrame, kinds: int, seed: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """Add each street's cluster as ``prediction``; return the clusters' centres too."""
+    count = streets.count()
+    if not count:
+        return streets.withColumn("prediction", F.lit(0)), []
+    # The starting centres are drawn per partition, so a fixed layout makes the result repeatable.
+    laid_out = streets.repartition(min(ceil(count / _STREETS_PER_TASK), _MAX_TASKS), STREET_ID)
+    features = array_to_vector(F.col("mix"))
+    # The block solver fails if there are fewer distinct mixes than kinds.
+    k_means = KMeans(k=kinds, seed=seed, weightCol="evidence", tol=5e-3, solver="row")
+    model = k_means.fit(laid_out.sortWithinPartitions(STREET_ID).withColumn("features", features))
+    return model.transform(streets.withColumn("features", features)), model.clusterCenters()
+
+
 def street_typology(warehouse: Warehouse, kinds: int = 6, seed: int = 0) -> DataFrame:
     """Group streets by their mix of accident types, hours, vehicles and outcomes, with k-means.
 
     Every street with an accident gets a ``kind``, numbered from the one with most streets.
     ``kind_traits`` names what that kind has more of than the city, and so which remedies suit it.
+    ``evidence``, from 0 to 1, is how far a street's own accidents rather than the city's decide
+    its mix. Streets shape the kinds in that proportion.
     """
     mixes, traits = _street_mixes(warehouse)
-    streets = materialize(mixes.sortWithinPartitions(STREET_ID))
-    assigned, centres = streets.withColumn("prediction", F.lit(0)), []
-    if not streets.isEmpty():
-        vectors = streets.withColumn("features", array_to_vector(F.col("mix")))
-        # The block solver fails if there are fewer distinct mixes than kinds.
-        model = KMeans(k=kinds, seed=seed, tol=1e-3, solver="row").fit(vectors)
-        assigned, centres = model.transform(vectors), model.clusterCenters()
-    assigned = materialize(assigned.select(STREET_ID, "accidents", "prediction"))
+    evidence = F.expr(f"accidents / (accidents + {PRIOR_ACCIDENTS})")
+    assigned, centres = _cluster(materialize(mixes.withColumn("evidence", evidence)), kinds, seed)
+    assigned = materialize(assigned.select(STREET_ID, "accidents", "evidence", "prediction"))
     largest_first = assigned.groupBy("prediction").count().orderBy(F.desc("count"), "prediction")
     legend = {
         cluster: {"kind": kind, "traits": _describe(centres[cluster], traits), "streets": size}
@@ -128,6 +142,7 @@ def street_typology(warehouse: Warehouse, kinds: int = 6, seed: int = 0) -> Data
         STREET_ID,
         STREET_NAME,
         "accidents",
+        "evidence",
         "entry.kind",
         "entry.traits AS kind_traits",
         "entry.streets AS kind_streets",

@@ -26,6 +26,9 @@ _FAN_OUT = 50
 # A key that is just hot gets the fewest lanes, and a larger one more in proportion.
 _MIN_LANES, _MAX_LANES = 8, 4_096
 
+# The upper end is Spark's default threshold for broadcasting on an estimate.
+_DOUBTFUL_BYTES = (2**20, 10 * 2**20)
+
 
 class Skew(NamedTuple):
     """Key columns, and those of their values that would overload a task, as (hash, lanes)."""
@@ -80,6 +83,16 @@ def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) ->
     return Skew(tuple(key), tuple(hot), fans_out)
 
 
+def _guard_broadcast(lookup: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table that only looks small.
+
+    Its estimate counts compressed bytes, and a few megabytes can hold millions of keys. With a
+    larger estimate it waits for the measured size anyway.
+    """
+    low, high = _DOUBTFUL_BYTES
+    return lookup.hint("merge") if low < estimated_bytes(lookup) <= high else lookup
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inner") -> DataFrame:
     """Join on ``skew.key``, which must have the same types on both sides.
 
@@ -89,6 +102,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inne
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
+    lookup = _guard_broadcast(lookup)
     if not skew.hot:
         return rows.join(lookup, list(skew.key), how)
     lanes = skew.lanes()

@@ -124,11 +124,11 @@ def corrected_deaths(feeds: FeedWarehouse) -> DataFrame:
     after the accident is therefore ``missed``; a death that was later corrected is ``withdrawn``.
     """
     died = is_death()
-    delivered = require(feeds.staged(PEOPLE.feed), *PEOPLE.key)
-    delivered = delivered.withColumn("staleness", -wall_micros(RECEIVED_AT))
+    staleness = (-wall_micros(RECEIVED_AT)).alias("staleness")
+    delivered = require(feeds.staged(PEOPLE.feed), *PEOPLE.key).select(*PEOPLE.columns, staleness)
     ever_dead = materialize(delivered.where(died).select(*PEOPLE.key).distinct())
     people = (
-        lookup_join(delivered, ever_dead, PEOPLE.key, "left_semi")
+        lookup_join(delivered.distinct(), ever_dead, PEOPLE.key, "left_semi")
         .groupBy(*PEOPLE.key)
         .agg(
             F.min_by(died, nulls_last_struct(PEOPLE.attributes)).alias("loaded"),

@@ -26,7 +26,7 @@ MIN_DRIVERS_EXCLUSIVE = 1000
 def casualties_per_report(warehouse: Warehouse) -> DataFrame:
     """People (``qtd_pessoas_total``) and deaths (``qtd_vitimas_fatais``) of reports with people."""
     totals = people_per_report(warehouse)
-    return totals.join(warehouse.table(REPORTS, []), REPORT_NUMBER, "left_semi").selectExpr(
+    return totals.join(warehouse.table(REPORTS, []), REPORT_NUMBER).selectExpr(
         REPORT_NUMBER, "people AS qtd_pessoas_total", "deaths AS qtd_vitimas_fatais"
     )
 

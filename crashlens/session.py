@@ -12,6 +12,12 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of each column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A rebuild alone generates more classes than the hundred that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # No session adds jars of its own, and a class loader per session slows down every compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The feeds compress so well that a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
 

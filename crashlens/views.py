@@ -1,7 +1,8 @@
 """The joins between warehouse tables that many analyses start from.
 
 People are totalled per report before they meet another table wherever that is possible. A
-catch-all report with millions of people is then one row like any other.
+catch-all report with millions of people is then one row like any other. Such totals grow with the
+data and are already partitioned by report, so they ask for a merge join and never a broadcast.
 """
 
 from __future__ import annotations
@@ -37,10 +38,11 @@ def people_per_report(
     """
     people = warehouse.table(PEOPLE, [*attributes, SEVERITY], orphans_ok=True)
     conditions = {"deaths": is_death(), **(counts or {})}
-    return people.groupBy(REPORT_NUMBER).agg(
+    totals = people.groupBy(REPORT_NUMBER).agg(
         F.count("*").alias("people"),
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )
+    return totals.hint("merge")
 
 
 def accidents(
@@ -92,4 +94,5 @@ def distinct_streets_of(warehouse: Warehouse, reports: DataFrame | None = None)
 def vehicles_per_kind(warehouse: Warehouse) -> DataFrame:
     """The number of ``vehicles`` of each known kind per report. Orphans may be included."""
     vehicles = require(warehouse.table(VEHICLES, [VEHICLE_KIND], orphans_ok=True), VEHICLE_KIND)
-    return vehicles.groupBy(REPORT_NUMBER, VEHICLE_KIND).agg(F.count("*").alias("vehicles"))
+    totals = vehicles.groupBy(REPORT_NUMBER, VEHICLE_KIND).agg(F.count("*").alias("vehicles"))
+    return totals.hint("merge")

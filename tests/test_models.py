@@ -219,6 +219,11 @@ def test_the_typology_recovers_planted_kinds(spark, tmp_path):
     assert {"hours=night", "tipo_acidente=RUN_OVER"} <= set(found[12][2].split(", "))
 
 
+@pytest.mark.parametrize("query", [queries.street_typology, rescue_base_placement])
+def test_clusterings_do_not_depend_on_the_plan(spark, strained, awkward_dir, query):
+    assert_same_rows(query(spark, awkward_dir).collect(), query(strained, awkward_dir).collect())
+
+
 @pytest.mark.parametrize(
     ("query", "rows"),
     [

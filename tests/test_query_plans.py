@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from crashlens.model import PEOPLE, REPORT_TIME, REPORTS
+from crashlens.operators.joins import Skew, salted_join
 from crashlens.reports import charts
 from crashlens.warehouse import FeedWarehouse
 
@@ -37,6 +38,19 @@ def test_hourly_lethality_joins_without_a_shuffle_of_its_own(strained, sample_di
     assert sorted(shuffles) == [["hora_dia"], [*REPORTS.key], [*REPORTS.key], [*PEOPLE.key]]
 
 
+def test_per_report_totals_are_never_broadcast(spark, sample_dir):
+    feeds = FeedWarehouse.open(spark, sample_dir)
+    for report in (charts.hourly_lethality, charts.casualties_per_report):
+        assert "Broadcast" not in plan_of(report(feeds))
+
+
+def test_a_million_keys_are_not_broadcast_just_because_they_look_small(spark):
+    rows, key = spark.range(10**9), Skew(("id",))
+    assert "Broadcast" in plan_of(rows.join(spark.range(10**6), "id"))
+    assert "Broadcast" not in plan_of(salted_join(rows, spark.range(10**6), key))
+    assert "Broadcast" in plan_of(salted_join(rows, spark.range(1000), key))
+
+
 def test_the_street_ranking_sorts_only_its_top_ten_and_forces_no_broadcast(strained, sample_dir):
     plan = plan_of(charts.street_ranking(FeedWarehouse.open(strained, sample_dir)))
     assert "TakeOrderedAndProject" in plan
