@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, estimated_bytes
+from crashlens.runtime import BROADCAST_ROWS, HOT_KEY_ROWS, PREFILTER_BYTES, estimated_bytes
 
 # A key outside the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -29,6 +29,9 @@ _MIN_LANES, _MAX_LANES = 8, 4_096
 # The upper end is Spark's default threshold for broadcasting on an estimate.
 _DOUBTFUL_BYTES = (2**20, 10 * 2**20)
 
+# 134 million bits. A batch of ten million keys lets 7% of the other rows through.
+_BITMAP_WORDS = 2**21
+
 
 class Skew(NamedTuple):
     """Key columns, and those of their values that would overload a task, as (hash, lanes)."""
@@ -126,6 +129,22 @@ def lookup_join(
     return salted_join(rows, lookup, measure_skew(rows, key), how)
 
 
+def prefilter(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows of a large table whose key is not in ``keys``, and none whose key is.
+
+    Joining a batch to its history would shuffle all the history. So the batch's keys are hashed
+    into a bitmap, which has a fixed size and can be broadcast, and the history is tested against
+    it during the scan. An exact join must follow.
+    """
+    if estimated_bytes(history) < PREFILTER_BYTES.get(history.sparkSession):
+        return history
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = f"pmod({hashed} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, INT({hashed} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND ({bit} & _bits) != 0")
+    return history.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def item_pairs(members: DataFrame, groups: Skew, item: str) -> DataFrame:
     """Pair each member of a group with every greater ``item`` of it, given as ``other``.
 

@@ -14,6 +14,7 @@ from crashlens.functions.times import wall_micros
 from crashlens.model import CHILDREN, DIMENSIONS, FEEDS, PEOPLE, RECEIVED_AT, REPORTS, TABLES, Table
 from crashlens.operators.dedupe import nulls_last_struct
 from crashlens.operators.frames import labelled_counts, require, union_all
+from crashlens.operators.joins import prefilter
 from crashlens.plans.rebuild import PARENTS
 from crashlens.quality.keys import verify_keys
 from crashlens.runtime import in_parallel, temporary_tables
@@ -29,9 +30,12 @@ def insert_if_absent(store: TableStore, table: Table, batch: FeedWarehouse) -> D
     """
     rows = batch.table(table, orphans_ok=True)
     store.ensure(table.name, rows.schema)
-    new = rows.join(store.read(table.name), list(table.key), "left_anti")
+    offered = batch.offered(table)
+    stored = prefilter(store.read(table.name), offered.select(*table.key))
+    new = rows.join(stored, list(table.key), "left_anti")
     if table in CHILDREN:
-        new = batch.drop_orphans(table, new, store.read(REPORTS.name))
+        reports = prefilter(store.read(REPORTS.name), offered.select(*REPORTS.key))
+        new = batch.drop_orphans(table, new, reports)
     return store.append(table.name, new)
 
 

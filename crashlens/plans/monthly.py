@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from crashlens.functions.times import month_start
 from crashlens.model import PEOPLE, RECEIVED_AT, REPORT_NUMBER, REPORT_TIME, REPORTS, Table
 from crashlens.operators.frames import require, union_all
-from crashlens.operators.joins import salted_join
+from crashlens.operators.joins import prefilter, salted_join
 from crashlens.runtime import in_parallel, materialize
 from crashlens.sources.store import TableStore
 from crashlens.views import accidents, casualty_totals
@@ -41,7 +41,7 @@ def _changes_since(feeds: FeedWarehouse, since: datetime) -> DataFrame:
     named = materialize(_deliveries(feeds.received(since=since), REPORT_NUMBER).distinct())
 
     def rows_of_named(table: Table) -> DataFrame:
-        rows = feeds.staged(table.feed).select(*table.columns, RECEIVED_AT)
+        rows = prefilter(feeds.staged(table.feed).select(*table.columns, RECEIVED_AT), named)
         skew = feeds.skew(table, REPORT_NUMBER)
         if skew.hot:
             # Exact copies would all be dealt into one lane.

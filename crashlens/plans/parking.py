@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from crashlens.model import CHILDREN, FEEDS, RECEIVED_AT, REPORT_NUMBER, REPORTS, Table
 from crashlens.operators.dedupe import smallest_per_key
 from crashlens.operators.frames import union_all
-from crashlens.operators.joins import salted_join
+from crashlens.operators.joins import prefilter, salted_join
 from crashlens.plans.incremental import insert_if_absent
 from crashlens.runtime import in_parallel
 from crashlens.sources.store import TableStore
@@ -48,8 +48,10 @@ def _route_children(
     )
     # A child that is already waiting or loaded beats its own repeats in this batch.
     firsts = smallest_per_key(sightings, table.key, prefer=["is_new"])
-    children = firsts.join(store.read(table.name), list(table.key), "left_anti")
-    reports = store.read(REPORTS.name).selectExpr(REPORT_NUMBER, "true AS has_report")
+    known = prefilter(store.read(table.name), delivered.select(*table.key))
+    children = firsts.join(known, list(table.key), "left_anti")
+    reports = prefilter(store.read(REPORTS.name), sightings.select(REPORT_NUMBER))
+    reports = reports.selectExpr(REPORT_NUMBER, "true AS has_report")
     routed = salted_join(children, reports, feeds.skew(table, REPORT_NUMBER), "left").selectExpr(
         *table.columns, f"'{table.name}' AS table_name", f"{year} AS batch_year", _ROUTE
     )

@@ -35,6 +35,7 @@ class Setting(NamedTuple):
 
 HOT_KEY_ROWS = Setting("spark.crashlens.hotKeyRows", 50_000)
 BROADCAST_ROWS = Setting("spark.crashlens.broadcastRows", 200_000)
+PREFILTER_BYTES = Setting("spark.crashlens.prefilterBytes", 64 * 2**20)
 SINGLE_TASK_LINKS = Setting("spark.crashlens.singleTaskLinks", 500_000)
 PAIRED_GROUP_SIZE = Setting("spark.crashlens.pairedGroupSize", 64)
 

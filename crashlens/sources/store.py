@@ -21,12 +21,26 @@ from pyspark.sql.types import StructType
 
 from crashlens.operators.dedupe import first_per_key
 from crashlens.operators.frames import union_all
+from crashlens.operators.joins import prefilter
 from crashlens.sources.files import FileSystem, escape_glob
 
 # Tables that change often have their folders merged this many at a time.
 FOLDERS_PER_MERGE = 16
 
 
+def _with_change_columns(schema: StructType) -> StructType:
+    """Upserted rows carry the number of their change, and a mark if they remove their key."""
+    return StructType([*schema.fields]).add("_change", "integer").add("_removed", "boolean")
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return first_per_key(rows, key, ["_change DESC NULLS LAST"])
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("_removed IS NULL").drop("_change", "_removed")
+
+
 class TableStore:
     """The latest committed version of the tables under ``root``, plus this object's changes.
 
@@ -59,17 +73,13 @@ class TableStore:
         if name not in self:
             raise FileNotFoundError(f"{self.root} holds no table {name}")
         entry = self.tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        if "upsert_key" in entry:
-            schema.add("_change", "integer").add("_removed", "boolean")
-        rows = self.scan(schema, entry["folders"])
+        schema, key = StructType.fromJson(entry["schema"]), entry.get("upsert_key")
+        rows = self.scan(_with_change_columns(schema) if key else schema, entry["folders"])
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-            rows = rows.selectExpr(*schema.names)
-        if "upsert_key" in entry:
-            latest = first_per_key(rows, entry["upsert_key"], ["_change DESC NULLS LAST"])
-            rows = latest.where("_removed IS NULL").drop("_change", "_removed")
-        return rows
+            keys = matching.distinct()
+            found = prefilter(rows, keys).join(keys, keys.columns, "left_semi")
+            rows = found.selectExpr(*rows.columns)
+        return _live(_newest(rows, key)) if key else rows
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
@@ -78,23 +88,12 @@ class TableStore:
         return stored.select(*rows.columns) if partition_by else stored
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, which need not exist yet. Returns them as stored.
-
-        Sixteen appended folders are merged into one, and so are sixteen merged ones. A stream can
-        thus run for years with a few dozen folders, and rewrites each row only a few times.
-        """
-        entry = self.tables.get(name, {})
-        if "upsert_key" in entry:
+        """Add ``rows`` to a table, which need not exist yet. Returns them as stored."""
+        if self.tables.get(name, {}).get("upsert_key"):
             raise ValueError(f"{name} is kept by upserts and cannot be appended to")
-        added = self.write(name, rows)
-        folders = [*self.folders(name), added]
-        appends = unmerged = entry.get("appends", 0) + 1
-        while unmerged % FOLDERS_PER_MERGE == 0:
-            newest = self.scan(rows.schema, folders[-FOLDERS_PER_MERGE:])
-            folders[-FOLDERS_PER_MERGE:] = [self.write(name, newest)]
-            unmerged //= FOLDERS_PER_MERGE
-        self.define(name, rows.schema, folders, appends=appends)
-        return self.scan(rows.schema, [added])
+        folder = self.write(name, rows)
+        self._add_folder(name, folder, rows.schema)
+        return self.scan(rows.schema, [folder])
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -105,15 +104,11 @@ class TableStore:
         """
         if not self.folders(name):
             return self.replace(name, rows)
-        if len(self.folders(name)) >= FOLDERS_PER_MERGE:
-            self.replace(name, self.read(name))
         tombstones = [] if removed is None else [removed.withColumn("_removed", F.lit(True))]
-        earlier = self.folders(name)
-        change = union_all([rows, *tombstones]).withColumn("_change", F.lit(len(earlier)))
+        change = union_all([rows, *tombstones]).withColumn("_change", F.lit(self._changes(name)))
         folder = self.write(name, change)
-        self.define(name, rows.schema, [*earlier, folder], upsert_key=[*key])
-        written = self.scan(change.schema, [folder])
-        return (written.where("_removed IS NULL") if tombstones else written).select(*rows.columns)
+        self._add_folder(name, folder, rows.schema, key)
+        return _live(self.scan(_with_change_columns(rows.schema), [folder]))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder that belongs to no table until ``define`` lists it."""
@@ -162,6 +157,26 @@ class TableStore:
         written = self._files.glob(f"{escape_glob(self.root)}/tables/*/*")
         return [path for path in written if "/".join(path.split("/")[-3:]) not in used]
 
+    def _changes(self, name: str) -> int:
+        """The number of appends or upserts since a table was last replaced."""
+        return self.tables.get(name, {}).get("changes", 0)
+
+    def _add_folder(
+        self, name: str, folder: str, schema: StructType, key: Sequence[str] = ()
+    ) -> None:
+        """Add a change to a table. Sixteen changes are merged into one, as are sixteen merges.
+
+        A stream can thus run for years with a few dozen folders, rewriting each row a few times.
+        """
+        folders = [*self.folders(name), folder]
+        changes = unmerged = self._changes(name) + 1
+        while unmerged % FOLDERS_PER_MERGE == 0:
+            recent = slice(-FOLDERS_PER_MERGE, None)
+            rows = self.scan(_with_change_columns(schema) if key else schema, folders[recent])
+            folders[recent] = [self.write(name, _newest(rows, key) if key else rows)]
+            unmerged //= FOLDERS_PER_MERGE
+        self.define(name, schema, folders, changes=changes, upsert_key=[*key])
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/{self._log}/{version:010d}.json"
 

@@ -17,7 +17,7 @@ from crashlens.functions.records import grid_cell, is_located
 from crashlens.functions.times import SECONDS_PER_DAY, time_literal, wall_seconds
 from crashlens.model import REPORT_NUMBER, REPORT_TIME
 from crashlens.operators.frames import require, union_all
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import lookup_join, prefilter
 from crashlens.runtime import temporary_tables
 from crashlens.sources.store import TableStore
 from crashlens.streaming.runner import start_job
@@ -68,9 +68,10 @@ def apply_sightings(store: TableStore, batch: DataFrame) -> None:
         bounds = spans.selectExpr(*_CELL, "run_start AS first_time", "run_end AS last_time")
         runs = bounds.distinct()
         every_day = "explode(sequence(unix_date(DATE(first_time)), unix_date(DATE(last_time))))"
+        run_days, place = keep(runs.withColumn("day", F.expr(every_day))), [*_CELL, "day"]
         sightings = store.read(_SIGHTINGS).where(F.col(REPORT_TIME) >= time_literal(earliest))
         recounted = (
-            lookup_join(sightings, keep(runs.withColumn("day", F.expr(every_day))), [*_CELL, "day"])
+            lookup_join(prefilter(sightings, run_days.select(*place)), run_days, place)
             .groupBy(*runs.columns)
             .agg(F.count_distinct(REPORT_NUMBER).alias("accidents"))
         )

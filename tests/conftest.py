@@ -15,6 +15,7 @@ from tests.support import write_data
 STRAINED = {
     runtime.HOT_KEY_ROWS.name: "20",
     runtime.BROADCAST_ROWS.name: "0",
+    runtime.PREFILTER_BYTES.name: "0",
     runtime.SINGLE_TASK_LINKS.name: "10",
     runtime.PAIRED_GROUP_SIZE.name: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -16,7 +16,7 @@ from crashlens.operators.dedupe import greatest_per_key, nulls_last_struct, smal
 from crashlens.operators.density import density_clusters
 from crashlens.operators.frames import conform
 from crashlens.operators.graph import CoOccurrenceGraph
-from crashlens.operators.joins import measure_skew, salted_join
+from crashlens.operators.joins import measure_skew, prefilter, salted_join
 from crashlens.operators.ordering import Running, scan_all, scan_groups
 from crashlens.operators.patches import PATCH, cover_with_patches
 from crashlens.operators.proximity import proximity_join
@@ -88,6 +88,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(uncoalesced):
     assert largest_share(salted_join(rows, lookup, measure_skew(rows, ["k"]))) < 0.2
 
 
+def test_the_prefilter_keeps_every_match_and_little_else(strained):
+    history = strained.range(300_000).selectExpr("STRING(id) AS k", "INT(id % 3) AS n")
+    batch = strained.range(0, 300_000, 30).selectExpr("STRING(id) AS k", "0 AS n")
+    kept = prefilter(history, batch)
+    assert batch.subtract(kept).isEmpty()
+    assert kept.count() < 10_100
+
+
 RUNNING = {
     "total": Running(F.sum, "v"),
     "high": Running(F.max, "v"),

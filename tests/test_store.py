@@ -52,17 +52,20 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).notes == {"by": "first"}
 
 
-def test_upserts_replace_remove_and_are_compacted(spark, tmp_path, pairs, monkeypatch):
+def test_upserts_replace_and_remove_rows_across_merges(strained, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
-    store = TableStore(spark, str(tmp_path))
+    store = TableStore(strained, str(tmp_path))
     store.upsert("t", pairs((1, "a"), (2, "a"), (3, "a")), ["k"])
+    (base,) = store.folders("t")
     written = store.upsert("t", pairs((1, "b")), ["k"], removed=pairs((2, ""), (3, "")).select("k"))
     assert rows_of(written) == rows_of(store.read("t")) == [(1, "b")]
     store.upsert("t", pairs((3, "c")), ["k"])
     store.upsert("t", pairs((4, "d")), ["k"])
     assert rows_of(store.read("t")) == [(1, "b"), (3, "c"), (4, "d")]
     assert rows_of(store.read("t", matching=pairs((2, ""), (3, "")).select("k"))) == [(3, "c")]
-    assert len(store.folders("t")) == 2
+    assert (store.folders("t")[0], len(store.folders("t"))) == (base, 2)
+    store.upsert("t", pairs((4, "e")), ["k"])
+    assert rows_of(store.read("t")) == [(1, "b"), (3, "c"), (4, "e")]
     with pytest.raises(ValueError, match="upserts"):
         store.append("t", pairs((5, "e")))
 
