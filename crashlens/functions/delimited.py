@@ -54,6 +54,7 @@ def split_fields(line: str, width: int, delimiter: str) -> Column:
 
     Only the few lines with a quote need Spark's CSV parser; the rest are split, which is faster.
     """
+    # Inside a lambda the record is parsed once, and not once for each of its fields.
     parsed = F.array(F.from_csv(line, text_schema(width), csv_options(delimiter)))
     names = [field_name(position) for position in range(1, width + 1)]
     values = F.transform(parsed, lambda record: F.array(*(record[name] for name in names)))[0]

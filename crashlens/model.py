@@ -1,4 +1,4 @@
-"""The data contract: four feeds in, seventeen warehouse tables out.
+"""The data model: four feeds in, seventeen warehouse tables out.
 
 Column names are the Portuguese ones of the municipal records; the README has a glossary.
 Every load, audit and profile is driven by the declarations below.

@@ -18,6 +18,7 @@ from crashlens.runtime import PAIRED_GROUP_SIZE, materialize
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 2
+_ALIGNMENT_TYPE = "STRUCT<growth INT, first INT, first_shift INT, second INT, second_shift INT>"
 
 
 def _alignments() -> list[tuple[int, int, int, int, int]]:
@@ -39,18 +40,17 @@ def _signatures(
     rows: DataFrame, group: str, text: str, alignments: Sequence[tuple[int, ...]], side: str
 ) -> DataFrame:
     """One row per distinct signature of a text, with the whole input row in the struct ``side``."""
-    size = f"(length({text}) - way.col1)"
+    size = f"(length({text}) - way.growth)"
 
     def segment(number: str, shift: str) -> str:
         start, end = (f"({size} * ({number} + {step}) DIV {_SEGMENTS})" for step in (0, 1))
         return f"substring({text}, INT({start} + {shift} + 1), INT({end} - {start}))"
 
-    ways = ", ".join(f"struct{alignment}" for alignment in alignments)
-    signature = (
-        f"xxhash64({group}, {size}, way.col2, way.col4, "
-        f"{segment('way.col2', 'way.col3')}, {segment('way.col4', 'way.col5')})"
-    )
-    signatures = f"array_distinct(transform(array({ways}), way -> {signature}))"
+    listed = ", ".join(f"struct{alignment}" for alignment in alignments)
+    ways = f"CAST(array({listed}) AS ARRAY<{_ALIGNMENT_TYPE}>)"
+    intact = [segment(f"way.{which}", f"way.{which}_shift") for which in ("first", "second")]
+    signature = f"xxhash64({group}, {size}, way.first, way.second, {', '.join(intact)})"
+    signatures = f"array_distinct(transform({ways}, way -> {signature}))"
     return rows.selectExpr(
         f"struct(* EXCEPT (_large)) AS {side}",
         f"explode(IF(_large, {signatures}, array(xxhash64({group})))) AS signature",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,18 +30,20 @@ class Rebuild:
     """One run of a refresh.
 
     Each finished table is recorded in the folder's ``progress`` log. With ``resume``, a run picks
-    up the unpublished refresh recorded there, if any; it must be given the same input.
+    up the unpublished refresh recorded there, provided that it had the same ``source_id``.
     """
 
-    def __init__(self, spark: SparkSession, warehouse_dir: str, resume: bool = False):
+    def __init__(
+        self, spark: SparkSession, warehouse_dir: str, resume: bool = False, source_id: str = ""
+    ):
         self.progress = TableStore(spark, warehouse_dir, log=_PROGRESS_LOG)
         self._published = TableStore(spark, warehouse_dir)
-        target = self._published.version + 1
-        if not resume or self.progress.notes.get("for_version") != target:
+        refresh = {"for_version": self._published.version + 1, "source_id": source_id}
+        if not (resume and refresh.items() <= self.progress.notes.items()):
             self.progress.tables.clear()
             self.progress.notes.clear()
         self.run = self.progress.notes.get("run", 0) + 1
-        self.progress.commit(run=self.run, for_version=target)
+        self.progress.commit(run=self.run, **refresh)
 
     def pending(self, tables: Sequence[Table] = (*PARENTS, *CHILDREN)) -> list[Table]:
         return [table for table in tables if self.completed_in(table) is None]
@@ -93,9 +96,11 @@ def rebuild_warehouse(
 
     Raises ``ExportError``, before anything is written, if a feed has no file or a header is too
     narrow. The CSV text is parsed once; each table then reads only its columns of the result.
+    ``resume`` starts afresh if the stopped run had another list of files.
     """
     exports = stage_exports(spark, raw_dir, FEEDS, delimiter)
-    rebuild = Rebuild(spark, warehouse_dir, resume)
+    paths = sorted(path for rows in exports.values() for path in rows.inputFiles())
+    rebuild = Rebuild(spark, warehouse_dir, resume, sha256("\n".join(paths).encode()).hexdigest())
     feeds = list({table.feed for table in rebuild.pending()})
     with temporary_tables(spark) as keep:
         staged = dict(zip(feeds, in_parallel(spark, lambda feed: keep(exports[feed]), feeds)))

@@ -89,6 +89,15 @@ def test_a_crashed_rebuild_resumes_without_redoing_tables(spark, feeds, built, t
     )
 
 
+def test_a_rebuild_does_not_resume_from_another_source(spark, feeds, tmp_path):
+    def begin(source_id):
+        return rebuild.Rebuild(spark, str(tmp_path), resume=True, source_id=source_id)
+
+    begin("monday").complete(feeds, [model.WEATHER])
+    assert model.WEATHER not in begin("monday").pending()
+    assert model.WEATHER in begin("tuesday").pending()
+
+
 def test_broken_keys_are_found(built):
     tables = built.tables()
     tables[model.STREETS] = tables[model.STREETS].union(tables[model.STREETS].limit(1))
