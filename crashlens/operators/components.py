@@ -1,70 +1,82 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the member of its neighbourhood that has the lowest hash. The
-graph shrinks by a constant factor whatever its shape, so even a long chain needs only a
-logarithmic number of passes, and each pass is cheaper than the one before.
+In each pass the links are dealt out by node, and every task merges what its own links connect
+into the member with the lowest hash. The next pass links those roots that share a node. The graph
+shrinks by a constant factor whatever its shape, so even a long chain needs only a logarithmic
+number of passes, and each pass is cheaper than the one before. Passes end when no link is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import measure_skew, salted_join
-from crashlens.runtime import SINGLE_TASK_LINKS, materialize
+from crashlens.runtime import materialize, temporary_tables
 
+# Half a million links at Spark's default batch size.
+_BATCHES_AT_ONCE = 50
+
+
+def merge_linked(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: ``root`` maps each position to the lowest one of its group.
+
+    Returns that mapping after each ``left`` position has been joined to its ``right`` one.
+    """
+    root = root.copy()
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((above := root[root]) != root).any():
+            root = above
+    return root
 
-def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """One pass: each ``node`` with the ``leader`` that it merges into, and the leaders' links."""
-    ends = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
 
-    def ticket(column: str) -> str:
-        return f"struct(xxhash64({column}, {seed}) AS draw, {column} AS id)"
-
-    lowest = F.expr(f"least({ticket('node')}, min({ticket('neighbour')})).id AS leader")
-    leaders = materialize(ends.groupBy("node").agg(lowest))
-    hubs = measure_skew(ends, ["node"])
-    for end in ("source", "target"):
-        joined = salted_join(links, leaders.withColumnRenamed("node", end), hubs.renamed(end))
-        links = joined.withColumn(end, F.col("leader")).drop("leader")
-    merged = links.where("source != target").selectExpr(
-        "least(source, target) AS source", "greatest(source, target) AS target"
-    )
-    return leaders, materialize(merged.distinct())
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Components of the few links that contraction has left, by hooking and pointer jumping."""
-    pairs = [np.column_stack([batch["source"], batch["target"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in batched(batches, _BATCHES_AT_ONCE):
+        node, neighbour, *draws = map(np.asarray, pa.Table.from_batches(group).columns)
+        ids, first, ends = np.unique([node, neighbour], return_index=True, return_inverse=True)
+        by_draw = np.argsort(np.concatenate(draws)[first])
+        ids, (near, far) = ids[by_draw], np.argsort(by_draw)[ends]
+        root = merge_linked(np.arange(len(ids)), near, far)
+        # Every link is seen from both of its ends, so one of them may leave out the other.
+        members = np.union1d(near, far[node < neighbour])
+        yield pa.record_batch({"node": ids[members], "root": ids[root[members]]})
+
+
+def _contract(links: DataFrame, seed: int) -> DataFrame:
+    """One pass: every ``root`` that a ``node`` was merged into, and the lowest as its ``leader``.
+
+    A hub's links may be split over any number of tasks, each of which returns one row for it.
+    """
+    ends = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ends.columns}
+    dealt = ends.hint("rebalance", "node").withColumns(draws)
+    roots = dealt.mapInArrow(_local_roots, "node BIGINT, root BIGINT")
+    lowest = F.min_by("root", F.xxhash64("root", F.lit(seed))).over(Window.partitionBy("node"))
+    return roots.repartition("node").distinct().withColumn("leader", lowest)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is the id of one of its members.
 
-    ``links`` has bigint ``source`` and ``target``, in either direction, and is read several times.
+    ``links`` has bigint ``source`` and ``target``, in either direction, and is read once.
     """
-    limit = SINGLE_TASK_LINKS.get(links.sparkSession)
-    passes: list[DataFrame] = []
-    links = links.select("source", "target")
-    while not passes or links.count() > limit:
-        leaders, links = _contract(links, seed=len(passes))
-        passes.append(leaders)
-    labels = links.coalesce(1).mapInArrow(_label_remainder, "node BIGINT, component BIGINT")
-    for leaders in reversed(passes):
-        of_leaders = labels.withColumnRenamed("node", "leader")
-        joined = salted_join(leaders, of_leaders, measure_skew(leaders, ["leader"]), "left")
-        labels = materialize(joined.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+    with temporary_tables(links.sparkSession) as store:
+        passes: list[DataFrame] = []
+        while not passes or not links.isEmpty():
+            # A pass leaves stars around the lowest hashes, which a second one collapses.
+            merged = store(_contract(links, seed=len(passes) // 2))
+            passes.append(merged.where("root = leader").select("node", "leader"))
+            links = merged.where("root != leader").selectExpr("leader AS source", "root AS target")
+        labels = passes.pop().withColumnRenamed("leader", "component")
+        for leaders in reversed(passes):
+            of_leaders = labels.withColumnRenamed("node", "leader")
+            joined = salted_join(leaders, of_leaders, measure_skew(leaders, ["leader"]), "left")
+            labels = joined.selectExpr("node", "coalesce(component, leader) AS component")
+        return materialize(labels)

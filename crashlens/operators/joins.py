@@ -6,6 +6,7 @@ is rarely so next to an aggregation. These operators therefore salt the hot keys
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from math import ceil, log2
 from typing import NamedTuple
@@ -32,6 +33,8 @@ _DOUBTFUL_BYTES = (2**20, 10 * 2**20)
 # 134 million bits. A batch of ten million keys lets 7% of the other rows through.
 _BITMAP_WORDS = 2**21
 
+_UNHASHABLE = re.compile("map<|variant")
+
 
 class Skew(NamedTuple):
     """Key columns, and those of their values that would overload a task, as (hash, lanes)."""
@@ -99,9 +102,9 @@ def _guard_broadcast(lookup: DataFrame) -> DataFrame:
 def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inner") -> DataFrame:
     """Join on ``skew.key``, which must have the same types on both sides.
 
-    The ``rows`` of a hot key are dealt into lanes by a hash of their content, so a retried task
-    deals them the same way, and that key's ``lookup`` rows are copied into every lane. Without
-    hot keys this is a plain join.
+    The ``rows`` of a hot key are dealt into lanes by a hash of their content and input partition,
+    so even identical rows are spread and a retried task deals them the same way. That key's
+    ``lookup`` rows are copied into every lane. Without hot keys this is a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -109,7 +112,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "inne
     if not skew.hot:
         return rows.join(lookup, list(skew.key), how)
     lanes = skew.lanes()
-    dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), lanes))
+    content = (f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), *content), lanes))
     if skew.fans_out:
         # Spark sizes tasks by their input, and would merge the lanes of a join that multiplies it.
         dealt = dealt.repartition(_shuffle_partitions(rows), *skew.key, "_lane")

@@ -91,6 +91,25 @@ def scan_all(rows: DataFrame, order: Sequence[str], **measures: Running) -> Data
     return _scan_blocks(blocks, [], order, measures)
 
 
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Add ``position``, the zero-based place of each row in a table of any size, in one shuffle.
+
+    Rows are numbered within sorted ranges and stored. Only one row per range is broadcast.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {_BLOCK: F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    blocks = store(ranges.withColumns(numbers))
+    sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("rows"), F.min("position").alias("first"))
+    before = F.coalesce(Running(F.sum, "rows").over([], [_BLOCK]), F.lit(0))
+    shifts = sizes.select(_BLOCK, (before - F.col("first")).alias("_shift"))
+    shifted = blocks.join(F.broadcast(shifts), _BLOCK)
+    return shifted.withColumn("position", F.expr("position + _shift")).drop(_BLOCK, "_shift")
+
+
 def position(*order: Column | str) -> Column:
     """The zero-based place of a row. Only for results of a small fixed size, such as a top 10."""
     return F.row_number().over(Window.orderBy(*order)) - 1
