@@ -43,6 +43,10 @@ _TERM_COLUMNS = 2**19
 _FORM_MEASURES, _FORM_BINS, _FORM_VALUE = len(_KINDS) + 3, 32, 0.3
 _WIDTH = _TERM_COLUMNS + _FORM_MEASURES * _FORM_BINS
 
+# The penalty, and how features are scaled by their contrast; chosen on held-out ratings.
+_RIDGE = 0.1
+_PRIOR_SIGHTINGS, _MIN_CONTRAST, _CONTRAST_POWER = 3, 0.4, 3
+
 
 class QualityModel(NamedTuple):
     """``thresholds[k]`` parts ``grades[k]`` from ``grades[k + 1]``. Its size is fixed."""
@@ -110,22 +114,34 @@ def _rated_sample(docs: DataFrame, ratings: DataFrame, max_rows: int) -> pa.Tabl
     return sample.select("doc_id", "grade", "text.*").toArrow()
 
 
-def _contrasts(rows: SparseRows, levels: np.ndarray) -> np.ndarray:
-    """How unevenly each feature is spread over the grades, as a range of smoothed log ratios.
+def _scales(rows: SparseRows, levels: np.ndarray) -> np.ndarray:
+    """A scale for each feature that grows with how unevenly it is spread over the grades.
 
-    Scaling features by this lets a few telling words outweigh the many that are noise (Wang and
-    Manning, ACL 2012).
+    This lets a few telling words outweigh the many that are noise (after Wang and Manning, ACL
+    2012). A feature that is spread evenly, or is seen only once, gets scale 0.
     """
     level_of_entry = np.repeat(levels.astype(np.int16), np.diff(rows.offsets))
-    shares = np.bincount(levels) / len(levels)
-    own = (rows.columns[level_of_entry == level] for level in range(len(shares)))
+    own = (rows.columns[level_of_entry == level] for level in range(levels.max() + 1))
     seen = np.array([np.bincount(columns, minlength=_WIDTH) for columns in own])
-    return np.ptp(np.log((seen + 1) / (np.outer(shares, seen.sum(axis=0)) + 1)), axis=0)
+    even = np.outer(seen.sum(axis=1) / seen.sum(), seen.sum(axis=0))
+    contrast = np.ptp(np.log((seen + _PRIOR_SIGHTINGS) / (even + _PRIOR_SIGHTINGS)), axis=0)
+    telling = (contrast >= _MIN_CONTRAST) & (seen.sum(axis=0) > 1)
+    return (telling * contrast**_CONTRAST_POWER).astype(np.float32)
+
+
+def _fit(rows: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Thresholds and weights. Terms of scale 0 are left out of the optimisation."""
+    scales = _scales(rows, levels)
+    used = (scales > 0) | (np.arange(_WIDTH) >= _TERM_COLUMNS)
+    kept = used[rows.columns]
+    columns, offsets = rows.columns[kept], offsets_of(np.add.reduceat(kept, rows.offsets[:-1]))
+    narrow = SparseRows((np.cumsum(used) - 1)[columns], rows.values[kept] * scales[columns], offsets)
+    weights = np.zeros(_WIDTH)
+    weights[used], thresholds = fit_cumulative_link(narrow, levels, used.sum(), _RIDGE)
+    return thresholds, weights * scales
 
 
-def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = 6_000, ridge: float = 0.1
-) -> QualityModel:
+def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_rows: int = 6_000) -> QualityModel:
     """Fit the model to ``ratings``, which give a ``doc_id`` an integer ``grade``; higher is better.
 
     At most ``max_rows`` ratings are used, and only their features leave the executors. Ratings
@@ -140,10 +156,7 @@ def fit_quality_model(
         return QualityModel(grades, np.empty(0), np.zeros(_WIDTH))
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     rows = SparseRows(columns, values, offsets_of(pc.list_value_length(sample["columns"])))
-    scales = _contrasts(rows, levels).astype(np.float32)
-    scaled = rows._replace(values=values * scales[columns])
-    weights, thresholds = fit_cumulative_link(scaled, levels, _WIDTH, ridge)
-    return QualityModel(grades, thresholds, weights * scales)
+    return QualityModel(grades, *_fit(rows, levels))
 
 
 def _graded(
