@@ -1,11 +1,15 @@
 """From raw documents to token shards that are ready for training.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. To run them all:
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_SHARD_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.llm.corpus import CLEAN_PROSE, MIX_TEMPERATURE, TOKENIZER_FILE, Corpus
@@ -16,10 +20,13 @@ from crashlens.llm.simhash import SimHash, drop_near_duplicates
 from crashlens.llm.token_shards import write_token_shards
 from crashlens.llm.tokenizer import Tokenizer
 from crashlens.runtime import materialize, scratch_folder, temporary_tables
+from crashlens.session import create_session
+
+SHARD_DIR_SETTING = "spark.crashlens.tokenShardDir"
 
 
 def keep_clean_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the corpus's labelled documents, takes for junk or toxic."""
+    """Drop what a classifier, fitted to the labelled documents, takes for junk or toxic."""
     return select_documents(docs, Corpus(spark, sf_dir).quality_model(), CLEAN_PROSE)
 
 
@@ -43,10 +50,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Write shards, and list each document that they hold with its place and checksum.
 
     The documents are not sorted again, which would undo the shuffle. The shards go to the new
-    folder that the setting ``spark.crashlens.tokenShardDir`` names, or else to scratch space.
+    folder that the session's ``SHARD_DIR_SETTING`` names, or else to scratch space.
     """
-    folder = spark.conf.get("spark.crashlens.tokenShardDir", None)
-    folder = folder or scratch_folder(spark, "token-shards")
+    folder = spark.conf.get(SHARD_DIR_SETTING, None) or scratch_folder(spark, "token-shards")
     return write_token_shards(docs, Tokenizer.load(TOKENIZER_FILE), folder, order_by=()).checksums()
 
 
@@ -63,7 +69,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
     *filters, (_, finish) = STAGES
     docs = Corpus(spark, sf_dir).documents()
-    with temporary_tables(spark) as store:
+    with temporary_tables(spark) as keep:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+            docs = keep(stage(spark, docs, sf_dir))
         return materialize(finish(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus folder into token shards.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("shards", help="a new folder for the shards")
+    args = parser.parse_args()
+    written = run(create_session({SHARD_DIR_SETTING: args.shards}), args.corpus)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

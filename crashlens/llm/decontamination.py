@@ -193,9 +193,9 @@ def _postings(items: DataFrame, search: LeakSearch) -> DataFrame:
 
 def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[_ItemBlock]:
     """Blocks that each exceed ``block_words`` by less than their longest item."""
-    with temporary_tables(items.sparkSession) as store:
-        hashed = store(_hashed_items(items)).where("size(terms) > 0")
-        postings = store(_postings(hashed, search))
+    with temporary_tables(items.sparkSession) as keep:
+        hashed = keep(_hashed_items(items)).where("size(terms) > 0")
+        postings = keep(_postings(hashed, search))
         too_large = F.sum(F.size("words")) - F.max(F.size("words")) >= search.block_words
         for blocks in (2**doublings for doublings in range(32)):
             block = F.pmod(F.xxhash64("item"), F.lit(blocks))

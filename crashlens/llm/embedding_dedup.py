@@ -11,7 +11,6 @@ with no window and without making a row of any pair.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +24,7 @@ from crashlens.llm.groups import linked_groups
 from crashlens.operators.components import merge_linked
 from crashlens.operators.joins import measure_skew, salted_join
 from crashlens.operators.ordering import number_rows
-from crashlens.runtime import materialize, temporary_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from crashlens.runtime import Keep, materialize, temporary_tables
 
 _WINDOWS_PER_BLOCK = 4
 
@@ -88,7 +85,7 @@ def _signatures(embedding: Column, passes: int, seed: int) -> Column:
     return project(embedding)
 
 
-def _window_links(points: DataFrame, method: ProjectionPasses, store: Store) -> DataFrame:
+def _window_links(points: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:
     """Verified pairs of ``source`` and ``target``; ``crowded`` ones merely connect a crowd."""
 
     def compare(block: pa.Table) -> pa.Table:
@@ -108,10 +105,10 @@ def _window_links(points: DataFrame, method: ProjectionPasses, store: Store) ->
     (largest,) = points.groupBy("space").count().agg(F.max("count")).first()
     signatures = _signatures(F.col("embedding"), method.passes(largest or 1), method.seed)
     hashed = points.select("node", "space", F.xxhash64("embedding"), signatures)
-    passes = store(hashed.toDF("node", "space", "tie", "signatures")).select(
+    passes = keep(hashed.toDF("node", "space", "tie", "signatures")).select(
         "node", "space", "tie", F.posexplode("signatures").alias("pass", "signature")
     )
-    placed = number_rows(passes, ["pass", "space", "signature", "tie"], store)
+    placed = number_rows(passes, ["pass", "space", "signature", "tie"], keep)
     # The first rows of a block are also guests of the block before, whose windows end on them.
     size = method.block_rows
     visits = f"IF(position % {size} < {method.window}, array(false, true), array(false))"
@@ -124,7 +121,7 @@ def _window_links(points: DataFrame, method: ProjectionPasses, store: Store) ->
     return blocks.groupBy("pass", "space", "block").applyInArrow(compare, schema).distinct()
 
 
-def _with_core(crowds: DataFrame, threshold: float, store: Store) -> DataFrame:
+def _with_core(crowds: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     """Mark as ``core`` the vectors within half the linking angle of their component's centre."""
 
     def dot(left: str, right: str) -> str:
@@ -132,7 +129,7 @@ def _with_core(crowds: DataFrame, threshold: float, store: Store) -> DataFrame:
         return f"aggregate({products}, 0D, (total, product) -> total + product)"
 
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding"))))
-    centres = store(crowds.groupBy("component").agg(mean.alias("centre")))
+    centres = keep(crowds.groupBy("component").agg(mean.alias("centre")))
     norms = f"sqrt({dot('embedding', 'embedding')} * {dot('centre', 'centre')})"
     cosine = F.expr(f"nanvl(try_divide({dot('embedding', 'centre')}, {norms}), NULL)")
     core = F.coalesce(cosine > math.sqrt((1 + threshold) / 2) + 1e-9, F.lit(False))
@@ -140,7 +137,7 @@ def _with_core(crowds: DataFrame, threshold: float, store: Store) -> DataFrame:
     return centred.withColumn("core", core).drop("centre")
 
 
-def _crowd_links(crowds: DataFrame, method: ProjectionPasses, store: Store) -> DataFrame:
+def _crowd_links(crowds: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:
     """For each ``node`` in a crowd, the exact number of rows ``in_crowd`` that it links to.
 
     By the triangle inequality all of a core link with each other, so a total settles them. Only
@@ -157,13 +154,13 @@ def _crowd_links(crowds: DataFrame, method: ProjectionPasses, store: Store) -> D
         links[asks], links[~asks] = linked @ copies[~asks], copies[asks] @ linked * core[~asks]
         return pa.table({"node": nodes, "links": links})
 
-    members = store(_with_core(crowds, method.threshold, store))
+    members = keep(_with_core(crowds, method.threshold, keep))
     totals = members.groupBy("component").agg(
         F.expr("sum(IF(core, copies, 0)) AS in_core"),
         F.expr(f"ceil(count_if(NOT core) / {method.block_rows}) AS rim_bands"),
         F.expr(f"ceil(count(*) / {method.block_rows}) AS bands"),
     )
-    members = salted_join(members, store(totals), measure_skew(members, ["component"]))
+    members = salted_join(members, keep(totals), measure_skew(members, ["component"]))
 
     def tiled(rows: DataFrame, asks: bool, own: str, every: str) -> DataFrame:
         bands = f"pmod(xxhash64(node), {own}s) {own}", f"explode(sequence(0, {every}s - 1)) {every}"
@@ -178,13 +175,13 @@ def _crowd_links(crowds: DataFrame, method: ProjectionPasses, store: Store) -> D
     return counted.union(settled).groupBy("node").agg(F.sum("links").alias("in_crowd"))
 
 
-def _linked_points(points: DataFrame, method: ProjectionPasses, store: Store) -> DataFrame:
+def _linked_points(points: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:
     """Each linked ``node``, the ``group_first`` id, and the rows of ``others`` that it links to."""
-    links = store(_window_links(points, method, store))
+    links = keep(_window_links(points, method, keep))
     ends = links.selectExpr("stack(2, source, target, target, source) AS (node, other)", "crowded")
     crowding = ends.groupBy("node").agg(F.max("crowded").alias("crowded"))
     groups = linked_groups(points, links).hint("merge")
-    linked = store(points.join(groups, "node").join(crowding.hint("merge"), "node"))
+    linked = keep(points.join(groups, "node").join(crowding.hint("merge"), "node"))
     crowds = linked.where("crowded").select("component", "node", "copies", "embedding")
 
     partners = linked.selectExpr("node AS other", "copies", "crowded").hint("merge")
@@ -192,7 +189,7 @@ def _linked_points(points: DataFrame, method: ProjectionPasses, store: Store) ->
     listed = pairs.groupBy("node").agg(
         F.expr("sum(copies) AS listed"), F.expr("sum(IF(crowded, 0, copies)) AS outside_crowd")
     )
-    in_crowds = _crowd_links(crowds, method, store).hint("merge")
+    in_crowds = _crowd_links(crowds, method, keep).hint("merge")
     counted = linked.join(listed.hint("merge"), "node", "left").join(in_crowds, "node", "left")
     others = "IF(crowded, in_crowd + coalesce(outside_crowd, 0), listed) AS others"
     return counted.selectExpr("node", "group_first", others)
@@ -222,9 +219,9 @@ def near_duplicate_embeddings(
     space = F.struct("label", F.size("embedding").alias("length")).alias("space")
     copies = rows.where(usable).groupBy("content", space, "embedding")
     distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-    with temporary_tables(vectors.sparkSession) as store:
-        points = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        linked = _linked_points(points, method, store).hint("merge")
+    with temporary_tables(vectors.sparkSession) as keep:
+        points = keep(distinct.withColumn("node", F.monotonically_increasing_id()))
+        linked = _linked_points(points, method, keep).hint("merge")
         results = points.join(linked, "node", "left").selectExpr(
             "content",
             "copies - 1 + coalesce(others, 0) AS n_links",
@@ -233,6 +230,6 @@ def near_duplicate_embeddings(
         results = materialize(results)
     members = materialize(rows.select("vec_id", F.when(usable, F.col("content")).alias("content")))
     joined = salted_join(members, results, measure_skew(members, ["content"]), "left")
-    return joined.selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
-    ).withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))
+    filled = "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+    kept = F.expr("(vec_id = component_id) IS TRUE")
+    return joined.selectExpr("vec_id", *filled).withColumn("kept", kept)

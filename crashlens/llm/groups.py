@@ -16,8 +16,8 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has one row per ``node``, with the ``first`` of the rows that it stands for.
     """
     components = connected_components(links).hint("merge")
-    with temporary_tables(nodes.sparkSession) as store:
-        members = store(nodes.select("node", "first").join(components, "node"))
-        firsts = store(members.groupBy("component").agg(F.min("first").alias("group_first")))
+    with temporary_tables(nodes.sparkSession) as keep:
+        members = keep(nodes.select("node", "first").join(components, "node"))
+        firsts = keep(members.groupBy("component").agg(F.min("first").alias("group_first")))
         labelled = salted_join(members, firsts, measure_skew(members, ["component"]))
         return materialize(labelled.select("node", "component", "group_first"))

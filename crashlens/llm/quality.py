@@ -67,10 +67,10 @@ class QualityModel(NamedTuple):
 
 def _form_columns(texts: pa.Array, words: np.ndarray, distinct_words: np.ndarray) -> np.ndarray:
     data, offsets = string_bytes(texts)
-    kinds = len(_KINDS) + 1
-    cells = owners(offsets) * kinds + classify_bytes(data, _BYTE_KINDS)
-    counts = np.bincount(cells, minlength=len(texts) * kinds).reshape(-1, kinds)
-    shares = np.sqrt(counts / np.maximum(np.diff(offsets), 1)[:, None])
+    kinds, sizes = classify_bytes(data, _BYTE_KINDS), np.diff(offsets)
+    places = (np.flatnonzero(kinds == kind) for kind in range(len(_KINDS)))
+    counts = [np.diff(np.searchsorted(each, offsets)) for each in places]
+    shares = np.sqrt([*counts, sizes - sum(counts)] / np.maximum(sizes, 1)).T
     variety = distinct_words / np.maximum(words, 1)
     bins = np.column_stack([10 * shares, 10 * variety, np.log2(1 + words)]).astype(np.int64)
     return _TERM_COLUMNS + np.arange(_FORM_MEASURES) * _FORM_BINS + bins
@@ -135,7 +135,8 @@ def _fit(rows: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     used = (scales > 0) | (np.arange(_WIDTH) >= _TERM_COLUMNS)
     kept = used[rows.columns]
     columns, offsets = rows.columns[kept], offsets_of(np.add.reduceat(kept, rows.offsets[:-1]))
-    narrow = SparseRows((np.cumsum(used) - 1)[columns], rows.values[kept] * scales[columns], offsets)
+    renumbered = np.cumsum(used) - 1
+    narrow = SparseRows(renumbered[columns], rows.values[kept] * scales[columns], offsets)
     weights = np.zeros(_WIDTH)
     weights[used], thresholds = fit_cumulative_link(narrow, levels, used.sum(), _RIDGE)
     return thresholds, weights * scales

@@ -7,9 +7,9 @@ connect what it found. The search is exact, and copies cost no more than one doc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,10 @@ from crashlens.llm.groups import linked_groups
 from crashlens.operators.components import merge_linked
 from crashlens.operators.frames import union_all
 from crashlens.operators.joins import lookup_join, measure_skew, salted_join
-from crashlens.runtime import materialize, temporary_tables
+from crashlens.runtime import Keep, materialize, temporary_tables
 
 _SEED = 42
+_VOTES_AT_ONCE = 2**16
 
 # Shards are aimed at this fraction of their limit, so that only real crowding splits one again.
 _FILL = 1 / 16
@@ -53,9 +54,12 @@ class SimHash:
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    runs = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
+    runs = zip(*(islice(words, shift, None) for shift in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
@@ -89,18 +93,15 @@ def _split_plans(members: DataFrame, method: SimHash, above: int) -> DataFrame:
     )
 
 
-def _shards(
-    nodes: DataFrame, method: SimHash, store: Callable[[DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
-    """Rows of ``shard`` and ``node``. All nodes are split once, and crowded shards again."""
-    members = nodes.selectExpr("0L AS shard", "node")
-    plans = store(_split_plans(members, method, above=1))
+def _shards(members: DataFrame, method: SimHash, keep: Keep) -> Iterator[DataFrame]:
+    """Split rows of ``shard`` and ``node``: all of them once, and then crowded shards again."""
+    plans = keep(_split_plans(members, method, above=1))
     while not plans.isEmpty():
         yield lookup_join(members, plans, ["shard"], "left_anti")
         copies = lookup_join(members, plans, ["shard"]).withColumn("mask", F.explode("masks"))
         way = "pmod(xxhash64(shard, node & mask), ways)"
-        members = store(copies.selectExpr(f"xxhash64(shard, mask, {way}) AS shard", "node"))
-        plans = store(_split_plans(members, method, above=method.max_shard_rows))
+        members = keep(copies.selectExpr(f"xxhash64(shard, mask, {way}) AS shard", "node"))
+        plans = keep(_split_plans(members, method, above=method.max_shard_rows))
     yield members
 
 
@@ -115,9 +116,9 @@ def _grouped(firsts: DataFrame, method: SimHash) -> DataFrame:
         linked = nodes[root] != nodes
         return pa.table({"source": nodes[root][linked], "target": nodes[linked]})
 
-    with temporary_tables(firsts.sparkSession) as store:
-        nodes = store(firsts)
-        shards = union_all(_shards(nodes, method, store)).groupBy("shard")
+    with temporary_tables(firsts.sparkSession) as keep:
+        nodes = keep(firsts.selectExpr("*", "0L AS shard"))
+        shards = union_all(_shards(nodes.select("shard", "node"), method, keep)).groupBy("shard")
         links = shards.applyInArrow(spanning_links, "source BIGINT, target BIGINT")
         labelled = nodes.join(linked_groups(nodes, links).hint("merge"), "node", "left")
         own_or_group = F.coalesce("group_first", "first").alias("group_first")
@@ -153,4 +154,4 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     groups = _grouped(ranked.groupBy("node").agg(F.min("row").alias("first")), method)
     winners = groups.where("first = group_first").select("first.content")
     distinct = pack(docs, content=content).dropDuplicates(["content"])
-    return unpack(distinct.join(winners.hint("merge"), "content", "left_semi"))
+    return unpack(distinct.join(winners.hint("merge"), "content"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.arrays import regrouped, slices
-from crashlens.llm.columns import pack, whole_text
+from crashlens.llm.columns import whole_text
 from crashlens.llm.tokenizer import Encoder, Tokenizer
 from crashlens.llm.wavelet import BitPlane, WaveletMatrix
 from crashlens.operators.ordering import Running
@@ -177,8 +177,9 @@ def write_token_shards(
     Other columns are ignored, and no rows give a folder without tokens. Shards that are already
     in ``folder`` raise an error and are never replaced.
     """
-    order = {f"key_{number}": docs[name] for number, name in enumerate(order_by)}
-    rows = pack(docs, doc_id=F.col("doc_id").cast("bigint"), text=whole_text(), **order).drop("row")
+    order = [f"key_{number}" for number in range(len(order_by))]
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text(), *order_by)
+    rows = rows.toDF("doc_id", "text", *order)
     if order:
         # The input partition parts equal rows, of which there may be too many for one task.
         keys = [*map(F.asc_nulls_last, order), "tie", "lane"]

@@ -74,7 +74,7 @@ def test_mixing_lifts_the_small_source(after):
 
 def test_a_run_writes_the_mix_to_the_named_folder(spark, folder, after, library_ids, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.crashlens.tokenShardDir", str(tmp_path))
+    session.conf.set(corpus_pipeline.SHARD_DIR_SETTING, str(tmp_path))
     in_order = [n for _, n in rows_of(corpus_pipeline.run(session, folder), "start", "doc_id")]
     assert Counter(in_order) == after["token_shards"] == after["mixing"]
     assert in_order != sorted(in_order)
