@@ -22,7 +22,7 @@ from crashlens.llm.spans import REDACTION, Detector, detect, redactions, with_re
 _NAMES = "password|passwd|secret|token|api_?key"
 _ASSIGNMENT = regex.compile(rf"""(?ai)({_NAMES})["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""")
 
-# Encoded bytes, in PEM armour or bare. Bare ones may be wrapped, also by a "\n" in a string literal.
+# Encoded bytes, in PEM armour or bare. Bare ones may be wrapped, also by "\n" in a string literal.
 _DIGIT = "[A-Za-z0-9+/_-]"
 _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
 _ENCODED = regex.compile(

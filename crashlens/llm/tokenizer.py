@@ -1,4 +1,4 @@
-"""Public tokenizers in Spark tasks: ``tokenizers`` for .json files, ``sentencepiece`` for .model."""
+"""Public tokenizers in Spark tasks: ``tokenizers`` for .json, ``sentencepiece`` for .model."""
 
 from __future__ import annotations
 
@@ -63,7 +63,8 @@ class _PieceEncoder:
             and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
             and None not in map(model.token_to_id, splitter.alphabet())
             and isinstance(merges, tokenizers.models.BPE)
-            and not (merges.dropout or merges.continuing_subword_prefix or merges.end_of_word_suffix)
+            and not merges.dropout
+            and not (merges.continuing_subword_prefix or merges.end_of_word_suffix)
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
             and all(token.content.isascii() for token in added)
         )

@@ -66,7 +66,7 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
     def moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
-        """``descend`` for all positions: a chunk, some places in it, and the run that they go to."""
+        """``descend`` for all positions: a chunk, some places in it, and the run they go to."""
         bits = np.unpackbits(self.words.view(np.uint8), count=self.size, bitorder="little")
         filled = [0, self.zeros]
         for start in range(0, self.size, _CHUNK):

@@ -64,7 +64,8 @@ def test_whole_reworded_and_partial_leaks_are_told_from_clean_documents(spark, s
     ]
     assert "Exchange" not in plan_of(leaks)
     items, in_blocks = strained.createDataFrame(ITEMS, SCHEMA), LeakSearch(block_words=600)
-    assert_same_rows(find_leaks(documents(strained, texts), items, in_blocks).collect(), leaks.collect())
+    blockwise = find_leaks(documents(strained, texts), items, in_blocks)
+    assert_same_rows(blockwise.collect(), leaks.collect())
 
 
 def test_the_score_is_bm25_over_word_pairs(spark):
@@ -72,8 +73,8 @@ def test_the_score_is_bm25_over_word_pairs(spark):
     scores = dict(rows_of(find_leaks(documents(spark, ["a b a b"]), items), "item_id", "bm25"))
     common, rare = math.log(1 + 0.5 / 2.5), math.log(1 + 1.5 / 1.5)
     long, short = 1.2 * (0.25 + 0.75 * 3 / 2), 1.2 * (0.25 + 0.75 * 1 / 2)
-    expected = {1: common * 4.4 / (2 + long) + rare * 2.2 / (1 + long), 2: common * 2.2 / (1 + short)}
-    assert scores == pytest.approx(expected, rel=1e-5)
+    first = common * 4.4 / (2 + long) + rare * 2.2 / (1 + long)
+    assert scores == pytest.approx({1: first, 2: common * 2.2 / (1 + short)}, rel=1e-5)
 
 
 def test_an_item_is_found_at_every_offset_but_not_across_two_documents(spark):

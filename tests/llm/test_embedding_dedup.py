@@ -66,8 +66,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_crowds_far_wider_than_the_window_lose_no_link(strained):
     draw = np.random.default_rng(1)
-    tight, loose, copies = around(draw, 1, 500, 0.05), around(draw, 2, 200, 0.2), around(draw, 1, 80, 0)
-    vectors = draw.permutation(np.vstack([tight, loose, loose[:30], copies, around(draw, 99, 2, 0.1)]))
+    tight, loose = around(draw, 1, 500, 0.05), around(draw, 2, 200, 0.2)
+    copies, pairs = around(draw, 1, 80, 0), around(draw, 99, 2, 0.1)
+    vectors = draw.permutation(np.vstack([tight, loose, loose[:30], copies, pairs]))
     labels = np.zeros(len(vectors), np.int32)
     links = all_links(vectors, labels)
     groups = lowest_reachable(len(vectors), np.argwhere(links))
@@ -88,7 +89,7 @@ def test_recall_holds_for_pairs_close_to_the_threshold(spark):
 
 
 def test_passes_grow_with_the_number_of_vectors():
-    assert [ProjectionPasses().passes(count) for count in (1, 10**4, 10**6, 10**9)] == [4, 10, 25, 95]
+    assert list(map(ProjectionPasses().passes, (1, 10**4, 10**6, 10**9))) == [4, 10, 25, 95]
     with pytest.raises(ValueError):
         ProjectionPasses(recall=1)
 

@@ -49,10 +49,10 @@ def test_a_temperature_flattens_the_natural_shares(spark):
     assert sum(row.rate * row.size for row in rows.values()) == pytest.approx(30_000)
 
 
-@pytest.mark.parametrize("arguments", [{"weights": {"web": -1}}, {"temperature": 0}, {"epochs": -1}])
-def test_impossible_targets_are_refused(spark, arguments):
+@pytest.mark.parametrize("target", [{"weights": {"web": -1}}, {"temperature": 0}, {"epochs": -1}])
+def test_impossible_targets_are_refused(spark, target):
     with pytest.raises(ValueError):
-        repetition_rates(corpus(spark), **arguments)
+        repetition_rates(corpus(spark), **target)
 
 
 @pytest.fixture(scope="module")

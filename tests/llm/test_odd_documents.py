@@ -34,8 +34,8 @@ ROWS = [
     (5, "x" * 200_000, "en", "web", 0),
     (6, " \n\0\U0010ffff İ ", "en", "web", 0),
 ]
-WORKING_NAMES = """row node content key draw rate size share lane tie part score grade first document
-    mentions count _lane spans copy shuffle_key Selected n_tokens fingerprint""".split()
+WORKING_NAMES = """row node content key draw rate size share lane tie part score grade first
+    document mentions count _lane spans copy shuffle_key Selected n_tokens fingerprint""".split()
 
 
 def counted(docs: DataFrame, corpus: Corpus) -> DataFrame:

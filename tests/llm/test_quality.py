@@ -28,8 +28,8 @@ def test_the_gradient_matches_finite_differences():
     data = dense(draw.normal(size=(50, 4))), np.arange(50) % 4, 4, 0.3
     point = draw.normal(size=7)
     value, gradient = negative_log_likelihood(point, *data)
-    slopes = [(negative_log_likelihood(point + h, *data)[0] - value) / 1e-7 for h in np.eye(7) * 1e-7]
-    assert gradient == pytest.approx(slopes, rel=1e-4)
+    moved = [negative_log_likelihood(point + step, *data)[0] for step in np.eye(7) * 1e-7]
+    assert gradient == pytest.approx((moved - value) / 1e-7, rel=1e-4)
 
 
 def test_the_fit_recovers_known_weights_and_thresholds():
@@ -42,7 +42,8 @@ def test_the_fit_recovers_known_weights_and_thresholds():
 
 def rated_text(number: int) -> str:
     text = prose(number, 40 + number % 50)
-    return [text.upper().replace(" ", "!! "), f"{text} spam spam", text, f"{text} cited"][number % 4]
+    shouted = text.upper().replace(" ", "!! ")
+    return [shouted, f"{text} spam spam", text, f"{text} cited"][number % 4]
 
 
 @pytest.fixture(scope="module")

@@ -87,9 +87,8 @@ def test_long_unbroken_strings_take_linear_time():
 @pytest.fixture(scope="module")
 def corpus() -> list[str]:
     """One address in three surroundings, always with the same three words beside it."""
-    signed = [
-        f"{prose(('before', n), 40)} Zorblax, of Quillford clinic: ann@example.org" for n in range(3)
-    ]
+    signature = "Zorblax, of Quillford clinic: ann@example.org"
+    signed = [f"{prose(('before', n), 40)} {signature}" for n in range(3)]
     others = [f"{prose(n, 30)} quiet clinic" for n in range(60)]
     return [*signed, *others]
 
@@ -147,7 +146,7 @@ def test_the_query_reports_the_plain_spans_of_every_document(spark, sample_dir,
     for doc_id, text in sample_texts.items():
         spans = plain_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = map([span[0] for span in spans].count, ("email", "ip", "card", "phone"))
         assert rows[doc_id][1:6] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(rows[doc_id].spans.split(","))
         assert bool(rows[doc_id].spans) == bool(spans)

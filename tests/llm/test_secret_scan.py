@@ -85,7 +85,11 @@ def found(text: str, detectors=CONFIRMED_SECRETS) -> list[tuple]:
 def plain_spans(text: str) -> list[tuple]:
     """The three plain kinds by unoptimised patterns."""
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)"""
-    kinds = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    kinds = {
+        "assign": (assign, 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     spans = [
         (kind, *match.span())
         for kind, (pattern, group, shortest) in kinds.items()
@@ -141,7 +145,8 @@ def test_overlapping_findings_are_masked_as_one(spark):
     texts = [f"é token = {'ab' * 12} end", f"use {token({'alg': 'HS256'}, 32)}", "nothing", None]
     redacted = redact_secrets(documents(spark, texts))
     rows = by_id(redacted)
-    assert [rows[n].text for n in range(4)] == ["é [ASSIGN] end", "use [SIGNED_TOKEN]", "nothing", ""]
+    masked = [rows[number].text for number in range(4)]
+    assert masked == ["é [ASSIGN] end", "use [SIGNED_TOKEN]", "nothing", ""]
     assert [span[:3] for span in rows[0].spans] == [("assign", 2, 34), ("hex", 10, 34)]
     assert "Exchange" not in plan_of(redacted)
 

@@ -63,7 +63,8 @@ def texts() -> list:
     """Odd texts, a crowd of near-copies, a slowly drifting chain, copies and unrelated texts."""
     odd = [None, "", " \t\n", "One", "one  TWO", "É a\x0bb\xa0c d", "é a b c d"]
     crowd = [f"{prose('crowd', 150)} {prose(number, 2)}" for number in range(250)]
-    chain = [" ".join(prose("chain", 700).split()[start : start + 500]) for start in range(0, 200, 2)]
+    words = prose("chain", 700).split()
+    chain = [" ".join(words[start : start + 500]) for start in range(0, 200, 2)]
     return [*odd, *crowd, *chain, *[prose("copy", 30)] * 60, *(prose(n, 40) for n in range(80))]
 
 
@@ -75,7 +76,7 @@ def test_groups_equal_those_of_comparing_all_pairs(request, texts, session, max_
     rows = rows_of(near_duplicate_groups(docs, method))
     assert [(code % 2**64, group) for _, code, group in rows] == list(zip(fingerprints, groups))
     assert any((fingerprints[n] ^ fingerprints[g]).bit_count() > 3 for n, g in enumerate(groups))
-    assert rows_of(drop_near_duplicates(docs, method), "doc_id") == [(n,) for n in sorted({*groups})]
+    assert rows_of(drop_near_duplicates(docs, method), "doc_id") == sorted(zip(set(groups)))
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
@@ -89,5 +90,5 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 def test_the_query_equals_brute_force(spark, sample_dir, sample_texts):
     ids, fingerprints = list(sample_texts), list(map(plain_fingerprint, sample_texts.values()))
     groups = lowest_reachable(len(ids), all_close_pairs(fingerprints, 3))
-    expected = [(n, f"{code:016x}", ids[group]) for n, code, group in zip(ids, fingerprints, groups)]
+    expected = [(n, f"{code:016x}", ids[low]) for n, code, low in zip(ids, fingerprints, groups)]
     assert rows_of(simhash_groups(spark, sample_dir)) == expected

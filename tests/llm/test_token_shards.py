@@ -81,7 +81,8 @@ def test_tokens_are_read_counted_and_located_across_shards(shards, expected):
 
 
 def test_documents_may_keep_the_order_that_they_come_in(spark, tokenizer, tmp_path):
-    docs = spark.createDataFrame([(7, "a"), (None, "b"), (2, "c"), (7, "a")], "doc_id INT, text STRING")
+    rows = [(7, "a"), (None, "b"), (2, "c"), (7, "a")]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING")
     for order_by, doc_ids in [((), [7, None, 2, 7]), (["doc_id"], [2, 7, 7, None])]:
         written = write_token_shards(docs, tokenizer, f"{tmp_path}/{len(order_by)}", order_by)
         assert rows_of(written.documents(), "start", "doc_id") == list(zip([0, 2, 4, 6], doc_ids))
