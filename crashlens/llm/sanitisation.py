@@ -103,8 +103,9 @@ def _mentions(policy: Policy, texts: pa.Array) -> pa.Array:
             terms = sorted({form for word in near for form in policy.ladder(word)})
             yield _short_hash(f"{span.kind}:{value}"), _short_hash(" ".join(near)), terms
 
-    found = map(of_text, texts, detect(texts, policy.detectors))
-    return pa.array(map(list, found), pa.list_(_MENTION))
+    found = zip(texts, detect(texts, policy.detectors))
+    mentions = [list(of_text(text, spans)) if spans else [] for text, spans in found]
+    return pa.array(mentions, pa.list_(_MENTION))
 
 
 def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,11 +175,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     gives no rows out.
     """
     docs = docs.drop("spans").withColumn("text", whole_text())
-    has_entity = map_texts(partial(_has_entity, policy), F.col("text"), "boolean")
     mentioned = map_texts(partial(_mentions, policy), F.col("text"), _MENTIONS)
-    exposed = materialize(
-        pack(docs.where(has_entity), mentions=mentioned, document=F.monotonically_increasing_id())
-    )
+    scanned = pack(docs, mentions=mentioned, document=F.monotonically_increasing_id())
+    exposed = materialize(scanned.where("size(mentions) > 0"))
     terms = _revealing_terms(docs, exposed.select("document", F.inline("mentions")), policy)
 
     @F.arrow_udf(REDACTION)
@@ -190,5 +189,6 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rewritten = joined.select("row", rewrite("row.text", "revealing").alias("new"))
     row = F.col("row").withField("text", F.col("new.text")).withField("spans", F.col("new.spans"))
     changed = rewritten.select(row.alias("row")).select("row.*")
+    has_entity = map_texts(partial(_has_entity, policy), F.col("text"), "boolean")
     no_spans = F.array().cast(changed.schema["spans"].dataType)
     return changed.union(docs.where(~has_entity).withColumn("spans", no_spans))
