@@ -53,10 +53,11 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     """One pass: every ``root`` that a ``node`` was merged into, and the lowest as its ``leader``.
 
     A hub's links may be split over any number of tasks, each of which returns one row for it.
+    The sort makes a retried task merge the same links together, and so return the same rows.
     """
     ends = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
     draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ends.columns}
-    dealt = ends.hint("rebalance", "node").withColumns(draws)
+    dealt = ends.hint("rebalance", "node").sortWithinPartitions(*ends.columns).withColumns(draws)
     roots = dealt.mapInArrow(_local_roots, "node BIGINT, root BIGINT")
     lowest = F.min_by("root", F.xxhash64("root", F.lit(seed))).over(Window.partitionBy("node"))
     return roots.repartition("node").distinct().withColumn("leader", lowest)
@@ -67,11 +68,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has bigint ``source`` and ``target``, in either direction, and is read once.
     """
-    with temporary_tables(links.sparkSession) as store:
+    with temporary_tables(links.sparkSession) as keep:
         passes: list[DataFrame] = []
         while not passes or not links.isEmpty():
             # A pass leaves stars around the lowest hashes, which a second one collapses.
-            merged = store(_contract(links, seed=len(passes) // 2))
+            merged = keep(_contract(links, seed=len(passes) // 2))
             passes.append(merged.where("root = leader").select("node", "leader"))
             links = merged.where("root != leader").selectExpr("leader AS source", "root AS target")
         labels = passes.pop().withColumnRenamed("leader", "component")

@@ -16,7 +16,7 @@ from crashlens.functions.geometry import bounding_box, squared_gap_to_box, squar
 from crashlens.operators.components import connected_components
 from crashlens.operators.joins import Skew, measure_skew, salted_join
 from crashlens.operators.proximity import proximity_join
-from crashlens.runtime import materialize
+from crashlens.runtime import Keep, materialize, temporary_tables
 
 # A cell's id is its column times this, plus its row.
 _CELLS_PER_COLUMN = 2**31
@@ -32,7 +32,7 @@ def _near_light_cells(points: DataFrame, cells: Skew, radius: int, min_weight: i
     return proximity_join(doubtful.select("x", "y"), points.select("x", "y", "weight"), radius)
 
 
-def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
+def _touching_cells(core: DataFrame, radius: int, side: int, keep: Keep) -> DataFrame:
     """Links between cells that have core points within the radius of each other.
 
     The point of a cell nearest to anything outside it is the first or last of its row or column.
@@ -43,7 +43,7 @@ def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
     extremes = lines.groupBy("cell", "is_row", "line").agg(
         F.expr("array(min(along), max(along)) AS ends")
     )
-    rims = materialize(
+    rims = keep(
         extremes.withColumn("along", F.explode(F.array_distinct("ends")))
         .selectExpr("cell", "IF(is_row, along, line) AS x", "IF(is_row, line, along) AS y")
         .groupBy("cell")
@@ -62,9 +62,9 @@ def _touching_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
     )
 
 
-def _cluster_of_cells(core: DataFrame, radius: int, side: int) -> DataFrame:
-    components = connected_components(materialize(_touching_cells(core, radius, side)))
-    cells = materialize(
+def _cluster_of_cells(core: DataFrame, radius: int, side: int, keep: Keep) -> DataFrame:
+    components = connected_components(_touching_cells(core, radius, side, keep))
+    cells = keep(
         core.groupBy("cell")
         .agg(F.min("label").alias("label"))
         .join(components.withColumnRenamed("node", "cell"), "cell", "left")
@@ -82,20 +82,20 @@ def density_clusters(points: DataFrame, radius: int, min_weight: int) -> DataFra
     its smallest core label, and a border point joins the smallest of the clusters around it.
     """
     side = isqrt(radius * radius // 2) + 1
-    points = materialize(
-        points.withColumn("cell", F.expr(f"x DIV {side} * {_CELLS_PER_COLUMN} + y DIV {side}"))
-    )
-    cells = measure_skew(points, ["cell"])
-    near = materialize(_near_light_cells(points, cells, radius, min_weight))
-    around = near.groupBy("x", "y").agg(F.sum("other_weight").alias("weight"))
-    core = materialize(points.join(around.where(f"weight < {min_weight}"), ["x", "y"], "left_anti"))
-    clustered = materialize(
-        salted_join(core, _cluster_of_cells(core, radius, side), cells).select("x", "y", "cluster")
-    )
-    border = (
-        near.join(clustered.toDF("other_x", "other_y", "cluster"), ["other_x", "other_y"])
-        .groupBy("x", "y")
-        .agg(F.min("cluster").alias("cluster"))
-        .join(clustered, ["x", "y"], "left_anti")
-    )
-    return clustered.selectExpr("*", "true AS is_core").union(border.selectExpr("*", "false"))
+    cell = F.expr(f"x DIV {side} * {_CELLS_PER_COLUMN} + y DIV {side}")
+    with temporary_tables(points.sparkSession) as keep:
+        points = keep(points.withColumn("cell", cell))
+        cells = measure_skew(points, ["cell"])
+        near = keep(_near_light_cells(points, cells, radius, min_weight))
+        around = near.groupBy("x", "y").agg(F.sum("other_weight").alias("weight"))
+        core = keep(points.join(around.where(f"weight < {min_weight}"), ["x", "y"], "left_anti"))
+        clusters = _cluster_of_cells(core, radius, side, keep)
+        clustered = keep(salted_join(core, clusters, cells).select("x", "y", "cluster"))
+        border = (
+            near.join(clustered.toDF("other_x", "other_y", "cluster"), ["other_x", "other_y"])
+            .groupBy("x", "y")
+            .agg(F.min("cluster").alias("cluster"))
+            .join(clustered, ["x", "y"], "left_anti")
+            .selectExpr("*", "false")
+        )
+        return materialize(clustered.selectExpr("*", "true AS is_core").union(border))

@@ -6,61 +6,42 @@ as its list of members and is traversed through a total, so its cost stays linea
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
 from crashlens.operators.frames import union_all
 from crashlens.operators.joins import Skew, item_pairs, lookup_join, measure_skew, salted_join
-from crashlens.runtime import PAIRED_GROUP_SIZE, SINGLE_TASK_LINKS, materialize
+from crashlens.runtime import PAIRED_GROUP_SIZE, materialize, temporary_tables
 
 _ITERATIONS_PER_CUT = 5
-_LEVELS_PER_CHECK = 16
-
-
-def _finish_search(batches: Iterator[pa.RecordBatch], hops: int) -> Iterator[pa.RecordBatch]:
-    """Search on from the rows that have neither target nor group, which are the frontier."""
-    frontier, exits, members = [], defaultdict(list), defaultdict(list)
-    for batch in batches:
-        for node, target, group in zip(*batch.to_pydict().values()):
-            if target is not None:
-                exits[node].append([target])
-            elif group is not None:
-                members[group].append(node)
-                exits[node].append(members[group])
-            else:
-                frontier.append(node)
-    seen = set(frontier)
-    while frontier:
-        via = {}
-        for node in sorted(frontier):
-            for targets in exits[node]:
-                via.update(dict.fromkeys(set(targets) - seen, node))
-                seen.update(targets)
-                targets.clear()
-        frontier, hops = list(via), hops + 1
-        if via:
-            depth = pa.array([hops] * len(via), pa.int32())
-            yield pa.record_batch({"node": frontier, "via": list(via.values()), "hops": depth})
+_LEVELS_PER_CUT = 6
+
+
+def _follow(reached: DataFrame, steps: DataFrame, hubs: Skew, frontier: str) -> DataFrame:
+    """Take all steps from the ``frontier``, and those of length 0 from everything reached."""
+    taken = salted_join(steps, reached, hubs).where(f"length = 0 OR {frontier}")
+    ways = "struct(hops + length AS hops, IF(length = 0, via, place.id) AS via)"
+    best = taken.groupBy(F.col("next").alias("place")).agg(F.expr(f"min({ways}) AS way"))
+    return best.select("place", "way.via", "way.hops")
 
 
 class CoOccurrenceGraph:
     """Built from distinct ``(group, node)`` rows, which are read several times.
 
     ``links`` has ``source``, ``target`` and ``weight`` from the small groups, in both directions.
-    ``crowds`` has ``group``, ``node``, ``size`` and ``first_node`` of the large ones, if any.
+    ``crowds`` has ``group``, ``node``, ``size``, ``first_node`` and a ``number`` for each of the
+    large ones, if any.
     """
 
     def __init__(self, memberships: DataFrame):
         sizes = memberships.groupBy("group").agg(
             F.count("*").alias("size"), F.min("node").alias("first_node")
         )
-        large = materialize(sizes.where(f"size > {PAIRED_GROUP_SIZE.get(sizes.sparkSession)}"))
+        large = sizes.where(f"size > {PAIRED_GROUP_SIZE.get(sizes.sparkSession)}")
+        large = materialize(large.withColumn("number", F.monotonically_increasing_id()))
         self.crowds: DataFrame | None = None
         if not large.isEmpty():
             self.crowds = materialize(lookup_join(memberships, large, ["group"]))
@@ -98,26 +79,21 @@ class CoOccurrenceGraph:
                 F.count("*").alias("neighbours")
             )
         # Nodes that belong to the same crowds have the same neighbours in them, so the overlap
-        # between crowds is worked out once for each such circle.
-        circle_of = materialize(
-            self.crowds.groupBy("node").agg(F.sort_array(F.collect_list("group")).alias("circle"))
-        )
-        circles = materialize(
-            circle_of.groupBy("circle").count().withColumn("group", F.explode("circle"))
-        )
+        # between crowds is worked out once for each such circle. Its id is a 128-bit set hash.
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (0, 1))
+        circle_of = materialize(self.crowds.groupBy("node").agg(F.struct(*halves).alias("circle")))
+        members = salted_join(self.crowds, circle_of, self._hot_members)
+        circles = materialize(members.groupBy("group", "circle").count())
         others = circles.selectExpr("group", "circle AS other", "count AS members")
-        touching = salted_join(circles, others, measure_skew(circles, ["group"], fans_out=True))
-        reach = touching.select("circle", "other", "members").distinct().groupBy("circle")
-        in_crowds = salted_join(
-            circle_of,
-            reach.agg(F.expr("sum(members) - 1 AS neighbours")),
-            measure_skew(circle_of, ["circle"]),
-        )
+        meeting = salted_join(circles, others, measure_skew(circles, ["group"], fans_out=True))
+        touching = materialize(meeting.select("circle", "other", "members").distinct())
+        reach = touching.groupBy("circle").agg(F.expr("sum(members) - 1 AS neighbours"))
+        in_crowds = salted_join(circle_of, reach, measure_skew(circle_of, ["circle"]))
         links = self.links
-        for end in ("source", "target"):
-            ends = circle_of.toDF(end, f"{end}_circle")
-            links = salted_join(links, ends, self._hubs.renamed(end), "left")
-        beyond = links.where("arrays_overlap(source_circle, target_circle) IS NOT TRUE")
+        for end, circle in [("source", "circle"), ("target", "other")]:
+            links = salted_join(links, circle_of.toDF(end, circle), self._hubs.renamed(end), "left")
+        links = materialize(links)
+        beyond = salted_join(links, touching, measure_skew(links, ["circle", "other"]), "left_anti")
         counts = union_all([in_crowds, beyond.selectExpr("source AS node", "1 AS neighbours")])
         return counts.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
 
@@ -128,22 +104,22 @@ class CoOccurrenceGraph:
             weights = weights.union(self.crowds.selectExpr("node", "size - 1"))
         nodes = materialize(weights.groupBy("node").agg(F.sum("weight").alias("total")))
         count = max(nodes.count(), 1)
-        shares = materialize(
-            self._from_sources(self.links, nodes).selectExpr(
-                "source", "target", "weight / total AS share"
-            )
-        )
+        shares = self._from_sources(self.links, nodes)
         scores = nodes.selectExpr("node", f"1D / {count} AS score")
         new_score = F.expr(f"{1 - damping}D / {count} + {damping}D * sum(flow) AS score")
-        for iteration in range(1, iterations + 1):
-            flows = self._from_sources(shares, scores).selectExpr(
-                "target AS node", "score * share AS flow"
-            )
-            if self.crowds is not None:
-                flows = flows.union(self._flows_within_crowds(scores.join(nodes, "node")))
-            scores = flows.groupBy("node").agg(new_score)
-            if self.crowds is not None or iteration % _ITERATIONS_PER_CUT == 0:
-                scores = materialize(scores)
+        with temporary_tables(nodes.sparkSession) as keep:
+            shares = keep(shares.selectExpr("source", "target", "weight / total AS share"))
+            for iteration in range(1, iterations + 1):
+                flows = self._from_sources(shares, scores).selectExpr(
+                    "target AS node", "score * share AS flow"
+                )
+                if self.crowds is not None:
+                    flows = flows.union(self._flows_within_crowds(scores.join(nodes, "node")))
+                scores = flows.groupBy("node").agg(new_score)
+                if iteration == iterations:
+                    scores = materialize(scores)
+                elif self.crowds is not None or iteration % _ITERATIONS_PER_CUT == 0:
+                    scores = keep(scores)
         return nodes.join(scores, "node").withColumnRenamed("total", "weight")
 
     def _flows_within_crowds(self, nodes: DataFrame) -> DataFrame:
@@ -153,52 +129,46 @@ class CoOccurrenceGraph:
         pools = members.groupBy("group").agg(F.sum("offer").alias("pool"))
         return salted_join(members, pools, self._hot_crowds).selectExpr("node", "pool - offer")
 
-    def _step_from(self, frontier: DataFrame) -> DataFrame:
-        """Each ``node`` next to the frontier, with frontier nodes it is reached ``via``."""
-        steps = self._from_sources(self.links, frontier)
-        steps = steps.selectExpr("target AS node", "source AS via")
-        if self.crowds is None:
-            return steps
-        entered = salted_join(self.crowds, frontier, self._hot_members, "left_semi")
-        doors = entered.groupBy("group").agg(F.min("node").alias("via"))
-        return steps.union(salted_join(self.crowds, doors, self._hot_crowds).select("node", "via"))
-
-    def _next_level(self, last_two: list[DataFrame], hops: int) -> DataFrame:
-        """Links go both ways, so a step can lead back only into the last two levels."""
-        visited = [level.select("node", "hops") for level in last_two]
-        reached = union_all([self._step_from(last_two[-1].select("node")), *visited])
-        nodes = reached.groupBy("node").agg(F.expr("min(via) AS via"), F.expr("max(hops) AS seen"))
-        return nodes.where("seen IS NULL").selectExpr("node", "via", f"{hops} AS hops")
-
-    def _unexplored(self, levels: list[DataFrame]) -> DataFrame:
-        """What a search has left: its frontier, links to a new ``target``, and crowd members."""
-        frontier, behind = levels[-1].select("node"), union_all(levels[:-1]).select("node")
-        visited = behind.union(frontier).toDF("target")
-        links = salted_join(self.links, visited, self._hubs.renamed("target"), "left_anti")
-        parts = [links.selectExpr("source AS node", "target", "STRING(NULL) AS group"), frontier]
-        if self.crowds is not None:
-            members = salted_join(self.crowds, behind, self._hot_members, "left_anti")
-            parts.append(members.selectExpr("node", "STRING(group) AS group"))
-        return union_all(parts)
+    def _steps(self, origins: DataFrame) -> DataFrame:
+        """From each ``place``, a node or a crowd, every ``next`` one and the step's ``length``.
+
+        Entering a crowd is a hop and leaving it is none. Every node also leads to itself, which
+        carries what is known from one level to the next without a second use of that level.
+        """
+
+        def place(column: str) -> str:
+            return f"struct({column == 'number'} AS is_crowd, {column} AS id)"
+
+        def steps(rows: DataFrame, start: str, end: str, length: int) -> DataFrame:
+            ends = f"{place(start)} AS place", f"{place(end)} AS next"
+            return rows.selectExpr(*ends, f"{length} AS length")
+
+        moves = [steps(self.links, "source", "target", 1)]
+        nodes = origins.select("node").union(self.links.select("source"))
+        if (crowds := self.crowds) is not None:
+            moves += [steps(crowds, "node", "number", 1), steps(crowds, "number", "node", 0)]
+            nodes = nodes.union(crowds.select("node"))
+        return union_all([*moves, steps(nodes.distinct(), "node", "node", 0)])
 
     def shortest_hops(self, origins: DataFrame) -> DataFrame:
         """Each ``node`` that the origins reach, its ``hops``, and its smallest predecessor ``via``.
 
-        Breadth-first, a Spark job per level. A long thin tail would cost a job per node, so a deep
-        search checks now and then whether what is left is small enough to finish in one task.
+        Breadth-first, with several levels in each plan, which shuffles the links once for all of
+        them. Links go both ways, so a step can lead back only into the last two levels.
         """
-        limit = SINGLE_TASK_LINKS.get(origins.sparkSession)
-        levels = [materialize(origins.selectExpr("node", "BIGINT(NULL) AS via", "0 AS hops"))]
-        hops = 0
-        while not levels[-1].isEmpty():
-            if hops and hops % _LEVELS_PER_CHECK == 0:
-                recent = slice(hops // _LEVELS_PER_CHECK - 1, -2)
-                levels[recent] = [materialize(union_all(levels[recent]))]
-                rest = materialize(self._unexplored(levels))
-                if rest.count() <= limit:
-                    finish = partial(_finish_search, hops=hops)
-                    levels.append(rest.coalesce(1).mapInArrow(finish, levels[0].schema))
-                    break
-            hops += 1
-            levels.append(materialize(self._next_level(levels[-2:], hops)))
-        return union_all(levels)
+        with temporary_tables(origins.sparkSession) as keep:
+            origins = keep(origins)
+            steps = keep(self._steps(origins))
+            hubs = measure_skew(steps, ["place"])
+            start = "struct(false AS is_crowd, node AS id) AS place", "BIGINT(NULL) AS via"
+            reached, hops = origins.selectExpr(*start, "0 AS hops"), 0
+            levels = [reached]
+            while not reached.where(f"hops = {hops}").isEmpty():
+                for level in range(hops, hops + _LEVELS_PER_CUT):
+                    reached = _follow(reached, steps, hubs, f"hops = {level}")
+                    if self.crowds is not None:
+                        reached = _follow(reached, steps, hubs, "false")
+                levels.append(keep(reached.where(f"hops > {hops}")))
+                hops += _LEVELS_PER_CUT
+                reached = levels[-1].where(f"hops >= {hops - 1}")
+            return materialize(union_all(levels).selectExpr("place.id AS node", "via", "hops"))

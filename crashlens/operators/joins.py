@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import chain
 from math import ceil, log2
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +36,9 @@ _DOUBTFUL_BYTES = (2**20, 10 * 2**20)
 # 134 million bits. A batch of ten million keys lets 7% of the other rows through.
 _BITMAP_WORDS = 2**21
 
+_MAX_KEY_RANGES = 48
+_PREFIX_LENGTHS = range(25)
+
 _UNHASHABLE = re.compile("map<|variant")
 
 
@@ -67,8 +73,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) -> Skew:
-    """Find the hot keys from a thin sample of the key columns.
+def measure_skews(
+    rows: DataFrame, keys: Sequence[Sequence[str]], fans_out: bool = False
+) -> list[Skew]:
+    """Find the hot values of several keys from one thin sample of their columns.
 
     A key is hot much sooner in a join that ``fans_out``, with many rows on both sides. An input
     small enough for one task is not sampled. The answer only steers how work is spread: every row
@@ -76,17 +84,24 @@ def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) ->
     """
     hot_rows = max(HOT_KEY_ROWS.get(rows.sparkSession) // (_FAN_OUT if fans_out else 1), 2)
     if estimated_bytes(rows) < hot_rows * _BYTES_PER_ROW:
-        return Skew(tuple(key))
+        return [Skew(tuple(key)) for key in keys]
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
+    sample = rows.select(*dict.fromkeys(chain(*keys))).sample(fraction, seed=0)
+    hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))))
     threshold = hot_rows * fraction
-    hottest = counts.where(f"count >= {threshold}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    counts = hashes.groupBy(*hashes.columns).count().where(f"count >= {threshold}")
+    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys))
     most_lanes = min(4 * _shuffle_partitions(rows), _MAX_LANES)
-    hot = (
-        (value, min(_MIN_LANES * 2 ** ceil(log2(count / threshold)), most_lanes))
-        for value, count in hottest
-    )
-    return Skew(tuple(key), tuple(hot), fans_out)
+    hot: list[list[tuple[int, int]]] = [[] for _ in keys]
+    for number, value, count in hottest:
+        lanes = _MIN_LANES * 2 ** ceil(log2(count / threshold))
+        hot[number].append((value, min(lanes, most_lanes)))
+    return [Skew(tuple(key), tuple(values), fans_out) for key, values in zip(keys, hot)]
+
+
+def measure_skew(rows: DataFrame, key: Sequence[str], fans_out: bool = False) -> Skew:
+    """``measure_skews`` for a single key."""
+    return measure_skews(rows, [key], fans_out)[0]
 
 
 def _guard_broadcast(lookup: DataFrame) -> DataFrame:
@@ -133,6 +148,38 @@ def lookup_join(
     return salted_join(rows, lookup, measure_skew(rows, key), how)
 
 
+def key_ranges(keys: DataFrame) -> list[dict[str, tuple]]:
+    """A few dozen boxes that cover all keys, each as the least and greatest value of each column.
+
+    Keys are grouped by the longest prefix of their first column that leaves so few groups. A stray
+    old key then gets a box of its own, and does not stretch that of the recent ones.
+    """
+
+    def prefix(length: int) -> Column:
+        return F.substring(keys[0].cast("string"), 1, length)
+
+    estimates = (F.approx_count_distinct(prefix(length), 0.2) for length in _PREFIX_LENGTHS)
+    counts = keys.select(*estimates).first()
+    length = max(n for n, groups in zip(_PREFIX_LENGTHS, counts) if groups <= _MAX_KEY_RANGES)
+    bounds = (F.struct(F.min(name), F.max(name)) for name in keys.columns)
+    boxes = keys.groupBy(prefix(length)).agg(*bounds).collect()
+    return [dict(zip(keys.columns, map(tuple, box[1:]))) for box in boxes]
+
+
+def within_key_ranges(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Let the scan of a large table, stored in key order, skip the pages far from ``keys``.
+
+    No row whose key is in ``keys`` is dropped. An exact join must follow.
+    """
+    if estimated_bytes(history) < PREFILTER_BYTES.get(history.sparkSession):
+        return history
+    boxes = (
+        reduce(and_, (F.col(name).between(*bounds) for name, bounds in box.items()))
+        for box in key_ranges(keys)
+    )
+    return history.where(reduce(or_, boxes, F.lit(False)))
+
+
 def prefilter(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop most rows of a large table whose key is not in ``keys``, and none whose key is.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import Skew
-from crashlens.runtime import materialize
+from crashlens.runtime import Keep, materialize
 
 _BLOCK = "_block"
 
@@ -92,9 +92,7 @@ def scan_all(rows: DataFrame, order: Sequence[str], **measures: Running) -> Data
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    store: Callable[[DataFrame], DataFrame] = materialize,
+    rows: DataFrame, order: Sequence[Column | str], keep: Keep = materialize
 ) -> DataFrame:
     """Add ``position``, the zero-based place of each row in a table of any size, in one shuffle.
 
@@ -102,7 +100,7 @@ def number_rows(
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbers = {_BLOCK: F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    blocks = store(ranges.withColumns(numbers))
+    blocks = keep(ranges.withColumns(numbers))
     sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("rows"), F.min("position").alias("first"))
     before = F.coalesce(Running(F.sum, "rows").over([], [_BLOCK]), F.lit(0))
     shifts = sizes.select(_BLOCK, (before - F.col("first")).alias("_shift"))

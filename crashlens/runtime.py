@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +20,9 @@ from crashlens.sources.files import FileSystem, escape_glob
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Stores rows and reopens them: ``materialize``, or what ``temporary_tables`` yields.
+Keep = Callable[..., DataFrame]
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
@@ -36,7 +40,6 @@ class Setting(NamedTuple):
 HOT_KEY_ROWS = Setting("spark.crashlens.hotKeyRows", 50_000)
 BROADCAST_ROWS = Setting("spark.crashlens.broadcastRows", 200_000)
 PREFILTER_BYTES = Setting("spark.crashlens.prefilterBytes", 64 * 2**20)
-SINGLE_TASK_LINKS = Setting("spark.crashlens.singleTaskLinks", 500_000)
 PAIRED_GROUP_SIZE = Setting("spark.crashlens.pairedGroupSize", 64)
 
 
@@ -53,8 +56,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
-    return context.getCheckpointDir()
+    return f"file:{os.path.realpath(tempfile.gettempdir())}"
 
 
 @cache
@@ -72,8 +74,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid4().hex[:16]}"
 
 
-def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_reopen(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
@@ -83,15 +85,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor. Being Parquet, it also gives later plans column pruning and
     a true size on which to choose a join strategy.
     """
-    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _write_and_reopen(scratch_folder(rows.sparkSession, "rows"), rows)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a ``materialize`` whose copies are removed when the block ends."""
     folder = scratch_folder(spark, "temporary")
     try:
-        yield lambda rows: _write_and_reopen(rows, f"{folder}/{uuid4().hex}")
+        yield lambda rows, **layout: _write_and_reopen(f"{folder}/{uuid4().hex}", rows, **layout)
     finally:
         FileSystem(spark, folder).delete(folder)
 

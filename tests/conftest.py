@@ -16,7 +16,6 @@ STRAINED = {
     runtime.HOT_KEY_ROWS.name: "20",
     runtime.BROADCAST_ROWS.name: "0",
     runtime.PREFILTER_BYTES.name: "0",
-    runtime.SINGLE_TASK_LINKS.name: "10",
     runtime.PAIRED_GROUP_SIZE.name: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -51,6 +50,8 @@ def strained(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.model import FEEDS, RECEIVED_AT, Feed
 
@@ -128,3 +132,29 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert frame.columns == columns
     assert_same_rows(frame.collect(), expected)
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the ``rows_read`` and ``shuffled_bytes`` in its event log."""
+    context, jvm, work = spark._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                work["rows_read"] += task["Input Metrics"]["Records Read"]
+                work["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]

@@ -16,13 +16,19 @@ from crashlens.operators.dedupe import greatest_per_key, nulls_last_struct, smal
 from crashlens.operators.density import density_clusters
 from crashlens.operators.frames import conform
 from crashlens.operators.graph import CoOccurrenceGraph
-from crashlens.operators.joins import measure_skew, prefilter, salted_join
-from crashlens.operators.ordering import Running, scan_all, scan_groups
+from crashlens.operators.joins import (
+    key_ranges,
+    measure_skew,
+    measure_skews,
+    prefilter,
+    salted_join,
+)
+from crashlens.operators.ordering import Running, number_rows, scan_all, scan_groups
 from crashlens.operators.patches import PATCH, cover_with_patches
 from crashlens.operators.proximity import proximity_join
 from crashlens.operators.similarity import similar_pairs
 from crashlens.runtime import HOT_KEY_ROWS, materialize
-from tests.support import in_order, rows_of
+from tests.support import in_order, measured, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -77,8 +83,9 @@ def test_salting_does_not_change_a_join(strained, how):
     assert rows_of(salted_join(rows, lookup, skew, how)) == rows_of(rows.join(lookup, "k", how))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(uncoalesced):
-    rows = uncoalesced.range(600_000).selectExpr("IF(id % 3 = 0, 7, id) AS k", "id AS v")
+@pytest.mark.parametrize("value", ["id", "'identical'"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(uncoalesced, value):
+    rows = uncoalesced.range(0, 600_000, 1, 64).selectExpr("IF(id % 3 = 0, 7, id) k", f"{value} v")
     lookup = uncoalesced.range(600_000).selectExpr("id AS k")
 
     def largest_share(joined):
@@ -88,6 +95,22 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(uncoalesced):
     assert largest_share(salted_join(rows, lookup, measure_skew(rows, ["k"]))) < 0.2
 
 
+def test_several_keys_are_measured_in_one_pass(strained):
+    rows = strained.range(500).selectExpr("least(id, 400) AS a", "id % 2 AS b", "id AS c")
+    together = measure_skews(rows, ["a", "b", "c"])
+    assert [len(skew.hot) for skew in together] == [1, 2, 0]
+    assert [set(skew.hot) for skew in together] == [set(measure_skew(rows, k).hot) for k in "abc"]
+
+
+def test_a_stray_key_does_not_stretch_the_range_of_the_others(spark):
+    keys = spark.range(5_000).selectExpr("IF(id = 7, 'R00-0', 'R23-' || (id + 10000)) k", "id n")
+    boxes = sorted(key_ranges(keys), key=lambda box: box["k"])
+    assert boxes[0] == {"k": ("R00-0", "R00-0"), "n": (7, 7)}
+    assert (boxes[1]["k"][0], boxes[-1]["k"][1]) == ("R23-10000", "R23-14999")
+    assert len(boxes) < 100
+    assert key_ranges(keys.limit(0)) == []
+
+
 def test_the_prefilter_keeps_every_match_and_little_else(strained):
     history = strained.range(300_000).selectExpr("STRING(id) AS k", "INT(id % 3) AS n")
     batch = strained.range(0, 300_000, 30).selectExpr("STRING(id) AS k", "0 AS n")
@@ -132,6 +155,11 @@ def test_a_table_scanned_in_ranges_equals_one_window(uncoalesced):
     assert rows_of(scanned) == rows_of(with_plain_windows(rows, Window.orderBy("g", "t")))
 
 
+def test_rows_are_numbered_across_ranges(uncoalesced):
+    numbered = number_rows(uncoalesced.range(1_000), [F.desc("id")])
+    assert rows_of(numbered) == [(n, 999 - n) for n in range(1_000)]
+
+
 def edit_distance(a, b):
     previous = list(range(len(b) + 1))
     for i, letter in enumerate(a, start=1):
@@ -174,19 +202,35 @@ def test_a_proximity_join_finds_each_close_pair_once(strained):
     assert rows_of(proximity_join(frame, frame, 5, seconds=3), "id", "other_id") == expected
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(strained):
+@pytest.mark.parametrize("session", ["strained", "uncoalesced"])
+def test_components_of_a_long_chain_a_star_and_a_loop(request, session):
     chain = Random(0).sample(range(-200, 200), 400)
     star = [(1000, leaf) for leaf in range(1001, 1100)]
-    links = stored(
-        strained, [*pairwise(chain), *star, (2000, 2000)], "source BIGINT, target BIGINT"
-    )
+    pairs = [*pairwise(chain), *star, (2000, 2000)]
+    links = stored(request.getfixturevalue(session), pairs, "source BIGINT, target BIGINT")
     groups = connected_components(links).groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in groups) == [
         sorted(chain), [*range(1000, 1100)], [2000]
     ]
 
 
+def test_a_node_in_very_many_crowds_costs_linear_work(strained):
+    def shuffled_bytes(crowds):
+        # Node 0 is in every crowd, beside five nodes that are in that crowd alone.
+        rows = strained.range(6 * crowds).selectExpr("id DIV 6 group", "IF(id % 6 = 0, 0, id) node")
+        with measured(strained) as work:
+            degrees = dict(CoOccurrenceGraph(materialize(rows)).degrees().collect())
+        assert degrees.pop(0) == 5 * crowds and set(degrees.values()) == {5}
+        return work["shuffled_bytes"]
+
+    assert shuffled_bytes(1_000) < 12 * shuffled_bytes(100)
+
+
 def test_a_search_follows_a_long_tail_through_crowds_and_forks(spark):
+    # Replanning after each of a thousand tiny stages would take most of the time.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
     chain = Random(0).sample(range(600), 600)
     crowds = [
         [chain[at], chain[at + 1], *range(1000 * at, 1000 * at + 80)] for at in (3, 15, 16, 300)
