@@ -6,7 +6,7 @@ trend, weekday and season from the whole city, and each district gets its recent
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,48 +18,51 @@ from crashlens.reports.calendar import daily_accidents
 from crashlens.runtime import materialize
 from crashlens.warehouse import Warehouse
 
-HISTORY_YEARS = 10
 PATTERN_HALF_LIFE_YEARS = 4
 SHARE_HALF_LIFE_YEARS = 2
 _YEAR = 365.25
 
+# The ridge penalty: an effect is halved if it rests on only so many accidents. A history that is
+# too short to show a season or a trend therefore gives next to none.
+_PRIOR_ACCIDENTS = 100
+
 
 def _years_from(start: date) -> str:
     return f"(datediff(accident_day, DATE '{start}') / {_YEAR}D)"
 
 
-def _calendar_features(start: date, history_days: int) -> Column:
-    """Weekday, then season given a year of history, then trend given two."""
+def _calendar_features(start: date) -> Column:
+    """Weekday, season and trend."""
     years = _years_from(start)
-    features = [f"DOUBLE(weekday(accident_day) = {day})" for day in range(7)]
-    if history_days >= 0.95 * _YEAR:
-        features += [f"{wave}({2 * n} * pi() * {years})" for n in (1, 2) for wave in ("sin", "cos")]
-    if history_days >= 2 * _YEAR:
-        features.append(years)
-    return array_to_vector(F.expr(f"array({', '.join(features)})"))
+    weekdays = [f"DOUBLE(weekday(accident_day) = {day})" for day in range(7)]
+    seasons = [f"{wave}({2 * n} * pi() * {years})" for n in (1, 2) for wave in ("sin", "cos")]
+    return array_to_vector(F.expr(f"array({', '.join([*weekdays, *seasons, years])})"))
 
 
 def _city_forecast(history: DataFrame, start: date, end: date) -> DataFrame:
-    """The whole city's expected accidents (``prediction``) on each ``accident_day`` of a period."""
-    # The series starts where records really begin, not at a stray mistyped year.
-    begun = f"INT(ceil(percentile(datediff(DATE '{start}', accident_day), 0.995D, accidents)))"
-    history_days = min(history.selectExpr(begun).first()[0] or 0, int(HISTORY_YEARS * _YEAR))
-    first = start - timedelta(history_days)
-    calendar = history.sparkSession.range(0, (end - first).days + 1, 1, 1).selectExpr(
-        f"date_add(DATE '{first}', INT(id)) AS accident_day"
-    )
-    city = history.groupBy("accident_day").agg(F.sum("accidents").alias("label"))
-    days = materialize(calendar.join(city, "accident_day", "left").fillna(0)).withColumns(
-        {
-            "features": _calendar_features(start, history_days),
-            "weight": F.expr(f"pow(2, {_years_from(start)} / {PATTERN_HALF_LIFE_YEARS})"),
-        }
+    """The whole city's expected accidents (``prediction``) on each ``accident_day`` of a period.
+
+    Every accident is learned from. A day without one counts as zero, unless its whole month has
+    none: that is a gap in the records, such as the years after a mistyped date.
+    """
+    future = history.sparkSession.range(0, (end - start).days + 1, 1, 1).selectExpr(
+        f"date_add(DATE '{start}', INT(id)) AS accident_day"
     )
-    past, future = (days.where(f"accident_day {side} DATE '{start}'") for side in ("<", ">="))
-    if past.where("label > 0").isEmpty():
+    months = history.selectExpr("trunc(accident_day, 'month') AS month").distinct()
+    calendar = months.selectExpr("month", "explode(sequence(0, day(last_day(month)) - 1)) AS days")
+    zeros = calendar.selectExpr("date_add(month, days) AS accident_day", "0 AS accidents")
+    days = zeros.union(history.select("accident_day", "accidents")).groupBy("accident_day")
+    weight = F.expr(f"pow(2, {_years_from(start)} / {PATTERN_HALF_LIFE_YEARS}) AS weight")
+    past = materialize(days.agg(F.sum("accidents").alias("label"), weight))
+    (evidence,) = past.selectExpr("sum(weight * label)").first()
+    if not evidence:
         return future.selectExpr("accident_day", "0D AS prediction")
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3)
-    return regression.fit(past).transform(future).select("accident_day", "prediction")
+    regression = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=_PRIOR_ACCIDENTS / evidence
+    )
+    features = {"features": _calendar_features(start)}
+    fitted = regression.fit(past.withColumns(features))
+    return fitted.transform(future.withColumns(features)).select("accident_day", "prediction")
 
 
 def district_accident_forecast(warehouse: Warehouse, year: int = 2023) -> DataFrame:

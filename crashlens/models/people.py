@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,13 @@ from crashlens.warehouse import Warehouse
 FIRST_HELD_OUT_YEAR = 2022
 PLAUSIBLE_SPEED_LIMITS = (10, 120)
 
-# The commonest values get a coefficient. Rarer and unseen ones count as average.
-_MAX_COEFFICIENTS = 2_000
+# The largest vocabulary that Spark accepts, so that every value gets a coefficient.
+_ALL_VALUES = 2**31 - 1
 
 # The ridge penalties: an effect is halved if it rests on only so many deaths, or known ages.
 _PRIOR_DEATHS = 5
 _PRIOR_AGES = 20
+_RIDGE_ON_CELLS = {"weightCol": "weight", "standardization": False}
 
 
 def _count_cells(rows: DataFrame, features: Collection[str], label: str) -> tuple[
@@ -53,25 +56,14 @@ def _count_cells(rows: DataFrame, features: Collection[str], label: str) -> tupl
     return cells, size or 0, mean or 0.0
 
 
-def _fit_effects(
-    cells: DataFrame, features: Collection[str], family: str, penalty: float
-) -> Column:
-    """Fit one effect per value of each feature; return the sum of a row's effects as a column."""
-    tokens = {name: F.expr(f"concat_ws('=', '{name}', STRING({name}))") for name in features}
-    steps = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_COEFFICIENTS),
-        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-4),
-    ]
-    fitted = Pipeline(stages=steps).fit(cells.withColumn("tokens", F.array(*tokens.values())))
-    indicators, model = fitted.stages
-    effects = dict(zip(indicators.vocabulary, model.coefficients.tolist()))
-
-    def effect(name: str) -> Column:
-        own = {token: value for token, value in effects.items() if token.partition("=")[0] == name}
-        lookup = constant_map(own, "DOUBLE")
-        return F.coalesce(F.try_element_at(lookup, tokens[name]), F.lit(0.0))
-
-    return sum(map(effect, features), F.lit(model.intercept))
+def _fit_and_predict(
+    regression: Estimator, cells: DataFrame, features: Collection[str], rows: DataFrame
+) -> DataFrame:
+    """Fit one effect per value of each feature, and predict ``rows``. Unseen values have none."""
+    tokens = F.array(*(F.expr(f"concat_ws('=', '{name}', STRING({name}))") for name in features))
+    indicators = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_ALL_VALUES)
+    fitted = Pipeline(stages=[indicators, regression]).fit(cells.withColumn("tokens", tokens))
+    return fitted.transform(rows.withColumn("tokens", tokens))
 
 
 def _circumstances() -> dict[str, Column]:
@@ -105,11 +97,13 @@ def death_risk(warehouse: Warehouse, first_scored_year: int = FIRST_HELD_OUT_YEA
         )
     )
     cells, size, death_rate = _count_cells(people.where("NOT scored"), features, "died")
-    probability = F.lit(death_rate)
+    scored, probability = people.where("scored"), F.lit(death_rate)
     if 0 < death_rate < 1:
-        log_odds = _fit_effects(cells, features, "binomial", _PRIOR_DEATHS / (size * death_rate))
-        probability = 1 / (1 + F.exp(-log_odds))
-    return people.where("scored").select(*PEOPLE.key, "died", probability.alias("probability"))
+        both = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+        regression = LogisticRegression(regParam=_PRIOR_DEATHS / size, **_RIDGE_ON_CELLS)
+        scored = _fit_and_predict(regression, cells.selectExpr(*features, both), features, scored)
+        probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*PEOPLE.key, "died", probability.alias("probability"))
 
 
 def estimate_ages(warehouse: Warehouse, first_checked_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
@@ -129,13 +123,16 @@ def estimate_ages(warehouse: Warehouse, first_checked_year: int = FIRST_HELD_OUT
         )
     )
     learned = people.where("known_age IS NOT NULL AND NOT checked")
-    cells, size, _ = _count_cells(learned, features, "known_age")
+    cells, size, mean = _count_cells(learned, features, "known_age")
     youngest, oldest = KNOWN_AGES
-    estimate = F.lit((youngest + oldest) / 2)
+    wanted, estimate = people.where("known_age IS NULL OR checked"), F.lit((youngest + oldest) / 2)
     if size:
-        age = _fit_effects(cells, features, "gaussian", _PRIOR_AGES / size)
-        estimate = F.least(F.greatest(age, F.lit(youngest)), F.lit(oldest))
-    wanted = people.where("known_age IS NULL OR checked")
+        # Spark divides the penalty of a linear regression by the spread of its labels.
+        squares = f"sum(weight * pow(label - {mean}D, 2))"
+        (spread,) = cells.selectExpr(f"sqrt({squares} / {size})").first()
+        regression = LinearRegression(regParam=_PRIOR_AGES * spread / size, **_RIDGE_ON_CELLS)
+        wanted = _fit_and_predict(regression, cells, features, wanted)
+        estimate = F.least(F.greatest("prediction", F.lit(youngest)), F.lit(oldest))
     return wanted.select(*PEOPLE.key, "known_age", estimate.alias("estimated_age"))
 
 

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil, sqrt
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +12,15 @@ from crashlens.functions.records import is_yes
 from crashlens.functions.times import is_night
 from crashlens.model import REPORT_NUMBER, REPORT_TIME, STREET_ID, STREET_NAME, STREETS
 from crashlens.models.rules import factor, with_vehicle_factors
+from crashlens.operators.centres import fit_k_means
 from crashlens.operators.joins import lookup_join
 from crashlens.runtime import materialize
 from crashlens.views import accidents, distinct_streets_of, people_per_report
 from crashlens.warehouse import Warehouse
 
-# The typology looks at the commonest traits, one bit of a bigint each.
-MAX_TRAITS = 60
-
 # A street's mix is pulled toward the city's as if it had this many more, average accidents.
 PRIOR_ACCIDENTS = 10
 
-_STREETS_PER_TASK = 25_000
-_MAX_TASKS = 8_192
-
 
 def street_expected_accidents(warehouse: Warehouse) -> DataFrame:
     """Each street's underlying accident level, so that chance peaks do not set priorities.
@@ -83,21 +75,22 @@ def _street_mixes(warehouse: Warehouse) -> tuple[DataFrame, list[str]]:
     reports = materialize(_accident_traits(warehouse))
     total = reports.count()
     frequencies = reports.select(F.explode("items").alias("trait")).groupBy("trait").count()
-    commonest = frequencies.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
-    traits = [row.trait for row in commonest]
-    bits = constant_map({trait: 1 << bit for bit, trait in enumerate(traits)}, "BIGINT")
-    mask = F.expr("aggregate(items, 0L, (mask, trait) -> mask + coalesce(bits[trait], 0)) AS mask")
-    masks = reports.withColumn("bits", bits).select(REPORT_NUMBER, mask)
-
-    def deviation(bit: int, share: float) -> str:
-        excess = f"sum(getbit(mask, {bit})) - {share}D * count(*)"
-        spread = sqrt(max(share * (1 - share), 0.05))
-        return f"({excess}) / (count(*) + {PRIOR_ACCIDENTS}) / {spread}D"
-
-    deviations = [deviation(bit, row["count"] / total) for bit, row in enumerate(commonest)]
-    streets = distinct_streets_of(warehouse, masks).groupBy(STREET_ID)
-    mix = F.expr(f"array({', '.join(deviations or ['0D'])}) AS mix")
-    return streets.agg(F.count("*").alias("accidents"), mix), traits
+    shares = {trait: count / total for trait, count in sorted(frequencies.collect())}
+    # Every accident also has the empty trait, which thereby counts them.
+    held = distinct_streets_of(warehouse, reports).selectExpr(
+        STREET_ID, "explode(array_append(items, '')) AS trait"
+    )
+    counts = F.expr("map_from_entries(collect_list(struct(trait, count))) AS counts")
+    streets = held.groupBy(STREET_ID, "trait").count().groupBy(STREET_ID).agg(counts)
+    excess = "coalesce(counts[city.key], 0) - city.value * counts['']"
+    spread = "sqrt(greatest(city.value * (1 - city.value), 0.05D))"
+    deviation = f"({excess}) / (counts[''] + {PRIOR_ACCIDENTS}) / {spread}"
+    mixes = streets.withColumn("shares", constant_map(shares or {"": 1}, "DOUBLE")).selectExpr(
+        STREET_ID,
+        "counts[''] AS accidents",
+        f"transform(map_entries(shares), city -> {deviation}) AS mix",
+    )
+    return mixes, list(shares)
 
 
 def _describe(centre: np.ndarray, traits: list[str]) -> str:
@@ -107,16 +100,11 @@ def _describe(centre: np.ndarray, traits: list[str]) -> str:
 
 def _cluster(streets: DataFrame, kinds: int, seed: int) -> tuple[DataFrame, list[np.ndarray]]:
     """Add each street's cluster as ``prediction``; return the clusters' centres too."""
-    count = streets.count()
-    if not count:
+    if streets.isEmpty():
         return streets.withColumn("prediction", F.lit(0)), []
-    # The starting centres are drawn per partition, so a fixed layout makes the result repeatable.
-    laid_out = streets.repartition(min(ceil(count / _STREETS_PER_TASK), _MAX_TASKS), STREET_ID)
-    features = array_to_vector(F.col("mix"))
-    # The block solver fails if there are fewer distinct mixes than kinds.
-    k_means = KMeans(k=kinds, seed=seed, weightCol="evidence", tol=5e-3, solver="row")
-    model = k_means.fit(laid_out.sortWithinPartitions(STREET_ID).withColumn("features", features))
-    return model.transform(streets.withColumn("features", features)), model.clusterCenters()
+    vectors = streets.withColumn("features", array_to_vector(F.col("mix")))
+    model = fit_k_means(vectors, [STREET_ID], "evidence", kinds, seed, tolerance=5e-3)
+    return model.transform(vectors), model.clusterCenters()
 
 
 def street_typology(warehouse: Warehouse, kinds: int = 6, seed: int = 0) -> DataFrame:

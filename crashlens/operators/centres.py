@@ -1,98 +1,87 @@
-"""k-means in the plane, with few passes over the data.
-
-Spark summarises the points on a grid of bounded size. Many starts are tried on that summary, and
-Spark then runs Lloyd's iterations on all points from the best, which usually settle at once.
-"""
+"""k-means over all rows, on Spark. Only the centres themselves ever leave the executors."""
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Sequence
+from math import ceil, dist
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.runtime import materialize
+from crashlens.runtime import in_parallel, materialize
 
-SUMMARY_CELLS = 4_000
-_CELL_SIDES = [0.005 * 3**level for level in range(21)]
-_STARTS = 8
-_SUMMARY_ITERATIONS = 50
+_ROWS_PER_TASK = 25_000
+_MAX_TASKS = 8_192
+_STARTS = 4
 
+# A centre that lies this close to the mean of its points has settled, even if they are one point.
+_NEGLIGIBLE_DRIFT = 0.005
 
-def _summarise(points: DataFrame) -> np.ndarray:
-    """Mean ``x``, mean ``y`` and weight of each cell of the finest grid with few enough cells."""
 
-    def cell(side: float) -> str:
-        return f"xxhash64(floor(x / {side}D), floor(y / {side}D))"
+def fit_k_means(
+    rows: DataFrame, key: Sequence[str], weight: str, k: int, seed: int, tolerance: float = 1e-4
+) -> KMeansModel:
+    """Cluster the ``features`` of one or more rows with a unique ``key``.
 
-    occupied = [f"approx_count_distinct({cell(side)}, 0.1)" for side in _CELL_SIDES]
-    sizes = points.selectExpr(*occupied).first()
-    side = next(side for side, size in zip(_CELL_SIDES, sizes) if size <= SUMMARY_CELLS)
-    cells = points.groupBy(F.expr(cell(side))).agg(F.avg("x"), F.avg("y"), F.count("*"))
-    return np.array([row[1:] for row in sorted(cells.collect())])
+    The starting centres are drawn per partition, so a fixed layout makes the result repeatable.
+    """
+    tasks = min(ceil(rows.count() / _ROWS_PER_TASK), _MAX_TASKS)
+    # The block solver fails if there are fewer distinct vectors than centres.
+    estimator = KMeans(k=k, seed=seed, weightCol=weight, tol=tolerance, solver="row")
+    return estimator.fit(rows.repartition(tasks, *key).sortWithinPartitions(*key))
 
 
-def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((places[:, None, axis] - centres[None, :, axis]) ** 2 for axis in (0, 1))
+def _best_start(places: DataFrame, k: int) -> list[tuple[float, float]]:
+    if k == 1:
+        return [tuple(places.first()[:2])]
+    vectors = places.withColumn("features", array_to_vector(F.array("x", "y")))
 
+    def start(seed: int) -> tuple[float, list[tuple[float, float]]]:
+        model = fit_k_means(vectors, ["x", "y"], "weight", k, seed)
+        centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
+        return model.summary.trainingCost, centres
 
-def _fit_summary(summary: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """Cost and centres of one start: greedy k-means++ followed by Lloyd's iterations."""
-    places, weights = summary[:, :2], summary[:, 2]
-    random = np.random.default_rng(seed)
-    centres = places[random.choice(len(places), 1, p=weights / weights.sum())]
-    gaps = _squared_distances(places, centres)[:, 0]
-    while len(centres) < k and gaps.any():
-        tried = places[random.choice(len(places), 6, p=weights * gaps / (weights @ gaps))]
-        outcomes = np.minimum(gaps[:, None], _squared_distances(places, tried))
-        best = (weights @ outcomes).argmin()
-        centres, gaps = np.vstack([centres, tried[best]]), outcomes[:, best]
-    for _ in range(_SUMMARY_ITERATIONS):
-        nearest = _squared_distances(places, centres).argmin(axis=1)
-        mass, *moments = (np.bincount(nearest, weights * v, len(centres)) for v in (1, *places.T))
-        centres[mass > 0] = np.column_stack(moments)[mass > 0] / mass[mass > 0, None]
-    return weights @ _squared_distances(places, centres).min(axis=1), centres
+    return min(in_parallel(places.sparkSession, start, range(_STARTS)))[1]
 
 
-def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
+def _assign(places: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     """Add the nearest ``centre``, the first among equals, and its ``squared`` distance."""
     distances = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
-    return points.selectExpr("x", "y", f"array({distances}) AS distances").selectExpr(
-        "x",
-        "y",
+    return places.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        *places.columns,
         "INT(array_position(distances, array_min(distances))) AS centre",
         "DOUBLE(array_min(distances)) AS squared",
     )
 
 
 def k_means(points: DataFrame, k: int, tolerance: float = 0.05) -> DataFrame:
-    """Up to ``k`` centres for points with double ``x`` and ``y``, which are read several times.
+    """Up to ``k`` centres for points with double ``x`` and ``y``.
 
-    Returns ``centre`` (numbered by ``x``, then ``y``), ``x``, ``y``, the number of ``points``
-    nearest to it and their ``rms`` distance. Every centre has a point, and lies within
-    ``tolerance * rms`` of the mean of its points.
+    Several starts are fitted to the distinct points, weighted by their number, and Lloyd's
+    iterations go on from the best. Returns ``centre`` (numbered by ``x``, then ``y``), ``x``,
+    ``y``, the number of ``points`` nearest to it and their ``rms`` distance. Every centre has a
+    point, and lies within ``tolerance * rms`` of the mean of its points.
     """
-    summary = _summarise(points)
-    if not len(summary):
+    places = materialize(points.groupBy("x", "y").agg(F.count("*").alias("weight")))
+    if not (k := min(k, places.count())):
         empty = "centre INT, x DOUBLE, y DOUBLE, points BIGINT, rms DOUBLE"
         return points.sparkSession.createDataFrame([], empty)
-    starts = (_fit_summary(summary, k, seed) for seed in range(_STARTS))
-    centres = sorted(set(map(tuple, min(starts, key=lambda start: start[0])[1].tolist())))
+    centres = _best_start(places, k)
     while True:
-        assigned = _assign(points, centres)
-        groups = materialize(
-            assigned.groupBy("centre").agg(
-                F.count("*").alias("points"),
-                F.sqrt(F.avg("squared")).alias("rms"),
-                F.avg("x").alias("mean_x"),
-                F.avg("y").alias("mean_y"),
-            )
+        assigned = _assign(places, centres)
+        groups = assigned.groupBy("centre").agg(
+            F.expr("sum(weight) AS points"),
+            F.expr("sqrt(sum(weight * squared) / sum(weight)) AS rms"),
+            F.expr("struct(sum(weight * x) / sum(weight), sum(weight * y) / sum(weight)) AS mean"),
         )
         found = groups.collect()
-        means = [(row.mean_x, row.mean_y) for row in found]
-        drift = [np.hypot(*np.subtract(m, centres[row.centre - 1])) for m, row in zip(means, found)]
-        if len(found) < min(k, len(summary)):
+        means = [tuple(row.mean) for row in found]
+        drift = max(dist(row.mean, centres[row.centre - 1]) - tolerance * row.rms for row in found)
+        if len(found) < k:
             means.append(tuple(assigned.orderBy(F.desc("squared"), "x", "y").first()[:2]))
-        elif all(moved <= tolerance * row.rms + _CELL_SIDES[0] for moved, row in zip(drift, found)):
+        elif drift <= _NEGLIGIBLE_DRIFT:
             break
         centres = sorted(set(means))
     xs, ys = (F.element_at(F.lit(list(axis)), F.col("centre")) for axis in zip(*centres))

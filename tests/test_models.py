@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -147,6 +148,62 @@ def test_the_forecast_ignores_its_own_year(spark, awkward_dir):
     assert_same_rows(*(each.drop("accidents").collect() for each in forecasts))
 
 
+def forecast_total(spark, folder, days):
+    """A year's forecast for one district with an accident on each of the given days."""
+    rows = ((str(n), f"{d.day}/{d.month}/{d.year:04} 12:00", 1) for n, d in enumerate(days))
+    data_dir = write_data(folder, records("numero_boletim data_hora_boletim cod_regional", *rows))
+    return queries.district_accident_forecast(spark, data_dir).agg(F.sum("forecast")).first()[0]
+
+
+def days_since(first):
+    return [first + timedelta(n) for n in range((date(2023, 1, 1) - first).days)]
+
+
+def test_the_first_day_of_twelve_years_counts_in_the_forecast(spark, tmp_path):
+    days = days_since(date(2011, 1, 1))
+    assert forecast_total(spark, tmp_path / "level", days) == pytest.approx(365)
+    assert forecast_total(spark, tmp_path / "falling", days + days[:1] * 10) < 364.5
+
+
+@pytest.mark.parametrize("stray", [[], [date(2012, 6, 1)], [date(1022, 6, 1)]])
+def test_a_short_history_or_a_mistyped_year_invents_no_trend(spark, tmp_path, stray):
+    days = days_since(date(2016, 1, 1) if stray else date(2022, 12, 1))
+    assert forecast_total(spark, tmp_path, days + stray) == pytest.approx(365, rel=0.02)
+
+
+def test_a_rare_value_among_thousands_gets_its_own_effect(spark, tmp_path):
+    # Each common licence occurs with both sexes, and so in more cells than the two rare ones.
+    common = [(f"L{n}", sex, 30, 1) for n in range(4_200) for sex in "MF"]
+    rare = [("AGED", "M", 80, 1), ("RISKY", "M", None, 2)] * 40
+    past = [("PAST", n, *row) for n, row in enumerate(common + rare)]
+    later = [("LATER", n, kind, "M", 50, 1) for n, kind in enumerate(["AGED", "RISKY", "UNSEEN"])]
+    columns = "numero_boletim num_envolvido categoria_habilitacao sexo idade cod_severidade"
+    times = ("PAST", "1/1/2020 0:00"), ("LATER", "1/1/2023 0:00")
+    reports = records("numero_boletim data_hora_boletim", *times)
+    data_dir = write_data(tmp_path, reports, people=records(columns, *past, *later))
+    aged, _, unseen, *_ = sorted(queries.impute_missing_age(spark, data_dir).collect())
+    # Forty known ages against a prior worth twenty move the estimate two thirds of the way.
+    assert aged.estimated_age - unseen.estimated_age == pytest.approx(50 * 2 / 3, rel=0.02)
+    _, risky, unseen = sorted(queries.death_risk_model(spark, data_dir).collect())
+    assert risky.probability > 3 * unseen.probability
+
+
+def test_rescue_bases_come_close_to_a_known_optimum(spark, tmp_path):
+    # Twenty towns of very unequal size, each with its accidents 50 m from its centre.
+    towns = [(600_000 + 3_000 * (n % 5), 7_800_000 + 2_000 * (n // 5)) for n in range(20)]
+    places = [
+        (x + dx, y + dy)
+        for size, (x, y) in enumerate(towns, start=1)
+        for dx, dy in [(30, 40), (-30, -40), (50, 0), (-50, 0)] * size**2
+    ]
+    rows = ((str(n), *place) for n, place in enumerate(places))
+    data_dir = write_data(tmp_path, records("numero_boletim coordenada_x coordenada_y", *rows))
+    bases = as_pandas(rescue_base_placement(spark, data_dir)).sort_values("base_id")
+    assert (bases.accidents * bases.rms_metres**2).sum() <= 1.5 * len(places) * 50**2
+    off_centre = np.hypot(*(bases[["base_x", "base_y"]].to_numpy() - sorted(towns)).T)
+    assert (off_centre <= 0.1 * bases.rms_metres + 1).all()
+
+
 def test_rescue_bases_are_a_good_local_optimum(spark, sample_dir):
     bases = as_pandas(rescue_base_placement(spark, sample_dir)).sort_values(["base_x", "base_y"])
     assert bases.base_id.tolist() == list(range(1, 21))
@@ -219,6 +276,22 @@ def test_the_typology_recovers_planted_kinds(spark, tmp_path):
     assert {"hours=night", "tipo_acidente=RUN_OVER"} <= set(found[12][2].split(", "))
 
 
+def test_a_rare_trait_among_many_can_make_a_kind(spark, tmp_path):
+    common = [(street, f"T{kind}") for street in range(40) for kind in range(70)]
+    accidents = list(enumerate(common + [(street, "RARE") for street in range(3)] * 12))
+    data_dir = write_data(
+        tmp_path,
+        records("numero_boletim tipo_acidente", *((str(n), kind) for n, (_, kind) in accidents)),
+        records(
+            "numero_boletim num_logradouro seq_logradouros",
+            *((str(n), street, 1) for n, (street, _) in accidents),
+        ),
+    )
+    typology = streets.street_typology(FeedWarehouse.open(spark, data_dir), kinds=2)
+    found = rows_of(typology.where("kind = 2"), "num_logradouro", "kind_traits")
+    assert found == [(street, "tipo_acidente=RARE") for street in range(3)]
+
+
 @pytest.mark.parametrize("query", [queries.street_typology, rescue_base_placement])
 def test_clusterings_do_not_depend_on_the_plan(spark, strained, awkward_dir, query):
     assert_same_rows(query(spark, awkward_dir).collect(), query(strained, awkward_dir).collect())
