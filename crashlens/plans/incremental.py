@@ -14,7 +14,7 @@ from crashlens.functions.times import wall_micros
 from crashlens.model import CHILDREN, DIMENSIONS, FEEDS, PEOPLE, RECEIVED_AT, REPORTS, TABLES, Table
 from crashlens.operators.dedupe import nulls_last_struct
 from crashlens.operators.frames import labelled_counts, require, union_all
-from crashlens.operators.joins import prefilter
+from crashlens.operators.joins import prefilter, within_key_ranges
 from crashlens.plans.rebuild import PARENTS
 from crashlens.quality.keys import verify_keys
 from crashlens.runtime import in_parallel, temporary_tables
@@ -23,6 +23,12 @@ from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse, StoredWarehouse
 
 
+def stored_near(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
+    """The stored rows whose key is in a batch, and few others. Most of the rest is never read."""
+    keys = batch.select(*table.key)
+    return prefilter(within_key_ranges(store.read(table.name), keys), keys)
+
+
 def insert_if_absent(store: TableStore, table: Table, batch: FeedWarehouse) -> DataFrame:
     """Add a batch's new keys to a fact table; a stored key keeps its row. Returns the new rows.
 
@@ -31,12 +37,10 @@ def insert_if_absent(store: TableStore, table: Table, batch: FeedWarehouse) -> D
     rows = batch.table(table, orphans_ok=True)
     store.ensure(table.name, rows.schema)
     offered = batch.offered(table)
-    stored = prefilter(store.read(table.name), offered.select(*table.key))
-    new = rows.join(stored, list(table.key), "left_anti")
+    new = rows.join(stored_near(store, table, offered), list(table.key), "left_anti")
     if table in CHILDREN:
-        reports = prefilter(store.read(REPORTS.name), offered.select(*REPORTS.key))
-        new = batch.drop_orphans(table, new, reports)
-    return store.append(table.name, new)
+        new = batch.drop_orphans(table, new, stored_near(store, REPORTS, offered))
+    return store.append(table.name, new.sortWithinPartitions(*table.key))
 
 
 def merge_dimension(store: TableStore, table: Table, batch: FeedWarehouse) -> DataFrame:

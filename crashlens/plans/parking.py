@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashlens.model import CHILDREN, FEEDS, RECEIVED_AT, REPORT_NUMBER, REPORTS, Table
+from crashlens.model import CHILDREN, FEEDS, RECEIVED_AT, REPORT_NUMBER, REPORTS, Feed, Table
 from crashlens.operators.dedupe import smallest_per_key
 from crashlens.operators.frames import union_all
-from crashlens.operators.joins import prefilter, salted_join
-from crashlens.plans.incremental import insert_if_absent
-from crashlens.runtime import in_parallel
+from crashlens.operators.joins import salted_join
+from crashlens.plans.incremental import insert_if_absent, stored_near
+from crashlens.runtime import in_parallel, temporary_tables
 from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse
 
@@ -48,10 +48,8 @@ def _route_children(
     )
     # A child that is already waiting or loaded beats its own repeats in this batch.
     firsts = smallest_per_key(sightings, table.key, prefer=["is_new"])
-    known = prefilter(store.read(table.name), delivered.select(*table.key))
-    children = firsts.join(known, list(table.key), "left_anti")
-    reports = prefilter(store.read(REPORTS.name), sightings.select(REPORT_NUMBER))
-    reports = reports.selectExpr(REPORT_NUMBER, "true AS has_report")
+    children = firsts.join(stored_near(store, table, delivered), list(table.key), "left_anti")
+    reports = stored_near(store, REPORTS, sightings).selectExpr(REPORT_NUMBER, "true AS has_report")
     routed = salted_join(children, reports, feeds.skew(table, REPORT_NUMBER), "left").selectExpr(
         *table.columns, f"'{table.name}' AS table_name", f"{year} AS batch_year", _ROUTE
     )
@@ -63,13 +61,10 @@ def _route_children(
     return [*loaded, *left]
 
 
-def load_year(store: TableStore, feeds: FeedWarehouse, year: int) -> None:
-    """Load the deliveries of one calendar year and commit. A year is loaded only once."""
+def _load_batch(store: TableStore, feeds: FeedWarehouse, batch: FeedWarehouse, year: int) -> None:
     loaded_years = store.notes.get("years", [])
     if year in loaded_years:
         return
-    next_year = datetime(year + 1, 1, 1) if year < MAXYEAR else None
-    batch = feeds.received(since=datetime(year, 1, 1), before=next_year)
     insert_if_absent(store, REPORTS, batch)
     routed = in_parallel(
         store.spark, lambda table: _route_children(store, table, feeds, batch, year), CHILDREN
@@ -78,11 +73,25 @@ def load_year(store: TableStore, feeds: FeedWarehouse, year: int) -> None:
     store.commit(years=[*loaded_years, year])
 
 
+def load_year(store: TableStore, feeds: FeedWarehouse, year: int) -> None:
+    """Load the deliveries of one calendar year and commit. A year is loaded only once."""
+    next_year = datetime(year + 1, 1, 1) if year < MAXYEAR else None
+    _load_batch(store, feeds, feeds.received(since=datetime(year, 1, 1), before=next_year), year)
+
+
 def load_all_years(store: TableStore, feeds: FeedWarehouse) -> None:
-    """Load every delivery year of the feeds, oldest first."""
-    years = union_all(feeds.staged(feed).select(F.year(RECEIVED_AT)) for feed in FEEDS).distinct()
-    for (year,) in sorted(years.collect()):
-        load_year(store, feeds, year)
+    """Load every delivery year, oldest first. One pass splits each feed into a folder per year."""
+    with temporary_tables(store.spark) as keep:
+
+        def split(feed: Feed) -> DataFrame:
+            dated = feeds.staged(feed).withColumn("batch_year", F.year(RECEIVED_AT))
+            return keep(dated, partition_by="batch_year")
+
+        by_year = dict(zip(FEEDS, in_parallel(store.spark, split, FEEDS)))
+        years = union_all(rows.select("batch_year") for rows in by_year.values()).distinct()
+        for (year,) in sorted(years.collect()):
+            batch = {feed: rows.where(f"batch_year = {year}") for feed, rows in by_year.items()}
+            _load_batch(store, feeds, FeedWarehouse(store.spark, batch.__getitem__), year)
 
 
 def parking_ledger(store: TableStore) -> DataFrame:

@@ -15,13 +15,13 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.operators.dedupe import first_per_key
 from crashlens.operators.frames import union_all
-from crashlens.operators.joins import prefilter
+from crashlens.operators.joins import lookup_join, prefilter, within_key_ranges
 from crashlens.sources.files import FileSystem, escape_glob
 
 # Tables that change often have their folders merged this many at a time.
@@ -54,6 +54,7 @@ class TableStore:
         self._log = log
         self._files = FileSystem(spark, root)
         self._lock = Lock()
+        self._written: list[str] = []
         self.version = self._latest_version()
         self.tables: dict[str, dict[str, Any]] = {}
         self.notes: dict[str, Any] = {}
@@ -68,17 +69,27 @@ class TableStore:
         """The folders that make up a table, relative to the root."""
         return self.tables[name]["folders"] if name in self else []
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those whose key occurs in ``matching``."""
+    def read(
+        self, name: str, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """A table's rows, or only those whose key occurs in ``matching`` and that pass ``where``.
+
+        Both reach the scan of every stored version of a row. So ``where`` must not hold for an
+        old version unless it holds for the newer ones.
+        """
         if name not in self:
             raise FileNotFoundError(f"{self.root} holds no table {name}")
         entry = self.tables[name]
         schema, key = StructType.fromJson(entry["schema"]), entry.get("upsert_key")
+        if key and matching is None and where is None:
+            return self._current(schema, entry["folders"], key)
         rows = self.scan(_with_change_columns(schema) if key else schema, entry["folders"])
+        if where is not None:
+            rows = rows.where(where | F.isnotnull("_removed") if key else where)
         if matching is not None:
             keys = matching.distinct()
-            found = prefilter(rows, keys).join(keys, keys.columns, "left_semi")
-            rows = found.selectExpr(*rows.columns)
+            candidates = prefilter(within_key_ranges(rows, matching), keys)
+            rows = candidates.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
         return _live(_newest(rows, key)) if key else rows
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -100,22 +111,29 @@ class TableStore:
     ) -> DataFrame:
         """Insert or replace ``rows`` by key and delete the ``removed`` keys. Returns the rows.
 
-        Only the change is written; ``read`` picks the newest row of each key.
+        Only the change is written, in key order; ``read`` picks the newest row of each key.
         """
         if not self.folders(name):
-            return self.replace(name, rows)
+            return self.replace(name, rows.sortWithinPartitions(*key))
         tombstones = [] if removed is None else [removed.withColumn("_removed", F.lit(True))]
         change = union_all([rows, *tombstones]).withColumn("_change", F.lit(self._changes(name)))
-        folder = self.write(name, change)
+        folder = self.write(name, change.sortWithinPartitions(*key))
         self._add_folder(name, folder, rows.schema, key)
         return _live(self.scan(_with_change_columns(rows.schema), [folder]))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder that belongs to no table until ``define`` lists it."""
         folder = f"tables/{name}/{uuid4().hex[:16]}"
+        self._written.append(folder)
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder
 
+    def discard_uncommitted(self) -> None:
+        """Remove the folders that this very object began to write and no commit has listed."""
+        committed = TableStore(self.spark, self.root, self._log)._used_folders()
+        for folder in set(self._written) - committed:
+            self._files.delete(f"{self.root}/{folder}")
+
     def write_parts(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
         """Like ``write``, with a folder for each value of ``column``, keyed by the value's text."""
         folder = self.write(name, rows.withColumn("part", F.col(column)), "part")
@@ -149,14 +167,25 @@ class TableStore:
             manifest = json.dumps({"tables": self.tables, "notes": self.notes})
             self._files.publish(self._manifest(self.version + 1), manifest.encode())
             self.version += 1
+            for folder in self._used_folders().intersection(self._written):
+                self._written.remove(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped jobs. Removing them is left to the operator."""
-        listed = (folder for name in self.tables for folder in self.folders(name))
-        used = {"/".join(folder.split("/")[:3]) for folder in listed}
+        used = self._used_folders()
         written = self._files.glob(f"{escape_glob(self.root)}/tables/*/*")
         return [path for path in written if "/".join(path.split("/")[-3:]) not in used]
 
+    def _used_folders(self) -> set[str]:
+        listed = (folder for name in self.tables for folder in self.folders(name))
+        return {"/".join(folder.split("/")[:3]) for folder in listed}
+
+    def _current(self, schema: StructType, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """The base without its changed keys, and the newest changes. Only these are ranked."""
+        changes = self.scan(_with_change_columns(schema), folders[1:])
+        base = lookup_join(self.scan(schema, folders[:1]), changes.select(*key), key, "left_anti")
+        return _live(_newest(changes, key)).unionByName(base)
+
     def _changes(self, name: str) -> int:
         """The number of appends or upserts since a table was last replaced."""
         return self.tables.get(name, {}).get("changes", 0)
@@ -167,13 +196,18 @@ class TableStore:
         """Add a change to a table. Sixteen changes are merged into one, as are sixteen merges.
 
         A stream can thus run for years with a few dozen folders, rewriting each row a few times.
+        Upserts that have outgrown the base are folded into it, which drops the removed keys.
         """
         folders = [*self.folders(name), folder]
         changes = unmerged = self._changes(name) + 1
+        if key and changes % FOLDERS_PER_MERGE == 0:
+            if self.scan(schema, folders[1:]).count() > self.scan(schema, folders[:1]).count():
+                self.replace(name, self._current(schema, folders, key).orderBy(*key))
+                return
         while unmerged % FOLDERS_PER_MERGE == 0:
             recent = slice(-FOLDERS_PER_MERGE, None)
             rows = self.scan(_with_change_columns(schema) if key else schema, folders[recent])
-            folders[recent] = [self.write(name, _newest(rows, key) if key else rows)]
+            folders[recent] = [self.write(name, _newest(rows, key).orderBy(*key) if key else rows)]
             unmerged //= FOLDERS_PER_MERGE
         self.define(name, schema, folders, changes=changes, upsert_key=[*key])
 

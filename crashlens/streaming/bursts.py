@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions.records import grid_cell, is_located
-from crashlens.functions.times import SECONDS_PER_DAY, time_literal, wall_seconds
+from crashlens.functions.times import SECONDS_PER_DAY, wall_seconds
 from crashlens.model import REPORT_NUMBER, REPORT_TIME
 from crashlens.operators.frames import require, union_all
-from crashlens.operators.joins import lookup_join, prefilter
+from crashlens.operators.joins import key_ranges, lookup_join, prefilter, within_key_ranges
 from crashlens.runtime import temporary_tables
 from crashlens.sources.store import TableStore
 from crashlens.streaming.runner import start_job
@@ -25,9 +25,20 @@ from crashlens.streaming.runner import start_job
 _CELL = ["cell_x", "cell_y"]
 _SIGHTINGS = "sightings"
 _RUNS = "runs"
-_RUN_SCHEMA = (
-    "cell_x INT, cell_y INT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, accidents BIGINT"
-)
+_RUN_SCHEMA = """cell_x INT, cell_y INT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ,
+    accidents BIGINT, first_day INT, last_day INT"""
+
+
+def _day(time: str) -> Column:
+    """Days are stored as numbers too, since Parquet scans skip no pages by a wall-clock time."""
+    return F.expr(f"unix_date(DATE({time}))")
+
+
+def _runs_near(store: TableStore, sightings: DataFrame) -> DataFrame:
+    """The stored runs that new sightings could touch: in their cells, and a day away at most."""
+    periods = (box["day"] for box in key_ranges(sightings.select("day")))
+    near = (f"first_day <= {last + 1} AND last_day >= {first - 1}" for first, last in periods)
+    return store.read(_RUNS, sightings.select(*_CELL), F.expr(" OR ".join([*near, "false"])))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -53,29 +64,27 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 def apply_sightings(store: TableStore, batch: DataFrame) -> None:
     """Store a batch of sightings, and update the runs that it extends, joins or starts."""
     store.ensure(_RUNS, _RUN_SCHEMA)
-    fresh = store.append(_SIGHTINGS, batch.distinct())
+    fresh = store.append(_SIGHTINGS, batch.distinct().sortWithinPartitions("day"))
     days = fresh.groupBy(*_CELL, "day").agg(
         F.min(REPORT_TIME).alias("first_time"),
         F.max(REPORT_TIME).alias("last_time"),
         F.lit(True).alias("is_new"),
     )
-    stored = store.read(_RUNS, matching=fresh.select(*_CELL))
     with temporary_tables(store.spark) as keep:
-        spans = keep(_merge_spans(union_all([days, stored])))
-        earliest = spans.agg(F.min("run_start")).first()[0]
-        if earliest is None:
-            return
+        spans = keep(_merge_spans(union_all([days, _runs_near(store, fresh)])))
         bounds = spans.selectExpr(*_CELL, "run_start AS first_time", "run_end AS last_time")
         runs = bounds.distinct()
-        every_day = "explode(sequence(unix_date(DATE(first_time)), unix_date(DATE(last_time))))"
-        run_days, place = keep(runs.withColumn("day", F.expr(every_day))), [*_CELL, "day"]
-        sightings = store.read(_SIGHTINGS).where(F.col(REPORT_TIME) >= time_literal(earliest))
+        run_ends = {"first_day": _day("first_time"), "last_day": _day("last_time")}
+        run_days = keep(runs.withColumn("day", F.explode(F.sequence(*run_ends.values()))))
+        place = [*_CELL, "day"]
+        sightings = within_key_ranges(store.read(_SIGHTINGS), run_days.select("day"))
         recounted = (
             lookup_join(prefilter(sightings, run_days.select(*place)), run_days, place)
             .groupBy(*runs.columns)
             .agg(F.count_distinct(REPORT_NUMBER).alias("accidents"))
+            .withColumns(run_ends)
         )
-        key = [*_CELL, "first_time"]
+        key = ["first_time", *_CELL]
         absorbed = spans.where("is_new IS NULL AND first_time != run_start").select(*key)
         store.upsert(_RUNS, recounted, key, removed=absorbed)
 
@@ -85,11 +94,11 @@ def start_accident_bursts(
 ) -> StreamingQuery:
     """Keep the runs of accidents in each grid cell. Read them with ``accident_bursts``."""
     located = require(reports.where(is_located()), REPORT_NUMBER, REPORT_TIME)
-    day = F.expr(f"unix_date(DATE({REPORT_TIME})) AS day")
+    day = _day(REPORT_TIME).alias("day")
     sightings = located.select(*grid_cell(cell_metres), day, REPORT_TIME, REPORT_NUMBER)
     return start_job(sightings, job_dir, apply_sightings, every)
 
 
 def accident_bursts(store: TableStore, min_accidents: int = 2) -> DataFrame:
     """The stored runs with several accidents. Single ones are kept too, as they may yet grow."""
-    return store.read(_RUNS).where(f"accidents >= {min_accidents}")
+    return store.read(_RUNS).where(f"accidents >= {min_accidents}").drop("first_day", "last_day")

@@ -8,7 +8,7 @@ import pytest
 from crashlens import runtime
 from crashlens.sources import store as store_module
 from crashlens.sources.store import TableStore
-from tests.support import rows_of
+from tests.support import measured, rows_of
 
 
 @pytest.fixture
@@ -55,21 +55,43 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
 def test_upserts_replace_and_remove_rows_across_merges(strained, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     store = TableStore(strained, str(tmp_path))
-    store.upsert("t", pairs((1, "a"), (2, "a"), (3, "a")), ["k"])
+    rest = [(8, "a"), (9, "a"), (10, "a")]
+    store.upsert("t", pairs((1, "a"), (2, "a"), (3, "a"), *rest), ["k"])
     (base,) = store.folders("t")
     written = store.upsert("t", pairs((1, "b")), ["k"], removed=pairs((2, ""), (3, "")).select("k"))
-    assert rows_of(written) == rows_of(store.read("t")) == [(1, "b")]
+    assert rows_of(written) + rest == rows_of(store.read("t")) == [(1, "b"), *rest]
     store.upsert("t", pairs((3, "c")), ["k"])
     store.upsert("t", pairs((4, "d")), ["k"])
-    assert rows_of(store.read("t")) == [(1, "b"), (3, "c"), (4, "d")]
+    assert rows_of(store.read("t")) == [(1, "b"), (3, "c"), (4, "d"), *rest]
     assert rows_of(store.read("t", matching=pairs((2, ""), (3, "")).select("k"))) == [(3, "c")]
     assert (store.folders("t")[0], len(store.folders("t"))) == (base, 2)
     store.upsert("t", pairs((4, "e")), ["k"])
-    assert rows_of(store.read("t")) == [(1, "b"), (3, "c"), (4, "e")]
+    assert rows_of(store.read("t")) == [(1, "b"), (3, "c"), (4, "e"), *rest]
     with pytest.raises(ValueError, match="upserts"):
         store.append("t", pairs((5, "e")))
 
 
+def test_upserts_that_outgrow_the_base_are_folded_into_it(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    store = TableStore(spark, str(tmp_path))
+    store.upsert("t", pairs((1, "a"), (2, "a")), ["k"])
+    store.upsert("t", pairs((3, "b")), ["k"], removed=pairs((2, "")).select("k"))
+    store.upsert("t", pairs((3, "c")), ["k"])
+    (base,) = store.folders("t")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{base}")) == [(1, "a"), (3, "c")]
+    store.upsert("t", pairs((3, "d")), ["k"])
+    assert rows_of(store.read("t")) == [(1, "a"), (3, "d")]
+
+
+def test_reading_a_table_with_upserts_does_not_shuffle_its_base(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.upsert("t", spark.range(200_000).selectExpr("id AS k", "0 AS v"), ["k"])
+    store.upsert("t", spark.range(50).selectExpr("id AS k", "1 AS v"), ["k"])
+    with measured(spark) as work:
+        assert store.read("t").selectExpr("count(*)", "sum(v)").first() == (200_000, 50)
+    assert work["shuffled_bytes"] < 20_000
+
+
 def test_many_appends_leave_few_folders_and_the_base_untouched(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 3)
     store = TableStore(spark, str(tmp_path))
@@ -98,3 +120,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         conf={runtime.CHECKPOINT_DIR: "hdfs:///work/"}, sparkContext=context
     )
     assert runtime.shared_root(configured) == "hdfs:///work"
+
+
+def test_a_local_session_needs_no_shared_folder_and_is_not_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert runtime.shared_root(SimpleNamespace(conf={}, sparkContext=context)).startswith("file:/")

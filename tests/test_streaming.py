@@ -8,7 +8,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crashlens.model import LOCATION_FEED, PEOPLE_FEED, REPORT_FEED, VEHICLE_FEED
+from crashlens.model import LOCATION_FEED, PEOPLE, PEOPLE_FEED, REPORT_FEED, VEHICLE_FEED
+from crashlens.runtime import PREFILTER_BYTES
 from crashlens.sources.store import TableStore
 from crashlens.streaming import aggregates, alerts, bursts, ingest, lethality, sql
 from crashlens.streaming.runner import stream_feed
@@ -16,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     export_line,
     header,
+    measured,
     records,
     rows_of,
     write_feed,
@@ -101,6 +103,46 @@ def test_a_late_report_joins_two_bursts_while_the_job_keeps_running(spark, tmp_p
         job.stop()
 
 
+def people_with_times(numbers):
+    """Every tenth person belongs to a catch-all report, whose number sorts before all others."""
+    given = {"numero_boletim": "IF(id % 10 = 0, 'R0', 'R' || id)", "num_envolvido": "id"}
+    columns = (f"CAST({given.get(n, 'NULL')} AS {kind}) AS {n}" for n, kind in PEOPLE.types.items())
+    return numbers.selectExpr(*columns, "TIMESTAMP_NTZ '2020-01-01 12:00' AS data_hora_boletim")
+
+
+def sightings(numbers):
+    """Three hundred accidents a day, in cells that come round every few days."""
+    return numbers.selectExpr(
+        "INT(id % 1000) AS cell_x",
+        "0 AS cell_y",
+        "INT(id DIV 300) AS day",
+        "CAST(date_from_unix_date(day) AS TIMESTAMP_NTZ) AS data_hora_boletim",
+        "STRING(id) AS numero_boletim",
+    )
+
+
+@pytest.mark.parametrize(
+    ("apply", "rows"),
+    [(lethality.apply_deliveries, people_with_times), (bursts.apply_sightings, sightings)],
+)
+def test_a_recent_batch_reads_no_more_of_a_tenfold_history(strained, tmp_path, apply, rows):
+    session = strained.newSession()
+    session.conf.set(PREFILTER_BYTES.name, "0")
+    session.conf.set("parquet.page.row.count.limit", "200")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def rows_read(history):
+        store, now = TableStore(session, str(tmp_path / str(history))), 2_000_000
+        apply(store, rows(session.range(now - history, now)))
+        one_late = session.range(now - history + 1, now - history + 2)
+        with measured(session) as work:
+            apply(store, rows(session.range(now - 100, now + 500).union(one_late)))
+        return work["rows_read"]
+
+    assert rows_read(300_000) < 1.3 * rows_read(30_000)
+
+
 def test_each_export_is_staged_once_across_crashes(spark, tmp_path, monkeypatch):
     def land(name):
         line = export_line(VEHICLE_FEED, {"numero_boletim": "A"})
