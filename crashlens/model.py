@@ -262,6 +262,7 @@ DIMENSIONS = (
     SEVERITIES,
     LICENCES,
 )
+CODE_TABLES = tuple(table for table in DIMENSIONS if table.key[0] in CODED_COLUMNS)
 CHILDREN = (REPORT_STREETS, VEHICLES, PEOPLE)
 FACTS = (REPORTS, *CHILDREN)
 TABLES = (*DIMENSIONS, *FACTS)

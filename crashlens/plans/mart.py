@@ -50,8 +50,8 @@ def accident_mart(warehouse: Warehouse) -> DataFrame:
     vehicles = warehouse.table(VEHICLES, [], orphans_ok=True).groupBy(REPORT_NUMBER)
     wide = (
         accidents(warehouse, [REPORT_TIME, *(table.key[0] for table in _CODE_TABLES)])
-        .join(vehicles.agg(F.count("*").alias("vehicles")), REPORT_NUMBER, "left")
-        .join(_places(warehouse), REPORT_NUMBER, "left")
+        .join(vehicles.agg(F.count("*").alias("vehicles")).hint("merge"), REPORT_NUMBER, "left")
+        .join(_places(warehouse).hint("merge"), REPORT_NUMBER, "left")
         .fillna(0, ["streets", "vehicles"])
     )
     code_tables = in_parallel(warehouse.spark, materialize, map(warehouse.table, _CODE_TABLES))
@@ -74,6 +74,8 @@ def accident_mart(warehouse: Warehouse) -> DataFrame:
 
 def publish_mart(warehouse: Warehouse, store: TableStore) -> DataFrame:
     """Store the mart partitioned by ``accident_year``, so that a year can be read alone."""
-    stored = store.replace(MART, accident_mart(warehouse), partition_by="accident_year")
+    # Without the rebalance every task would write a small file for every year.
+    by_year = accident_mart(warehouse).hint("rebalance", "accident_year")
+    stored = store.replace(MART, by_year, partition_by="accident_year")
     store.commit()
     return stored

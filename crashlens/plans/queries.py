@@ -84,12 +84,12 @@ def rebuild_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a rebuild within the first child table, then resume it."""
     warehouse_dir = scratch_folder(spark, "warehouse")
     feeds = FeedWarehouse.open(spark, data_dir)
-    stopped = rebuild.Rebuild(spark, warehouse_dir)
-    stopped.complete(feeds, rebuild.PARENTS)
-    stopped.write(feeds, model.REPORT_STREETS)
+    with rebuild.Rebuild(spark, warehouse_dir) as stopped:
+        stopped.complete(feeds, rebuild.PARENTS)
+        stopped.write(feeds, model.REPORT_STREETS)
 
-    resumed = rebuild.Rebuild(spark, warehouse_dir, resume=True)
-    tables = resumed.finish(feeds).tables()
+    with rebuild.Rebuild(spark, warehouse_dir, resume=True) as resumed:
+        tables = resumed.finish(feeds).tables()
     runs = ", ".join(f"'{table.name}', {resumed.completed_in(table)}" for table in tables)
     counts = count_rows({table.name: rows for table, rows in tables.items()})
     return counts.withColumn("completed_in_run", F.expr(f"map({runs})[table_name]"))

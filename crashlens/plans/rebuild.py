@@ -7,17 +7,21 @@ keys are verified. A refresh that fails or stops therefore costs nothing but tim
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from hashlib import sha256
+from collections.abc import Iterable, Sequence
+from functools import partial
+from operator import call
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.functions.delimited import DELIMITER
-from crashlens.model import CHILDREN, DIMENSIONS, FEEDS, REPORTS, TABLES, Table
+from crashlens.model import CHILDREN, CODE_TABLES, DIMENSIONS, FEEDS, REPORTS, TABLES, Feed, Table
 from crashlens.operators.frames import count_rows
 from crashlens.quality.keys import verify_keys
 from crashlens.runtime import in_parallel, temporary_tables
 from crashlens.sources.exports import ExportError, stage_exports
+from crashlens.sources.files import escape_glob
 from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse, StoredWarehouse
 
@@ -31,6 +35,9 @@ class Rebuild:
 
     Each finished table is recorded in the folder's ``progress`` log. With ``resume``, a run picks
     up the unpublished refresh recorded there, provided that it had the same ``source_id``.
+
+    Used in a ``with`` block, a run that fails or is interrupted removes the tables that it left
+    unfinished. What a killed process leaves is never read, and ``removable_folders`` lists it.
     """
 
     def __init__(
@@ -45,6 +52,12 @@ class Rebuild:
         self.run = self.progress.notes.get("run", 0) + 1
         self.progress.commit(run=self.run, **refresh)
 
+    def __enter__(self) -> Rebuild:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.progress.discard_uncommitted()
+
     def pending(self, tables: Sequence[Table] = (*PARENTS, *CHILDREN)) -> list[Table]:
         return [table for table in tables if self.completed_in(table) is None]
 
@@ -60,13 +73,26 @@ class Rebuild:
         self.progress.define(table.name, rows.schema, [self.progress.write(table.name, rows)])
 
     def complete(self, source: FeedWarehouse, tables: Sequence[Table]) -> None:
-        """Write and record those of ``tables`` that no run has finished yet."""
+        """Write and record those of ``tables`` that no run has finished yet.
 
-        def complete_one(table: Table) -> None:
-            self.write(source, table)
+        The code tables of a feed share one pass over it.
+        """
+
+        def complete_one(origin: FeedWarehouse, table: Table) -> None:
+            self.write(origin, table)
             self.progress.commit(**{f"completed.{table.name}": self.run})
 
-        in_parallel(source.spark, complete_one, self.pending(tables))
+        def complete_codes(feed: Feed) -> None:
+            with temporary_tables(source.spark) as keep:
+                lists = FeedWarehouse(source.spark, {feed: keep(source.code_lists(feed))}.get)
+                own = [table for table in coded if table.feed is feed]
+                in_parallel(source.spark, partial(complete_one, lists), own)
+
+        pending = self.pending(tables)
+        coded = [table for table in pending if table in CODE_TABLES]
+        jobs = [partial(complete_codes, feed) for feed in {table.feed for table in coded}]
+        jobs += [partial(complete_one, source, table) for table in pending if table not in coded]
+        in_parallel(source.spark, call, jobs)
 
     def finish(self, source: FeedWarehouse) -> StoredWarehouse:
         """Complete all tables, verify their keys and publish them."""
@@ -78,11 +104,26 @@ class Rebuild:
         return StoredWarehouse(self._published)
 
 
+def _source_id(spark: SparkSession, feeds: Iterable[DataFrame]) -> str:
+    """Changes with the path, length or modification time of any file behind the feeds.
+
+    Rows that come from no file cannot be recognised again, so they get a new id each time.
+    """
+    paths = [escape_glob(unquote(path)) for rows in feeds for path in rows.inputFiles()]
+    if not paths:
+        return uuid4().hex
+    stamp = "xxhash64(path, length, modificationTime)"
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.selectExpr(f"STRING(sum(CAST({stamp} AS DECIMAL(20))))").first()[0]
+
+
 def build_warehouse(
     source: FeedWarehouse, warehouse_dir: str, resume: bool = False
 ) -> StoredWarehouse:
     """Replace the warehouse with the tables that follow from staged feeds."""
-    return Rebuild(source.spark, warehouse_dir, resume).finish(source)
+    source_id = _source_id(source.spark, map(source.staged, FEEDS))
+    with Rebuild(source.spark, warehouse_dir, resume, source_id) as rebuild:
+        return rebuild.finish(source)
 
 
 def rebuild_warehouse(
@@ -96,13 +137,12 @@ def rebuild_warehouse(
 
     Raises ``ExportError``, before anything is written, if a feed has no file or a header is too
     narrow. The CSV text is parsed once; each table then reads only its columns of the result.
-    ``resume`` starts afresh if the stopped run had another list of files.
+    ``resume`` starts afresh if a file was added, removed or replaced since the stopped run.
     """
     exports = stage_exports(spark, raw_dir, FEEDS, delimiter)
-    paths = sorted(path for rows in exports.values() for path in rows.inputFiles())
-    rebuild = Rebuild(spark, warehouse_dir, resume, sha256("\n".join(paths).encode()).hexdigest())
+    rebuild = Rebuild(spark, warehouse_dir, resume, _source_id(spark, exports.values()))
     feeds = list({table.feed for table in rebuild.pending()})
-    with temporary_tables(spark) as keep:
+    with rebuild, temporary_tables(spark) as keep:
         staged = dict(zip(feeds, in_parallel(spark, lambda feed: keep(exports[feed]), feeds)))
         return rebuild.finish(FeedWarehouse(spark, staged.__getitem__))
 

@@ -13,13 +13,24 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.model import CHILDREN, DIMENSIONS, REPORT_NUMBER, REPORTS, TABLES, Feed, Table
+from crashlens.model import (
+    CHILDREN,
+    CODE_TABLES,
+    DIMENSIONS,
+    REPORT_NUMBER,
+    REPORTS,
+    STREET_ID,
+    TABLES,
+    Feed,
+    Table,
+)
 from crashlens.operators.dedupe import greatest_per_key, smallest_per_key
 from crashlens.operators.frames import conform
-from crashlens.operators.joins import Skew, measure_skew, salted_join
+from crashlens.operators.joins import Skew, measure_skews, salted_join
 from crashlens.sources.feeds import read_feed, received_between
 from crashlens.sources.store import TableStore
 
@@ -48,9 +59,14 @@ class Warehouse(ABC):
         return {table: self.table(table) for table in TABLES}
 
     def skew(self, table: Table, column: str) -> Skew:
-        """The hot values of a column, such as a catch-all report or a ring road; measured once."""
+        """The hot values of a column, such as a catch-all report or a ring road.
+
+        They are measured once, and in one pass for a table's reports and streets.
+        """
         if (table, column) not in self._skews:
-            self._skews[table, column] = measure_skew(self._source(table), [column])
+            columns = sorted({column, *{REPORT_NUMBER, STREET_ID}.intersection(table.columns)})
+            skews = measure_skews(self._source(table), [[name] for name in columns])
+            self._skews.update({(table, name): skew for name, skew in zip(columns, skews)})
         return self._skews[table, column]
 
     def register_views(self, tables: Sequence[Table] = TABLES) -> None:
@@ -79,6 +95,14 @@ class FeedWarehouse(Warehouse):
             self.spark, lambda feed: received_between(self.staged(feed), since, before)
         )
 
+    def code_lists(self, feed: Feed) -> DataFrame:
+        """The distinct entries of all of a feed's code tables, found in one pass over it.
+
+        Each row fills the columns of one table, so these few rows can stand in for the feed.
+        """
+        entries = [table.feed_columns for table in CODE_TABLES if table.feed is feed]
+        return self.staged(feed).groupingSets(entries, *chain(*entries)).count()
+
     def offered(self, table: Table) -> DataFrame:
         """Every feed row in the table's names and types, before any is dropped."""
         return conform(self.staged(table.feed).selectExpr(*table.feed_columns), table.types)

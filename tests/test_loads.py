@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -73,14 +74,18 @@ def test_a_crashed_rebuild_resumes_without_redoing_tables(spark, feeds, built, t
     finished = TableStore(spark, str(tmp_path), log="progress").tables
     assert rebuild.removable_folders(spark, str(tmp_path)) == []
 
-    # A second run gets as far as writing the table's files.
-    rebuild.Rebuild(spark, str(tmp_path), resume=True).write(feeds, model.REPORT_STREETS)
+    def resume():
+        source_id = TableStore(spark, str(tmp_path), log="progress").notes["source_id"]
+        return rebuild.Rebuild(spark, str(tmp_path), resume=True, source_id=source_id)
+
+    # A second run is killed when it has written the table's files, and so cannot clear up.
+    resume().write(feeds, model.REPORT_STREETS)
     (unfinished,) = rebuild.removable_folders(spark, str(tmp_path))
     assert "/boletim_logradouros/" in unfinished
 
-    resumed = rebuild.Rebuild(spark, str(tmp_path), resume=True)
-    assert resumed.pending() == [model.REPORT_STREETS]
-    warehouse = resumed.finish(feeds)
+    with resume() as resumed:
+        assert resumed.pending() == [model.REPORT_STREETS]
+        warehouse = resumed.finish(feeds)
     assert [resumed.completed_in(table) for table in model.FACTS] == [1, 3, 1, 1]
     assert rebuild.removable_folders(spark, str(tmp_path)) == [unfinished]
     assert {name: warehouse.store.tables[name] for name in finished} == finished
@@ -98,6 +103,40 @@ def test_a_rebuild_does_not_resume_from_another_source(spark, feeds, tmp_path):
     assert model.WEATHER in begin("tuesday").pending()
 
 
+def test_an_interrupted_rebuild_discards_its_unfinished_table(spark, feeds, tmp_path):
+    with pytest.raises(KeyboardInterrupt), rebuild.Rebuild(spark, str(tmp_path)) as stopped:
+        stopped.complete(feeds, rebuild.PARENTS)
+        complete = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+        stopped.write(feeds, model.REPORT_STREETS)
+        raise KeyboardInterrupt
+    assert set(tmp_path.rglob("*.parquet")) == set(complete)
+
+    with rebuild.Rebuild(spark, str(tmp_path), resume=True) as resumed:
+        resumed.finish(feeds)
+    assert len(list(tmp_path.glob("tables/*/*"))) == len(model.TABLES)
+    assert {path: path.stat().st_mtime_ns for path in complete} == complete
+
+
+@pytest.mark.parametrize("from_exports", [True, False])
+def test_resuming_after_a_file_was_replaced_loads_the_new_one(
+    spark, tmp_path, monkeypatch, from_exports
+):
+    source_dir, warehouse_dir = tmp_path / "in put", str(tmp_path / "warehouse")
+
+    def load(number):
+        reports = records("numero_boletim", (number,))
+        if from_exports:
+            raw_dir = write_raw(source_dir, golden.as_files(reports, [], [], []))
+            return rebuild.rebuild_warehouse(spark, raw_dir, warehouse_dir, resume=True)
+        feeds = FeedWarehouse.open(spark, write_data(source_dir, reports))
+        return rebuild.build_warehouse(feeds, warehouse_dir, resume=True)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(rebuild, "verify_keys", Mock(side_effect=RuntimeError("power cut")))
+        load("OLD")
+    assert rows_of(load("NEW").table(model.REPORTS, [])) == [("NEW",)]
+
+
 def test_broken_keys_are_found(built):
     tables = built.tables()
     tables[model.STREETS] = tables[model.STREETS].union(tables[model.STREETS].limit(1))
