@@ -115,8 +115,7 @@ def streets_of_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reports_with_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with its people and deaths, which are null if no person was delivered."""
-    feeds = _open(spark, data_dir)
-    return feeds.table(REPORTS, []).join(views.people_per_report(feeds), REPORT_NUMBER, "left")
+    return views.recorded_casualties(_open(spark, data_dir))
 
 
 def accidents_per_street_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +148,8 @@ def street_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-report totals summed by district. Unlike the streets', these add up to the city's."""
-    districts = views.accidents(_open(spark, data_dir), [DISTRICT]).groupBy(DISTRICT)
+    """The per-report totals summed by district; null for one whose reports have no people."""
+    districts = views.recorded_casualties(_open(spark, data_dir), [DISTRICT]).groupBy(DISTRICT)
     return districts.agg(*views.casualty_totals())
 
 

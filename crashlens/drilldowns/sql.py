@@ -7,14 +7,13 @@ from crashlens.reports.sql import DRIVER_CHART, HOUR_CHART, STREET_CHART
 _VEHICLE_COLUMNS = ", ".join(VEHICLES.columns)
 _ROLE = """CASE 'S' WHEN condutor THEN 'driver' WHEN pedestre THEN 'pedestrian'
     WHEN passageiro THEN 'passenger' ELSE 'unknown' END AS road_user"""
-_NAME_TOTALS = """(
-    SELECT nome_logradouro, count(DISTINCT numero_boletim) AS accidents,
-        sum(people)::BIGINT AS people, sum(deaths)::BIGINT AS deaths
+_CASUALTIES = """(sum(people) FILTER (people > 0))::BIGINT AS people,
+    (sum(deaths) FILTER (people > 0))::BIGINT AS deaths"""
+_NAME_TOTALS = f"""(
+    SELECT nome_logradouro, count(DISTINCT numero_boletim) AS accidents, {_CASUALTIES}
     FROM street_rows WHERE nome_logradouro IS NOT NULL GROUP BY ALL)"""
-_DISTRICT_TOTALS = """
-    SELECT cod_regional, count(*) AS accidents, sum(people)::BIGINT AS people,
-        sum(deaths)::BIGINT AS deaths
-    FROM accident_rows GROUP BY ALL"""
+_DISTRICT_TOTALS = f"""
+    SELECT cod_regional, count(*) AS accidents, {_CASUALTIES} FROM accident_rows GROUP BY ALL"""
 _HOUR_TOTALS = """(
     SELECT hour(data_hora_boletim)::INT AS hora_dia, count(*) AS accidents
     FROM boletins GROUP BY ALL)"""

@@ -23,9 +23,9 @@ def is_answered(flag: str) -> Column:
     return F.expr(f"`{flag}` IN ('S', 'N')")
 
 
-def is_death() -> Column:
+def is_death(fatal_code: int = DEAD) -> Column:
     """Whether a person died. Never null; the report's own fatality flag is not trusted."""
-    return F.expr(f"{SEVERITY} <=> {DEAD}")
+    return F.expr(f"{SEVERITY} <=> {fatal_code}")
 
 
 def has_known_outcome() -> Column:

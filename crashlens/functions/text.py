@@ -7,18 +7,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _fold(name: str) -> str:
+def _without_accents(name: str) -> str:
     decomposed = unicodedata.normalize("NFD", name.upper())
-    if not decomposed.isascii():
-        decomposed = "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
-    return " ".join(filter(None, decomposed.split(" ")))
+    return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
 
 
-def _fold_batch(names: pd.Series) -> pd.Series:
-    return names.map(_fold, na_action="ignore")
+def _batch_without_accents(names: pd.Series) -> pd.Series:
+    return names.map(_without_accents, na_action="ignore")
 
 
-def fold_name(name: Column | str) -> Column:
-    """Upper case, no accents, single spaces. In Python, as Spark cannot decompose characters."""
+def fold_name(name: str) -> Column:
+    """Upper case, no accents, single spaces.
+
+    Spark cannot decompose characters, so the names that are not plain ASCII go through Python.
+    """
     # Marked so that a filter on the result is not pushed down as a second call.
-    return F.pandas_udf(_fold_batch, "string").asNondeterministic()(name)
+    without_accents = F.pandas_udf(_batch_without_accents, "string").asNondeterministic()
+    accented = F.when(F.octet_length(name) > F.length(name), F.col(name))
+    return F.trim(F.regexp_replace(F.coalesce(without_accents(accented), F.upper(name)), " +", " "))

@@ -7,19 +7,28 @@ gap. The expressions here never do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 # day/month/year hour:minute[:second]. Other text takes the second branch and fills no group.
 _DAY_FIRST = r"(?s)\A(?: *(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?(?::\d\d?)?) *|.*)\z"
 
 
-def parse_time(text: Column | str) -> Column:
-    """Read day-first text, with or without seconds; null if unreadable or impossible."""
+def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
+    """Read day-first text, with or without seconds; null if unreadable or impossible.
+
+    For other layouts, give Spark datetime patterns as ``formats``. The first that fits decides.
+    """
+    if formats:
+        in_utc = F.concat(F.trim(text), F.lit(" Z"))
+        instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{each} X")) for each in formats))
+        return time_literal(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr(_MICROSECOND)
     return F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 

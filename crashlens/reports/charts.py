@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.numbers import rounded_rate
 from crashlens.functions.records import DRIVING_AGES, SEXES, is_profiled_driver
-from crashlens.model import PEOPLE, PERSON_NUMBER, REPORT_NUMBER, REPORT_TIME, REPORTS, STREET_NAME
+from crashlens.model import (
+    DEAD,
+    PEOPLE,
+    PERSON_NUMBER,
+    REPORT_NUMBER,
+    REPORT_TIME,
+    REPORTS,
+    STREET_NAME,
+)
 from crashlens.operators.frames import require, union_all
 from crashlens.operators.ordering import position
 from crashlens.runtime import in_parallel
 from crashlens.sources.store import TableStore
-from crashlens.views import accidents, people_per_report, streets_of
+from crashlens.views import people_per_report, recorded_casualties, streets_of
 from crashlens.warehouse import StoredWarehouse, Warehouse
 
 # The thresholds of the standard reports. Their chart labels are in Portuguese, like the data.
@@ -23,9 +31,9 @@ TOP_STREETS = 10
 MIN_DRIVERS_EXCLUSIVE = 1000
 
 
-def casualties_per_report(warehouse: Warehouse) -> DataFrame:
+def casualties_per_report(warehouse: Warehouse, fatal_code: int = DEAD) -> DataFrame:
     """People (``qtd_pessoas_total``) and deaths (``qtd_vitimas_fatais``) of reports with people."""
-    totals = people_per_report(warehouse)
+    totals = people_per_report(warehouse, fatal_code=fatal_code)
     return totals.join(warehouse.table(REPORTS, []), REPORT_NUMBER).selectExpr(
         REPORT_NUMBER, "people AS qtd_pessoas_total", "deaths AS qtd_vitimas_fatais"
     )
@@ -35,9 +43,10 @@ def street_name_totals(warehouse: Warehouse, once_per_report: bool = False) -> D
     """``accidents``, ``people`` and ``deaths`` per street name.
 
     An accident counts once for each name that it lists. Its people count each time the name is
-    listed, unless ``once_per_report`` is set.
+    listed, unless ``once_per_report`` is set. People and deaths are null if none are recorded.
     """
-    listed = require(streets_of(warehouse, accidents(warehouse), [STREET_NAME]), STREET_NAME)
+    reports = recorded_casualties(warehouse)
+    listed = require(streets_of(warehouse, reports, [STREET_NAME]), STREET_NAME)
     mentions = listed.groupBy(REPORT_NUMBER, STREET_NAME, "people", "deaths").count()
     times = "1" if once_per_report else "count"
     return mentions.groupBy(STREET_NAME).agg(
@@ -66,8 +75,8 @@ def street_ranking(
     return leaders.withColumn("position", position(*order)).select(
         STREET_NAME,
         F.expr("accidents AS total_acidentes"),
-        F.expr("nullif(people, 0) AS total_pessoas_envolvidas"),
-        F.expr("IF(people > 0, deaths, NULL) AS total_vitimas_fatais"),
+        F.expr("people AS total_pessoas_envolvidas"),
+        F.expr("deaths AS total_vitimas_fatais"),
         lethality.alias("taxa_letalidade_pct"),
         "position",
         label.alias("label"),

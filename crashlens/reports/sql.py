@@ -179,12 +179,15 @@ TOP_STREETS_BY_DISTRICT_YEAR = statement("""
 
 WORSENING_STREETS = statement("""
     WITH recent AS (
-        SELECT *, year(data_hora_boletim) = 2023 AS latest, avg(latest::INT) OVER () AS p
-        FROM street_reports WHERE year(data_hora_boletim) BETWEEN 2020 AND 2023)
+        SELECT *, year(data_hora_boletim) = accident_year AS latest, avg(latest::INT) OVER () AS p
+        FROM street_reports
+        JOIN (SELECT max(year(data_hora_boletim))::INT AS accident_year FROM boletins)
+        ON year(data_hora_boletim) >= accident_year - 3)
     SELECT num_logradouro, nome_logradouro, count(*) FILTER (NOT latest) AS earlier_accidents,
         count(*) FILTER (latest) AS accidents, p * count(*) AS expected,
-        (accidents - expected) / nullif(sqrt(expected * (1 - p)), 0) AS score
-    FROM recent GROUP BY num_logradouro, nome_logradouro, p HAVING accidents >= 5 AND score > 3""")
+        (accidents - expected) / nullif(sqrt(expected * (1 - p)), 0) AS score, accident_year
+    FROM recent GROUP BY num_logradouro, nome_logradouro, p, accident_year
+    HAVING accidents >= 5 AND score > 3""")
 
 JUNCTION_RANKING = statement("""
     SELECT street_a, street_b, a.nome_logradouro AS name_a, b.nome_logradouro AS name_b,

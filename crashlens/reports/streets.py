@@ -29,7 +29,7 @@ from crashlens.warehouse import Warehouse
 
 def street_concentration(warehouse: Warehouse) -> DataFrame:
     """All street names ranked by accidents, with the share that they and those above them carry."""
-    totals = materialize(street_name_totals(warehouse, once_per_report=True))
+    totals = materialize(street_name_totals(warehouse, once_per_report=True).fillna(0))
     ranked = scan_all(
         totals.withColumn("fewness", -F.col("accidents")),
         ["fewness", STREET_NAME],
@@ -82,7 +82,7 @@ def top_streets_by_district_year(warehouse: Warehouse, top: int = 10) -> DataFra
 
 def worsening_streets(
     warehouse: Warehouse,
-    year: int = 2023,
+    year: int | None = None,
     earlier_years: int = 3,
     min_accidents: int = 5,
     threshold: float = 3.0,
@@ -91,11 +91,13 @@ def worsening_streets(
 
     The rankings show streets that have always been bad; these are the ones turning bad. If a street
     had not changed, ``year`` would hold the same share of its recent accidents as of the city's.
-    ``score`` is the excess over that ``expected`` number in binomial standard deviations.
+    ``score`` is the excess over that ``expected`` number in binomial standard deviations. The year
+    is by default the latest that has an accident, and is returned as ``accident_year``.
     """
-    reports = warehouse.table(REPORTS, [REPORT_TIME]).selectExpr(
-        REPORT_NUMBER, f"{year} - year({REPORT_TIME}) AS years_back"
-    )
+    reports = warehouse.table(REPORTS, [REPORT_TIME])
+    if year is None:
+        year = reports.agg(F.max(F.year(REPORT_TIME))).first()[0] or 0
+    reports = reports.selectExpr(REPORT_NUMBER, f"{year} - year({REPORT_TIME}) AS years_back")
     recent = distinct_streets_of(
         warehouse, reports.where(f"years_back BETWEEN 0 AND {earlier_years}")
     )
@@ -114,7 +116,8 @@ def worsening_streets(
         )
         .where(f"accidents >= {min_accidents} AND score > {threshold}")
     )
-    return warehouse.table(STREETS, [STREET_NAME]).join(scored.drop("share"), STREET_ID)
+    named = warehouse.table(STREETS, [STREET_NAME]).join(scored.drop("share"), STREET_ID)
+    return named.withColumn("accident_year", F.lit(year))
 
 
 def junction_ranking(warehouse: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.records import is_death
 from crashlens.model import (
+    DEAD,
     PEOPLE,
     REPORT_NUMBER,
     REPORT_STREETS,
@@ -30,14 +31,17 @@ from crashlens.warehouse import Warehouse
 
 
 def people_per_report(
-    warehouse: Warehouse, attributes: Sequence[str] = (), counts: Mapping[str, Column] | None = None
+    warehouse: Warehouse,
+    attributes: Sequence[str] = (),
+    counts: Mapping[str, Column] | None = None,
+    fatal_code: int = DEAD,
 ) -> DataFrame:
     """``people``, ``deaths`` and further ``counts`` of people who meet a condition, per report.
 
     The conditions may use ``attributes``. Orphans may be included: join the result to reports.
     """
     people = warehouse.table(PEOPLE, [*attributes, SEVERITY], orphans_ok=True)
-    conditions = {"deaths": is_death(), **(counts or {})}
+    conditions = {"deaths": is_death(fatal_code), **(counts or {})}
     totals = people.groupBy(REPORT_NUMBER).agg(
         F.count("*").alias("people"),
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
@@ -54,6 +58,12 @@ def accidents(
     return joined.fillna(0, totals.columns[1:])
 
 
+def recorded_casualties(warehouse: Warehouse, attributes: Sequence[str] = ()) -> DataFrame:
+    """Like ``accidents``, but with nulls for a report without people, and for a sum of such."""
+    reports = warehouse.table(REPORTS, attributes)
+    return reports.join(people_per_report(warehouse), REPORT_NUMBER, "left")
+
+
 def casualty_totals() -> list[Column]:
     """Aggregates over ``accidents`` rows: ``accidents``, ``people`` and ``deaths``."""
     return [

@@ -102,7 +102,18 @@ def test_building_numbers(spark):
 
 def test_names_fold_case_accents_and_spaces(spark):
     expected = {"  são   João ": "SAO JOAO", "é\tç": "E\tC", "   ": "", None: None}
-    assert_maps(spark, fold_name("name"), "name STRING", expected)
+    assert_maps(spark, fold_name("name"), "name STRING", {**expected, " rua  a\t": "RUA A\t"})
+
+
+def test_other_time_formats_are_tried_in_turn_on_the_wall_clock(strained):
+    expected = {
+        " 2018-11-04 00:30 ": datetime(2018, 11, 4, 0, 30),
+        "1.2.1960 3h": datetime(1960, 2, 1, 3),
+        "4/11/2018 00:30": None,
+        "2018-02-30 00:30": None,
+    }
+    parsed = parse_time("text", ["yyyy-MM-dd HH:mm", "d.M.yyyy H'h'"])
+    assert_maps(strained, parsed, "text STRING", expected)
 
 
 @few_examples
