@@ -39,10 +39,10 @@ def _stored_counts(folder: str, wanted: DataFrame) -> DataFrame:
     return prefilter(entries, wanted).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 
 
-def _one_text_each(texts: DataFrame, misses: DataFrame) -> DataFrame:
-    """Most texts that are cached drop out in the scan, and copies before the shuffle."""
-    candidates = prefilter(texts, misses).dropDuplicates(["content"])
-    return candidates.join(misses.hint("merge"), "content", "left_semi")
+def _one_text_each(texts: DataFrame, misses: DataFrame, missing_share: float) -> DataFrame:
+    """Copies drop out before the shuffle. So do cached texts, if they are worth a filter."""
+    candidates = prefilter(texts, misses) if missing_share < 0.5 else texts
+    return candidates.dropDuplicates(["content"]).join(misses.hint("merge"), "content")
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataFrame:
@@ -62,11 +62,13 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     texts = docs.select("doc_id", digest(text).alias("content"), text.alias("text"))
     rows = materialize(texts.selectExpr("doc_id", "content", "BIGINT(octet_length(text)) n_bytes"))
     wanted = rows.select("content")
-    with temporary_tables(spark) as store:
+    with temporary_tables(spark) as keep:
         known = _stored_counts(folder, wanted).hint("merge")
-        misses = store(wanted.distinct().join(known, "content", "left_anti"))
-        if not misses.isEmpty():
-            unseen = _one_text_each(texts.drop("doc_id"), misses)
+        looked_up = keep(wanted.distinct().join(known, "content", "left"))
+        (missing_share,) = looked_up.selectExpr("avg(INT(n_tokens IS NULL))").first()
+        if missing_share:
+            misses = looked_up.where("n_tokens IS NULL").select("content")
+            unseen = _one_text_each(texts.drop("doc_id"), misses, missing_share)
             unseen.mapInArrow(partial(_count, tokenizer), _ENTRY).write.parquet(folder, "append")
     counts = materialize(_stored_counts(folder, wanted))
     counted = salted_join(rows, counts, measure_skew(rows, ["content"]))
