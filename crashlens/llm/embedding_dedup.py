@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by sorted projection passes (after Charikar, 2002).
 
 A pass gives every vector the signs of 64 random projections, sorts the vectors by these bits, and
-compares each with the next ``window``. Pairs whose cosine passes are united over all passes.
+compares each with the next ``window``. Pairs whose cosine passes are united over all passes. Only
+short sketches are sorted; a vector itself joins a pass only if some sketch near it is similar.
 
 In a crowd of near-copies a window cannot see all of a vector's partners, and the pairs would be
 too many to list. There a pass only connects the vectors. Their links are then counted exactly,
@@ -11,7 +12,9 @@ with no window and without making a row of any pair.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.groups import linked_groups
 from crashlens.operators.components import merge_linked
-from crashlens.operators.joins import measure_skew, salted_join
+from crashlens.operators.joins import measure_skew, prefilter, salted_join
 from crashlens.operators.ordering import number_rows
 from crashlens.runtime import Keep, materialize, temporary_tables
 
@@ -34,6 +37,10 @@ _CROWD_LINKS = 8
 # Real embeddings fill the signatures unevenly, so a window covers less than its share of them.
 _SPARE_BITS = 2
 
+# A sketch is this many signatures. Two are similar unless they differ in more bits than a pair at
+# the threshold would, by this many standard deviations.
+_SKETCH_WORDS, _SKETCH_MARGIN = 4, 5
+
 
 @dataclass(frozen=True)
 class ProjectionPasses:
@@ -56,6 +63,11 @@ class ProjectionPasses:
     def block_rows(self) -> int:
         return self.window * _WINDOWS_PER_BLOCK
 
+    @property
+    def max_sketch_distance(self) -> float:
+        bits, differing = 64 * _SKETCH_WORDS, math.acos(self.threshold) / math.pi
+        return bits * differing + _SKETCH_MARGIN * math.sqrt(bits * differing * (1 - differing))
+
     def passes(self, vectors: int) -> int:
         """A pair meets if it agrees on the leading bits that tell one window from the others."""
         bits = math.log2(max(vectors / self.window, 1)) + _SPARE_BITS
@@ -85,6 +97,40 @@ def _signatures(embedding: Column, passes: int, seed: int) -> Column:
     return project(embedding)
 
 
+def _with_similar_neighbour(
+    method: ProjectionPasses, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Drop the rows whose windows lie wholly in their batch, and hold no sketch like theirs."""
+    window = method.window
+    for batch in (unsorted.sort_by("position") for unsorted in batches):
+        words = batch["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+        words, positions = np.ascontiguousarray(words.T), batch["position"].to_numpy()
+        needed = np.ones(len(batch), bool)
+        needed[window:-window] = positions[2 * window :] - positions[: -2 * window] > 2 * window
+        for gap in range(1, window + 1):
+            distances = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(0, dtype=np.uint16)
+            (similar,) = np.nonzero(distances <= method.max_sketch_distance)
+            needed[similar] = needed[similar + gap] = True
+        yield batch.select(["node", "pass", "position"]).filter(needed)
+
+
+def _sorted_passes(points: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:
+    """Each ``node`` with its ``position`` in every ``pass`` in which it may have a link."""
+    (largest,) = points.groupBy("space").count().agg(F.max("count")).first()
+    count = method.passes(largest or 1)
+    signatures = _signatures(F.col("embedding"), _SKETCH_WORDS + count, method.seed)
+    hashed = points.select("node", "space", F.xxhash64("embedding"), signatures)
+    passes = keep(hashed.toDF("node", "space", "tie", "signatures")).selectExpr(
+        "* EXCEPT (signatures)",
+        f"slice(signatures, -{_SKETCH_WORDS}, {_SKETCH_WORDS}) AS sketch",
+        f"posexplode(slice(signatures, 1, {count})) AS (pass, signature)",
+    )
+    placed = number_rows(passes, ["pass", "space", "signature", "tie"], keep)
+    sketches = placed.select("node", "pass", "position", "sketch")
+    screen = partial(_with_similar_neighbour, method)
+    return keep(sketches.mapInArrow(screen, "node BIGINT, pass INT, position BIGINT"))
+
+
 def _window_links(points: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:
     """Verified pairs of ``source`` and ``target``; ``crowded`` ones merely connect a crowd."""
 
@@ -92,8 +138,9 @@ def _window_links(points: DataFrame, method: ProjectionPasses, keep: Keep) -> Da
         block = block.sort_by("position")
         nodes, rows = block["node"].to_numpy(), _unit_rows(block["embedding"].combine_chunks())
         own = rows[~block["guest"].to_numpy()]
-        in_window = np.tril(np.triu(own @ rows.T >= method.threshold, 1), method.window)
-        left, right = np.nonzero(in_window)
+        positions = block["position"].to_numpy()
+        in_window = positions <= positions[: len(own), None] + method.window
+        left, right = np.nonzero(np.triu(own @ rows.T >= method.threshold, 1) & in_window)
         busy = np.bincount(np.concatenate([left, right]), minlength=len(rows)) > _CROWD_LINKS
         dense = busy[left] | busy[right]
         root = merge_linked(np.arange(len(rows)), left[dense], right[dense])
@@ -102,17 +149,11 @@ def _window_links(points: DataFrame, method: ProjectionPasses, keep: Keep) -> Da
         crowded = np.arange(ends.shape[1]) >= np.count_nonzero(~dense)
         return pa.table({"source": ends.min(0), "target": ends.max(0), "crowded": crowded})
 
-    (largest,) = points.groupBy("space").count().agg(F.max("count")).first()
-    signatures = _signatures(F.col("embedding"), method.passes(largest or 1), method.seed)
-    hashed = points.select("node", "space", F.xxhash64("embedding"), signatures)
-    passes = keep(hashed.toDF("node", "space", "tie", "signatures")).select(
-        "node", "space", "tie", F.posexplode("signatures").alias("pass", "signature")
-    )
-    placed = number_rows(passes, ["pass", "space", "signature", "tie"], keep)
+    placed = _sorted_passes(points, method, keep)
+    vectors = prefilter(points, placed.select("node")).hint("merge")
     # The first rows of a block are also guests of the block before, whose windows end on them.
     size = method.block_rows
     visits = f"IF(position % {size} < {method.window}, array(false, true), array(false))"
-    vectors = points.select("node", "embedding").hint("merge")
     members = placed.join(vectors, "node").selectExpr(
         "pass", "space", "position", "node", "embedding", f"explode({visits}) AS guest"
     )
@@ -180,8 +221,9 @@ def _linked_points(points: DataFrame, method: ProjectionPasses, keep: Keep) -> D
     links = keep(_window_links(points, method, keep))
     ends = links.selectExpr("stack(2, source, target, target, source) AS (node, other)", "crowded")
     crowding = ends.groupBy("node").agg(F.max("crowded").alias("crowded"))
-    groups = linked_groups(points, links).hint("merge")
-    linked = keep(points.join(groups, "node").join(crowding.hint("merge"), "node"))
+    groups = linked_groups(points, links)
+    linked = prefilter(points, groups.select("node")).join(groups.hint("merge"), "node")
+    linked = keep(linked.join(crowding.hint("merge"), "node"))
     crowds = linked.where("crowded").select("component", "node", "copies", "embedding")
 
     partners = linked.selectExpr("node AS other", "copies", "crowded").hint("merge")
