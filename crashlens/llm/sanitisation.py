@@ -13,29 +13,34 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from graphlib import TopologicalSorter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from crashlens.llm.arrays import count_pairs, map_texts, owners, regrouped, text_slices
+from crashlens.llm.arrays import SLICE_BYTES, count_pairs, map_texts, owners, regrouped, text_slices
 from crashlens.llm.columns import pack, whole_text
 from crashlens.llm.personal_data import PERSONAL_DATA
 from crashlens.llm.spans import REDACTION, Detector, Span, by_start, detect, redactions
 from crashlens.llm.words import FOLDED_WORD, fold, split_words
-from crashlens.operators.joins import measure_skew, prefilter, salted_join
-from crashlens.runtime import materialize
+from crashlens.operators.joins import lookup_join, measure_skew, prefilter, salted_join
+from crashlens.runtime import Keep, materialize, temporary_tables
 
-_MENTIONS = "array<struct<entity:bigint,context:bigint,terms:array<string>>>"
-_MENTION = pa.struct({"entity": pa.int64(), "context": pa.int64(), "terms": pa.list_(pa.utf8())})
+_MENTION = pa.schema(
+    {"document": "int64", "entity": "int64", "context": "int64", "terms": pa.list_(pa.utf8())}
+)
 _LAYOUT_CHARACTERS = re.compile("[ ()-]")
 _COUNTED_BYTES = 8 * 2**20
+_MENTIONS_PER_BATCH = 2_000
 
 
 @dataclass(frozen=True)
@@ -43,8 +48,8 @@ class Policy:
     """What is protected, and how strictly.
 
     ``detectors`` find the entities. A term and an entity occur together in a document if at most
-    ``context_words`` words part them. The pair must be seen in ``min_contexts`` different
-    surroundings: in a single one, however often it is copied, every rare word looks revealing.
+    ``context_words`` words part them. The pair must be seen in ``min_documents`` documents, and not
+    always amid the same words: among copies of one passage every rare word looks revealing.
     At ``strictness`` 1 only terms that always come with the entity go; higher values take more.
     ``broader`` maps lower-case terms to more general ones. Past its end a term is generalised to
     its first ``stem_length`` letters and a star.
@@ -53,7 +58,7 @@ class Policy:
     detectors: Sequence[Detector] = PERSONAL_DATA
     strictness: float = 1.5
     context_words: int = 25
-    min_contexts: int = 2
+    min_documents: int = 2
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_length: int = 3
 
@@ -74,8 +79,8 @@ class Policy:
         return forms
 
 
-def _short_hash(value: str) -> int:
-    return xxh3_64_intdigest(value.encode()) >> 1
+def _short_hash(*values: str) -> int:
+    return xxh3_64_intdigest(" ".join(values).encode()) >> 1
 
 
 def _words_outside(text: pa.Scalar, spans: Sequence[Span]) -> list[re.Match]:
@@ -90,22 +95,28 @@ def _has_entity(policy: Policy, texts: pa.Array) -> pa.Array:
     return pa.array(map(bool, detect(texts, policy.detectors)), pa.bool_())
 
 
-def _mentions(policy: Policy, texts: pa.Array) -> pa.Array:
-    """Per text, each mention of an entity with the terms near it and their generalisations."""
-
-    def of_text(text: pa.Scalar, spans: Sequence[Span]) -> Iterator[tuple]:
-        original, words = text.as_py(), _words_outside(text, spans)
-        for span in spans:
-            at = bisect_left(words, span.start, key=re.Match.start)
-            around = words[max(at - policy.context_words, 0) : at + policy.context_words]
-            near = [word[0] for word in around]
-            value = _LAYOUT_CHARACTERS.sub("", original[span.start : span.end].lower())
-            terms = sorted({form for word in near for form in policy.ladder(word)})
-            yield _short_hash(f"{span.kind}:{value}"), _short_hash(" ".join(near)), terms
-
-    found = zip(texts, detect(texts, policy.detectors))
-    mentions = [list(of_text(text, spans)) if spans else [] for text, spans in found]
-    return pa.array(mentions, pa.list_(_MENTION))
+def _mentions_in(text: pa.Scalar, spans: Sequence[Span], policy: Policy) -> Iterator[dict]:
+    """Each entity of a text with the terms near it, their generalisations, and a hash of these."""
+    original, words, near = text.as_py(), _words_outside(text, spans), defaultdict(set)
+    for span in spans:
+        at = bisect_left(words, span.start, key=re.Match.start)
+        around = words[max(at - policy.context_words, 0) : at + policy.context_words]
+        value = _LAYOUT_CHARACTERS.sub("", original[span.start : span.end].lower())
+        near[f"{span.kind}:{value}"].update(word[0] for word in around)
+    for entity, context in near.items():
+        terms = sorted({form for word in context for form in policy.ladder(word)})
+        yield {"entity": _short_hash(entity), "context": _short_hash(*terms), "terms": terms}
+
+
+def _mentions(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    mentions = (
+        {"document": document, **mention}
+        for batch in regrouped(batches, SLICE_BYTES)
+        for document, text, spans in zip(*batch.columns, detect(batch["text"], policy.detectors))
+        for mention in _mentions_in(text, spans, policy)
+    )
+    for rows in batched(mentions, _MENTIONS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(rows), _MENTION)
 
 
 def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,31 +145,39 @@ def _sanitised(policy: Policy, texts: pa.Array, revealing: pa.Array) -> pa.Array
     return redactions(texts, list(found))
 
 
-def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``document`` of ``mentions``, the terms that reveal an entity they stand near in it."""
-    seen = F.expr("count(DISTINCT document) AS documents")
-    supported = F.expr(f"count(DISTINCT context) >= {policy.min_contexts} AS supported")
-    # An entity seen in too few surroundings can be part of no supported pair. That is most of them.
-    entities = mentions.groupBy("entity").agg(seen, supported).where("supported")
-    recurring = materialize(entities.selectExpr("entity", "documents AS with_entity"))
-    hot_entities = measure_skew(mentions, ["entity"])
-    contexts = materialize(salted_join(mentions, recurring, hot_entities))
-    nearby = contexts.selectExpr("* EXCEPT (terms)", "explode(terms) AS term")
-    pairs = nearby.groupBy("entity", "with_entity", "term").agg(seen, supported)
-    pairs = materialize(pairs.where("supported"))
-
-    texts = docs.select(whole_text().alias("text"))
-    counts = texts.mapInArrow(partial(_count_terms, policy), "term STRING, documents BIGINT")
-    wanted = prefilter(counts, pairs.select("term"))
-    frequencies = materialize(wanted.groupBy("term").agg(F.sum("documents").alias("with_term")))
+def _supported(rows: DataFrame, policy: Policy, *key: str) -> DataFrame:
+    """The keys with enough evidence, and their ``documents``. Map tasks total a hot key first."""
+    varied = F.expr("min(context) < max(context) AS varied")
+    totals = rows.groupBy(*key).agg(F.count("*").alias("documents"), varied)
+    return totals.where(f"varied AND documents >= {policy.min_documents}").drop("varied")
+
 
+def _revealing_pairs(docs: DataFrame, pairs: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
+    """Those ``pairs`` whose ``term``, judged by the whole corpus, discloses its ``entity``."""
+    count_terms = partial(_count_terms, policy)
+    counts = docs.select("text").mapInArrow(count_terms, "term STRING, documents BIGINT")
+    wanted = prefilter(counts, pairs.select("term"))
+    frequencies = keep(wanted.groupBy("term").agg(F.sum("documents").alias("with_term")))
     information = F.log2(docs.count() / F.col("with_entity"))
     disclosed = information + F.log2(F.col("documents") / F.col("with_term"))
     measured = salted_join(pairs, frequencies, measure_skew(pairs, ["term"]))
-    revealing = measured.where((disclosed > 0) & (disclosed >= information / policy.strictness))
-    hot_pairs = measure_skew(nearby, ["entity", "term"])
-    exposing = salted_join(nearby, revealing.select("entity", "term"), hot_pairs, "left_semi")
-    return exposing.groupBy("document").agg(F.collect_set("term").alias("revealing"))
+    return measured.where((disclosed > 0) & (disclosed >= information / policy.strictness))
+
+
+def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Per exposed ``document``, the ``terms`` that reveal an entity they stand near in it."""
+    with temporary_tables(docs.sparkSession) as keep:
+        mentions = keep(exposed.mapInArrow(partial(_mentions, policy), from_arrow_schema(_MENTION)))
+        # An entity without support is part of no supported pair. That rules out most of them.
+        recurring = keep(_supported(mentions, policy, "entity").toDF("entity", "with_entity"))
+        contexts = keep(lookup_join(mentions, recurring, ["entity"]))
+        nearby = contexts.selectExpr("* EXCEPT (terms)", "explode(terms) AS term")
+        pairs = keep(_supported(nearby, policy, "entity", "with_entity", "term"))
+        if not pairs.isEmpty():
+            pairs = _revealing_pairs(docs, pairs, policy, keep)
+        pair = F.xxhash64("entity", "term").alias("pair")
+        exposing = lookup_join(nearby.select("*", pair), keep(pairs.select(pair)), ["pair"])
+        return materialize(exposing.groupBy("document").agg(F.collect_set("term").alias("terms")))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -175,10 +194,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     gives no rows out.
     """
     docs = docs.drop("spans").withColumn("text", whole_text())
-    mentioned = map_texts(partial(_mentions, policy), F.col("text"), _MENTIONS)
-    scanned = pack(docs, mentions=mentioned, document=F.monotonically_increasing_id())
-    exposed = materialize(scanned.where("size(mentions) > 0"))
-    terms = _revealing_terms(docs, exposed.select("document", F.inline("mentions")), policy)
+    has_entity = map_texts(partial(_has_entity, policy), F.col("text"), "boolean")
+    exposed = materialize(pack(docs.where(has_entity), document=F.monotonically_increasing_id()))
+    terms = _revealing_terms(docs, exposed.select("document", "row.text"), policy)
 
     @F.arrow_udf(REDACTION)
     def rewrite(texts: pa.Array, revealing: pa.Array) -> pa.Array:
@@ -186,9 +204,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return pa.concat_arrays([_sanitised(policy, texts[at], revealing[at]) for at in parts])
 
     joined = exposed.join(terms.hint("merge"), "document", "left")
-    rewritten = joined.select("row", rewrite("row.text", "revealing").alias("new"))
+    rewritten = joined.select("row", rewrite("row.text", "terms").alias("new"))
     row = F.col("row").withField("text", F.col("new.text")).withField("spans", F.col("new.spans"))
     changed = rewritten.select(row.alias("row")).select("row.*")
-    has_entity = map_texts(partial(_has_entity, policy), F.col("text"), "boolean")
     no_spans = F.array().cast(changed.schema["spans"].dataType)
     return changed.union(docs.where(~has_entity).withColumn("spans", no_spans))
