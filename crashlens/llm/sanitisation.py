@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from graphlib import TopologicalSorter
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -83,25 +84,36 @@ def _short_hash(*values: str) -> int:
     return xxh3_64_intdigest(" ".join(values).encode()) >> 1
 
 
-def _words_outside(text: pa.Scalar, spans: Sequence[Span]) -> list[re.Match]:
-    folded = fold(text).as_py()
-    hidden = bytearray(len(folded))
-    for span in spans:
-        hidden[span.start : span.end] = b"\1" * (span.end - span.start)
-    return [word for word in FOLDED_WORD.finditer(folded) if hidden.find(1, *word.span()) < 0]
+class _Scanned(NamedTuple):
+    text: str
+    folded: str
+    entities: list[Span]
+
+    def other_words(self) -> list[re.Match]:
+        """The folded words that are no part of an entity."""
+        hidden = bytearray(len(self.text))
+        for span in self.entities:
+            hidden[span.start : span.end] = b"\1" * (span.end - span.start)
+        words = FOLDED_WORD.finditer(self.folded)
+        return [word for word in words if hidden.find(1, *word.span()) < 0]
+
+
+def _scan(texts: pa.Array, policy: Policy) -> Iterator[_Scanned]:
+    entities = detect(texts, policy.detectors)
+    return map(_Scanned, texts.to_pylist(), fold(texts).to_pylist(), entities)
 
 
 def _has_entity(policy: Policy, texts: pa.Array) -> pa.Array:
     return pa.array(map(bool, detect(texts, policy.detectors)), pa.bool_())
 
 
-def _mentions_in(text: pa.Scalar, spans: Sequence[Span], policy: Policy) -> Iterator[dict]:
+def _mentions_in(scanned: _Scanned, policy: Policy) -> Iterator[dict]:
     """Each entity of a text with the terms near it, their generalisations, and a hash of these."""
-    original, words, near = text.as_py(), _words_outside(text, spans), defaultdict(set)
-    for span in spans:
+    words, near = scanned.other_words(), defaultdict(set)
+    for span in scanned.entities:
         at = bisect_left(words, span.start, key=re.Match.start)
         around = words[max(at - policy.context_words, 0) : at + policy.context_words]
-        value = _LAYOUT_CHARACTERS.sub("", original[span.start : span.end].lower())
+        value = _LAYOUT_CHARACTERS.sub("", scanned.text[span.start : span.end].lower())
         near[f"{span.kind}:{value}"].update(word[0] for word in around)
     for entity, context in near.items():
         terms = sorted({form for word in context for form in policy.ladder(word)})
@@ -112,8 +124,8 @@ def _mentions(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     mentions = (
         {"document": document, **mention}
         for batch in regrouped(batches, SLICE_BYTES)
-        for document, text, spans in zip(*batch.columns, detect(batch["text"], policy.detectors))
-        for mention in _mentions_in(text, spans, policy)
+        for document, scanned in zip(batch["document"], _scan(batch["text"], policy))
+        for mention in _mentions_in(scanned, policy)
     )
     for rows in batched(mentions, _MENTIONS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(rows), _MENTION)
@@ -133,16 +145,15 @@ def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _sanitised(policy: Policy, texts: pa.Array, revealing: pa.Array) -> pa.Array:
-    def all_spans(text: pa.Scalar, entities: list[Span], listed: pa.Scalar) -> list[Span]:
+    def all_spans(scanned: _Scanned, listed: pa.Scalar) -> list[Span]:
         terms, added = set(listed.as_py() or ()), []
-        for word in _words_outside(text, entities) if terms else ():
+        for word in scanned.other_words() if terms else ():
             if word[0] in terms:
                 mask = next((form for form in policy.ladder(word[0]) if form not in terms), "")
                 added.append(Span("generalised" if mask else "removed", *word.span(), mask))
-        return by_start(entities + added)
+        return by_start(scanned.entities + added)
 
-    found = map(all_spans, texts, detect(texts, policy.detectors), revealing)
-    return redactions(texts, list(found))
+    return redactions(texts, list(map(all_spans, _scan(texts, policy), revealing)))
 
 
 def _supported(rows: DataFrame, policy: Policy, *key: str) -> DataFrame:
