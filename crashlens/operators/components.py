@@ -13,7 +13,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import measure_skew, salted_join
@@ -50,17 +50,17 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contract(links: DataFrame, seed: int) -> DataFrame:
-    """One pass: every ``root`` that a ``node`` was merged into, and the lowest as its ``leader``.
+    """One pass: the ``roots`` that each ``node`` was merged into, and the lowest as ``leader``.
 
-    A hub's links may be split over any number of tasks, each of which returns one row for it.
-    The sort makes a retried task merge the same links together, and so return the same rows.
+    A hub's links may be split over tasks, and however many links it has, each task gives it one
+    root. The sort makes a retried task merge the same links together, and so return the same rows.
     """
     ends = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
     draws = {f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ends.columns}
     dealt = ends.hint("rebalance", "node").sortWithinPartitions(*ends.columns).withColumns(draws)
     roots = dealt.mapInArrow(_local_roots, "node BIGINT, root BIGINT")
-    lowest = F.min_by("root", F.xxhash64("root", F.lit(seed))).over(Window.partitionBy("node"))
-    return roots.repartition("node").distinct().withColumn("leader", lowest)
+    lowest = F.min_by("root", F.xxhash64("root", F.lit(seed)))
+    return roots.groupBy("node").agg(lowest.alias("leader"), F.collect_set("root").alias("roots"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,8 +73,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         while not passes or not links.isEmpty():
             # A pass leaves stars around the lowest hashes, which a second one collapses.
             merged = keep(_contract(links, seed=len(passes) // 2))
-            passes.append(merged.where("root = leader").select("node", "leader"))
-            links = merged.where("root != leader").selectExpr("leader AS source", "root AS target")
+            passes.append(merged.select("node", "leader"))
+            others = F.explode(F.array_remove("roots", F.col("leader")))
+            links = merged.select("leader", others).toDF("source", "target")
         labels = passes.pop().withColumnRenamed("leader", "component")
         for leaders in reversed(passes):
             of_leaders = labels.withColumnRenamed("node", "leader")
