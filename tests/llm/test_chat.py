@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.chat import ChatTemplate, format_conversations
 from crashlens.llm.chat_audit import audit_conversations
+from crashlens.runtime import materialize
 from tests.llm.support import by_id
 from tests.support import rows_of
 
@@ -92,7 +93,8 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert audit_conversations(format_conversations(spark.createDataFrame([], SCHEMA))).isEmpty()
+    turns = materialize(spark.createDataFrame([], SCHEMA))
+    assert audit_conversations(format_conversations(turns)).isEmpty()
 
 
 @pytest.mark.parametrize("marker", ["#", "##", "<\\s>", "<s>", "s>x", "(<s>)"])

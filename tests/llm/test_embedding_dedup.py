@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.embedding_dedup import ProjectionPasses, near_duplicate_embeddings
 from crashlens.llm.queries import embedding_groups
 from crashlens.llm.sql import EMBEDDING_GROUPS
+from crashlens.runtime import materialize
 from tests.llm.support import lowest_reachable
 from tests.support import assert_same_rows, rows_of
 
@@ -61,7 +62,7 @@ def test_odd_rows_and_clashing_columns(spark):
         *((n, 0, n, True) for n in range(len(alone))),
         *((n, 4, 50, n == 50) for n in (50, 50, 60, 70, None)),
     ]
-    assert near_duplicate_embeddings(vectors.limit(0)).isEmpty()
+    assert near_duplicate_embeddings(materialize(vectors.limit(0))).isEmpty()
 
 
 def test_crowds_far_wider_than_the_window_lose_no_link(strained):

@@ -17,7 +17,7 @@ from crashlens.llm.simhash import near_duplicate_groups
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.token_shards import write_token_shards
 from crashlens.llm.tokenizer import Tokenizer
-from crashlens.runtime import scratch_folder
+from crashlens.runtime import materialize, scratch_folder
 from tests.llm.support import DOCUMENT_SCHEMA, prose
 from tests.support import rows_of
 
@@ -70,6 +70,12 @@ def odd(strained) -> DataFrame:
     return docs.select("*", *(F.lit("mine").alias(name) for name in WORKING_NAMES), tags)
 
 
+@pytest.fixture(scope="module")
+def empty(odd) -> DataFrame:
+    """A stored table without rows, which Spark cannot optimise away."""
+    return materialize(odd.limit(0))
+
+
 def assert_extras_survive(result: DataFrame, replaced: set[str] = frozenset()) -> None:
     names = [name for name in WORKING_NAMES if name not in replaced]
     assert rows_of(result.select(*names, "`meta.tags`.kind").distinct()) == [
@@ -79,12 +85,12 @@ def assert_extras_survive(result: DataFrame, replaced: set[str] = frozenset()) -
 
 
 @pytest.mark.parametrize("name", ROW_FOR_ROW)
-def test_every_row_gets_a_result(odd, corpus, name):
+def test_every_row_gets_a_result(odd, empty, corpus, name):
     result = ROW_FOR_ROW[name](odd, corpus)
     assert sorted(map(str, result.toArrow()["doc_id"])) == sorted(map(str, odd.toArrow()["doc_id"]))
     if "text" in result.columns:
         assert_extras_survive(result, {"Selected"} if name == "grade" else {"spans"})
-    assert ROW_FOR_ROW[name](odd.limit(0), corpus).collect() == []
+    assert ROW_FOR_ROW[name](empty, corpus).collect() == []
 
 
 def test_mixing_repeats_every_kind_of_row(odd):
@@ -98,7 +104,7 @@ def test_odd_documents_hold_no_leak(odd, corpus):
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
-def test_each_stage(odd, corpus, name, stage):
+def test_each_stage(odd, empty, corpus, name, stage):
     result = stage(corpus.spark, odd, corpus.folder)
     ids = result.toArrow()["doc_id"].to_pylist()
     if name == "near_duplicates":
@@ -108,4 +114,4 @@ def test_each_stage(odd, corpus, name, stage):
     if name != "token_shards":
         assert result.dtypes == odd.dtypes
         assert_extras_survive(result)
-    assert stage(corpus.spark, odd.limit(0), corpus.folder).collect() == []
+    assert stage(corpus.spark, empty, corpus.folder).collect() == []

@@ -80,3 +80,9 @@ def test_a_run_writes_the_mix_to_the_named_folder(spark, folder, after, library_
     assert in_order != sorted(in_order)
     for doc_id, _, ids in TokenShards(spark, str(tmp_path)).documents().collect():
         assert np.frombuffer(ids, "<u4").tolist() == [*library_ids(text_of(doc_id)), 0]
+
+
+def test_a_corpus_of_empty_tables_gives_no_tokens(spark, folder, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        Corpus(spark, folder).table(name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
