@@ -83,7 +83,8 @@ def load_batch(warehouse: StoredWarehouse, batch: FeedWarehouse, verify: bool =
     actions = [*in_parallel(store.spark, load, PARENTS), *in_parallel(store.spark, load, CHILDREN)]
     if verify:
         verify_keys(StoredWarehouse(store).tables())
-    store.commit()
+    # The batch may have made other keys hot, so readers must measure them again.
+    store.commit(hot_keys=[])
     return labelled_counts(
         union_all(actions),
         {"table_name": [table.name for table in TABLES]},

@@ -95,12 +95,12 @@ class Rebuild:
         in_parallel(source.spark, call, jobs)
 
     def finish(self, source: FeedWarehouse) -> StoredWarehouse:
-        """Complete all tables, verify their keys and publish them."""
+        """Complete all tables, verify their keys, and publish them with the hot keys found."""
         self.complete(source, PARENTS)
         self.complete(source, CHILDREN)
         verify_keys(StoredWarehouse(self.progress).tables())
         self._published.tables.update(self.progress.tables)
-        self._published.commit()
+        self._published.commit(hot_keys=source.hot_keys())
         return StoredWarehouse(self._published)
 
 

@@ -69,6 +69,10 @@ class Warehouse(ABC):
             self._skews.update({(table, name): skew for name, skew in zip(columns, skews)})
         return self._skews[table, column]
 
+    def hot_keys(self) -> list[tuple[str, str, Sequence]]:
+        """The table, column and hot values of each ``skew`` so far, to be stored with the tables."""
+        return [(table.name, column, skew.hot) for (table, column), skew in self._skews.items()]
+
     def register_views(self, tables: Sequence[Table] = TABLES) -> None:
         """Make tables reachable from ``spark.sql`` by name."""
         for table in tables:
@@ -139,6 +143,9 @@ class StoredWarehouse(Warehouse):
             raise FileNotFoundError(f"no warehouse is published in {store.root}: lacks {missing}")
         super().__init__(store.spark)
         self.store = store
+        tables = {table.name: table for table in TABLES}
+        for name, column, hot in store.notes.get("hot_keys", ()):
+            self._skews[tables[name], column] = Skew((column,), tuple(map(tuple, hot)))
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse_dir: str) -> StoredWarehouse:

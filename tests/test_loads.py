@@ -16,7 +16,7 @@ from crashlens.quality import keys
 from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse, StoredWarehouse
 from tests import golden
-from tests.support import records, rows_of, write_data, write_raw
+from tests.support import measured, records, rows_of, write_data, write_raw
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +137,16 @@ def test_resuming_after_a_file_was_replaced_loads_the_new_one(
     assert rows_of(load("NEW").table(model.REPORTS, [])) == [("NEW",)]
 
 
+def test_hot_keys_are_stored_so_that_readers_need_no_scan(strained, awkward_dir, tmp_path):
+    city = FeedWarehouse.open(strained, awkward_dir)
+    rebuild.build_warehouse(city, str(tmp_path))
+    stored = StoredWarehouse.open(strained, str(tmp_path))
+    with measured(strained) as work:
+        streets = stored.skew(model.REPORT_STREETS, model.STREET_ID)
+    assert streets.hot and streets == city.skew(model.REPORT_STREETS, model.STREET_ID)
+    assert work["rows_read"] == 0
+
+
 def test_broken_keys_are_found(built):
     tables = built.tables()
     tables[model.STREETS] = tables[model.STREETS].union(tables[model.STREETS].limit(1))
