@@ -161,14 +161,16 @@ class CoOccurrenceGraph:
             steps = keep(self._steps(origins))
             hubs = measure_skew(steps, ["place"])
             start = "struct(false AS is_crowd, node AS id) AS place", "BIGINT(NULL) AS via"
-            reached, hops = origins.selectExpr(*start, "0 AS hops"), 0
+            reached = origins.selectExpr(*start, "0 AS hops")
             levels = [reached]
-            while not reached.where(f"hops = {hops}").isEmpty():
-                for level in range(hops, hops + _LEVELS_PER_CUT):
+            # Hops count from the last cut, so every plan reuses the code compiled for the first.
+            while not reached.where("hops = 0").isEmpty():
+                for level in range(_LEVELS_PER_CUT):
                     reached = _follow(reached, steps, hubs, f"hops = {level}")
                     if self.crowds is not None:
                         reached = _follow(reached, steps, hubs, "false")
-                levels.append(keep(reached.where(f"hops > {hops}")))
-                hops += _LEVELS_PER_CUT
-                reached = levels[-1].where(f"hops >= {hops - 1}")
+                found, before = keep(reached.where("hops > 0")), _LEVELS_PER_CUT * len(levels[1:])
+                levels.append(found.withColumn("hops", F.col("hops") + before))
+                reached = found.withColumn("hops", F.col("hops") - _LEVELS_PER_CUT)
+                reached = reached.where("hops >= -1")
             return materialize(union_all(levels).selectExpr("place.id AS node", "via", "hops"))

@@ -171,11 +171,12 @@ def within_key_ranges(history: DataFrame, keys: DataFrame) -> DataFrame:
 
     No row whose key is in ``keys`` is dropped. An exact join must follow.
     """
-    if estimated_bytes(history) < PREFILTER_BYTES.get(history.sparkSession):
+    usable = [name for name, kind in keys.dtypes if kind in ("string", "int", "bigint")]
+    if not usable or estimated_bytes(history) < PREFILTER_BYTES.get(history.sparkSession):
         return history
     boxes = (
         reduce(and_, (F.col(name).between(*bounds) for name, bounds in box.items()))
-        for box in key_ranges(keys)
+        for box in key_ranges(keys.select(*usable))
     )
     return history.where(reduce(or_, boxes, F.lit(False)))
 

@@ -111,7 +111,7 @@ def people_with_times(numbers):
 
 
 def sightings(numbers):
-    """Three hundred accidents a day, in cells that come round every few days."""
+    """Three hundred accidents a day, in cells that recur every few days."""
     return numbers.selectExpr(
         "INT(id % 1000) AS cell_x",
         "0 AS cell_y",
