@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.columns import null_safe, pack, unpack, whole_text
 from crashlens.operators.joins import lookup_join
+from crashlens.operators.ordering import number_rows
 from crashlens.runtime import materialize
 
 
@@ -74,6 +75,25 @@ def repetition_rates(
     return sizes.withColumns({"share": share, "rate": rate})
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with its ``source`` key and a 64-bit ``draw`` of its own.
+
+    Rows that share an id may be equal, and would all draw alike. Those few are numbered first.
+    """
+    source, identity = null_safe(F.col("source")), null_safe(F.col("doc_id"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+    rows = pack(docs, source=source, identity=identity, draw=draw)
+    counts = docs.groupBy(identity.alias("identity")).count()
+    shared = materialize(counts.where("count > 1").drop("count"))
+    if shared.isEmpty():
+        return rows
+    # The input partition parts equal rows, of which there may be too many for one task.
+    repeats = lookup_join(rows.withColumn("lane", F.spark_partition_id()), shared, ["identity"])
+    numbered = number_rows(repeats, ["draw", "lane"])
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "position")).select(rows.columns)
+    return lookup_join(rows, shared, ["identity"], "left_anti").unionByName(redrawn)
+
+
 def mix_sources(
     docs: DataFrame, rates: DataFrame, seed: int = 0, with_keys: bool = True
 ) -> DataFrame:
@@ -85,16 +105,13 @@ def mix_sources(
     only if a count shows it to be small.
 
     A source without a rate is left out. Null ids, texts and sources are drawn like any others and
-    stay null. Rows equal in all three get the same count and keys. Other columns pass through,
-    except that those named like the two results are replaced. No rows in gives no rows out.
+    stay null, and each repeat of a row is drawn independently. Other columns pass through, except
+    that those named like the two results are replaced. No rows in gives no rows out.
     """
-    source = null_safe(F.col("source"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
-    lookup = rates.select(source.alias("source"), F.col("rate").cast("double"))
-    rated = lookup_join(pack(docs, source=source, draw=draw), lookup, ["source"])
+    lookup = rates.select(null_safe(F.col("source")).alias("source"), F.col("rate").cast("double"))
+    rated = lookup_join(_with_draws(docs, seed), lookup, ["source"])
     count = poisson_quantile(F.shiftrightunsigned("draw", 11) / 2.0**53, F.col("rate"))
     copies = rated.select("row", F.posexplode(F.array_repeat("draw", count)).alias("copy", "draw"))
     keyed = copies.select("row", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))
-    # The input partition parts equal rows, of which there may be too many for one task.
-    shuffled = keyed.withColumn("lane", F.spark_partition_id()).orderBy("shuffle_key", "lane")
+    shuffled = keyed.orderBy("shuffle_key")
     return unpack(shuffled, "copy", "shuffle_key") if with_keys else unpack(shuffled)

@@ -85,6 +85,17 @@ def test_only_the_seed_changes_the_mix(strained, mixed):
     assert mix_sources(docs, rates, seed=1).take(100) != mixed[:100]
 
 
+def test_repeats_of_one_row_are_drawn_independently(spark, strained):
+    def mix(session, partitions):
+        docs = corpus(session, partitions).withColumn("doc_id", F.expr("greatest(doc_id, 9999)"))
+        return mix_sources(docs, repetition_rates(docs, epochs=1.5)).collect()
+
+    rows = mix(spark, 4)
+    assert sum(row.doc_id == 9_999 for row in rows) == pytest.approx(15_000, rel=0.03)
+    assert sum(row.doc_id == 9_999 for row in rows[:3_000]) == pytest.approx(1_000, rel=0.1)
+    assert mix(strained, 11) == rows
+
+
 def test_the_query_runs_no_python_and_shuffles_texts_once(spark, sample_dir, sample_texts):
     mix = source_mix(spark, sample_dir)
     plan = plan_of(mix)
