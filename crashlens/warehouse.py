@@ -70,7 +70,7 @@ class Warehouse(ABC):
         return self._skews[table, column]
 
     def hot_keys(self) -> list[tuple[str, str, Sequence]]:
-        """The table, column and hot values of each ``skew`` so far, to be stored with the tables."""
+        """The table, column and hot values of each ``skew`` so far, to store with the tables."""
         return [(table.name, column, skew.hot) for (table, column), skew in self._skews.items()]
 
     def register_views(self, tables: Sequence[Table] = TABLES) -> None:
