@@ -1,7 +1,9 @@
 """From raw documents to token shards that are ready for training.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns of ``documents``. To run them all:
+All but the last return the columns that they were given, whatever their names, with values and
+nulls unchanged. Texts are read whole, a null one as empty, and no documents in gives none out.
+To run all stages:
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_SHARD_FOLDER
 """
@@ -26,22 +28,35 @@ SHARD_DIR_SETTING = "spark.crashlens.tokenShardDir"
 
 
 def keep_clean_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the labelled documents, takes for junk or toxic."""
+    """Drop what a classifier, fitted to the labelled documents, takes for junk or toxic.
+
+    Only the text decides, so repeats share their fate. Without usable labels everything stays.
+    """
     return select_documents(docs, Corpus(spark, sf_dir).quality_model(), CLEAN_PROSE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies keep the document with the smallest id."""
+    """Of exact and near copies keep the document with the smallest id.
+
+    Null ids come last, and a digest of the row settles ties. Of identical rows one stays, and the
+    texts without words form one group.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the corpus's benchmark."""
+    """Drop the documents that hold an item of the corpus's benchmark.
+
+    Only the text decides. Empty texts and the repeats of a clean document all stay.
+    """
     return decontaminate(docs, Corpus(spark, sf_dir).benchmark_items())
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch. The copies of a repeated document keep its id."""
+    """Draw one shuffled epoch. The copies of a repeated document keep its id.
+
+    Null is a source like any other, and every row is drawn on its own, also if it is a repeat.
+    """
     rates = repetition_rates(docs, temperature=MIX_TEMPERATURE)
     return mix_sources(docs, rates, with_keys=False)
 
@@ -50,7 +65,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Write shards, and list each document that they hold with its place and checksum.
 
     The documents are not sorted again, which would undo the shuffle. The shards go to the new
-    folder that the session's ``SHARD_DIR_SETTING`` names, or else to scratch space.
+    folder that the session's ``SHARD_DIR_SETTING`` names, or else to scratch space. Every row
+    is written, with or without an id, and an empty text as the end id alone.
     """
     folder = spark.conf.get(SHARD_DIR_SETTING, None) or scratch_folder(spark, "token-shards")
     return write_token_shards(docs, Tokenizer.load(TOKENIZER_FILE), folder, order_by=()).checksums()

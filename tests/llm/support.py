@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Hashable, Iterable, Sequence
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENT_SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -13,6 +14,12 @@ _SYLLABLES = "ka lo mi nu pe ré sa ti vo wü ban dor fel gun his jor".split()
 _COMMON_WORDS = "the of and to in a is that".split()
 
 
+def examples(count: int) -> settings:
+    """Settings for a property test that runs alike every time, however busy the machine is."""
+    patient = {"deadline": None, "suppress_health_check": [HealthCheck.too_slow]}
+    return settings(max_examples=count, derandomize=True, **patient)
+
+
 def prose(seed: Hashable, words: int) -> str:
     """Invented words with common ones between them, in sentences. Equal seeds give equal texts."""
     draw = random.Random(str(seed))

@@ -10,14 +10,14 @@ from graphlib import CycleError
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crashlens.llm.personal_data import PERSONAL_DATA, named_entities
 from crashlens.llm.queries import personal_data_spans
 from crashlens.llm.sanitisation import Policy, sanitise
 from crashlens.llm.spans import detect
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, documents, examples, prose
 
 
 def passes_luhn(digits: str) -> bool:
@@ -71,7 +71,7 @@ def test_hand_worked_spans(text, spans):
 PIECES = [*"a_@.-+( é09", "255", "256", "1.2.3", "@b.c", "4111111111111111", "+1202555", "0000"]
 
 
-@settings(deadline=None, max_examples=2_000)
+@examples(2_000)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_the_fast_patterns_match_the_plain_ones(text):
     assert detected(text) == plain_spans(text)

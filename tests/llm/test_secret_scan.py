@@ -11,14 +11,14 @@ from base64 import b64encode, urlsafe_b64encode
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crashlens.llm.key_formats import is_private_key
 from crashlens.llm.queries import secret_spans
 from crashlens.llm.secret_scan import CONFIRMED_SECRETS, PLAIN_SECRETS, redact_secrets
 from crashlens.llm.spans import detect
-from tests.llm.support import by_id, documents, plan_of
+from tests.llm.support import by_id, documents, examples, plan_of
 
 NOISE = random.Random(1).randbytes(600)
 
@@ -122,7 +122,7 @@ def test_a_token_needs_a_header_whose_algorithm_fits_its_signature():
         assert found(token(header, 32)) == []
 
 
-@settings(deadline=None, max_examples=500)
+@examples(500)
 @given(st.sampled_from(list(KEYS.values())), st.integers(0, 60), st.binary(max_size=4))
 def test_damaged_keys_never_raise(key, place, damage):
     assert is_private_key(key[:place] + damage + key[place + 1 :]) in (True, False)
@@ -131,7 +131,7 @@ def test_damaged_keys_never_raise(key, place, damage):
 PIECES = [*" :='\"x-", "ToKen", "apikey", "ſecret", "abcdef", "0123456789ab", "AKIA", "ABCDEFGH"]
 
 
-@settings(deadline=None, max_examples=2_000)
+@examples(2_000)
 @given(st.lists(st.sampled_from(PIECES), max_size=20).map("".join))
 def test_the_fast_patterns_match_the_plain_ones(text):
     assert found(text, PLAIN_SECRETS) == plain_spans(text)

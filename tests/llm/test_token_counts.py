@@ -7,13 +7,13 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crashlens.llm.queries import token_counts
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.tokenizer import Tokenizer
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, examples, prose
 from tests.support import rows_of
 
 PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,7é×語😀́\0s", "'ll", "word", "<|endoftext|>"]
@@ -30,7 +30,7 @@ def encode(tokenizer):
     return tokenizer.encoder()
 
 
-@settings(deadline=None, max_examples=1_000)
+@examples(1_000)
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
 def test_encoding_distinct_pieces_gives_the_ids_of_whole_texts(encode, library_ids, texts):
     assert encoded(encode, texts) == list(map(library_ids, texts))

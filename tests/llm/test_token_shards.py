@@ -6,14 +6,14 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from crashlens.llm.queries import token_shard_contents
 from crashlens.llm.token_shards import TokenShards, write_token_shards
 from crashlens.llm.wavelet import WaveletMatrix
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, examples, prose
 from tests.support import rows_of
 
 TEXTS = [None, "<|endoftext|>!", *(prose(number, number * 3) for number in range(120))]
@@ -28,7 +28,7 @@ def assert_answers_like_the_array(ids: np.ndarray, wanted: list[int]) -> None:
         assert np.array_equal(matrix.occurrences(token_id), np.flatnonzero(ids == token_id))
 
 
-@settings(deadline=None)
+@examples(200)
 @given(st.lists(st.integers(0, 9) | st.integers(0, 70_000), min_size=1, max_size=200))
 def test_access_rank_and_select_on_short_sequences(ids):
     assert_answers_like_the_array(np.array(ids, np.int32), [*ids[:5], 3, 70_001])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from crashlens.llm.arrays import regrouped, text_slices
 from crashlens.llm.words import FOLDED_WORD, fold, split_words
+from tests.llm.support import examples
 
 
 def words_of(texts: pa.Array) -> list[list[str]]:
@@ -20,7 +21,7 @@ def test_words_are_lower_cased_runs_of_letters_and_digits():
     assert words_of(texts) == [["él", "dijo", "año", "2", "ok"], [], ["end"], ["start", "x"]]
 
 
-@settings(deadline=None)
+@examples(200)
 @given(st.lists(st.text(), min_size=1, max_size=5))
 def test_folding_keeps_positions_and_splitting_matches_the_pattern(texts):
     folded = fold(pa.array(texts)).to_pylist()
