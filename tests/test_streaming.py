@@ -8,11 +8,14 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crashlens.functions.times import time_literal
 from crashlens.model import LOCATION_FEED, PEOPLE, PEOPLE_FEED, REPORT_FEED, VEHICLE_FEED
+from crashlens.plans import parking
 from crashlens.runtime import PREFILTER_BYTES
 from crashlens.sources.store import TableStore
 from crashlens.streaming import aggregates, alerts, bursts, ingest, lethality, sql
 from crashlens.streaming.runner import stream_feed
+from crashlens.warehouse import FeedWarehouse
 from tests.support import (
     assert_matches_sql,
     export_line,
@@ -121,9 +124,29 @@ def sightings(numbers):
     )
 
 
+def reports_with_children(numbers):
+    def staged(feed):
+        given = {"numero_boletim": "'R' || id", "data_hora_boletim": "NULL"}
+        columns = (f"CAST({given.get(n, 1)} AS {kind}) AS {n}" for n, kind in feed.types.items())
+        return numbers.selectExpr(*columns)
+
+    return staged
+
+
+def load_next_year(store, staged):
+    year = 2020 + store.version
+    arrival = {"received_at": time_literal(datetime(year, 6, 1))}
+    feeds = FeedWarehouse(store.spark, lambda feed: staged(feed).withColumns(arrival))
+    parking.load_year(store, feeds, year)
+
+
 @pytest.mark.parametrize(
     ("apply", "rows"),
-    [(lethality.apply_deliveries, people_with_times), (bursts.apply_sightings, sightings)],
+    [
+        (lethality.apply_deliveries, people_with_times),
+        (bursts.apply_sightings, sightings),
+        (load_next_year, reports_with_children),
+    ],
 )
 def test_a_recent_batch_reads_no_more_of_a_tenfold_history(strained, tmp_path, apply, rows):
     session = strained.newSession()
