@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -19,6 +20,7 @@ from crashlens.llm.arrays import classify_bytes, offsets_of, string_bytes, strin
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _PIECES_PER_CALL = 256
+_REMEMBERED_BYTES = 12 * 2**20
 
 # Why a byte-level token must end between two characters: a space follows something visible, or
 # something other than a letter follows a letter.
@@ -50,7 +52,8 @@ class _PieceEncoder:
     """Gives the ids of whole texts, but sends each distinct word through the tokenizer only once.
 
     A byte-level BPE never merges across the boundaries of its split pattern. Texts are cut at
-    places that are certain to be such boundaries, and the pieces' ids are put back together.
+    places that are certain to be such boundaries, and the pieces' ids are put back together. The
+    pieces met most recently, ``remembered_bytes`` of them at most, are kept from call to call.
     """
 
     @staticmethod
@@ -69,8 +72,9 @@ class _PieceEncoder:
             and all(token.content.isascii() for token in added)
         )
 
-    def __init__(self, model: tokenizers.Tokenizer):
-        self._model = model
+    def __init__(self, model: tokenizers.Tokenizer, remembered_bytes: int):
+        self._model, self._remembered_bytes = model, remembered_bytes
+        self._known, self._known_ids = pa.array([], pa.utf8()), pa.array([], pa.list_(pa.int32()))
         vocabulary = model.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -102,13 +106,29 @@ class _PieceEncoder:
         first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.ListArray.from_arrays(first_ids, ids)
 
+    def _recall_or_encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces, which then move to the front of those remembered."""
+        places = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        sources = np.full(len(pieces), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        (new,) = np.nonzero(sources < 0)
+        sources[new] = len(self._known) + np.arange(len(new))
+        encoded = [self._encode_distinct(pieces.take(new))] if len(new) else []
+        ids = pa.concat_arrays([self._known_ids, *encoded]).take(sources)
+
+        known = pa.concat_arrays([pieces, self._known.filter(places < 0)])
+        known_ids = pa.concat_arrays([ids, self._known_ids.filter(places < 0)])
+        fitting = np.searchsorted(np.cumsum(pc.binary_length(known)), self._remembered_bytes)
+        self._known, self._known_ids = known[:fitting], known_ids[:fitting]
+        return ids
+
     def __call__(self, texts: pa.Array) -> Tokens:
         data, offsets = string_bytes(texts)
         cuts = self._boundaries(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts).astype(np.int32)
         pieces = strings_from(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        encoded = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
         first_ids = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets.astype(np.int32))]
         return Tokens(encoded.values.to_numpy(), first_ids.astype(np.int64))
 
@@ -132,10 +152,11 @@ class Tokenizer(NamedTuple):
         release = f"{self.library} {version(self.library)}\n".encode()
         return hashlib.sha256(release + self.content).hexdigest()
 
-    def encoder(self) -> Encoder:
+    def encoder(self, remembered_bytes: int = _REMEMBERED_BYTES) -> Encoder:
         """Build the encoder, once per task. It adds no special ids, and neither cuts nor pads.
 
         A special token's string inside a text is treated as the library does by default.
+        ``remembered_bytes`` bounds the words whose ids are reused and never changes a result.
         """
         if self.library == "sentencepiece":
             encode = sentencepiece.SentencePieceProcessor(model_proto=self.content).encode
@@ -146,5 +167,5 @@ class Tokenizer(NamedTuple):
         model.no_truncation()
         model.no_padding()
         if _PieceEncoder.suits(model):
-            return _PieceEncoder(model)
+            return _PieceEncoder(model, remembered_bytes)
         return lambda texts: _encode_whole(model, texts)

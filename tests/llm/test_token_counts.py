@@ -36,6 +36,15 @@ def test_encoding_distinct_pieces_gives_the_ids_of_whole_texts(encode, library_i
     assert encoded(encode, texts) == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 2**20])
+def test_words_that_are_remembered_or_forgotten_keep_their_ids(
+    tokenizer, library_ids, remembered_bytes
+):
+    encode = tokenizer.encoder(remembered_bytes)
+    for texts in (TEXTS, [prose(2, 30)], [""], TEXTS, TEXTS, [prose(3, 500), "語" * 1_000]):
+        assert encoded(encode, texts) == list(map(library_ids, texts))
+
+
 def test_other_kinds_of_tokenizer_encode_as_their_libraries_do():
     pieces, words = Tokenizer.load("piece_bpe_32k.model"), Tokenizer.load("word_bpe_49k.json")
     processor = sentencepiece.SentencePieceProcessor(model_proto=pieces.content)
@@ -65,6 +74,7 @@ def test_only_distinct_misses_are_appended(request, session, tokenizer, library_
     assert entries_after(["one text"] * 200 + ["One text", None, ""]) == 3
     assert entries_after(["", "one text"]) == 3
     assert entries_after(["one text", "añother", "añother"]) == 4
+    assert entries_after(["One text", "new", "newer", "newest", "newest"]) == 7
 
 
 def test_stored_counts_are_used_but_not_across_tokenizers(spark, tokenizer, tmp_path):
