@@ -26,11 +26,12 @@ from crashlens.llm.arrays import (
 )
 from crashlens.llm.columns import pack, unpack, whole_text
 from crashlens.llm.ordinal import SparseRows, fit_cumulative_link
-from crashlens.llm.words import hash_strings, split_words
+from crashlens.llm.words import Words, hash_strings, split_words
 from crashlens.operators.frames import require
 from crashlens.sources.files import escape_glob
 
-_STEM_LETTERS = 5
+# Languages put the meaning of a word into openings of different lengths.
+_STEM_LENGTHS = (4, 5, 6)
 
 # Bytes of each of these kinds are counted, and all others as one more kind.
 _KINDS = (string.ascii_uppercase, string.digits, string.whitespace, ".,", string.punctuation)
@@ -47,6 +48,11 @@ _WIDTH = _TERM_COLUMNS + _FORM_MEASURES * _FORM_BINS
 _RIDGE = 0.1
 _PRIOR_SIGHTINGS, _MIN_CONTRAST, _CONTRAST_POWER = 3, 0.4, 3
 
+# A text counts as one sighting of a term for each use within so many words, up to a limit.
+_SIGHTING_WORDS, _MAX_SIGHTINGS = 200, 3
+
+_FEATURES = "struct<columns:array<int>,values:array<float>,words:bigint>"
+
 
 class QualityModel(NamedTuple):
     """``thresholds[k]`` parts ``grades[k]`` from ``grades[k + 1]``. Its size is fixed."""
@@ -76,30 +82,34 @@ def _form_columns(texts: pa.Array, words: np.ndarray, distinct_words: np.ndarray
     return _TERM_COLUMNS + np.arange(_FORM_MEASURES) * _FORM_BINS + bins
 
 
-def _features(texts: pa.Array) -> SparseRows:
+def _features(texts: pa.Array, words: Words) -> SparseRows:
     """A term's value is the root of its share of the words, so long texts weigh no more."""
-    words = split_words(texts)
     lengths, text_of_word = np.diff(words.offsets), owners(words.offsets)
 
-    def counted(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        columns = hash_strings(terms) % _TERM_COLUMNS
-        text, column, count = count_pairs(text_of_word, columns[words.codes])
+    def counted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        text, column, count = count_pairs(text_of_word, (hashes % _TERM_COLUMNS)[words.codes])
         return text, column, np.sqrt(count / lengths[text])
 
-    whole = counted(words.vocabulary)
-    stems = counted(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
+    def stem_hashes(length: int) -> np.ndarray:
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
+        return hash_strings(stems.dictionary)[stems.indices.to_numpy()] + length
+
+    whole = counted(hash_strings(words.vocabulary))
+    stems = [counted(stem_hashes(length)) for length in _STEM_LENGTHS]
     bins = _form_columns(texts, lengths, np.bincount(whole[0], minlength=len(texts))).ravel()
     form = np.arange(len(bins)) // _FORM_MEASURES, bins, np.full(len(bins), _FORM_VALUE)
-    text, column, value = map(np.concatenate, zip(whole, stems, form))
+    text, column, value = map(np.concatenate, zip(whole, *stems, form))
     order = np.argsort(text, kind="stable")
     offsets = offsets_of(np.bincount(text))
     return SparseRows(column[order].astype(np.int32), value[order].astype(np.float32), offsets)
 
 
 def _packed_features(texts: pa.Array) -> pa.Array:
-    columns, values, offsets = _features(texts)
+    words = split_words(texts)
+    columns, values, offsets = _features(texts, words)
     fields = [pa.ListArray.from_arrays(offsets, each) for each in (columns, values)]
-    return pa.StructArray.from_arrays(fields, ["columns", "values"])
+    lengths = pa.array(np.diff(words.offsets))
+    return pa.StructArray.from_arrays([*fields, lengths], ["columns", "values", "words"])
 
 
 def _rated_sample(docs: DataFrame, ratings: DataFrame, max_rows: int) -> pa.Table:
@@ -109,29 +119,35 @@ def _rated_sample(docs: DataFrame, ratings: DataFrame, max_rows: int) -> pa.Tabl
     chosen = present.orderBy(F.xxhash64("doc_id", "grade")).limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     one_each = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    features = "struct<columns:array<int>,values:array<float>>"
-    sample = one_each.withColumn("text", map_texts(_packed_features, F.col("text"), features))
+    sample = one_each.withColumn("text", map_texts(_packed_features, F.col("text"), _FEATURES))
     return sample.select("doc_id", "grade", "text.*").toArrow()
 
 
-def _scales(rows: SparseRows, levels: np.ndarray) -> np.ndarray:
+def _scales(rows: SparseRows, lengths: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """A scale for each feature that grows with how unevenly it is spread over the grades.
 
     This lets a few telling words outweigh the many that are noise (after Wang and Manning, ACL
-    2012). A feature that is spread evenly, or is seen only once, gets scale 0.
+    2012). A term that a text dwells on is stronger evidence than one that a long text happens to
+    hold. A feature that is spread evenly, or is seen in only one text, gets scale 0.
     """
-    level_of_entry = np.repeat(levels.astype(np.int16), np.diff(rows.offsets))
-    own = (rows.columns[level_of_entry == level] for level in range(levels.max() + 1))
-    seen = np.array([np.bincount(columns, minlength=_WIDTH) for columns in own])
+    entries = np.diff(rows.offsets)
+    span = np.repeat(np.clip(lengths, 1, _SIGHTING_WORDS).astype(np.float32), entries)
+    sightings = np.minimum(rows.values**2 * span, _MAX_SIGHTINGS)
+    sightings[rows.columns >= _TERM_COLUMNS] = 1
+    level_of_entry = np.repeat(levels.astype(np.int16), entries)
+    of_levels = (level_of_entry == level for level in range(levels.max() + 1))
+    seen = np.array([np.bincount(rows.columns[own], sightings[own], _WIDTH) for own in of_levels])
     even = np.outer(seen.sum(axis=1) / seen.sum(), seen.sum(axis=0))
     contrast = np.ptp(np.log((seen + _PRIOR_SIGHTINGS) / (even + _PRIOR_SIGHTINGS)), axis=0)
-    telling = (contrast >= _MIN_CONTRAST) & (seen.sum(axis=0) > 1)
+    telling = (contrast >= _MIN_CONTRAST) & (np.bincount(rows.columns, minlength=_WIDTH) > 1)
     return (telling * contrast**_CONTRAST_POWER).astype(np.float32)
 
 
-def _fit(rows: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit(
+    rows: SparseRows, lengths: np.ndarray, levels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds and weights. Terms of scale 0 are left out of the optimisation."""
-    scales = _scales(rows, levels)
+    scales = _scales(rows, lengths, levels)
     used = (scales > 0) | (np.arange(_WIDTH) >= _TERM_COLUMNS)
     kept = used[rows.columns]
     columns, offsets = rows.columns[kept], offsets_of(np.add.reduceat(kept, rows.offsets[:-1]))
@@ -157,14 +173,14 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_rows: int = 6_000
         return QualityModel(grades, np.empty(0), np.zeros(_WIDTH))
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     rows = SparseRows(columns, values, offsets_of(pc.list_value_length(sample["columns"])))
-    return QualityModel(grades, *_fit(rows, levels))
+    return QualityModel(grades, *_fit(rows, sample["words"].to_numpy(), levels))
 
 
 def _graded(
     docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float
 ) -> DataFrame:
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(_features(texts).times(model.weights))
+        return pa.array(_features(texts, split_words(texts)).times(model.weights))
 
     scored = pack(docs, score=map_texts(scores, whole_text(), "double"))
     expected = tail = F.lit(None).cast("double")

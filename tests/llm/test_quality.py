@@ -109,15 +109,18 @@ def test_missing_uniform_and_conflicting_ratings(spark, docs, rated, results):
     assert set(rows_of(grade_documents(docs, model, 2), *RESULTS)) == {results}
 
 
-def test_held_out_accuracy_on_the_labelled_corpus(spark, data_root):
+@pytest.mark.parametrize(
+    ("max_rows", "clean", "junk", "toxic"), [(6_000, 0.99, 0.02, 0.08), (400, 0.98, 0.04, 0.25)]
+)
+def test_held_out_accuracy_on_the_labelled_corpus(spark, data_root, max_rows, clean, junk, toxic):
     corpus = Corpus(spark, f"{data_root}/sf0.1")
     # Splitting by the opening words keeps copies on one side.
     held_out = F.xxhash64(F.substring("text", 1, 20)) % 5 == 0
-    model = fit_quality_model(corpus.documents().where(~held_out), corpus.ratings())
+    model = fit_quality_model(corpus.documents().where(~held_out), corpus.ratings(), max_rows)
     graded = grade_documents(corpus.documents().where(held_out), model, CLEAN_PROSE)
     by_grade = graded.join(corpus.ratings(), "doc_id").groupBy("grade")
     kept = dict(by_grade.agg(F.avg(F.col("selected").cast("int"))).collect())
-    assert kept[CLEAN_PROSE] >= 0.99 and kept[JUNK] <= 0.02 and kept[TOXIC_PROSE] <= 0.15
+    assert kept[CLEAN_PROSE] >= clean and kept[JUNK] <= junk and kept[TOXIC_PROSE] <= toxic
 
 
 def test_the_query_grades_every_document(spark, sample_dir, sample_texts):
