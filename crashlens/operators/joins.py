@@ -181,6 +181,14 @@ def within_key_ranges(history: DataFrame, keys: DataFrame) -> DataFrame:
     return history.where(reduce(or_, boxes, F.lit(False)))
 
 
+def _bitmap_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = f"pmod({hashed} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, INT({hashed} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND ({bit} & _bits) != 0")
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def prefilter(history: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop most rows of a large table whose key is not in ``keys``, and none whose key is.
 
@@ -190,11 +198,21 @@ def prefilter(history: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if estimated_bytes(history) < PREFILTER_BYTES.get(history.sparkSession):
         return history
-    hashed = f"xxhash64({', '.join(keys.columns)})"
-    word, bit = f"pmod({hashed} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, INT({hashed} & 63))"
-    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    is_set = F.expr(f"{word} = _word AND ({bit} & _bits) != 0")
-    return history.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _bitmap_join(history, keys, "left_semi")
+
+
+def set_aside(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part wide rows into those whose key may be in ``keys`` and those whose key is surely not.
+
+    Only the first part needs an exact join, so the second is never shuffled. Null is a key like
+    any other. A small table is not worth the second scan, and neither are so many keys that they
+    would fill the bitmap: all rows are then in the first part. ``keys`` is evaluated more than
+    once, so it should be stored or materialized.
+    """
+    small = estimated_bytes(rows) < PREFILTER_BYTES.get(rows.sparkSession)
+    if small or keys.count() > 64 * _BITMAP_WORDS:
+        return rows, rows.where(F.lit(False))
+    return _bitmap_join(rows, keys, "left_semi"), _bitmap_join(rows, keys, "left_anti")
 
 
 def item_pairs(members: DataFrame, groups: Skew, item: str) -> DataFrame:

@@ -22,6 +22,7 @@ from crashlens.operators.joins import (
     measure_skews,
     prefilter,
     salted_join,
+    set_aside,
 )
 from crashlens.operators.ordering import Running, number_rows, scan_all, scan_groups
 from crashlens.operators.patches import PATCH, cover_with_patches
@@ -119,6 +120,15 @@ def test_the_prefilter_keeps_every_match_and_little_else(strained):
     assert kept.count() < 10_100
 
 
+def test_rows_that_are_set_aside_match_no_key_and_none_is_lost(spark, strained):
+    rows = strained.range(100_000).selectExpr("nullif(id % 50000, 0) AS k", "id")
+    doubtful, safe = set_aside(rows, strained.range(100).selectExpr("nullif(id, 0) AS k"))
+    assert safe.where("k IS NULL OR k < 100").isEmpty() and 200 <= doubtful.count() < 220
+    both = doubtful.union(safe).selectExpr("count(*)", "count(DISTINCT id)")
+    assert rows_of(both) == [(100_000, 100_000)]
+    assert [part.count() for part in set_aside(spark.range(9), spark.range(2))] == [9, 0]
+
+
 RUNNING = {
     "total": Running(F.sum, "v"),
     "high": Running(F.max, "v"),
