@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.arrays import regrouped
 from crashlens.llm.columns import digest, whole_text
 from crashlens.llm.tokenizer import Tokenizer
-from crashlens.operators.joins import measure_skew, prefilter, salted_join
+from crashlens.operators.joins import measure_skew, prefilter, salted_join, set_aside
 from crashlens.runtime import materialize, temporary_tables
 from crashlens.sources.files import FileSystem, escape_glob
 
@@ -39,10 +39,22 @@ def _stored_counts(folder: str, wanted: DataFrame) -> DataFrame:
     return prefilter(entries, wanted).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 
 
-def _one_text_each(texts: DataFrame, misses: DataFrame, missing_share: float) -> DataFrame:
-    """Copies drop out before the shuffle. So do cached texts, if they are worth a filter."""
-    candidates = prefilter(texts, misses) if missing_share < 0.5 else texts
-    return candidates.dropDuplicates(["content"]).join(misses.hint("merge"), "content")
+def _distinct_misses(texts: DataFrame, looked_up: DataFrame, missing_share: float) -> DataFrame:
+    """One text for each digest without a count. Few texts are shuffled to find them.
+
+    With a warm cache most texts are dropped during the scan. With a cold one most are neither
+    cached nor copied, and are encoded where they are read.
+    """
+    misses = looked_up.where("n_tokens IS NULL").select("content")
+
+    def exactly(candidates: DataFrame) -> DataFrame:
+        return candidates.dropDuplicates(["content"]).join(misses.hint("merge"), "content")
+
+    if missing_share < 0.5:
+        return exactly(prefilter(texts, misses))
+    cached_or_copied = looked_up.where("n_tokens IS NOT NULL OR count > 1").select("content")
+    doubtful, unique = set_aside(texts, cached_or_copied)
+    return unique.unionByName(exactly(doubtful))
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataFrame:
@@ -64,11 +76,10 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     wanted = rows.select("content")
     with temporary_tables(spark) as keep:
         known = _stored_counts(folder, wanted).hint("merge")
-        looked_up = keep(wanted.distinct().join(known, "content", "left"))
+        looked_up = keep(wanted.groupBy("content").count().join(known, "content", "left"))
         (missing_share,) = looked_up.selectExpr("avg(INT(n_tokens IS NULL))").first()
         if missing_share:
-            misses = looked_up.where("n_tokens IS NULL").select("content")
-            unseen = _one_text_each(texts.drop("doc_id"), misses, missing_share)
+            unseen = _distinct_misses(texts.drop("doc_id"), looked_up, missing_share)
             unseen.mapInArrow(partial(_count, tokenizer), _ENTRY).write.parquet(folder, "append")
     counts = materialize(_stored_counts(folder, wanted))
     counted = salted_join(rows, counts, measure_skew(rows, ["content"]))
