@@ -12,18 +12,15 @@ It is then replaced by its first generalisation that passes the same test, or el
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from graphlib import TopologicalSorter
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
@@ -33,23 +30,22 @@ from crashlens.llm.columns import pack, whole_text
 from crashlens.llm.personal_data import PERSONAL_DATA
 from crashlens.llm.spans import REDACTION, Detector, Span, by_start, detect, redactions
 from crashlens.llm.words import FOLDED_WORD, fold, split_words
-from crashlens.operators.joins import lookup_join, measure_skew, prefilter, salted_join
+from crashlens.operators.joins import measure_skew, prefilter, salted_join
 from crashlens.runtime import Keep, materialize, temporary_tables
 
-_MENTION = pa.schema(
-    {"document": "int64", "entity": "int64", "context": "int64", "terms": pa.list_(pa.utf8())}
+_PROFILE = pa.schema(
+    {"document": "int64", "entities": pa.list_(pa.int64()), "terms": pa.list_(pa.utf8())}
 )
 _LAYOUT_CHARACTERS = re.compile("[ ()-]")
 _COUNTED_BYTES = 8 * 2**20
-_MENTIONS_PER_BATCH = 2_000
 
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how strictly.
 
-    ``detectors`` find the entities. A term and an entity occur together in a document if at most
-    ``context_words`` words part them. The pair must be seen in ``min_documents`` documents, and not
+    ``detectors`` find the entities. A term and an entity occur together if a document holds both,
+    however far apart. The pair must be seen in ``min_documents`` documents, and not
     always amid the same words: among copies of one passage every rare word looks revealing.
     At ``strictness`` 1 only terms that always come with the entity go; higher values take more.
     ``broader`` maps lower-case terms to more general ones. Past its end a term is generalised to
@@ -58,7 +54,6 @@ class Policy:
 
     detectors: Sequence[Detector] = PERSONAL_DATA
     strictness: float = 1.5
-    context_words: int = 25
     min_documents: int = 2
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_length: int = 3
@@ -107,28 +102,22 @@ def _has_entity(policy: Policy, texts: pa.Array) -> pa.Array:
     return pa.array(map(bool, detect(texts, policy.detectors)), pa.bool_())
 
 
-def _mentions_in(scanned: _Scanned, policy: Policy) -> Iterator[dict]:
-    """Each entity of a text with the terms near it, their generalisations, and a hash of these."""
-    words, near = scanned.other_words(), defaultdict(set)
+def _profile(scanned: _Scanned, policy: Policy) -> dict:
+    """The hashes of a text's entities, and all of its terms with their generalisations."""
+    entities = set()
     for span in scanned.entities:
-        at = bisect_left(words, span.start, key=re.Match.start)
-        around = words[max(at - policy.context_words, 0) : at + policy.context_words]
         value = _LAYOUT_CHARACTERS.sub("", scanned.text[span.start : span.end].lower())
-        near[f"{span.kind}:{value}"].update(word[0] for word in around)
-    for entity, context in near.items():
-        terms = sorted({form for word in context for form in policy.ladder(word)})
-        yield {"entity": _short_hash(entity), "context": _short_hash(*terms), "terms": terms}
-
-
-def _mentions(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    mentions = (
-        {"document": document, **mention}
-        for batch in regrouped(batches, SLICE_BYTES)
-        for document, scanned in zip(batch["document"], _scan(batch["text"], policy))
-        for mention in _mentions_in(scanned, policy)
-    )
-    for rows in batched(mentions, _MENTIONS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(rows), _MENTION)
+        entities.add(_short_hash(f"{span.kind}:{value}"))
+    words = {word[0] for word in scanned.other_words()}
+    terms = {form for word in words for form in policy.ladder(word)}
+    return {"entities": sorted(entities), "terms": sorted(terms)}
+
+
+def _profiles(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in regrouped(batches, SLICE_BYTES):
+        texts = zip(batch["document"].to_pylist(), _scan(batch["text"], policy))
+        rows = [{"document": document, **_profile(scanned, policy)} for document, scanned in texts]
+        yield pa.RecordBatch.from_pylist(rows, _PROFILE)
 
 
 def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,31 +152,52 @@ def _supported(rows: DataFrame, policy: Policy, *key: str) -> DataFrame:
     return totals.where(f"varied AND documents >= {policy.min_documents}").drop("varied")
 
 
-def _revealing_pairs(docs: DataFrame, pairs: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
-    """Those ``pairs`` whose ``term``, judged by the whole corpus, discloses its ``entity``."""
+def _join(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    return salted_join(rows, lookup.hint("merge"), measure_skew(rows, key), how)
+
+
+def _cohorts(profiles: DataFrame, keep: Keep) -> DataFrame:
+    """Each ``cohort`` of entities in each ``document``, and the documents ``with_entity``.
+
+    Entities that stand in the very same documents are revealed by the same terms. They are tested
+    as one cohort, so a long list of addresses costs no more pairs than a single address.
+    """
+    mentions = profiles.selectExpr("document", "explode(entities) AS entity")
+    spread = mentions.groupBy("entity").agg(
+        F.expr("bit_xor(xxhash64(document)) AS cohort"), F.expr("count(*) AS with_entity")
+    )
+    return keep(_join(mentions, keep(spread), "entity").drop("entity").distinct())
+
+
+def _held_terms(docs: DataFrame, profiles: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
+    """Each ``term`` of each profiled ``document``, and how many ``docs`` are ``with_term``."""
+    held = profiles.selectExpr("document", "xxhash64(terms) AS context", "explode(terms) AS term")
     count_terms = partial(_count_terms, policy)
     counts = docs.select("text").mapInArrow(count_terms, "term STRING, documents BIGINT")
-    wanted = prefilter(counts, pairs.select("term"))
+    wanted = prefilter(counts, held.select("term"))
     frequencies = keep(wanted.groupBy("term").agg(F.sum("documents").alias("with_term")))
-    information = F.log2(docs.count() / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("documents") / F.col("with_term"))
-    measured = salted_join(pairs, frequencies, measure_skew(pairs, ["term"]))
-    return measured.where((disclosed > 0) & (disclosed >= information / policy.strictness))
+    return _join(held, frequencies, "term")
+
+
+def _discloses(together: Column, total: int, policy: Policy) -> Column:
+    """Whether a term reveals an entity, if they are ``together`` in so many of ``total`` texts."""
+    information = F.log2(total / F.col("with_entity"))
+    disclosed = information + F.log2(together / F.col("with_term"))
+    return (disclosed > 0) & (disclosed >= information / policy.strictness)
 
 
 def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """Per exposed ``document``, the ``terms`` that reveal an entity they stand near in it."""
+    """Per exposed ``document``, the ``terms`` in it that reveal one of its entities."""
     with temporary_tables(docs.sparkSession) as keep:
-        mentions = keep(exposed.mapInArrow(partial(_mentions, policy), from_arrow_schema(_MENTION)))
-        # An entity without support is part of no supported pair. That rules out most of them.
-        recurring = keep(_supported(mentions, policy, "entity").toDF("entity", "with_entity"))
-        contexts = keep(lookup_join(mentions, recurring, ["entity"]))
-        nearby = contexts.selectExpr("* EXCEPT (terms)", "explode(terms) AS term")
-        pairs = keep(_supported(nearby, policy, "entity", "with_entity", "term"))
-        if not pairs.isEmpty():
-            pairs = _revealing_pairs(docs, pairs, policy, keep)
-        pair = F.xxhash64("entity", "term").alias("pair")
-        exposing = lookup_join(nearby.select("*", pair), keep(pairs.select(pair)), ["pair"])
+        total = docs.count()
+        profiles = keep(exposed.mapInArrow(partial(_profiles, policy), from_arrow_schema(_PROFILE)))
+        held, cohorts = _held_terms(docs, profiles, policy, keep), _cohorts(profiles, keep)
+        # No pair is more frequent than its rarer part, so this bound loses no revealing one.
+        possible = _discloses(F.least("with_entity", "with_term"), total, policy)
+        pairs = keep(held.join(cohorts.hint("merge"), "document").where(possible))
+        counted = _supported(pairs, policy, "cohort", "term", "with_entity", "with_term")
+        revealing = counted.where(_discloses(F.col("documents"), total, policy))
+        exposing = _join(pairs, keep(revealing.select("cohort", "term")), "cohort", "term")
         return materialize(exposing.groupBy("document").agg(F.collect_set("term").alias("terms")))
 
 
@@ -196,8 +206,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Returns every row, with ``text`` rewritten and ``spans``: the kind, start and end of each
     change in the original text, and its mask. Kinds are those of the detectors, then
-    ``generalised`` and ``removed``. A term that reveals an entity it stands near is treated
-    throughout that document. Documents without an entity are neither changed nor shuffled; the
+    ``generalised`` and ``removed``. A term that reveals an entity is treated throughout every
+    document that holds both. Documents without an entity are neither changed nor shuffled; the
     others wait in the shared scratch folder, unmasked, until the application ends.
 
     A null text becomes empty. Repeated rows all count as documents and are all returned. Other

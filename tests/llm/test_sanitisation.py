@@ -119,6 +119,18 @@ def test_the_threshold_is_the_information_content_over_the_strictness(spark, cor
         assert rows[71].text == texts[71]
 
 
+def test_a_name_is_revealing_however_far_it_stands_from_the_address(spark, corpus):
+    letters = [f"Zorblax {prose(('letter', n), 200)} ann@example.org" for n in range(3)]
+    rows = by_id(sanitise(documents(spark, letters + corpus[3:])))
+    assert [tuple(rows[n].spans[0]) for n in range(3)] == [("removed", 0, 7, "")] * 3
+
+
+def test_a_revealing_term_is_treated_in_every_document_that_holds_its_entity(spark, corpus):
+    letter = f"Zorblax {prose('letter', 200)} ann@example.org"
+    rows = by_id(sanitise(documents(spark, [letter, *corpus])))
+    assert not any("Zorblax" in row.text for row in rows.values())
+
+
 def test_copies_of_one_document_are_no_evidence(spark, corpus):
     rows = by_id(sanitise(documents(spark, [corpus[0]] * 5 + corpus[3:])))
     assert [span.kind for span in rows[0].spans] == ["email"]
