@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, JASIST 2016).
 
 Masking an address is not enough if the words around it give it away. With probabilities taken over
-all documents, an entity c carries IC(c) = -log p(c) bits, and a term t discloses
+all distinct texts, an entity c carries IC(c) = -log p(c) bits, and a term t discloses
 PMI(c; t) = log p(c, t) / (p(c) p(t)) of them. The term is too revealing once
 
     PMI(c; t) >= IC(c) / strictness.
@@ -26,15 +26,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from crashlens.llm.arrays import SLICE_BYTES, count_pairs, map_texts, owners, regrouped, text_slices
-from crashlens.llm.columns import pack, whole_text
+from crashlens.llm.columns import digest, pack, whole_text
 from crashlens.llm.personal_data import PERSONAL_DATA
 from crashlens.llm.spans import REDACTION, Detector, Span, by_start, detect, redactions
 from crashlens.llm.words import FOLDED_WORD, fold, split_words
-from crashlens.operators.joins import measure_skew, prefilter, salted_join
+from crashlens.operators.joins import measure_skew, prefilter, salted_join, set_aside
 from crashlens.runtime import Keep, materialize, temporary_tables
 
 _PROFILE = pa.schema(
-    {"document": "int64", "entities": pa.list_(pa.int64()), "terms": pa.list_(pa.utf8())}
+    {"content": "binary", "entities": pa.list_(pa.int64()), "terms": pa.list_(pa.utf8())}
 )
 _LAYOUT_CHARACTERS = re.compile("[ ()-]")
 _COUNTED_BYTES = 8 * 2**20
@@ -45,8 +45,9 @@ class Policy:
     """What is protected, and how strictly.
 
     ``detectors`` find the entities. A term and an entity occur together if a document holds both,
-    however far apart. The pair must be seen in ``min_documents`` documents, and not
-    always amid the same words: among copies of one passage every rare word looks revealing.
+    however far apart. Every entity is tested, and exact copies of a text count once. A pair seen
+    in fewer than ``min_documents`` texts may be chance, so its term is taken to stand in
+    ``smoothing`` more texts without the entity; it is revealing if it passes even so.
     At ``strictness`` 1 only terms that always come with the entity go; higher values take more.
     ``broader`` maps lower-case terms to more general ones. Past its end a term is generalised to
     its first ``stem_length`` letters and a star.
@@ -57,10 +58,13 @@ class Policy:
     min_documents: int = 2
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_length: int = 3
+    smoothing: float = 4.0
 
     def __post_init__(self) -> None:
         if self.strictness < 1:
             raise ValueError("strictness must be at least 1")
+        if self.smoothing < 0:
+            raise ValueError("smoothing must not be negative")
         if any(term.endswith("*") for term in self.broader):
             raise ValueError("a stem has no broader term")
         TopologicalSorter({term: [wider] for term, wider in self.broader.items()}).prepare()
@@ -115,8 +119,8 @@ def _profile(scanned: _Scanned, policy: Policy) -> dict:
 
 def _profiles(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regrouped(batches, SLICE_BYTES):
-        texts = zip(batch["document"].to_pylist(), _scan(batch["text"], policy))
-        rows = [{"document": document, **_profile(scanned, policy)} for document, scanned in texts]
+        texts = zip(batch["content"].to_pylist(), _scan(batch["text"], policy))
+        rows = [{"content": content, **_profile(scanned, policy)} for content, scanned in texts]
         yield pa.RecordBatch.from_pylist(rows, _PROFILE)
 
 
@@ -145,11 +149,12 @@ def _sanitised(policy: Policy, texts: pa.Array, revealing: pa.Array) -> pa.Array
     return redactions(texts, list(map(all_spans, _scan(texts, policy), revealing)))
 
 
-def _supported(rows: DataFrame, policy: Policy, *key: str) -> DataFrame:
-    """The keys with enough evidence, and their ``documents``. Map tasks total a hot key first."""
-    varied = F.expr("min(context) < max(context) AS varied")
-    totals = rows.groupBy(*key).agg(F.count("*").alias("documents"), varied)
-    return totals.where(f"varied AND documents >= {policy.min_documents}").drop("varied")
+def _distinct_texts(docs: DataFrame, keep: Keep) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. Texts that surely have no copy are not shuffled."""
+    texts = docs.select(digest(F.col("text")).alias("content"), "text")
+    copies = keep(texts.groupBy("content").count())
+    copied, single = set_aside(texts, copies.where("count > 1").select("content"))
+    return single.select("text").union(copied.select("text").distinct()), copies.count()
 
 
 def _join(rows: DataFrame, lookup: DataFrame, *key: str, how: str = "inner") -> DataFrame:
@@ -169,11 +174,11 @@ def _cohorts(profiles: DataFrame, keep: Keep) -> DataFrame:
     return keep(_join(mentions, keep(spread), "entity").drop("entity").distinct())
 
 
-def _held_terms(docs: DataFrame, profiles: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
-    """Each ``term`` of each profiled ``document``, and how many ``docs`` are ``with_term``."""
-    held = profiles.selectExpr("document", "xxhash64(terms) AS context", "explode(terms) AS term")
+def _held_terms(texts: DataFrame, profiles: DataFrame, policy: Policy, keep: Keep) -> DataFrame:
+    """Each ``term`` of each profiled ``document``, and how many ``texts`` are ``with_term``."""
+    held = profiles.selectExpr("document", "explode(terms) AS term")
     count_terms = partial(_count_terms, policy)
-    counts = docs.select("text").mapInArrow(count_terms, "term STRING, documents BIGINT")
+    counts = texts.mapInArrow(count_terms, "term STRING, documents BIGINT")
     wanted = prefilter(counts, held.select("term"))
     frequencies = keep(wanted.groupBy("term").agg(F.sum("documents").alias("with_term")))
     return _join(held, frequencies, "term")
@@ -182,23 +187,28 @@ def _held_terms(docs: DataFrame, profiles: DataFrame, policy: Policy, keep: Keep
 def _discloses(together: Column, total: int, policy: Policy) -> Column:
     """Whether a term reveals an entity, if they are ``together`` in so many of ``total`` texts."""
     information = F.log2(total / F.col("with_entity"))
-    disclosed = information + F.log2(together / F.col("with_term"))
+    unseen = F.when(together < policy.min_documents, policy.smoothing).otherwise(0)
+    disclosed = information + F.log2(together / (F.col("with_term") + unseen))
     return (disclosed > 0) & (disclosed >= information / policy.strictness)
 
 
 def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    """Per exposed ``document``, the ``terms`` in it that reveal one of its entities."""
+    """Per exposed ``content``, the ``terms`` in it that reveal one of its entities."""
     with temporary_tables(docs.sparkSession) as keep:
-        total = docs.count()
-        profiles = keep(exposed.mapInArrow(partial(_profiles, policy), from_arrow_schema(_PROFILE)))
-        held, cohorts = _held_terms(docs, profiles, policy, keep), _cohorts(profiles, keep)
+        texts, total = _distinct_texts(docs, keep)
+        profile = partial(_profiles, policy)
+        profiles = exposed.distinct().mapInArrow(profile, from_arrow_schema(_PROFILE))
+        profiles = keep(profiles.withColumn("document", F.monotonically_increasing_id()))
+        held, cohorts = _held_terms(texts, profiles, policy, keep), _cohorts(profiles, keep)
         # No pair is more frequent than its rarer part, so this bound loses no revealing one.
         possible = _discloses(F.least("with_entity", "with_term"), total, policy)
         pairs = keep(held.join(cohorts.hint("merge"), "document").where(possible))
-        counted = _supported(pairs, policy, "cohort", "term", "with_entity", "with_term")
-        revealing = counted.where(_discloses(F.col("documents"), total, policy))
+        counted = pairs.groupBy("cohort", "term", "with_entity", "with_term").count()
+        revealing = counted.where(_discloses(F.col("count"), total, policy))
         exposing = _join(pairs, keep(revealing.select("cohort", "term")), "cohort", "term")
-        return materialize(exposing.groupBy("document").agg(F.collect_set("term").alias("terms")))
+        terms = exposing.groupBy("document").agg(F.collect_set("term").alias("terms"))
+        named = profiles.select("document", "content").join(terms.hint("merge"), "document")
+        return materialize(named.drop("document"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -207,24 +217,25 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Returns every row, with ``text`` rewritten and ``spans``: the kind, start and end of each
     change in the original text, and its mask. Kinds are those of the detectors, then
     ``generalised`` and ``removed``. A term that reveals an entity is treated throughout every
-    document that holds both. Documents without an entity are neither changed nor shuffled; the
-    others wait in the shared scratch folder, unmasked, until the application ends.
+    document that holds both. Documents without an entity are not changed, and in a large table
+    are shuffled only if they may have a copy; the others wait in the shared scratch folder,
+    unmasked, until the application ends.
 
-    A null text becomes empty. Repeated rows all count as documents and are all returned. Other
+    A null text becomes empty. Rows of equal text count as one document and are all returned. Other
     columns pass through, null or not, except that one named ``spans`` is replaced. No rows in
     gives no rows out.
     """
     docs = docs.drop("spans").withColumn("text", whole_text())
     has_entity = map_texts(partial(_has_entity, policy), F.col("text"), "boolean")
-    exposed = materialize(pack(docs.where(has_entity), document=F.monotonically_increasing_id()))
-    terms = _revealing_terms(docs, exposed.select("document", "row.text"), policy)
+    exposed = materialize(pack(docs.where(has_entity), content=digest(F.col("text"))))
+    terms = _revealing_terms(docs, exposed.select("content", "row.text"), policy)
 
     @F.arrow_udf(REDACTION)
     def rewrite(texts: pa.Array, revealing: pa.Array) -> pa.Array:
         parts = text_slices(texts)
         return pa.concat_arrays([_sanitised(policy, texts[at], revealing[at]) for at in parts])
 
-    joined = exposed.join(terms.hint("merge"), "document", "left")
+    joined = _join(exposed, terms, "content", how="left")
     rewritten = joined.select("row", rewrite("row.text", "terms").alias("new"))
     row = F.col("row").withField("text", F.col("new.text")).withField("spans", F.col("new.spans"))
     changed = rewritten.select(row.alias("row")).select("row.*")

@@ -136,6 +136,21 @@ def test_copies_of_one_document_are_no_evidence(spark, corpus):
     assert [span.kind for span in rows[0].spans] == ["email"]
 
 
+def test_a_name_in_a_long_signature_shared_by_different_letters_is_revealing(spark, corpus):
+    signature = f"{prose('greeting', 30)} Zorblax ann@example.org {prose('footer', 30)}"
+    letters = [f"{prose(('letter', n), 40)} {signature}" for n in range(3)]
+    rows = by_id(sanitise(documents(spark, letters + corpus[3:])))
+    assert not any("Zorblax" in row.text for row in rows.values())
+
+
+@pytest.mark.parametrize(("session", "copies"), [("spark", 1), ("strained", 60)])
+def test_an_entity_of_a_single_text_is_tested_and_copies_count_once(request, session, copies):
+    letters = ["Zorblax of the clinic: ann@example.org"] * copies
+    others = ["Zorblax again"] * copies + [f"{prose(n, 9)} of the clinic" for n in range(400)]
+    rows = by_id(sanitise(documents(request.getfixturevalue(session), letters + others)))
+    assert [rows[n].text for n in sorted(rows)] == [" of the clinic: [EMAIL]"] * copies + others
+
+
 def test_listed_entities_and_a_taxonomy(spark):
     cases = [f"{prose(('case', n), 3)} Blue Fever needs zantrex" for n in range(2)]
     others = [f"{prose(n, 20)} needs aspirin" for n in range(40)]
