@@ -4,6 +4,10 @@ A pass gives every vector the signs of 64 random projections, sorts the vectors
 compares each with the next ``window``. Pairs whose cosine passes are united over all passes. Only
 short sketches are sorted; a vector itself joins a pass only if some sketch near it is similar.
 
+Where vectors share a direction, many share their leading bits, and a window reaches less far. So
+every pass measures each vector's chance of meeting a partner, and those whose chances do not yet
+add up to the wanted recall get further passes among themselves.
+
 In a crowd of near-copies a window cannot see all of a vector's partners, and the pairs would be
 too many to list. There a pass only connects the vectors. Their links are then counted exactly,
 with no window and without making a row of any pair.
@@ -25,7 +29,8 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.groups import linked_groups
 from crashlens.operators.components import merge_linked
-from crashlens.operators.joins import measure_skew, prefilter, salted_join
+from crashlens.operators.frames import union_all
+from crashlens.operators.joins import lookup_join, measure_skew, prefilter, salted_join
 from crashlens.operators.ordering import number_rows
 from crashlens.runtime import Keep, materialize, temporary_tables
 
@@ -37,6 +42,9 @@ _CROWD_LINKS = 8
 # Real embeddings fill the signatures unevenly, so a window covers less than its share of them.
 _SPARE_BITS = 2
 
+# Further passes come in sweeps of at most this many, and there are as many sweeps as it takes.
+_SWEEP_PASSES = 64
+
 # A sketch is this many signatures. Two are similar unless they differ in more bits than a pair at
 # the threshold would, by this many standard deviations.
 _SKETCH_WORDS, _SKETCH_MARGIN = 4, 5
@@ -47,7 +55,9 @@ class ProjectionPasses:
     """Vectors link at a cosine of ``threshold`` or more, in double precision.
 
     There are enough passes to find a pair that is right at the threshold with about the
-    probability ``recall``, whatever the number of vectors. Closer pairs are found more surely.
+    probability ``recall``, whatever the number of vectors and however unevenly they are spread.
+    Closer pairs are found more surely. The chance is measured for every pair with an end outside
+    the crowds that fill whole windows; between two such crowds it is estimated by ``passes``.
     """
 
     threshold: float = 0.93
@@ -63,15 +73,23 @@ class ProjectionPasses:
     def block_rows(self) -> int:
         return self.window * _WINDOWS_PER_BLOCK
 
+    @property
+    def differing(self) -> float:
+        """The chance that a pair at the threshold differs in one bit."""
+        return math.acos(self.threshold) / math.pi
+
     @property
     def max_sketch_distance(self) -> float:
-        bits, differing = 64 * _SKETCH_WORDS, math.acos(self.threshold) / math.pi
+        bits, differing = 64 * _SKETCH_WORDS, self.differing
         return bits * differing + _SKETCH_MARGIN * math.sqrt(bits * differing * (1 - differing))
 
     def passes(self, vectors: int) -> int:
-        """A pair meets if it agrees on the leading bits that tell one window from the others."""
+        """The passes to begin with, which are enough for nearly evenly spread vectors.
+
+        A pair meets if it agrees on the leading bits that tell one window from the others.
+        """
         bits = math.log2(max(vectors / self.window, 1)) + _SPARE_BITS
-        meeting = (1 - math.acos(self.threshold) / math.pi) ** bits
+        meeting = (1 - self.differing) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-meeting))
 
 
@@ -82,7 +100,7 @@ def _unit_rows(embeddings: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _signatures(embedding: Column, passes: int, seed: int) -> Column:
+def _signatures(embedding: Column, first: int, passes: int, seed: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def project(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
@@ -90,7 +108,7 @@ def _signatures(embedding: Column, passes: int, seed: int) -> Column:
         for length in np.unique(lengths):
             rows = _unit_rows(embeddings.filter(lengths == length))
             for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((length, 64))
+                planes = np.random.default_rng([seed, first + number]).standard_normal((length, 64))
                 signatures[lengths == length, number] = np.packbits(rows @ planes > 0).view(">i8")
         return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1) * passes, signatures.ravel())
 
@@ -114,21 +132,86 @@ def _with_similar_neighbour(
         yield batch.select(["node", "pass", "position"]).filter(needed)
 
 
-def _sorted_passes(points: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:
-    """Each ``node`` with its ``position`` in every ``pass`` in which it may have a link."""
-    (largest,) = points.groupBy("space").count().agg(F.max("count")).first()
-    count = method.passes(largest or 1)
-    signatures = _signatures(F.col("embedding"), _SKETCH_WORDS + count, method.seed)
+def _sweep(
+    points: DataFrame, first: int, count: int, method: ProjectionPasses, keep: Keep
+) -> DataFrame:
+    """Each ``node`` with its ``position`` in ``count`` passes, numbered from ``first``."""
+    signatures = _signatures(F.col("embedding"), first, _SKETCH_WORDS + count, method.seed)
     hashed = points.select("node", "space", F.xxhash64("embedding"), signatures)
     passes = keep(hashed.toDF("node", "space", "tie", "signatures")).selectExpr(
         "* EXCEPT (signatures)",
         f"slice(signatures, -{_SKETCH_WORDS}, {_SKETCH_WORDS}) AS sketch",
         f"posexplode(slice(signatures, 1, {count})) AS (pass, signature)",
     )
-    placed = number_rows(passes, ["pass", "space", "signature", "tie"], keep)
-    sketches = placed.select("node", "pass", "position", "sketch")
-    screen = partial(_with_similar_neighbour, method)
-    return keep(sketches.mapInArrow(screen, "node BIGINT, pass INT, position BIGINT"))
+    numbered = passes.withColumn("pass", F.col("pass") + first)
+    return number_rows(numbered, ["pass", "space", "signature", "tie"], keep)
+
+
+def _coverage(placed: DataFrame, count: int, method: ProjectionPasses) -> DataFrame:
+    """Per ``node``, the ``gain`` of ``count`` passes: -log of the chance of missing a partner.
+
+    A partner is surely in the window if it shares more leading bits with the node than the first
+    row beyond the window does, on either side. A node is ``immersed`` if that row is mostly a
+    near-copy of it. A node whose window once held all of its space missed nothing, and has no row.
+    """
+    own = placed.selectExpr("position", "pass", "space", "struct(node, signature, sketch) AS own")
+    beyond = own.withColumn("position", F.col("position") - method.window - 1)
+    beyond = beyond.withColumnRenamed("own", "far").hint("merge")
+    bits = "65 - length(bin(own.signature ^ far.signature))"
+    words = (f"bit_count(own.sketch[{n}] ^ far.sketch[{n}])" for n in range(_SKETCH_WORDS))
+    sides = own.join(beyond, ["position", "pass", "space"]).selectExpr(
+        "pass",
+        f"IF(own.signature = far.signature, 0, pow({1 - method.differing}D, {bits})) AS meeting",
+        f"{' + '.join(words)} <= {64 * _SKETCH_WORDS * method.differing}D AS near_copy",
+        "explode(array(own.node, far.node)) AS node",
+    )
+    by_pass = sides.repartition("node").groupBy("node", "pass")
+    windows = by_pass.agg(F.expr("min(meeting) AS meeting"), F.expr("any(near_copy) AS near_copy"))
+    totals = windows.groupBy("node").agg(
+        F.expr("count(*) AS passes"),
+        F.expr("-sum(log1p(-meeting)) AS gain"),
+        F.expr("2 * count_if(near_copy) > count(*) AS immersed"),
+    )
+    return totals.where(F.col("passes") == count).drop("passes")
+
+
+def _sweeps(points: DataFrame, method: ProjectionPasses, keep: Keep) -> Iterator[DataFrame]:
+    """Sorted passes, until every vector has met each of its partners with the wanted chance.
+
+    A pair is served once either end is, so only vectors that still fall short are sorted again.
+    Those immersed in a crowd, which no pass would split, stay for as long as others look for them.
+    """
+    (largest,) = points.groupBy("space").count().agg(F.max("count")).first()
+    wanted = F.lit(-math.log1p(-method.recall))
+    waiting = points.select("node", "space", "embedding", wanted.alias("lack"))
+    first, count = 0, method.passes(largest or 1)
+    while True:
+        yield (placed := _sweep(waiting, first, count, method, keep))
+        if (largest or 0) <= method.window + 1:
+            return
+        measured = waiting.join(_coverage(placed, count, method).hint("merge"), "node")
+        short = keep(measured.withColumn("lack", F.expr("lack - gain")).where("lack > 0"))
+        needed = f"least({count} * try_divide(lack, gain), {_SWEEP_PASSES})"
+        spaces = short.groupBy("space").agg(
+            F.expr("count(*) AS vectors"),
+            F.expr(f"percentile_approx({needed}, 0.99) FILTER (WHERE NOT immersed) AS needed"),
+        )
+        spaces = keep(spaces.where("vectors > 1 AND needed IS NOT NULL"))
+        largest, further = spaces.agg(F.max("vectors"), F.max("needed")).first()
+        if largest is None:
+            return
+        waiting = lookup_join(short.drop("gain", "immersed"), spaces.select("space"), ["space"])
+        first += count + _SKETCH_WORDS
+        count = 1 if largest <= method.window + 1 else max(math.ceil(further), method.passes(1))
+
+
+def _sorted_passes(points: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:
+    """Each ``node`` with its ``position`` in every ``pass`` in which it may have a link."""
+    screen, schema = partial(_with_similar_neighbour, method), "node LONG, pass INT, position LONG"
+    return union_all(
+        keep(placed.select("node", "pass", "position", "sketch").mapInArrow(screen, schema))
+        for placed in _sweeps(points, method, keep)
+    )
 
 
 def _window_links(points: DataFrame, method: ProjectionPasses, keep: Keep) -> DataFrame:

@@ -89,6 +89,28 @@ def test_recall_holds_for_pairs_close_to_the_threshold(spark):
     assert found.sum() / true.sum() >= 0.98
 
 
+@pytest.mark.parametrize("evenly_spread", [0, 6_000])
+def test_recall_holds_in_a_large_label_with_a_common_direction(spark, evenly_spread):
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    def turned(rows: np.ndarray, cosine: float) -> np.ndarray:
+        aside = draw.standard_normal(rows.shape)
+        aside -= rows * (aside * rows).sum(axis=1, keepdims=True)
+        return cosine * rows + math.sqrt(1 - cosine**2) * unit(aside)
+
+    draw = np.random.default_rng(4)
+    cone = turned(unit(np.ones((9_000 - evenly_spread, 64))), math.sqrt(0.8))
+    spread = unit(draw.standard_normal((evenly_spread, 64)))
+    vectors = np.vstack([cone, turned(cone[:1_000], 0.931), spread])
+    true = np.hstack([(part @ vectors.T >= 0.93).sum(axis=1) - 1 for part in np.split(vectors, 10)])
+    frame = spark.createDataFrame(table_of(vectors, np.zeros(len(vectors), np.int32)))
+    rows = rows_of(near_duplicate_embeddings(frame, ProjectionPasses(window=32)))
+    found = np.array([n_links for _, n_links, _, _ in rows])
+    assert true.sum() >= 2_000 and np.all(found <= true)
+    assert found.sum() / true.sum() >= 0.98
+
+
 def test_passes_grow_with_the_number_of_vectors():
     assert list(map(ProjectionPasses().passes, (1, 10**4, 10**6, 10**9))) == [4, 10, 25, 95]
     with pytest.raises(ValueError):
