@@ -2,8 +2,9 @@
 
 Spark weighs the terms of the test items with BM25. Terms are pairs of neighbouring words: single
 words would retrieve every passage on an item's subject. Each passage of each document is then a
-query against that index, and all items above their threshold are retrieved and verified. The index
-goes to the documents in blocks of measured size, so the corpus is scanned and never shuffled.
+query against that index, and all items above their threshold are retrieved and verified. Tasks
+build the index in blocks of measured size and store them in the shared scratch folder. The tasks
+that scan the documents each load one block from there, so the corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -12,9 +13,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +29,8 @@ from crashlens.llm.wand import BlockMaxIndex
 from crashlens.llm.words import gram_hashes, split_words
 from crashlens.operators.frames import union_all
 from crashlens.operators.joins import lookup_join, measure_skew, salted_join
-from crashlens.runtime import materialize, temporary_tables
+from crashlens.runtime import materialize, scratch_folder, temporary_tables
+from crashlens.sources.files import escape_glob
 
 _K1, _B = 1.2, 0.75
 _TERM_WORDS, _VERIFIED_WORDS = 2, 3
@@ -148,7 +154,23 @@ class _ItemBlock:
         }
 
 
-def _search_block(block: _ItemBlock, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_block(search: LeakSearch, items: pa.Table, postings: pa.Table) -> pa.Table:
+    """A block in numbered pieces, so that no stored row is large."""
+    data = cloudpickle.dumps(_ItemBlock(search, items, postings))
+    pieces = [data[start : start + SLICE_BYTES] for start in range(0, len(data), SLICE_BYTES)]
+    block = pa.repeat(items["block"][0], len(pieces))
+    return pa.table({"block": block, "piece": range(len(pieces)), "data": pieces})
+
+
+def _load_block(folder: str) -> _ItemBlock:
+    """Read a stored block in a task. Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
+    files, path = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
+    pieces = pq.read_table(path, filesystem=files, partitioning=None).sort_by("piece")
+    return cloudpickle.loads(b"".join(pieces["data"].to_pylist()))
+
+
+def _search_block(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = _load_block(folder)
     for batch in regrouped(batches, SLICE_BYTES):
         if leaks := block.leaks(batch["text"]):
             keys = batch["key"].take([text for text, _ in leaks])
@@ -191,8 +213,14 @@ def _postings(items: DataFrame, search: LeakSearch) -> DataFrame:
     return weighed.select("item", "term", "bm25", threshold.alias("threshold"))
 
 
-def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[_ItemBlock]:
-    """Blocks that each exceed ``block_words`` by less than their longest item."""
+def _store_blocks(items: DataFrame, search: LeakSearch) -> list[str]:
+    """The folders of blocks that each exceed ``block_words`` by less than their longest item."""
+
+    def build(own_items: pa.Table, own_postings: pa.Table) -> pa.Table:
+        return _build_block(search, own_items, own_postings)
+
+    folder = scratch_folder(items.sparkSession, "item-index")
+    schema = "block BIGINT, piece BIGINT, data BINARY"
     with temporary_tables(items.sparkSession) as keep:
         hashed = keep(_hashed_items(items)).where("size(terms) > 0")
         postings = keep(_postings(hashed, search))
@@ -201,15 +229,22 @@ def _item_blocks(items: DataFrame, search: LeakSearch) -> Iterator[_ItemBlock]:
             block = F.pmod(F.xxhash64("item"), F.lit(blocks))
             if hashed.groupBy(block).agg(too_large.alias("full")).where("full").isEmpty():
                 break
-        for number in range(blocks):
-            own = (table.where(block == number) for table in (hashed.drop("terms"), postings))
-            yield _ItemBlock(search, *(table.toArrow() for table in own))
+        own_items, own_postings = (
+            table.withColumn("block", block).groupBy("block")
+            for table in (hashed.drop("terms"), postings)
+        )
+        built = own_items.cogroup(own_postings).applyInArrow(build, schema)
+        built.write.parquet(folder, partitionBy="block")
+    stored = items.sparkSession.read.schema(schema).parquet(escape_glob(folder))
+    return sorted({unquote(file).rpartition("/")[0] for file in stored.inputFiles()})
 
 
 def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     schema = f"""key {texts.schema["key"].dataType.simpleString()}, item_id BIGINT,
         shared_words BIGINT, question_overlap DOUBLE, answer_overlap DOUBLE, bm25 DOUBLE"""
-    blocks = _item_blocks(items, search)
+    blocks = _store_blocks(items, search)
+    if not blocks:
+        return texts.sparkSession.createDataFrame([], schema)
     return union_all(texts.mapInArrow(partial(_search_block, block), schema) for block in blocks)
 
 
@@ -223,6 +258,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     of fewer than two words has no term and is never found. Repeated items count once, while
     repeated documents are each reported. Null ids are reported as null, and other columns are
     ignored. Without documents or without items there are no rows.
+
+    The index stays in the shared scratch folder until the application ends. Tasks open it with
+    ``pyarrow.fs``, so that folder must be one that Arrow can reach: a mount, HDFS or S3.
     """
     texts = docs.select(F.col("doc_id").alias("key"), whole_text().alias("text"))
     return _leaks(texts, items, search).withColumnRenamed("key", "doc_id")

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from crashlens.llm.decontamination import LeakSearch, decontaminate, find_leaks
@@ -87,6 +88,24 @@ def test_an_item_is_found_at_every_offset_but_not_across_two_documents(spark):
     assert rows_of(leaks, *MEASURES) == expected
 
 
+def test_the_index_is_neither_collected_nor_sent_with_the_plan(spark, monkeypatch, tmp_path):
+    def measured(serializer: CloudPickleSerializer, value: object) -> bytes:
+        sizes.append(len(data := dumps(serializer, value)))
+        return data
+
+    sizes, dumps = [], CloudPickleSerializer.dumps
+    monkeypatch.setattr("crashlens.runtime.shared_root", lambda _: f"{tmp_path}/shared 100%")
+    rows = [(n, prose(("many", n), 40), None) for n in range(500)]
+    docs = documents(spark, [within(question) for _, question, _ in rows[::10]])
+    items = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", measured)
+    monkeypatch.setattr(type(items), "toArrow", lambda _: pytest.fail("a table was collected"))
+    leaks = find_leaks(docs, items, LeakSearch(block_words=8_000))
+    assert rows_of(leaks, "doc_id", "item_id") == [(n, 10 * n) for n in range(50)]
+    # Code travels with a task, but less than the word hashes of a single block would take.
+    assert max(sizes) < 8 * 8_000
+
+
 def test_odd_items(spark):
     question = prose("odd", 12)
     odd = [(1, None, None), (2, "", "..."), (3, "the", None), *[(None, question, "Paris")] * 2]
