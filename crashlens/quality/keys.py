@@ -1,7 +1,8 @@
 """Primary- and foreign-key audits. Parquet enforces no keys, so loads run these before publishing.
 
 Each audit stacks all its tables and aggregates them together. There is no join for a hot key to
-unbalance, and the number of stages does not grow with the number of tables.
+unbalance, and the number of stages does not grow with the number of tables. A task holds all its
+keys in memory, so compute the audit of a large warehouse within ``small_tasks``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.model import CODED_COLUMNS, FOREIGN_KEYS, TABLES, ForeignKey, Table
 from crashlens.operators.frames import labelled_counts, stack_values, union_all
-from crashlens.runtime import in_parallel
+from crashlens.runtime import in_parallel, small_tasks
 
 
 class IntegrityError(RuntimeError):
@@ -85,6 +86,7 @@ def verify_keys(tables: Mapping[Table, DataFrame]) -> None:
         lambda: audit_foreign_keys(tables, tables).where("orphan_rows > 0"),
     ]
     spark = tables[TABLES[0]].sparkSession
-    findings = in_parallel(spark, lambda audit: audit().collect(), audits)
+    with small_tasks(*tables.values()):
+        findings = in_parallel(spark, lambda audit: audit().collect(), audits)
     if violations := [row.asDict() for rows in findings for row in rows]:
         raise IntegrityError(f"broken keys: {violations}")

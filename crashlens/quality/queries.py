@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.model import FEEDS, REPORT_FEED, TABLES
 from crashlens.operators.frames import union_all
 from crashlens.quality import conflicts, duplicates, feeds, files, keys
-from crashlens.runtime import in_parallel, materialize, scratch_folder
+from crashlens.runtime import in_parallel, materialize_in_small_tasks, scratch_folder
 from crashlens.sources.archive import read_archive, restore_folder
 from crashlens.sources.exports import stage_exports
 from crashlens.sources.feeds import read_delivered
@@ -90,7 +90,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_layer(spark: SparkSession, **audits: Callable[[], DataFrame]) -> DataFrame:
     def run(layer: str) -> DataFrame:
-        return materialize(audits[layer]().selectExpr(f"'{layer}' AS layer", "*"))
+        return materialize_in_small_tasks(audits[layer]().selectExpr(f"'{layer}' AS layer", "*"))
 
     return union_all(in_parallel(spark, run, audits))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import re
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
+from threading import Lock
 from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
@@ -26,6 +27,19 @@ Keep = Callable[..., DataFrame]
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MAX_PARTITIONS = 32_768
+_UNKNOWN_BYTES = 2**63 - 1
+
+# Per session, the number of open ``small_tasks`` blocks and what restores its settings.
+_open_blocks: dict[SparkSession, tuple[int, ExitStack]] = {}
+_OPENING = Lock()
+
 
 class Setting(NamedTuple):
     """A size limit that chooses between equivalent plans. It never changes a result."""
@@ -41,6 +55,8 @@ HOT_KEY_ROWS = Setting("spark.crashlens.hotKeyRows", 50_000)
 BROADCAST_ROWS = Setting("spark.crashlens.broadcastRows", 200_000)
 PREFILTER_BYTES = Setting("spark.crashlens.prefilterBytes", 64 * 2**20)
 PAIRED_GROUP_SIZE = Setting("spark.crashlens.pairedGroupSize", 64)
+# A shuffled key compresses to about ten bytes, so this is roughly a million keys.
+SMALL_TASK_BYTES = Setting("spark.crashlens.smallTaskBytes", 8 * 2**20)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -48,6 +64,67 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _largest_source_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind a frame. Unlike an estimate, no join inflates it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    return max((size for size in sizes if size < _UNKNOWN_BYTES), default=0)
+
+
+def _small_task_settings(spark: SparkSession, source_bytes: int) -> dict[str, str]:
+    """The settings to change. A session that has chosen even smaller tasks keeps them."""
+    task_bytes = SMALL_TASK_BYTES.get(spark)
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    too_large = (name for name in _TASK_SIZES if as_bytes(spark.conf.get(name)) > task_bytes)
+    changes = dict.fromkeys(too_large, str(task_bytes))
+    # Spark merges an aggregation's partitions but never splits them, and rows swell in a shuffle.
+    partitions = min(2 * source_bytes // task_bytes, _MAX_PARTITIONS)
+    usual = spark.conf.get(_FIRST_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions > int(usual):
+        changes[_FIRST_PARTITIONS] = str(partitions)
+    return changes
+
+
+@contextmanager
+def small_tasks(*frames: DataFrame) -> Iterator[None]:
+    """Run a block's actions on ``frames`` in tasks that sort or hash their rows in little memory.
+
+    Spark sizes tasks by compressed bytes. Keys and codes compress so well that its defaults give
+    one task many millions of them, and gigabytes of hash tables. Blocks may nest or overlap across
+    threads; the session is restored when the last one ends.
+    """
+    spark, source_bytes = frames[0].sparkSession, max(map(_largest_source_bytes, frames))
+    with _OPENING:
+        blocks, restore = _open_blocks.get(spark, (0, ExitStack()))
+        restore.enter_context(session_settings(spark, _small_task_settings(spark, source_bytes)))
+        _open_blocks[spark] = blocks + 1, restore
+    try:
+        yield
+    finally:
+        with _OPENING:
+            blocks, restore = _open_blocks.pop(spark)
+            if blocks > 1:
+                _open_blocks[spark] = blocks - 1, restore
+            else:
+                restore.close()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
     context = spark.sparkContext
@@ -88,6 +165,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_reopen(scratch_folder(rows.sparkSession, "rows"), rows)
 
 
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """``materialize`` a summary of many narrow rows, within ``small_tasks``."""
+    with small_tasks(rows):
+        return materialize(rows)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a ``materialize`` whose copies are removed when the block ends."""

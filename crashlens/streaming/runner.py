@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.model import Feed
+from crashlens.runtime import session_settings
 from crashlens.sources.feeds import delivered_schema, stage_delivered
 from crashlens.sources.store import TableStore
 
@@ -41,18 +42,8 @@ def stream_feed(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
 @contextmanager
 def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Settings for a query started in this block, which copies them. The session is restored."""
-    with _STARTING:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    with _STARTING, session_settings(spark, settings):
+        yield
 
 
 def start_job(

@@ -136,7 +136,11 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the ``rows_read`` and ``shuffled_bytes`` in its event log."""
+    """Once the block has ended, the work in its event log.
+
+    These are the totals of ``rows_read``, ``shuffled_rows``, ``shuffled_bytes`` and
+    ``collected_bytes``, and the most shuffled rows that one task received, as ``task_rows``.
+    """
     context, jvm, work = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf()
     for option in ("compress", "rolling.enabled"):
@@ -158,3 +162,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             if task := event.get("Task Metrics"):
                 work["rows_read"] += task["Input Metrics"]["Records Read"]
                 work["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["collected_bytes"] += task["Result Size"]
+                received = task["Shuffle Read Metrics"]["Total Records Read"]
+                work["task_rows"] = max(work["task_rows"], received)
