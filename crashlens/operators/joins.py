@@ -36,6 +36,9 @@ _DOUBTFUL_BYTES = (2**20, 10 * 2**20)
 # 134 million bits. A batch of ten million keys lets 7% of the other rows through.
 _BITMAP_WORDS = 2**21
 
+# Up to this many stored rows per key of a batch are shuffled rather than tested against a bitmap.
+_SHUFFLED_ROWS_PER_KEY = 16
+
 _MAX_KEY_RANGES = 48
 _PREFIX_LENGTHS = range(25)
 
@@ -148,42 +151,44 @@ def lookup_join(
     return salted_join(rows, lookup, measure_skew(rows, key), how)
 
 
-def key_ranges(keys: DataFrame) -> list[dict[str, tuple]]:
-    """A few dozen boxes that cover all keys, each as the least and greatest value of each column.
+class _Section(NamedTuple):
+    """The keys with one prefix: about how many differ, and the bounds of their ordered columns."""
 
-    Keys are grouped by the longest prefix of their first column that leaves so few groups. A stray
-    old key then gets a box of its own, and does not stretch that of the recent ones.
-    """
+    keys: int
+    box: dict[str, tuple]
+
+
+def _sections(keys: DataFrame, ordered: Sequence[str]) -> tuple[Column, dict[str, _Section]]:
+    """Group keys by a prefix of the first ``ordered`` column; return it and a few dozen groups."""
 
     def prefix(length: int) -> Column:
-        return F.substring(keys[0].cast("string"), 1, length)
+        return F.substring(F.col(ordered[0]).cast("string"), 1, length) if ordered else F.lit("")
 
     estimates = (F.approx_count_distinct(prefix(length), 0.2) for length in _PREFIX_LENGTHS)
     counts = keys.select(*estimates).first()
     length = max(n for n, groups in zip(_PREFIX_LENGTHS, counts) if groups <= _MAX_KEY_RANGES)
-    bounds = (F.struct(F.min(name), F.max(name)) for name in keys.columns)
-    boxes = keys.groupBy(prefix(length)).agg(*bounds).collect()
-    return [dict(zip(keys.columns, map(tuple, box[1:]))) for box in boxes]
+    distinct = F.approx_count_distinct(F.xxhash64(*keys.columns), 0.2)
+    bounds = (F.struct(F.min(name), F.max(name)) for name in ordered)
+    groups = keys.groupBy(prefix(length)).agg(distinct, *bounds).collect()
+    return prefix(length), {
+        start: _Section(count, dict(zip(ordered, map(tuple, box)))) for start, count, *box in groups
+    }
 
 
-def within_key_ranges(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Let the scan of a large table, stored in key order, skip the pages far from ``keys``.
+def key_ranges(keys: DataFrame) -> list[dict[str, tuple]]:
+    """A few dozen boxes that cover all keys, each as the least and greatest value of each column.
 
-    No row whose key is in ``keys`` is dropped. An exact join must follow.
+    Keys are grouped by the longest prefix of their first column that leaves so few groups. A stray
+    old key then gets a box of its own, and does not stretch that of the recent ones.
     """
-    usable = [name for name, kind in keys.dtypes if kind in ("string", "int", "bigint")]
-    if not usable or estimated_bytes(history) < PREFILTER_BYTES.get(history.sparkSession):
-        return history
-    boxes = (
-        reduce(and_, (F.col(name).between(*bounds) for name, bounds in box.items()))
-        for box in key_ranges(keys.select(*usable))
-    )
-    return history.where(reduce(or_, boxes, F.lit(False)))
+    return [section.box for section in _sections(keys, keys.columns)[1].values()]
 
 
-def _bitmap_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _bitmap_join(
+    rows: DataFrame, keys: DataFrame, how: str, words: int = _BITMAP_WORDS
+) -> DataFrame:
     hashed = f"xxhash64({', '.join(keys.columns)})"
-    word, bit = f"pmod({hashed} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, INT({hashed} & 63))"
+    word, bit = f"pmod({hashed} >> 6, {words})", f"shiftleft(1L, INT({hashed} & 63))"
     bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     is_set = F.expr(f"{word} = _word AND ({bit} & _bits) != 0")
     return rows.join(F.broadcast(bitmap), is_set, how)
@@ -201,6 +206,39 @@ def prefilter(history: DataFrame, keys: DataFrame) -> DataFrame:
     return _bitmap_join(history, keys, "left_semi")
 
 
+def near_keys(history: DataFrame, keys: DataFrame, stored_by: Sequence[str] = ()) -> DataFrame:
+    """Cut a large table down to a batch's size, and drop no row that joins with its ``keys``.
+
+    The table is in the order of the key columns ``stored_by``, by default all, so its scan skips
+    the pages outside the batch's ``key_ranges``. A bitmap thins out the ranges in which stored rows
+    far outnumber the keys. It is collected and broadcast, so it leaves out the keys of all other
+    ranges, usually the bulk of a batch. An exact join must follow.
+    """
+    if estimated_bytes(history) < PREFILTER_BYTES.get(history.sparkSession):
+        return history
+    kinds = dict(keys.dtypes)
+    ordered = [name for name in stored_by or kinds if kinds[name] in ("string", "int", "bigint")]
+    prefix, sections = _sections(keys, ordered)
+    boxes = (
+        reduce(and_, (F.col(name).between(*bounds) for name, bounds in box.items()), F.lit(True))
+        for _, box in sections.values()
+    )
+    in_range = history.where(reduce(or_, boxes, F.lit(False)))
+    stored = in_range.groupBy(prefix.alias("start")).count().where(F.col("start").isin(*sections))
+    sparse = {
+        start: rows
+        for start, rows in stored.collect()
+        if rows > _SHUFFLED_ROWS_PER_KEY * sections[start].keys
+    }
+    if not sparse:
+        return in_range
+    # With a bit for each tested row, about one row per key passes by chance.
+    words = min(ceil(sum(sparse.values()) / 64), _BITMAP_WORDS)
+    tested = prefix.isin(*sparse)
+    marked = _bitmap_join(in_range, keys.where(tested), "left", words)
+    return marked.where(~tested | F.isnotnull("_word")).drop("_word", "_bits")
+
+
 def set_aside(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part wide rows into those whose key may be in ``keys`` and those whose key is surely not.
 

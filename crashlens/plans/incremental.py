@@ -14,7 +14,7 @@ from crashlens.functions.times import wall_micros
 from crashlens.model import CHILDREN, DIMENSIONS, FEEDS, PEOPLE, RECEIVED_AT, REPORTS, TABLES, Table
 from crashlens.operators.dedupe import nulls_last_struct
 from crashlens.operators.frames import labelled_counts, require, union_all
-from crashlens.operators.joins import prefilter, within_key_ranges
+from crashlens.operators.joins import near_keys
 from crashlens.plans.rebuild import PARENTS
 from crashlens.quality.keys import verify_keys
 from crashlens.runtime import in_parallel, temporary_tables
@@ -24,9 +24,11 @@ from crashlens.warehouse import FeedWarehouse, StoredWarehouse
 
 
 def stored_near(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows whose key is in a batch, and few others. Most of the rest is never read."""
-    keys = batch.select(*table.key)
-    return prefilter(within_key_ranges(store.read(table.name), keys), keys)
+    """The stored rows whose key is in a batch, and few others. Most of the rest is never read.
+
+    They are never broadcast: stored keys compress so well that millions look like a small table.
+    """
+    return near_keys(store.read(table.name), batch.select(*table.key)).hint("merge")
 
 
 def insert_if_absent(store: TableStore, table: Table, batch: FeedWarehouse) -> DataFrame:

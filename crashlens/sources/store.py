@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from crashlens.operators.dedupe import first_per_key
 from crashlens.operators.frames import union_all
-from crashlens.operators.joins import lookup_join, prefilter, within_key_ranges
+from crashlens.operators.joins import lookup_join, near_keys
 from crashlens.sources.files import FileSystem, escape_glob
 
 # Tables that change often have their folders merged this many at a time.
@@ -88,7 +88,7 @@ class TableStore:
             rows = rows.where(where | F.isnotnull("_removed") if key else where)
         if matching is not None:
             keys = matching.distinct()
-            candidates = prefilter(within_key_ranges(rows, matching), keys)
+            candidates = near_keys(rows, matching)
             rows = candidates.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
         return _live(_newest(rows, key)) if key else rows
 

@@ -17,7 +17,7 @@ from crashlens.functions.records import grid_cell, is_located
 from crashlens.functions.times import SECONDS_PER_DAY, wall_seconds
 from crashlens.model import REPORT_NUMBER, REPORT_TIME
 from crashlens.operators.frames import require, union_all
-from crashlens.operators.joins import key_ranges, lookup_join, prefilter, within_key_ranges
+from crashlens.operators.joins import key_ranges, lookup_join, near_keys, prefilter
 from crashlens.runtime import temporary_tables
 from crashlens.sources.store import TableStore
 from crashlens.streaming.runner import start_job
@@ -77,7 +77,7 @@ def apply_sightings(store: TableStore, batch: DataFrame) -> None:
         run_ends = {"first_day": _day("first_time"), "last_day": _day("last_time")}
         run_days = keep(runs.withColumn("day", F.explode(F.sequence(*run_ends.values()))))
         place = [*_CELL, "day"]
-        sightings = within_key_ranges(store.read(_SIGHTINGS), run_days.select("day"))
+        sightings = near_keys(store.read(_SIGHTINGS), run_days.select("day"))
         recounted = (
             lookup_join(prefilter(sightings, run_days.select(*place)), run_days, place)
             .groupBy(*runs.columns)

@@ -179,6 +179,20 @@ def test_a_batch_adds_only_what_is_new_and_may_be_applied_again(spark, warehouse
     assert ("B1", "H01") in rows_of(stored)
 
 
+def test_the_new_keys_of_a_batch_are_not_collected_to_find_its_stored_ones(strained, tmp_path):
+    def numbers(*span):
+        return strained.range(*span, numPartitions=2).selectExpr("'R' || id AS numero_boletim")
+
+    store = TableStore(strained, str(tmp_path))
+    store.replace(model.REPORTS.name, numbers(1_000_000, 1_100_000))
+    late = numbers(1_000_000, 1_100_000, 500)
+    with measured(strained) as work:
+        batch = numbers(2_000_000, 2_200_000).union(late)
+        near = set(rows_of(incremental.stored_near(store, model.REPORTS, batch)))
+    assert set(rows_of(late)) <= near and len(near) < 600
+    assert work["collected_bytes"] < 500_000
+
+
 def test_corrections_may_come_in_any_order_or_twice(spark, awkward_dir, tmp_path):
     city = FeedWarehouse.open(spark, awkward_dir)
     early, late = city.received(before=datetime(2021, 1, 1)), city.received(
