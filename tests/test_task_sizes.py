@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crashlens.model import CODE_TABLES, PEOPLE_FEED, REPORT_FEED
 from crashlens.quality import queries
 from crashlens.runtime import small_tasks
 from tests import golden
@@ -51,3 +52,16 @@ def test_foreign_keys_are_audited_in_small_tasks(outgrown, many_keys_dir):
         found = rows_of(audit.where("checked_rows > 0"))
     assert found == [("warehouse", "envolvidos", "numero_boletim", REPORT_COUNT, 0, 0)]
     assert work["task_rows"] < REPORT_COUNT
+
+
+def test_primary_keys_are_audited_in_small_tasks(outgrown, many_keys_dir):
+    with measured(outgrown) as work:
+        found = rows_of(queries.audit_primary_keys(outgrown, many_keys_dir).where("row_count > 0"))
+    facts = [
+        (layer, table, REPORT_COUNT, 0, 0)
+        for layer in ("raw", "warehouse")
+        for table in ("boletins", "envolvidos")
+    ]
+    codes = [table for table in CODE_TABLES if table.feed in (REPORT_FEED, PEOPLE_FEED)]
+    assert found == sorted([*facts, *(("raw", table.name, 1, 1, 0) for table in codes)])
+    assert work["task_rows"] < REPORT_COUNT
