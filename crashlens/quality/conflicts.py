@@ -22,7 +22,7 @@ from crashlens.model import (
 from crashlens.operators.dedupe import nulls_last_struct
 from crashlens.operators.frames import labelled_counts, require, union_all
 from crashlens.operators.joins import lookup_join, salted_join
-from crashlens.runtime import materialize
+from crashlens.runtime import materialize, materialize_in_small_tasks
 from crashlens.views import accidents
 from crashlens.warehouse import FeedWarehouse, Warehouse
 
@@ -48,7 +48,7 @@ def load_reconciliation(feeds: FeedWarehouse) -> DataFrame:
         )
         return reports.join(known, REPORT_NUMBER, "left").withColumn("label", F.lit(number))
 
-    return labelled_counts(
+    classes = labelled_counts(
         union_all(per_report(number, table) for number, table in enumerate(FACTS)),
         {"table_name": [table.name for table in FACTS]},
         rows_in="rows",
@@ -58,6 +58,7 @@ def load_reconciliation(feeds: FeedWarehouse) -> DataFrame:
         conflicting="IF(known, versions - keys, 0)",
         loaded="IF(known, keys, 0)",
     )
+    return materialize_in_small_tasks(classes)
 
 
 def key_conflicts(feeds: FeedWarehouse) -> DataFrame:

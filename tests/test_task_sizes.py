@@ -65,3 +65,12 @@ def test_primary_keys_are_audited_in_small_tasks(outgrown, many_keys_dir):
     codes = [table for table in CODE_TABLES if table.feed in (REPORT_FEED, PEOPLE_FEED)]
     assert found == sorted([*facts, *(("raw", table.name, 1, 1, 0) for table in codes)])
     assert work["task_rows"] < REPORT_COUNT
+
+
+def test_a_load_is_reconciled_in_small_tasks(outgrown, many_keys_dir):
+    with measured(outgrown) as work:
+        found = rows_of(queries.load_reconciliation(outgrown, many_keys_dir).where("rows_in > 0"))
+    assert found == [
+        (table, REPORT_COUNT, 0, 0, 0, 0, REPORT_COUNT) for table in ("boletins", "envolvidos")
+    ]
+    assert work["task_rows"] < REPORT_COUNT
