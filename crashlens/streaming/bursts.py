@@ -9,7 +9,7 @@ day or run, and the calendar bounds its size however many accidents it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from crashlens.functions.records import grid_cell, is_located
 from crashlens.functions.times import SECONDS_PER_DAY, wall_seconds
 from crashlens.model import REPORT_NUMBER, REPORT_TIME
 from crashlens.operators.frames import require, union_all
-from crashlens.operators.joins import key_ranges, lookup_join, near_keys, prefilter
+from crashlens.operators.joins import key_ranges, lookup_join, near_keys
 from crashlens.runtime import temporary_tables
 from crashlens.sources.store import TableStore
 from crashlens.streaming.runner import start_job
@@ -77,9 +77,9 @@ def apply_sightings(store: TableStore, batch: DataFrame) -> None:
         run_ends = {"first_day": _day("first_time"), "last_day": _day("last_time")}
         run_days = keep(runs.withColumn("day", F.explode(F.sequence(*run_ends.values()))))
         place = [*_CELL, "day"]
-        sightings = near_keys(store.read(_SIGHTINGS), run_days.select("day"))
+        sightings = near_keys(store.read(_SIGHTINGS), run_days.select(*place), stored_by=["day"])
         recounted = (
-            lookup_join(prefilter(sightings, run_days.select(*place)), run_days, place)
+            lookup_join(sightings, run_days, place)
             .groupBy(*runs.columns)
             .agg(F.count_distinct(REPORT_NUMBER).alias("accidents"))
             .withColumns(run_ends)

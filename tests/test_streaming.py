@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from crashlens.functions.times import time_literal
 from crashlens.model import LOCATION_FEED, PEOPLE, PEOPLE_FEED, REPORT_FEED, VEHICLE_FEED
 from crashlens.plans import parking
-from crashlens.runtime import PREFILTER_BYTES
+from crashlens.runtime import BROADCAST_ROWS, PREFILTER_BYTES
 from crashlens.sources.store import TableStore
 from crashlens.streaming import aggregates, alerts, bursts, ingest, lethality, sql
 from crashlens.streaming.runner import stream_feed
@@ -166,6 +166,18 @@ def test_a_recent_batch_reads_no_more_of_a_tenfold_history(strained, tmp_path, a
     assert rows_read(300_000) < 1.3 * rows_read(30_000)
 
 
+def test_the_days_of_new_bursts_are_not_collected(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PREFILTER_BYTES.name, "0")
+    session.conf.set(BROADCAST_ROWS.name, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = TableStore(session, str(tmp_path))
+    with measured(session) as work:
+        bursts.apply_sightings(store, sightings(session.range(0, 60_000, 1, 2)))
+    assert bursts.accident_bursts(store, min_accidents=1).count() == 60_000
+    assert work["collected_bytes"] < 500_000
+
+
 def test_each_export_is_staged_once_across_crashes(spark, tmp_path, monkeypatch):
     def land(name):
         line = export_line(VEHICLE_FEED, {"numero_boletim": "A"})
