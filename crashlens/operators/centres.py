@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 from crashlens.runtime import in_parallel, materialize
 
-_ROWS_PER_TASK = 25_000
-_MAX_TASKS = 8_192
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 500_000
+_ENOUGH_TASKS, _MAX_TASKS = 48, 8_192
 _STARTS = 4
 
 # A centre that lies this close to the mean of its points has settled, even if they are one point.
 _NEGLIGIBLE_DRIFT = 0.005
 
 
+def _task_count(rows: int) -> int:
+    """Every iteration collects a result from each task, so tasks grow before they multiply."""
+    spread = min(ceil(rows / _MIN_ROWS_PER_TASK), _ENOUGH_TASKS)
+    return min(max(spread, ceil(rows / _MAX_ROWS_PER_TASK)), _MAX_TASKS)
+
+
 def fit_k_means(
     rows: DataFrame, key: Sequence[str], weight: str, k: int, seed: int, tolerance: float = 1e-4
 ) -> KMeansModel:
@@ -27,7 +33,7 @@ def fit_k_means(
 
     The starting centres are drawn per partition, so a fixed layout makes the result repeatable.
     """
-    tasks = min(ceil(rows.count() / _ROWS_PER_TASK), _MAX_TASKS)
+    tasks = _task_count(rows.count())
     # The block solver fails if there are fewer distinct vectors than centres.
     estimator = KMeans(k=k, seed=seed, weightCol=weight, tol=tolerance, solver="row")
     return estimator.fit(rows.repartition(tasks, *key).sortWithinPartitions(*key))

@@ -7,10 +7,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.centres import k_means
+from crashlens.operators.centres import fit_k_means, k_means
 from crashlens.operators.components import connected_components
 from crashlens.operators.dedupe import greatest_per_key, nulls_last_struct, smallest_per_key
 from crashlens.operators.density import density_clusters
@@ -307,6 +308,13 @@ def test_k_means_finds_well_separated_groups_of_very_different_size(spark):
     assert sorted(row.points for row in centres) == sorted(sizes.values())
 
 
+def test_k_means_tasks_grow_to_a_limit_before_they_multiply(uncoalesced, monkeypatch):
+    monkeypatch.setattr(KMeans, "fit", lambda _, rows: rows.rdd.getNumPartitions())
+    sizes = (100_000, 9_000_000, 54_000_000)
+    tasks = [fit_k_means(uncoalesced.range(size), ["id"], "id", k=2, seed=0) for size in sizes]
+    assert tasks == [4, 48, 108]
+
+
 def test_k_means_gives_one_centre_per_point_if_there_are_few(spark):
     points = stored(spark, [(5.01, 1.0), (5.0, 1.0), (5.0, 1.0), (2.0, 9.0)], "x DOUBLE, y DOUBLE")
     expected = [(1, 2.0, 9.0, 1, 0.0), (2, 5.0, 1.0, 2, 0.0), (3, 5.01, 1.0, 1, 0.0)]
