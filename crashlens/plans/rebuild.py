@@ -67,9 +67,10 @@ class Rebuild:
 
     def write(self, source: FeedWarehouse, table: Table) -> None:
         """Write a table's files. Until ``complete`` records them, a later run disregards them."""
-        rows = source.table(table, orphans_ok=True)
         if table in CHILDREN:
-            rows = source.drop_orphans(table, rows, self.progress.read(REPORTS.name))
+            rows = source.children_of(table, self.progress.read(REPORTS.name))
+        else:
+            rows = source.table(table)
         self.progress.define(table.name, rows.schema, [self.progress.write(table.name, rows)])
 
     def complete(self, source: FeedWarehouse, tables: Sequence[Table]) -> None:

@@ -16,6 +16,7 @@ from functools import cache, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.model import (
     CHILDREN,
@@ -131,6 +132,21 @@ class FeedWarehouse(Warehouse):
         numbers = reports.select(REPORT_NUMBER)
         return salted_join(rows, numbers, self.skew(table, REPORT_NUMBER), "left_semi")
 
+    def children_of(self, table: Table, reports: DataFrame) -> DataFrame:
+        """A whole child table for ``reports``, which must have one row per number.
+
+        One shuffle and one sort by report serve both to choose among a key's rows and to drop the
+        orphans. The few hot reports are spread by the whole key, and their numbers are broadcast.
+        """
+        rows, numbers = self.offered(table), reports.select(REPORT_NUMBER)
+        hot = self.skew(table, REPORT_NUMBER).is_hot()
+        ordinary = smallest_per_key(rows.where(~hot).repartition(REPORT_NUMBER), table.key)
+        crowded = smallest_per_key(rows.where(hot), table.key)
+        # Spark would move a semi join before the choice, and so sort twice.
+        return ordinary.join(numbers.hint("merge"), REPORT_NUMBER).union(
+            crowded.join(F.broadcast(numbers.where(hot)), REPORT_NUMBER)
+        )
+
     def _source(self, table: Table) -> DataFrame:
         return self.staged(table.feed)
 

@@ -147,6 +147,24 @@ def test_hot_keys_are_stored_so_that_readers_need_no_scan(strained, awkward_dir,
     assert work["rows_read"] == 0
 
 
+def test_a_rebuild_shuffles_children_once_and_no_copies_of_hot_ones(strained, tmp_path):
+    numbers = [f"R{number}" for number in range(300)]
+    kept = [(number, person, 20) for number in numbers for person in range(10)] + [("ALL", 1, 20)]
+    dropped = [("R1", 1, 30), ("R1", None, 9), (None, 1, 9), ("LOST", 1, 9)]
+    copies = [("ALL", 1, 30), ("ALL LOST", 1, 9)] * 2_000
+    columns = "numero_boletim num_envolvido idade"
+    reports = records("numero_boletim", *zip([*numbers, "ALL"]))
+    people = records(columns, *kept, *dropped, *copies)
+    city = FeedWarehouse.open(strained, write_data(tmp_path / "data", reports, people=people))
+    city.skew(model.PEOPLE, model.REPORT_NUMBER)
+    with rebuild.Rebuild(strained, str(tmp_path / "warehouse")) as run:
+        run.write(city, model.REPORTS)
+        with measured(strained) as work:
+            run.write(city, model.PEOPLE)
+        assert rows_of(run.progress.read(model.PEOPLE.name), *columns.split()) == sorted(kept)
+    assert work["shuffled_rows"] < 1.2 * len(kept)
+
+
 def test_broken_keys_are_found(built):
     tables = built.tables()
     tables[model.STREETS] = tables[model.STREETS].union(tables[model.STREETS].limit(1))
