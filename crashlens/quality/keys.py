@@ -2,7 +2,7 @@
 
 Each audit stacks all its tables and aggregates them together. There is no join for a hot key to
 unbalance, and the number of stages does not grow with the number of tables. A task holds all its
-keys in memory, so compute the audit of a large warehouse within ``small_tasks``.
+keys in memory, so audit a large warehouse over ``small_scans`` and within ``small_tasks``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens.model import CODED_COLUMNS, FOREIGN_KEYS, TABLES, ForeignKey, Table
 from crashlens.operators.frames import labelled_counts, stack_values, union_all
-from crashlens.runtime import in_parallel, small_tasks
+from crashlens.runtime import in_parallel, small_scans, small_tasks
 
 
 class IntegrityError(RuntimeError):
@@ -81,12 +81,12 @@ def audit_foreign_keys(
 
 def verify_keys(tables: Mapping[Table, DataFrame]) -> None:
     """Raise ``IntegrityError`` unless every primary and foreign key of the warehouse holds."""
-    audits = [
-        lambda: audit_primary_keys(tables).where("null_keys > 0 OR duplicate_keys > 0"),
-        lambda: audit_foreign_keys(tables, tables).where("orphan_rows > 0"),
-    ]
     spark = tables[TABLES[0]].sparkSession
-    with small_tasks(*tables.values()):
+    with small_scans(spark, tables) as scanned, small_tasks(*scanned.values()):
+        audits = [
+            lambda: audit_primary_keys(scanned).where("null_keys > 0 OR duplicate_keys > 0"),
+            lambda: audit_foreign_keys(scanned, scanned).where("orphan_rows > 0"),
+        ]
         findings = in_parallel(spark, lambda audit: audit().collect(), audits)
     if violations := [row.asDict() for rows in findings for row in rows]:
         raise IntegrityError(f"broken keys: {violations}")

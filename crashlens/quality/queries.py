@@ -19,7 +19,8 @@ from crashlens.warehouse import FeedWarehouse
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every feed row: null key, orphan, repeat, losing version or loaded."""
-    return conflicts.load_reconciliation(FeedWarehouse.open(spark, data_dir))
+    with FeedWarehouse.open(spark, data_dir).in_small_scans() as warehouse:
+        return conflicts.load_reconciliation(warehouse)
 
 
 def key_conflict_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,25 +98,25 @@ def _by_layer(spark: SparkSession, **audits: Callable[[], DataFrame]) -> DataFra
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys, on the distinct rows offered to each table and on the built tables."""
-    warehouse = FeedWarehouse.open(spark, data_dir)
-    offered = {table: warehouse.offered(table).distinct() for table in TABLES}
-    return _by_layer(
-        spark,
-        raw=lambda: keys.audit_primary_keys(offered),
-        warehouse=lambda: keys.audit_primary_keys(warehouse.tables()),
-    )
+    with FeedWarehouse.open(spark, data_dir).in_small_scans() as warehouse:
+        offered = {table: warehouse.offered(table).distinct() for table in TABLES}
+        return _by_layer(
+            spark,
+            raw=lambda: keys.audit_primary_keys(offered),
+            warehouse=lambda: keys.audit_primary_keys(warehouse.tables()),
+        )
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys, within the built tables and from the archived exports to them."""
-    warehouse = FeedWarehouse.open(spark, data_dir)
-    parents = {table: warehouse.table(table, [], orphans_ok=True) for table in TABLES}
+    with FeedWarehouse.open(spark, data_dir).in_small_scans() as warehouse:
+        parents = {table: warehouse.table(table, [], orphans_ok=True) for table in TABLES}
 
-    def audit_tables() -> DataFrame:
-        return keys.audit_foreign_keys(warehouse.tables(), parents)
+        def audit_tables() -> DataFrame:
+            return keys.audit_foreign_keys(warehouse.tables(), parents)
 
-    def audit_exports() -> DataFrame:
-        staged = stage_exports(spark, restore_folder(read_archive(spark, data_dir)), FEEDS)
-        return keys.audit_foreign_keys({table: staged[table.feed] for table in TABLES}, parents)
+        def audit_exports() -> DataFrame:
+            staged = stage_exports(spark, restore_folder(read_archive(spark, data_dir)), FEEDS)
+            return keys.audit_foreign_keys({table: staged[table.feed] for table in TABLES}, parents)
 
-    return _by_layer(spark, warehouse=audit_tables, incoming=audit_exports)
+        return _by_layer(spark, warehouse=audit_tables, incoming=audit_exports)

@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.sources.files import FileSystem, escape_glob
 
@@ -36,6 +37,11 @@ _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MAX_PARTITIONS = 32_768
 _UNKNOWN_BYTES = 2**63 - 1
 
+# A small task scans at most one row for so many of its bytes: two million rows by default.
+_BYTES_PER_SCANNED_ROW = 4
+# Spark packs several small files into one task.
+_FILES_PER_SCAN = 8
+
 # Per session, the number of open ``small_tasks`` blocks and what restores its settings.
 _open_blocks: dict[SparkSession, tuple[int, ExitStack]] = {}
 _OPENING = Lock()
@@ -151,8 +157,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid4().hex[:16]}"
 
 
-def _write_and_reopen(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=partition_by)
+def _write_and_reopen(
+    folder: str, rows: DataFrame, partition_by: str | None = None, file_rows: int | None = None
+) -> DataFrame:
+    writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
+    writer.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
@@ -191,3 +200,29 @@ def in_parallel(
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+@contextmanager
+def small_scans(
+    spark: SparkSession, tables: Mapping[Item, DataFrame]
+) -> Iterator[dict[Item, DataFrame]]:
+    """Yield the same tables, stored so that ``small_tasks`` can divide their scans.
+
+    A Parquet row group goes to one task whatever its size, and may hold tens of millions of keys.
+    A table that would overload a task is streamed into small files, which last until the block
+    ends. The others are read where they are.
+    """
+    task_bytes = SMALL_TASK_BYTES.get(spark)
+    task_rows = max(task_bytes // _BYTES_PER_SCANNED_ROW, _FILES_PER_SCAN)
+
+    def divisible(rows: DataFrame, keep: Keep) -> DataFrame:
+        with small_tasks(rows):
+            per_task = rows.groupBy(F.spark_partition_id()).count()
+            if per_task.where(f"count > {task_rows}").isEmpty():
+                return rows
+            return keep(rows, file_rows=task_rows // _FILES_PER_SCAN)
+
+    large = [name for name, rows in tables.items() if _largest_source_bytes(rows) > task_bytes]
+    with temporary_tables(spark) as keep:
+        divided = in_parallel(spark, lambda name: divisible(tables[name], keep), large)
+        yield {**tables, **dict(zip(large, divided))}

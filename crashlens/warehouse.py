@@ -10,7 +10,8 @@ Analyses are written against ``Warehouse``, so they run unchanged on stored tabl
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache, partial
 from itertools import chain
@@ -22,6 +23,7 @@ from crashlens.model import (
     CHILDREN,
     CODE_TABLES,
     DIMENSIONS,
+    FEEDS,
     REPORT_NUMBER,
     REPORTS,
     STREET_ID,
@@ -32,6 +34,7 @@ from crashlens.model import (
 from crashlens.operators.dedupe import greatest_per_key, smallest_per_key
 from crashlens.operators.frames import conform
 from crashlens.operators.joins import Skew, measure_skews, salted_join
+from crashlens.runtime import small_scans
 from crashlens.sources.feeds import read_feed, received_between
 from crashlens.sources.store import TableStore
 
@@ -100,6 +103,12 @@ class FeedWarehouse(Warehouse):
             self.spark, lambda feed: received_between(self.staged(feed), since, before)
         )
 
+    @contextmanager
+    def in_small_scans(self) -> Iterator[FeedWarehouse]:
+        """The same over ``small_scans`` of the feeds. Results must be computed within the block."""
+        with small_scans(self.spark, {feed: self.staged(feed) for feed in FEEDS}) as staged:
+            yield FeedWarehouse(self.spark, lambda feed: staged[feed])
+
     def code_lists(self, feed: Feed) -> DataFrame:
         """The distinct entries of all of a feed's code tables, found in one pass over it.
 

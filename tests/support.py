@@ -140,6 +140,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
 
     These are the totals of ``rows_read``, ``shuffled_rows``, ``shuffled_bytes`` and
     ``collected_bytes``, and the most shuffled rows that one task received, as ``task_rows``.
+    ``scan_rows`` are the most that one task took from files into a shuffle.
     """
     context, jvm, work = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf()
@@ -166,3 +167,6 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
                 work["collected_bytes"] += task["Result Size"]
                 received = task["Shuffle Read Metrics"]["Total Records Read"]
                 work["task_rows"] = max(work["task_rows"], received)
+                read = task["Input Metrics"]["Records Read"]
+                sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["scan_rows"] = max(work["scan_rows"], min(read, sent))

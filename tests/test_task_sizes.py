@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
-from crashlens.model import CODE_TABLES, PEOPLE_FEED, REPORT_FEED
-from crashlens.quality import queries
+from crashlens.model import CODE_TABLES, FEEDS, PEOPLE, PEOPLE_FEED, REPORT_FEED, TABLES
+from crashlens.quality import keys, queries, sql
 from crashlens.runtime import small_tasks
+from crashlens.warehouse import FeedWarehouse
 from tests import golden
-from tests.support import measured, records, rows_of, write_data
+from tests.support import assert_matches_sql, measured, records, rows_of, write_data
 
 REPORT_COUNT = 20_000
 
@@ -74,3 +79,46 @@ def test_a_load_is_reconciled_in_small_tasks(outgrown, many_keys_dir):
         (table, REPORT_COUNT, 0, 0, 0, 0, REPORT_COUNT) for table in ("boletins", "envolvidos")
     ]
     assert work["task_rows"] < REPORT_COUNT
+
+
+@pytest.mark.parametrize(
+    "name", ["audit_primary_keys", "audit_foreign_keys", "load_reconciliation"]
+)
+def test_the_keys_of_one_large_row_group_are_shared_among_tasks(outgrown, many_keys_dir, name):
+    with measured(outgrown) as work:
+        audit = getattr(queries, name)(outgrown, many_keys_dir)
+    assert_matches_sql(audit, many_keys_dir, getattr(sql, name.upper()))
+    assert 0 < work["scan_rows"] < REPORT_COUNT / 2
+
+
+def test_a_large_row_group_is_verified_in_small_tasks(outgrown, many_keys_dir):
+    feeds = FeedWarehouse.open(outgrown, many_keys_dir)
+    tables = {table: feeds.offered(table) for table in TABLES}
+    tables[PEOPLE] = tables[PEOPLE].replace("R1", "R0")
+    with measured(outgrown) as work:
+        with pytest.raises(keys.IntegrityError, match="'duplicate_keys': 1}"):
+            keys.verify_keys(tables)
+    assert 0 < work["scan_rows"] < REPORT_COUNT / 2
+
+
+def test_feeds_cut_into_small_files_keep_every_row_and_leave_no_copy(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.crashlens.smallTaskBytes", "1024")
+    feeds = FeedWarehouse.open(session, awkward_dir)
+    with feeds.in_small_scans() as cut:
+        for feed in FEEDS:
+            assert len(cut.staged(feed).inputFiles()) > 1
+            assert rows_of(cut.staged(feed)) == rows_of(feeds.staged(feed))
+        files = (file for feed in FEEDS for file in cut.staged(feed).inputFiles())
+        copies = [Path(urlparse(file).path) for file in files]
+        assert all(map(Path.exists, copies))
+    assert not any(map(Path.exists, copies))
+
+
+def test_a_large_feed_in_small_row_groups_is_read_in_place(outgrown, many_keys_dir, tmp_path):
+    for name in (f"{feed.name}.parquet" for feed in FEEDS):
+        rows = pq.read_table(f"{many_keys_dir}/{name}")
+        pq.write_table(rows, tmp_path / name, row_group_size=500)
+    feeds = FeedWarehouse.open(outgrown, str(tmp_path))
+    with feeds.in_small_scans() as same:
+        assert all(same.staged(feed) is feeds.staged(feed) for feed in FEEDS)
