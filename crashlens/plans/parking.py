@@ -6,7 +6,9 @@ their table in the batch that brings the report.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import MAXYEAR, datetime
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -16,67 +18,152 @@ from pyspark.sql.types import StructType
 from crashlens.model import CHILDREN, FEEDS, RECEIVED_AT, REPORT_NUMBER, REPORTS, Feed, Table
 from crashlens.operators.dedupe import smallest_per_key
 from crashlens.operators.frames import union_all
-from crashlens.operators.joins import salted_join
+from crashlens.operators.joins import near_keys, salted_join
 from crashlens.plans.incremental import insert_if_absent, stored_near
-from crashlens.runtime import in_parallel, temporary_tables
+from crashlens.runtime import in_parallel, session_settings, small_tasks, temporary_tables
 from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse
 
+# The deliveries of each calendar year.
+Batches = Mapping[int, FeedWarehouse]
+
 ROUTES = "child_routes"
 _ROUTE_SCHEMA = (
     StructType().add("table_name", "string").add("batch_year", "integer").add("route", "string")
 )
 _LOADED = ("loaded_at_once", "replayed")
 _WAITING = ("parked", "left_waiting")
-_ROUTE = """CASE WHEN has_report THEN IF(is_new, 'loaded_at_once', 'replayed')
+_ROUTE = """CASE WHEN report_year <= batch_year THEN IF(is_new, 'loaded_at_once', 'replayed')
                  ELSE IF(is_new, 'parked', 'left_waiting') END AS route"""
 
+# A small task keeps a file open per year and route. Only beyond so many does it sort its rows.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def waiting_table(table: Table) -> str:
     return f"{table.name}_waiting"
 
 
-def _route_children(
-    store: TableStore, table: Table, feeds: FeedWarehouse, batch: FeedWarehouse, year: int
-) -> list[str]:
-    """Write new and waiting children once, a folder per route, and file each under its table."""
-    delivered = batch.offered(table)
-    for name in (table.name, waiting_table(table)):
-        store.ensure(name, delivered.schema)
-    sightings = delivered.selectExpr("*", "true AS is_new").union(
-        store.read(waiting_table(table)).selectExpr("*", "false")
-    )
-    # A child that is already waiting or loaded beats its own repeats in this batch.
-    firsts = smallest_per_key(sightings, table.key, prefer=["is_new"])
-    children = firsts.join(stored_near(store, table, delivered), list(table.key), "left_anti")
-    reports = stored_near(store, REPORTS, sightings).selectExpr(REPORT_NUMBER, "true AS has_report")
-    routed = salted_join(children, reports, feeds.skew(table, REPORT_NUMBER), "left").selectExpr(
-        *table.columns, f"'{table.name}' AS table_name", f"{year} AS batch_year", _ROUTE
+def _write_routes(
+    store: TableStore, table: Table, feeds: FeedWarehouse, children: DataFrame, reports: DataFrame
+) -> dict[str, str]:
+    """Route children by their ``report_year``. Returns a folder for each ``<year>_<route>``."""
+    joined = salted_join(children, reports.hint("merge"), feeds.skew(table, REPORT_NUMBER), "left")
+    rows = joined.selectExpr(*table.columns, f"'{table.name}' AS table_name", "batch_year", _ROUTE)
+    part = F.concat_ws("_", "batch_year", "route")
+    return store.write_parts(table.name, rows.withColumn("part", part), "part")
+
+
+def _offered_by_year(batches: Batches, table: Table) -> DataFrame:
+    return union_all(
+        batch.offered(table).withColumn("batch_year", F.lit(year))
+        for year, batch in batches.items()
     )
-    parts = store.write_parts(table.name, routed, "route")
-    loaded = [parts[route] for route in _LOADED if route in parts]
-    left = [parts[route] for route in _WAITING if route in parts]
-    store.define(table.name, delivered.schema, [*store.folders(table.name), *loaded])
-    store.define(waiting_table(table), delivered.schema, left)
-    return [*loaded, *left]
 
 
-def _load_batch(store: TableStore, feeds: FeedWarehouse, batch: FeedWarehouse, year: int) -> None:
+def _sightings(store: TableStore, table: Table, batches: Batches) -> DataFrame:
+    """The children that the batches deliver, and the waiting ones as part of the oldest batch."""
+    oldest = min(batches)
+    for name in (table.name, waiting_table(table)):
+        store.ensure(name, batches[oldest].offered(table).schema)
+    delivered = _offered_by_year(batches, table).selectExpr("*", "true AS is_new")
+    return delivered.union(store.read(waiting_table(table)).selectExpr("*", f"{oldest}", "false"))
+
+
+def _report_years(store: TableStore, batches: Batches, wanted: DataFrame) -> DataFrame:
+    """The first batch by which each report is there. Of the stored ones, ``wanted`` suffice."""
+    oldest = min(batches)
+    store.ensure(REPORTS.name, batches[oldest].offered(REPORTS).schema)
+    coming = _offered_by_year(batches, REPORTS).select(REPORT_NUMBER, "batch_year")
+    stored = stored_near(store, REPORTS, wanted).select(REPORT_NUMBER, F.lit(oldest))
+    return smallest_per_key(coming.union(stored), REPORTS.key).toDF(REPORT_NUMBER, "report_year")
+
+
+def _route_children(
+    store: TableStore, feeds: FeedWarehouse, batches: Batches
+) -> dict[Table, dict[str, str]]:
+    """Route each new child in the first batch that holds it, and the waiting ones in the oldest.
+
+    The batches share one pass per table, so none has to read the keys that the others store.
+    """
+    sightings = {table: _sightings(store, table, batches) for table in CHILDREN}
+    wanted = union_all(rows.select(REPORT_NUMBER) for rows in sightings.values())
+    report_years = _report_years(store, batches, wanted)
+
+    def route(reports: DataFrame, table: Table) -> dict[str, str]:
+        # A child that is already waiting or loaded beats its own repeats in these batches.
+        firsts = smallest_per_key(sightings[table], table.key, prefer=["batch_year", "is_new"])
+        stored = stored_near(store, table, sightings[table].where("is_new"))
+        children = firsts.join(stored, list(table.key), "left_anti")
+        return _write_routes(store, table, feeds, children, reports)
+
+    with (
+        temporary_tables(store.spark) as keep,
+        small_tasks(wanted, report_years),
+        session_settings(store.spark, _WRITE_WITHOUT_SORTING),
+    ):
+        routed = in_parallel(store.spark, partial(route, keep(report_years)), CHILDREN)
+    return dict(zip(CHILDREN, routed))
+
+
+def _replay_waiting(
+    store: TableStore, table: Table, feeds: FeedWarehouse, arrived: DataFrame, year: int
+) -> dict[str, str]:
+    """Route the waiting children again. Only a report that has just ``arrived`` can free one."""
+    if not store.folders(waiting_table(table)):
+        return {}
+    waiting = store.read(waiting_table(table))
+    children = waiting.selectExpr("*", f"{year} AS batch_year", "false AS is_new")
+    near = near_keys(arrived, waiting.select(REPORT_NUMBER))
+    reports = near.selectExpr(REPORT_NUMBER, f"{year} AS report_year")
+    return _write_routes(store, table, feeds, children, reports)
+
+
+def _load_batch(
+    store: TableStore,
+    feeds: FeedWarehouse,
+    batches: Batches,
+    routed: Mapping[Table, dict[str, str]],
+    year: int,
+) -> None:
+    """Store a year's reports, file its new and waiting children under their tables, and commit."""
+    arrived = insert_if_absent(store, REPORTS, batches[year])
+
+    def file_children(table: Table) -> list[str]:
+        parts, schema = routed[table], batches[year].offered(table).schema
+        if year > min(batches):
+            parts = parts | _replay_waiting(store, table, feeds, arrived, year)
+        loaded = [parts[part] for route in _LOADED if (part := f"{year}_{route}") in parts]
+        left = [parts[part] for route in _WAITING if (part := f"{year}_{route}") in parts]
+        store.define(table.name, schema, [*store.folders(table.name), *loaded])
+        store.define(waiting_table(table), schema, left)
+        return [*loaded, *left]
+
+    filed = in_parallel(store.spark, file_children, CHILDREN)
+    store.define(ROUTES, _ROUTE_SCHEMA, [*store.folders(ROUTES), *chain(*filed)])
+    store.commit(years=[*store.notes.get("years", []), year])
+
+
+def _load_batches(store: TableStore, feeds: FeedWarehouse, batches: Batches) -> None:
     loaded_years = store.notes.get("years", [])
-    if year in loaded_years:
+    pending = {year: batch for year, batch in batches.items() if year not in loaded_years}
+    if not pending:
         return
-    insert_if_absent(store, REPORTS, batch)
-    routed = in_parallel(
-        store.spark, lambda table: _route_children(store, table, feeds, batch, year), CHILDREN
-    )
-    store.define(ROUTES, _ROUTE_SCHEMA, [*store.folders(ROUTES), *chain(*routed)])
-    store.commit(years=[*loaded_years, year])
+    routed = _route_children(store, feeds, pending)
+    for year in sorted(pending):
+        _load_batch(store, feeds, pending, routed, year)
 
 
 def load_year(store: TableStore, feeds: FeedWarehouse, year: int) -> None:
     """Load the deliveries of one calendar year and commit. A year is loaded only once."""
     next_year = datetime(year + 1, 1, 1) if year < MAXYEAR else None
-    _load_batch(store, feeds, feeds.received(since=datetime(year, 1, 1), before=next_year), year)
+    batch = feeds.received(since=datetime(year, 1, 1), before=next_year)
+    _load_batches(store, feeds, {year: batch})
+
+
+def _folder_years(rows: DataFrame) -> set[int]:
+    """The years of a table stored in a folder per ``batch_year``. Reads no rows."""
+    return {int(path.split("/")[-2].removeprefix("batch_year=")) for path in rows.inputFiles()}
 
 
 def load_all_years(store: TableStore, feeds: FeedWarehouse) -> None:
@@ -88,10 +175,11 @@ def load_all_years(store: TableStore, feeds: FeedWarehouse) -> None:
             return keep(dated, partition_by="batch_year")
 
         by_year = dict(zip(FEEDS, in_parallel(store.spark, split, FEEDS)))
-        years = union_all(rows.select("batch_year") for rows in by_year.values()).distinct()
-        for (year,) in sorted(years.collect()):
+        batches = {}
+        for year in sorted(set().union(*map(_folder_years, by_year.values()))):
             batch = {feed: rows.where(f"batch_year = {year}") for feed, rows in by_year.items()}
-            _load_batch(store, feeds, FeedWarehouse(store.spark, batch.__getitem__), year)
+            batches[year] = FeedWarehouse(store.spark, batch.__getitem__)
+        _load_batches(store, feeds, batches)
 
 
 def parking_ledger(store: TableStore) -> DataFrame:

@@ -261,6 +261,53 @@ def test_early_children_wait_and_then_move_to_their_table(spark, tmp_path):
     assert rows_of(store.read(model.PEOPLE.name), "numero_boletim", "idade") == [("LATE", 50)]
 
 
+@pytest.mark.parametrize("loaded_before", [[], [2019], [2019, 2020, 2021]])
+def test_repeated_and_keyless_children_take_the_same_routes_wherever_a_load_resumes(
+    spark, tmp_path, loaded_before
+):
+    first, second, third, fourth = (datetime(year, 6, 1) for year in range(2019, 2023))
+    reports = records(
+        "numero_boletim received_at", ("A", first), ("A", third), ("B", third), (None, first)
+    )
+    people = records(
+        "numero_boletim num_envolvido idade received_at",
+        *[("A", 1, None, first), ("A", 1, 40, first), ("A", 1, 40, first), ("A", 1, 10, second)],
+        *[("A", 2, None, second), ("A", 2, 10, third), ("A", None, 10, second)],
+        *[("B", 1, 50, first), ("B", 1, 10, second), ("B", 1, 5, third), ("B", 2, 60, third)],
+        *[("", 1, 70, second), (None, 1, 10, fourth)],
+    )
+    city = FeedWarehouse.open(spark, write_data(tmp_path / "data", reports, people=people))
+    for year in loaded_before:
+        parking.load_year(TableStore(spark, str(tmp_path)), city, year)
+    store = TableStore(spark, str(tmp_path))
+    parking.load_all_years(store, city)
+
+    ledger = parking.parking_ledger(store).where("table_name = 'envolvidos'").drop("table_name")
+    assert rows_of(ledger) == [
+        (2019, 1, 1, 0, 1),
+        (2020, 1, 1, 0, 2),
+        (2021, 1, 0, 1, 1),
+        (2022, 0, 0, 0, 1),
+    ]
+    columns = [*model.PEOPLE.key, "idade"]
+    loaded = [("A", 1, 40), ("A", 2, None), ("B", 1, 50), ("B", 2, 60)]
+    assert rows_of(store.read(model.PEOPLE.name), *columns) == loaded
+    assert rows_of(store.read(parking.waiting_table(model.PEOPLE)), *columns) == [("", 1, 70)]
+    assert store.version == 4
+
+
+def test_loading_many_years_does_not_reread_the_children_of_earlier_ones(spark, tmp_path):
+    arrivals = [(f"R{number}", datetime(2016 + number % 6, 6, 1)) for number in range(120)]
+    reports = records("numero_boletim received_at", *arrivals)
+    people = [{**report, "num_envolvido": person} for report in reports for person in range(50)]
+    city = FeedWarehouse.open(spark, write_data(tmp_path / "data", reports, people=people))
+    store = TableStore(spark, str(tmp_path))
+    with measured(spark) as work:
+        parking.load_all_years(store, city)
+    assert store.read(model.PEOPLE.name).count() == len(people)
+    assert work["rows_read"] < 2.5 * len(people)
+
+
 def test_a_refresh_rewrites_only_the_months_that_changed(spark, tmp_path):
     early, cut = datetime(2021, 6, 1), datetime(2021, 7, 1)
     reports = records(
