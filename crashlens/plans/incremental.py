@@ -11,17 +11,34 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.delimited import DELIMITER
 from crashlens.functions.times import wall_micros
-from crashlens.model import CHILDREN, DIMENSIONS, FEEDS, PEOPLE, RECEIVED_AT, REPORTS, TABLES, Table
+from crashlens.model import (
+    CHILDREN,
+    CODE_TABLES,
+    DIMENSIONS,
+    FACTS,
+    FEEDS,
+    PEOPLE,
+    RECEIVED_AT,
+    REPORTS,
+    TABLES,
+    Table,
+)
 from crashlens.operators.dedupe import nulls_last_struct
 from crashlens.operators.frames import labelled_counts, require, union_all
 from crashlens.operators.joins import near_keys
 from crashlens.plans.rebuild import PARENTS
 from crashlens.quality.keys import verify_keys
-from crashlens.runtime import in_parallel, temporary_tables
+from crashlens.runtime import in_parallel, session_settings, temporary_tables
 from crashlens.sources.exports import stage_exports
 from crashlens.sources.store import TableStore
 from crashlens.warehouse import FeedWarehouse, StoredWarehouse
 
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def stored_near(store: TableStore, table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows whose key is in a batch, and few others. Most of the rest is never read.
@@ -67,6 +84,13 @@ def merge_dimension(store: TableStore, table: Table, batch: FeedWarehouse) -> Da
     return store.scan(merged.schema, [folder])
 
 
+def _count_facts(store: TableStore) -> dict[Table, int]:
+    """The size of each stored fact table, at a cost per file rather than per row."""
+    with session_settings(store.spark, _COUNT_FROM_FOOTERS):
+        counts = in_parallel(store.spark, lambda table: store.read(table.name).count(), FACTS)
+    return dict(zip(FACTS, counts))
+
+
 def load_batch(warehouse: StoredWarehouse, batch: FeedWarehouse, verify: bool = False) -> DataFrame:
     """Add staged feeds to all seventeen tables and publish the result as one new version.
 
@@ -74,15 +98,21 @@ def load_batch(warehouse: StoredWarehouse, batch: FeedWarehouse, verify: bool =
     Returns ``rows_before``, ``rows_inserted``, ``rows_updated`` and ``rows_after`` per table.
     """
     store = TableStore(warehouse.spark, warehouse.store.root)
+    before, one_row = _count_facts(store), store.spark.range(0, 1, 1, 1)
+
+    with temporary_tables(store.spark) as keep:
+        lists = batch.over_code_lists(keep)
 
-    def load(table: Table) -> DataFrame:
-        label = f"{TABLES.index(table)} AS label"
-        if table in DIMENSIONS:
-            return merge_dimension(store, table, batch).selectExpr(label, "merge_action")
-        kept = store.read(table.name).selectExpr(label, "'unchanged' AS merge_action")
-        return kept.union(insert_if_absent(store, table, batch).selectExpr(label, "'inserted'"))
+        def load(table: Table) -> DataFrame:
+            label = f"{TABLES.index(table)} AS label"
+            if table in DIMENSIONS:
+                merged = merge_dimension(store, table, lists if table in CODE_TABLES else batch)
+                return merged.selectExpr(label, "merge_action", "1 AS n")
+            kept = one_row.selectExpr(label, "'unchanged' AS merge_action", f"{before[table]} AS n")
+            inserted = insert_if_absent(store, table, batch)
+            return kept.union(inserted.selectExpr(label, "'inserted'", "1"))
 
-    actions = [*in_parallel(store.spark, load, PARENTS), *in_parallel(store.spark, load, CHILDREN)]
+        actions = in_parallel(store.spark, load, PARENTS) + in_parallel(store.spark, load, CHILDREN)
     if verify:
         verify_keys(StoredWarehouse(store).tables())
     # The batch may have made other keys hot, so readers must measure them again.
@@ -90,10 +120,10 @@ def load_batch(warehouse: StoredWarehouse, batch: FeedWarehouse, verify: bool =
     return labelled_counts(
         union_all(actions),
         {"table_name": [table.name for table in TABLES]},
-        rows_before="INT(merge_action != 'inserted')",
-        rows_inserted="INT(merge_action = 'inserted')",
-        rows_updated="INT(merge_action = 'updated')",
-        rows_after="1",
+        rows_before="IF(merge_action != 'inserted', n, 0)",
+        rows_inserted="IF(merge_action = 'inserted', n, 0)",
+        rows_updated="IF(merge_action = 'updated', n, 0)",
+        rows_after="n",
     )
 
 

@@ -34,7 +34,7 @@ from crashlens.model import (
 from crashlens.operators.dedupe import greatest_per_key, smallest_per_key
 from crashlens.operators.frames import conform
 from crashlens.operators.joins import Skew, measure_skews, salted_join
-from crashlens.runtime import small_scans
+from crashlens.runtime import Keep, in_parallel, small_scans
 from crashlens.sources.feeds import read_feed, received_between
 from crashlens.sources.store import TableStore
 
@@ -117,6 +117,12 @@ class FeedWarehouse(Warehouse):
         entries = [table.feed_columns for table in CODE_TABLES if table.feed is feed]
         return self.staged(feed).groupingSets(entries, *chain(*entries)).count()
 
+    def over_code_lists(self, keep: Keep) -> FeedWarehouse:
+        """The same code tables, and no others, over ``code_lists`` that ``keep`` stores."""
+        feeds = list({table.feed for table in CODE_TABLES})
+        lists = in_parallel(self.spark, lambda feed: keep(self.code_lists(feed)), feeds)
+        return FeedWarehouse(self.spark, dict(zip(feeds, lists)).__getitem__)
+
     def offered(self, table: Table) -> DataFrame:
         """Every feed row in the table's names and types, before any is dropped."""
         return conform(self.staged(table.feed).selectExpr(*table.feed_columns), table.types)

@@ -197,6 +197,44 @@ def test_a_batch_adds_only_what_is_new_and_may_be_applied_again(spark, warehouse
     assert ("B1", "H01") in rows_of(stored)
 
 
+def test_a_batch_is_not_read_per_code_table_nor_the_history_to_count_it(spark, tmp_path):
+    def deliveries(name, count):
+        reports = records("numero_boletim", (name,))
+        vehicles = records("numero_boletim seq_veic", *((name, each) for each in range(count)))
+        return FeedWarehouse.open(spark, write_data(tmp_path / name, reports, vehicles=vehicles))
+
+    warehouse = rebuild.build_warehouse(deliveries("OLD", 5_000), str(tmp_path / "ware [house]"))
+    settings = spark.conf.getAll
+    with measured(spark) as work:
+        growth = rows_of(incremental.load_batch(warehouse, deliveries("NEW", 1_000)))
+    assert {("veiculos", 5_000, 1_000, 0, 6_000), ("envolvidos", 0, 0, 0, 0)} <= set(growth)
+    # The stored keys once; the batch for its codes, for its rows and to count the inserted ones.
+    assert work["rows_read"] < 5_000 + 3.5 * 1_000
+    assert spark.conf.getAll == settings
+
+
+def test_keyless_and_repeated_rows_of_a_batch_still_feed_the_code_tables(
+    spark, warehouse_dir, tmp_path
+):
+    vehicles = records(
+        "numero_boletim seq_veic cod_especie desc_especie cod_categ",
+        *[("B1", 2, 6, None, 1)] * 2,
+        (None, 1, 4, "MOTONETA", None),
+        ("B1", None, 9, None, None),
+        ("B1", 1, None, "TRATOR", None),
+        (None, None, None, None, None),
+    )
+    batch = FeedWarehouse.open(spark, write_data(tmp_path / "batch", vehicles=vehicles))
+    growth = incremental.load_batch(StoredWarehouse.open(spark, warehouse_dir), batch)
+    assert rows_of(growth.where("rows_inserted + rows_updated > 0")) == [
+        ("categoria_veiculo", 0, 1, 0, 1),
+        ("especie_veiculo", 4, 1, 1, 5),
+        ("veiculos", 2, 1, 0, 3),
+    ]
+    kinds = StoredWarehouse.open(spark, warehouse_dir).table(model.VEHICLE_KINDS)
+    assert {(4, "MOTONETA"), (6, "AUTOMÓVEL"), (9, None)} <= set(rows_of(kinds))
+
+
 def test_the_new_keys_of_a_batch_are_not_collected_to_find_its_stored_ones(strained, tmp_path):
     def numbers(*span):
         return strained.range(*span, numPartitions=2).selectExpr("'R' || id AS numero_boletim")
