audit_foreign_keys: compute each audited table once

Symptom: The audit read ten times as many rows as the feeds hold and parsed three of the four exports twice.
Evidence: At ten times sf0.1, both layers scanned a feed for each of 13 dimensions, 42 of 70.9 million rows. Child tables were evaluated once for their codes and again for their report numbers, and the reports' own numbers were shuffled three times.
Fix: Build the dimensions' keys once for both layers, the code tables in one pass per feed, and stack each child and each parent once. The key check before a warehouse is published shares the stacking.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1744 -> 1521 s, shuffle 5.68 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 7254 -> 5508 s, shuffle 37.60 -> 31.71 GB, spill 0.00 -> 0.00 GB, read 26.05 -> 18.69 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 1612 -> 1317 s, shuffle 5.34 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.11 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -7,6 +7,7 @@ keys in memory, so audit a large warehouse over ``small_scans`` and within ``sma
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from crashlens.model import CODED_COLUMNS, FOREIGN_KEYS, TABLES, ForeignKey, Tab
 from crashlens.operators.frames import labelled_counts, stack_values, union_all
 from crashlens.runtime import in_parallel, small_scans, small_tasks
 
+# A parent's values are stacked once, under the first foreign key that refers to it.
+_FIRST_KEYS = {key.parent: key for key in reversed(FOREIGN_KEYS)}
+
 
 class IntegrityError(RuntimeError):
     """Tables that were about to be published break a key."""
@@ -44,7 +48,28 @@ def audit_primary_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def _stack_values(rows: DataFrame, keys: Sequence[ForeignKey], is_parent: bool) -> DataFrame:
     columns = {FOREIGN_KEYS.index(key): key.column for key in keys}
-    return stack_values(rows, columns, CODED_COLUMNS).selectExpr("*", f"{is_parent} AS is_parent")
+    # Counting codes apart from other columns would compute the rows twice.
+    coded = CODED_COLUMNS if CODED_COLUMNS.issuperset(columns.values()) else ()
+    return stack_values(rows, columns, coded).selectExpr("*", f"{is_parent} AS is_parent")
+
+
+def _count_uses(stacked: DataFrame) -> DataFrame:
+    """For each ``label`` and value that a child has, its ``uses`` and whether it is ``known``.
+
+    Foreign keys to the same parent share one group per value, with a sum each.
+    """
+    firsts = [FOREIGN_KEYS.index(_FIRST_KEYS[key.parent]) for key in FOREIGN_KEYS]
+    labels = ["first_label", *(label for label, first in enumerate(firsts) if label != first)]
+    sums = (f"sum(IF(label = {each} AND NOT is_parent, count, 0)) AS n_{each}" for each in labels)
+    per_value = (
+        stacked.where("value IS NOT NULL")
+        .withColumn("first_label", F.lit(firsts)[F.col("label")])
+        .groupBy("first_label", "value")
+        .agg(F.expr("max(is_parent) AS known"), *map(F.expr, sums))
+    )
+    cells = ", ".join(f"{each}, n_{each}" for each in labels)
+    per_label = per_value.selectExpr(f"stack({len(labels)}, {cells}) AS (label, uses)", "known")
+    return per_label.where("uses > 0")
 
 
 def audit_foreign_keys(
@@ -55,20 +80,15 @@ def audit_foreign_keys(
     ``checked_rows`` counts rows with a value, ``orphan_rows`` those whose value is unknown, and
     ``missing_values`` the distinct unknown values.
     """
-    stacked = []
-    for table in TABLES:
-        if outgoing := [key for key in FOREIGN_KEYS if key.child is table]:
-            stacked.append(_stack_values(children[table], outgoing, is_parent=False))
-        if incoming := [key for key in FOREIGN_KEYS if key.parent is table]:
-            stacked.append(_stack_values(parents[table], incoming, is_parent=True))
-    per_value = (
-        union_all(stacked)
-        .where("value IS NOT NULL")
-        .groupBy("label", "value")
-        .agg(F.expr("sum(IF(is_parent, 0, count)) AS uses"), F.expr("max(is_parent) AS known"))
-    )
+    # Several tables may be columns of one frame, which is then read once for them all.
+    sources = defaultdict(list)
+    for key in FOREIGN_KEYS:
+        sources[children[key.child], False].append(key)
+    for parent, key in _FIRST_KEYS.items():
+        sources[parents[parent], True].append(key)
+    stacked = (_stack_values(rows, keys, is_parent) for (rows, is_parent), keys in sources.items())
     return labelled_counts(
-        per_value,
+        _count_uses(union_all(stacked)),
         {
             "child_table": [key.child.name for key in FOREIGN_KEYS],
             "column_name": [key.column for key in FOREIGN_KEYS],

@@ -6,10 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.model import FEEDS, REPORT_FEED, TABLES
+from crashlens.model import CODE_TABLES, DIMENSIONS, FEEDS, REPORT_FEED, TABLES, Table
 from crashlens.operators.frames import union_all
 from crashlens.quality import conflicts, duplicates, feeds, files, keys
-from crashlens.runtime import in_parallel, materialize_in_small_tasks, scratch_folder
+from crashlens.runtime import (
+    Keep,
+    in_parallel,
+    materialize_in_small_tasks,
+    scratch_folder,
+    small_tasks,
+    temporary_tables,
+)
 from crashlens.sources.archive import read_archive, restore_folder
 from crashlens.sources.exports import stage_exports
 from crashlens.sources.feeds import read_delivered
@@ -107,10 +114,25 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def _parent_keys(warehouse: FeedWarehouse, keep: Keep) -> dict[Table, DataFrame]:
+    """The keys of each table. Those of the dimensions are built once and stored, a column each."""
+    with small_tasks(*map(warehouse.staged, FEEDS)):
+        lists = warehouse.over_code_lists(keep)
+        parents = {
+            table: (lists if table in CODE_TABLES else warehouse).table(table, [], orphans_ok=True)
+            for table in TABLES
+        }
+        stored = keep(union_all(parents[table] for table in DIMENSIONS))
+    return parents | dict.fromkeys(DIMENSIONS, stored)
+
+
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys, within the built tables and from the archived exports to them."""
-    with FeedWarehouse.open(spark, data_dir).in_small_scans() as warehouse:
-        parents = {table: warehouse.table(table, [], orphans_ok=True) for table in TABLES}
+    with (
+        FeedWarehouse.open(spark, data_dir).in_small_scans() as warehouse,
+        temporary_tables(spark) as keep,
+    ):
+        parents = _parent_keys(warehouse, keep)
 
         def audit_tables() -> DataFrame:
             return keys.audit_foreign_keys(warehouse.tables(), parents)
